@@ -78,6 +78,11 @@ def stop_distance() -> Column:
     return F.expr("try_divide(entry_price - initial_stop_loss, initial_stop_loss)")
 
 
+def stop_fraction() -> Column:
+    """The stop distance as a double, for models, which need its significant digits rather than fixed places."""
+    return F.expr("try_divide(CAST(entry_price - initial_stop_loss AS DOUBLE), initial_stop_loss)")
+
+
 def stop_width() -> Column:
     """The stop distance in average daily ranges. A single division keeps later rounding exact."""
     return F.expr("try_divide(entry_price - initial_stop_loss, initial_stop_loss * adr_percent)")

@@ -44,6 +44,13 @@ class OrderedGroups:
     def where(self, condition: Column) -> "OrderedGroups":
         return OrderedGroups(self.rows.where(condition), self.keys)
 
+    def drop(self, *names: str) -> "OrderedGroups":
+        return OrderedGroups(self.rows.drop(*names), self.keys)
+
+    def checkpointed(self) -> "OrderedGroups":
+        """Every scan reads its input twice, so a long chain of them should be cut."""
+        return OrderedGroups(checkpointed(self.rows), self.keys)
+
     def running_sums(self, **amounts: Column) -> "OrderedGroups":
         """Add each amount's sum over the group's rows up to and including this one."""
         return self.sums(running=amounts, overall={})

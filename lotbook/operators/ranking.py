@@ -1,4 +1,4 @@
-"""The first rows of each group."""
+"""The first or last rows of each group."""
 
 from collections.abc import Sequence
 
@@ -24,3 +24,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     return first_per_key(rows, keys, [F.desc(name) for name in order])
+
+
+def later_than(offered: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The offered rows that come later in the order than every stored row of their key."""
+    stamps = stored.dropna(subset=list(order)).select(F.col(key).alias("_key"), F.struct(*order).alias("_stamp"))
+    is_outdated = (F.col("_key") == F.col(key)) & (F.col("_stamp") >= F.struct(*order))
+    return offered.join(stamps, is_outdated, "left_anti")

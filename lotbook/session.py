@@ -3,10 +3,14 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotbook import folders
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # No result depends on these settings; they only make jobs faster or leaner.
@@ -62,9 +66,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: later steps read only what they need and know its true size."""
     spark = rows.sparkSession
-    path = work_folder(spark, "stage")
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``staged`` for rows that are needed only within the block. The folder made for them is removed after it."""
+    folder = work_folder(spark, "stage")
+    try:
+        yield partial(staged, folder=folder)
+    finally:
+        file_system, path = folders.resolve(spark, folder)
+        file_system.delete(path, True)

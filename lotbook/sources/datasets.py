@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotbook.folders import require_replaceable
 from lotbook.schema import TABLES
 
 
@@ -37,6 +38,7 @@ def stream_table(
 
 
 def overwrite_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the folder's contents with the rows, and return them as read from there."""
+    """Replace earlier output in the folder with the rows, and return them as read from there."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,13 +8,22 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from lotbook.operators.ranking import last_per_key
-from lotbook.schema import SHEET_CELLS
+from lotbook.schema import SHEET_CELLS, SHEET_PULLS, extend
 
 # The order in which a sheet's pulls were fetched. Pull ids alone give the order of storing.
 FETCH_ORDER = ("fetched_at", "pull_id")
 
+# The columns of pull_summaries.
+PULL_SUMMARIES = extend(
+    StructType([field for field in SHEET_PULLS if field.name != "body"]),
+    status=StringType(),
+    records=LongType(),
+    short_records=LongType(),
+)
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Everything up to the next number outside a string, and then that number.

@@ -10,14 +10,13 @@ version and writes the same version again, which makes it safe to repeat even if
 
 import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from lotbook import folders
 from lotbook.schema import extend
 
 _FOLDER_NAME = re.compile(r"(\d{12})-(changes|snapshot)")
@@ -50,21 +49,27 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version. A table never written is empty."""
-        folders = self._current_folders(before)
-        snapshot = self._scan([folder for folder in folders if folder.kind == "snapshot"], self.schema)
-        change_folders = [folder for folder in folders if folder.kind == "changes"]
+        current = self._current_folders(before)
+        snapshot = self._scan([folder for folder in current if folder.kind == "snapshot"], self.schema)
+        change_folders = [folder for folder in current if folder.kind == "changes"]
         if not change_folders:
             return snapshot
         flagged = extend(self.schema, _version=LongType(), _replaces=BooleanType(), _is_row=BooleanType())
         changes = self._scan(change_folders, flagged)
-        rows = snapshot.withColumn("_version", F.lit(-1)).unionByName(
-            changes.where("_is_row").drop("_replaces", "_is_row")
-        )
+        changed_rows = changes.where("_is_row").drop("_replaces", "_is_row")
+        if len(current) == 1:
+            return changed_rows.drop("_version")
+        rows = snapshot.withColumn("_version", F.lit(-1)).unionByName(changed_rows)
         # Both sides of this join are plain scans, so adaptive execution can split a hot key.
         replaced = changes.where("_replaces").select(*self.keys, "_version").alias("later")
-        same_key = reduce(and_, (F.col(f"row.{key}").eqNullSafe(F.col(f"later.{key}")) for key in self.keys))
-        superseded = same_key & (F.col("later._version") > F.col("row._version"))
-        return rows.alias("row").join(replaced, superseded, "left_anti").select(*self.schema.names)
+        superseded = self._same_key("stored", "later") & F.expr("later._version > stored._version")
+        return rows.alias("stored").join(replaced, superseded, "left_anti").select(*self.schema.names)
+
+    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows of the wanted keys. If those are staged and few, the table is not shuffled."""
+        keys = wanted.select(*self.keys).alias("wanted")
+        stored = self.read(before).alias("stored")
+        return stored.join(keys, self._same_key("stored", "wanted"), "left_semi").select(*self.schema.names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table."""
@@ -89,9 +94,8 @@ class VersionedTable:
         return [self._location(folder) for folder in self._listed() if current and folder < current[0]]
 
     def _conformed(self, rows: DataFrame, *flags: Column) -> DataFrame:
-        return rows.select(*self.schema.names, *flags).to(
-            extend(self.schema, _replaces=BooleanType(), _is_row=BooleanType()) if flags else self.schema
-        )
+        casts = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+        return rows.select(*map(F.expr, casts), *flags)
 
     def _added(self, rows: DataFrame) -> DataFrame:
         return self._conformed(rows, F.lit(False).alias("_replaces"), F.lit(True).alias("_is_row"))
@@ -111,34 +115,31 @@ class VersionedTable:
 
     def _commit(self, folder: _Folder, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self._location(folder))
-        file_system, marker = self._resolve(f"{self._location(folder)}/{_COMMITTED}")
-        file_system.create(marker).close()
+        folders.touch(self.spark, f"{self._location(folder)}/{_COMMITTED}")
+
+    def _scan(self, parts: list[_Folder], schema: StructType) -> DataFrame:
+        if not parts:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self.spark.read.schema(schema).parquet(*map(self._location, parts))
 
-    def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(self._location(folder) for folder in folders))
+    def _same_key(self, one: str, other: str) -> Column:
+        return F.expr(" AND ".join(f"{one}.{key} <=> {other}.{key}" for key in self.keys))
 
     def _current_folders(self, before: int | None = None) -> list[_Folder]:
         """The newest committed snapshot and the committed changes since, oldest first."""
         current = []
         for folder in reversed(self._listed()):
-            if before is not None and folder.version >= before:
-                continue
-            file_system, marker = self._resolve(f"{self._location(folder)}/{_COMMITTED}")
-            if file_system.exists(marker):
+            is_early_enough = before is None or folder.version < before
+            if is_early_enough and folders.exists(self.spark, f"{self._location(folder)}/{_COMMITTED}"):
                 current.append(folder)
                 if folder.kind == "snapshot":
                     break
         return current[::-1]
 
     def _listed(self) -> list[_Folder]:
-        file_system, root = self._resolve(self.path)
-        entries = file_system.listStatus(root) if file_system.exists(root) else []
-        matches = (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
+        matches = map(_FOLDER_NAME.fullmatch, folders.entry_names(self.spark, self.path))
         return sorted(_Folder(int(match[1]), match[2]) for match in matches if match)
 
     def _location(self, folder: _Folder) -> str:
         return f"{self.path}/{folder.version:012d}-{folder.kind}"
-
-    def _resolve(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
