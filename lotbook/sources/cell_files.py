@@ -7,13 +7,14 @@ from lotbook.schema import KEPT_CELLS, SHEET_ROWS
 from lotbook.sources.csv_files import read_csv
 
 
-def read_cell_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def read_cell_files(spark: SparkSession, path: str, file_format: str, line_end: str | None = None) -> DataFrame:
     """Read a folder of 'csv' or 'json' (one object per line) under the fixed all-text schema.
 
-    Helper cells are dropped. CSV cannot tell '' from null, so both formats return null for it.
+    Helper cells are dropped. CSV cannot tell '' from null, so both formats return null for it. Without a
+    ``line_end``, Spark detects that of each CSV file, but then reads CRLF inside the cells of a CRLF file as LF.
     """
     if file_format == "csv":
-        rows = read_csv(spark, path, SHEET_ROWS, separator=",", strict=False)
+        rows = read_csv(spark, path, SHEET_ROWS, sep=",", lineSep=line_end, mode="PERMISSIVE", enforceSchema=True)
     elif file_format == "json":
         rows = spark.read.schema(SHEET_ROWS).json(path, mode="FAILFAST")
     else:

@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 from collections import Counter
-from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotbook import schema
+from lotbook import folders, schema
 from lotbook.sql_checks import load_sql
 
 OPEN = dt.datetime(1970, 1, 1)
@@ -58,7 +57,16 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def sql_result(name: str, data_dir: str | Path) -> pa.Table:
-    return connect(data_dir).sql(load_sql(name)).to_arrow_table()
+    with connect(data_dir) as connection:
+        return connection.sql(load_sql(name)).to_arrow_table()
+
+
+def over_figures(data_dir: str | Path, query: str) -> list[tuple]:
+    """The rows of a query that may read trade_figures and trade_legs."""
+    with connect(data_dir) as connection:
+        for name in ("trade_figures", "trade_legs"):
+            connection.sql(f"CREATE VIEW {name} AS {load_sql(name)}")
+        return connection.sql(query).fetchall()
 
 
 def dicts(rows: DataFrame) -> list[dict]:
@@ -91,17 +99,29 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert all(map(_close, one, other)), f"got {one}\nexpected {other}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session with its own catalog and settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+class Stop(Exception):
+    """Stands for the loss of the whole job."""
+
+
+def stop_before_commit(monkeypatch, table: str, version: int) -> None:
+    """Make the next attempt to commit this version of a table stop, with its files written but not marked."""
+    touch = folders.touch
+
+    def touch_or_stop(spark, location):
+        if f"/{table}/{version:012d}-" in location:
+            monkeypatch.setattr(folders, "touch", touch)
+            raise Stop(location)
+        touch(spark, location)
+
+    monkeypatch.setattr(folders, "touch", touch_or_stop)
 
 
 # Makes small inputs run as large ones do: many partitions, and no join that Spark broadcasts by itself.
