@@ -3,23 +3,21 @@
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from lotbook.jobs.exports import export_from_database
 from lotbook.jobs.load import TABLE_NAME, sheet_load_and_export
 from lotbook.registry import named_jobs
 from lotbook.session import build_session
 from lotbook.sources.csv_files import write_sorted_csv
-from lotbook.sources.database import Database
+from lotbook.sources.database import PASSWORD_VARIABLE, Database
 from lotbook.sources.datasets import overwrite_parquet, read_sectors, stream_table
 from lotbook.streaming.monitors import EditLateness, ReviewDeadlines, StopBreachAlerts
 from lotbook.streaming.sheets import SheetLoad
 from lotbook.streaming.trades import AccountWinRate, MonthlyReturn, TradeUpserts
 
-PASSWORD_VARIABLE = "LOTBOOK_JDBC_PASSWORD"
-
 # Each streaming job with the table that it follows.
 STREAMS = {
     "sheet_load": (SheetLoad, "sheet_pulls"),
@@ -36,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotbook", description="Load, check and analyse stock-trade logs.")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name the jobs that 'run' offers")
+    commands.add_parser("list", help="describe the jobs that 'run' offers")
 
     load = commands.add_parser("load", help="load each sheet's newest response and export the dashboard files")
     load.add_argument("pulls", help="Parquet table of stored responses")
@@ -46,6 +44,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--jdbc-table", default=TABLE_NAME)
     load.set_defaults(handle=_load)
 
+    export = commands.add_parser("export", help="export tables or views of a database as sorted CSV")
+    export.add_argument("output", help="each export goes to a folder of its name below this one")
+    export.add_argument("names", nargs="+", metavar="name")
+    export.add_argument("--jdbc-url", required=True, help=f"the password is read from {PASSWORD_VARIABLE}")
+    export.add_argument("--jdbc-user")
+    export.add_argument("--split-by", help="a whole-number column by which to fetch in parallel")
+    export.set_defaults(handle=_export)
+
     run = commands.add_parser("run", help="run one job over a data folder")
     run.add_argument("job", choices=named_jobs(), metavar="job")
     run.add_argument("data", help="folder with the input tables")
@@ -64,11 +70,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    login = {"user": options.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = options.jdbc_url and Database(options.jdbc_url, {name: text for name, text in login.items() if text})
+    database = Database.with_login(options.jdbc_url, options.jdbc_user) if options.jdbc_url else None
     sheet_load_and_export(spark, options.pulls, options.output, database, options.jdbc_table)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    database = Database.with_login(options.jdbc_url, options.jdbc_user)
+    for name in options.names:
+        export_from_database(spark, database, name, options.output, options.split_by)
+
+
+def _list() -> None:
+    for job, function in named_jobs().items():
+        print(job, *(f"{name}={'' if default is None else default}" for name, default in _parameters(job).items()))
+        print("   ", inspect.getdoc(function).splitlines()[0])
+
+
 def _parameters(job: str) -> dict:
     """A job's own parameters with their defaults."""
     return {item.name: item.default for item in list(inspect.signature(named_jobs()[job]).parameters.values())[2:]}
@@ -79,7 +96,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     for name, _, text in (setting.partition("=") for setting in options.set):
         if name not in defaults:
             raise SystemExit(f"{options.job} has no parameter {name!r}; it has: {', '.join(defaults) or 'none'}.")
-        parameters[name] = type(defaults[name])(text)
+        parameters[name] = text if defaults[name] is None else type(defaults[name])(text)
     result = named_jobs()[options.job](spark, options.data, **parameters)
     if not options.output:
         result.show(truncate=40)
@@ -99,8 +116,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for job in named_jobs():
-            print(job, *(f"{name}={default}" for name, default in _parameters(job).items()))
+        _list()
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lotbook").setLevel(logging.INFO)

@@ -19,15 +19,16 @@ FIRST_SERIAL = (dt.date.min - SERIAL_EPOCH).days
 LAST_SERIAL = (dt.date.max - SERIAL_EPOCH).days
 MICROSECONDS_PER_DAY = 86_400_000_000
 
-_BLANK = r"r'^\s*+\z'"
-_PLAIN_NUMBER = r"r'^\s*+[+-]?\d++(\.\d*+)?\s*+\z'"
-_NUMBER = r"r'^\s*+[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)?\s*+\z'"
+_BLANK = r"r'^\s*\z'"
+_PLAIN_NUMBER = r"r'^-?\d+(?:\.\d*)?\z'"
+_NUMBER = r"r'^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z'"
 
 
 def _number_sql(cell: str, plain: str, general: str) -> str:
     """Convert plain numbers the quick way, and the rare others only once their size is known to be sane."""
     size = f"abs(CAST({cell} AS DOUBLE))"
     return f"""CASE
+        WHEN {cell} = '' THEN NULL
         WHEN {cell} RLIKE {_PLAIN_NUMBER} THEN {plain}
         WHEN {cell} RLIKE {_NUMBER} THEN CASE WHEN {size} < 1E-20 THEN 0 WHEN {size} < 1E20 THEN {general} END
     END"""
@@ -39,21 +40,25 @@ def _decimal_sql(cell: str, data_type: str) -> str:
 
 
 def _whole_sql(cell: str, data_type: str) -> str:
-    """Cut the digits at the decimal point as text, since a cast would round a long run of nines up."""
-    sign = rf"regexp_extract({cell}, r'^\s*(-?)')"
-    digits = rf"regexp_replace({cell}, r'[eE].*|\D', '')"
-    exponent = rf"coalesce(try_cast(regexp_extract({cell}, r'[eE]([+-]?\d+)') AS INT), 0)"
-    point = rf"length(regexp_extract({cell}, r'(\d*)[.eE]')) + {exponent}"
+    """Truncated toward zero."""
+    # A cast to 19 places could round a longer run of nines up to the next whole number, so a 0 breaks the run.
+    without_carry = rf"regexp_replace({cell}, r'((?:9\.?){{19}})\d', r'$1\0')"
+    # Of the casts from decimals, only that to BIGINT is exact; the one to INT passes through a double.
+    whole = f"try_cast(try_cast({without_carry} AS DECIMAL(38,19)) AS BIGINT)"
     return _number_sql(
         cell,
         plain=f"try_cast(substring_index({cell}, '.', 1) AS {data_type})",
-        general=f"try_cast({sign} || '0' || rpad({digits}, {point}, '0') AS {data_type})",
+        general=f"try_cast({whole} AS {data_type})",
     )
 
 
 def _within_sql(value: str, lowest: int, highest: int) -> str:
-    """The value if it lies in the range, else null, without computing it twice."""
-    return f"nullif(nullif(greatest(least({value}, {highest + 1}), {lowest - 1}), {highest + 1}), {lowest - 1})"
+    """The value if it lies in the range, else null, without computing it twice.
+
+    The lambda also keeps Spark from fusing all conversions of a row into one method that is too large for the
+    JVM to compile.
+    """
+    return f"get(filter(array({value}), number -> number >= {lowest} AND number <= {highest}), 0)"
 
 
 def _date_sql(cell: str) -> str:

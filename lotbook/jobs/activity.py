@@ -41,6 +41,7 @@ def approx_active_accounts(summaries: DataFrame) -> DataFrame:
     return by_period.agg(F.sum("trades").alias("trades"), *estimates)
 
 
-def run_approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_active_accounts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Estimate active accounts and stocks per period from stored monthly sketches."""
     summaries = monthly_summaries(read_trades(spark, data_dir))
-    return approx_active_accounts(overwrite_parquet(summaries, work_folder(spark, "activity")))
+    return approx_active_accounts(overwrite_parquet(summaries, store or work_folder(spark, "activity")))

@@ -54,8 +54,11 @@ def archive_summary(archive: DataFrame) -> DataFrame:
     )
 
 
-def run_trade_archive_by_month(spark: SparkSession, data_dir: str, month: str = "2021-11") -> DataFrame:
-    trades, path = read_trades(spark, data_dir), work_folder(spark, "archive")
+def run_trade_archive_by_month(
+    spark: SparkSession, data_dir: str, month: str = "2021-11", store: str | None = None
+) -> DataFrame:
+    """Store the log in one folder per month of close, and backfill one month."""
+    trades, path = read_trades(spark, data_dir), store or work_folder(spark, "archive")
     write_archive(trades, path)
     backfill_month(trades, path, month)
     return archive_summary(read_archive(spark, path))

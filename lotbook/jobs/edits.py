@@ -1,13 +1,16 @@
 """Applying edits to the stored log instead of reloading it whole."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.functions.edits import EDIT_ORDER, has_trade_id, is_delete, last_edits
+from lotbook.operators.joins import join_dimension
 from lotbook.operators.ordered import OrderedGroups
 from lotbook.operators.ranking import later_than
 from lotbook.schema import ID, TEXT, TIME, TRADE_COLUMNS, TRADE_EDITS, TRADES, extend
-from lotbook.session import staging, work_folder
+from lotbook.session import staged, staging, work_folder
 from lotbook.sources.datasets import overwrite_parquet, read_table, read_trades
 from lotbook.sources.versioned import VersionedTable
 
@@ -42,6 +45,13 @@ class TradeTable:
         return self.rows.read().where(~is_delete()).select(*TRADE_COLUMNS, *stamp)
 
 
+def trades_as_of(trades: DataFrame, edits: DataFrame, time: dt.datetime | str) -> DataFrame:
+    """The log as a report saw it at an earlier time: only the edits that had arrived by then are applied."""
+    known = staged(last_edits(edits.where(F.col("received_at") <= F.lit(str(time)).cast(TIME))))
+    untouched = join_dimension(trades, known.select("trade_id"), ["trade_id"], "left_anti")
+    return untouched.unionByName(known.where(~is_delete()).select(*TRADE_COLUMNS))
+
+
 def trade_version_history(edits: DataFrame) -> DataFrame:
     """Every version of each edited trade, with the period in which it was valid.
 
@@ -72,13 +82,20 @@ def trade_version_history(edits: DataFrame) -> DataFrame:
     )
 
 
-def run_trade_edits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = TradeTable(spark, work_folder(spark, "trade-table"))
+def run_trade_edits_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Apply inserts, updates and deletes to a stored trade table."""
+    table = TradeTable(spark, store or work_folder(spark, "trade-table"))
     table.create_if_missing(read_trades(spark, data_dir))
     table.merge(read_table(spark, data_dir, "trade_edits"))
     return table.read()
 
 
-def run_trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_trade_version_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Keep every version of each edited trade with its period of validity."""
     history = trade_version_history(read_table(spark, data_dir, "trade_edits"))
-    return overwrite_parquet(history, work_folder(spark, "trade-history"))
+    return overwrite_parquet(history, store or work_folder(spark, "trade-history"))
+
+
+def run_trades_as_of(spark: SparkSession, data_dir: str, time: str = "2023-02-01 00:00:00") -> DataFrame:
+    """Rebuild the log as reports saw it at an earlier time."""
+    return trades_as_of(read_trades(spark, data_dir), read_table(spark, data_dir, "trade_edits"), time)

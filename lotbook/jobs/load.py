@@ -9,7 +9,7 @@ from lotbook.jobs.exports import DASHBOARD_VIEWS, export_views
 from lotbook.plans.sheets.records import stage_preview, typed_trades
 from lotbook.plans.views.catalog import create_views
 from lotbook.schema import SHEET_PULLS, TRADES
-from lotbook.session import staging, work_folder
+from lotbook.session import side_by_side, staging, work_folder
 from lotbook.sources.csv_files import write_csv
 from lotbook.sources.database import Database
 from lotbook.sources.datasets import overwrite_parquet, table_path
@@ -40,18 +40,24 @@ def sheet_load_and_export(
     table = VersionedTable(spark, f"{output}/{TABLE_NAME}", TRADES, keys=["trade_id"])
     with staging(spark) as stage:
         summaries = stage(pull_summaries(pulls))
-        _report_unusable(summaries, f"{output}/unusable_pulls")
         newest = newest_per_sheet(summaries.where(is_usable()))
-        _log_preview(pulls, newest)
-        table.replace(typed_trades(pull_records(pulls, newest.select("pull_id", "account_id"))))
+        side_by_side(
+            spark,
+            lambda: table.replace(typed_trades(pull_records(pulls, newest.select("pull_id", "account_id")))),
+            lambda: _report_unusable(summaries, f"{output}/unusable_pulls"),
+            lambda: _log_preview(pulls, newest),
+        )
 
     trades = table.read()
     trades.createOrReplaceTempView(TABLE_NAME)
     create_views(trades)
     if database:
         database.overwrite(trades, database_table)
-    write_csv(trades, f"{output}/csv/{TABLE_NAME}")
-    export_views(spark, DASHBOARD_VIEWS, f"{output}/csv")
+    side_by_side(
+        spark,
+        lambda: write_csv(trades, f"{output}/csv/{TABLE_NAME}"),
+        lambda: export_views(spark, DASHBOARD_VIEWS, f"{output}/csv"),
+    )
     return trades
 
 
@@ -69,5 +75,6 @@ def _log_preview(pulls: DataFrame, newest: DataFrame) -> None:
         log.info("Preview: %s", row.asDict())
 
 
-def run_sheet_load_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheet_load_and_export(spark, table_path(data_dir, "sheet_pulls"), work_folder(spark, "load"))
+def run_sheet_load_and_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load each sheet's newest response, then export the trade table and the dashboard views."""
+    return sheet_load_and_export(spark, table_path(data_dir, "sheet_pulls"), store or work_folder(spark, "load"))

@@ -86,7 +86,8 @@ def monthly_return_restatement(monthly: MonthlyTotals, edits: DataFrame) -> Data
     return both.groupBy(*monthly.keys).agg(*figures).withColumn("restated", restated)
 
 
-def run_monthly_return_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    monthly = MonthlyTotals(spark, work_folder(spark, "monthly-totals"))
+def run_monthly_return_restatement(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Update the stored monthly return from edits, and show the months that changed."""
+    monthly = MonthlyTotals(spark, store or work_folder(spark, "monthly-totals"))
     monthly.create_if_missing(read_trades(spark, data_dir))
     return monthly_return_restatement(monthly, read_table(spark, data_dir, "trade_edits"))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.functions.cells import fits_column, is_blank
-from lotbook.operators.joins import join_dimension
 from lotbook.operators.ranking import first_per_key
+from lotbook.plans.quality.ids import split_by_id
 from lotbook.plans.sheets.records import ROW_KEY, sheet_records, typed_trades
 from lotbook.schema import NUMERIC_CELLS, SHEET_CELLS, TEXT, TRADE_COLUMNS, TRADES, extend
 from lotbook.session import staging, work_folder
@@ -25,7 +25,11 @@ def _with_faults(records: DataFrame) -> DataFrame:
     bad = F.coalesce(*(F.when(~is_blank(name) & ~fits_column(name), name) for name in NUMERIC_CELLS))
     missing = F.coalesce(*(F.when(is_blank(name), name) for name in ("trade_id", *PURCHASE_CELLS)))
     found = records.withColumns({"is_empty": is_empty, "bad": bad, "missing": missing})
-    status = F.when(F.col("is_empty"), "empty").when(F.isnotnull("bad"), "bad_cell").when(F.isnotnull("missing"), "incomplete")
+    status = (
+        F.when(F.col("is_empty"), "empty")
+        .when(F.isnotnull("bad"), "bad_cell")
+        .when(F.isnotnull("missing"), "incomplete")
+    )
     bad_column = F.when(~F.col("is_empty"), F.coalesce("bad", "missing"))
     return found.select(*records.columns, status.alias("status"), bad_column.alias("bad_column"))
 
@@ -58,21 +62,20 @@ class UniqueTrades:
 
         The quarantine only grows, so the clean table may itself be the input.
         """
+        unique, doubtful = split_by_id(trades)
         with staging(trades.sparkSession) as stage:
-            versions = stage(trades.distinct())
-            counts = versions.dropna(subset="trade_id").groupBy("trade_id").count()
-            conflicts = counts.where(F.col("count") > 1).select("trade_id", F.lit("conflicting_id").alias("reason"))
-            judged = join_dimension(versions, stage(conflicts), ["trade_id"]).withColumn(
-                "reason", F.when(F.isnull("trade_id"), "missing_id").otherwise(F.col("reason"))
-            )
-            self.quarantine.upsert(judged.where(F.isnotnull("reason")))
-            self.clean.replace(judged.where(F.isnull("reason")))
+            mere_copies, undecided = split_by_id(stage(doubtful.distinct()))
+            reason = F.when(F.isnull("trade_id"), "missing_id").otherwise("conflicting_id")
+            self.quarantine.upsert(undecided.withColumn("reason", reason))
+            self.clean.replace(unique.unionByName(mere_copies))
         return self.clean.read()
 
 
-def run_sheet_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheet_rows_quarantine(read_table(spark, data_dir, "sheet_rows"), work_folder(spark, "strict-load"))
+def run_sheet_rows_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load only sound sheet rows, and set the others aside with a reason."""
+    return sheet_rows_quarantine(read_table(spark, data_dir, "sheet_rows"), store or work_folder(spark, "strict-load"))
 
 
-def run_trade_table_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return UniqueTrades(spark, work_folder(spark, "unique-trades")).rewrite(read_trades(spark, data_dir))
+def run_trade_table_deduplicate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Rewrite the log so that the trade id is a key, quarantining what is undecided."""
+    return UniqueTrades(spark, store or work_folder(spark, "unique-trades")).rewrite(read_trades(spark, data_dir))

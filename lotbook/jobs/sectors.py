@@ -90,15 +90,17 @@ def _with_new_keys(submissions: DataFrame, stored: DataFrame) -> DataFrame:
     return numbered.withColumn("stock_id", F.col("stock_id") + highest)
 
 
-def _started_table(spark: SparkSession, data_dir: str) -> SectorTable:
-    table = SectorTable(spark, work_folder(spark, "sector-table"))
+def _started_table(spark: SparkSession, data_dir: str, store: str | None) -> SectorTable:
+    table = SectorTable(spark, store or work_folder(spark, "sector-table"))
     table.create_if_missing(read_sectors(spark, data_dir))
     return table
 
 
-def run_sector_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _started_table(spark, data_dir).insert(read_table(spark, data_dir, "sector_submissions"))
+def run_sector_table_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Insert submitted stocks into the sector table under its constraints."""
+    return _started_table(spark, data_dir, store).insert(read_table(spark, data_dir, "sector_submissions"))
 
 
-def run_sector_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _started_table(spark, data_dir).upsert(read_table(spark, data_dir, "sector_submissions"))
+def run_sector_table_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Add and reclassify stocks from submissions, keeping their keys."""
+    return _started_table(spark, data_dir, store).upsert(read_table(spark, data_dir, "sector_submissions"))

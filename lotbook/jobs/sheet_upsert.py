@@ -36,10 +36,9 @@ class SheetTrades:
             usable = fresh.where(is_usable())
             of_these_sheets = loaded.where(is_usable()).join(usable, "sheet_id", "left_semi").unionByName(usable)
             newest = stage(newest_per_sheet(of_these_sheets).select("sheet_id", F.col("pull_id").alias("newest_id")))
-            stored = self.trades.read(before=version).join(newest, "sheet_id", "left_semi")
-            merged = stage(_merge_sightings(stored, pull_records(pulls, usable)))
-            removed = F.col("pull_id") != F.col("newest_id")
-            self.trades.upsert(join_dimension(merged, newest, ["sheet_id"]).withColumn("removed", removed), version)
+            stored = join_dimension(self.trades.read(before=version), newest, ["sheet_id"], "inner")
+            records = pull_records(pulls, usable.join(newest, "sheet_id"))
+            self.trades.upsert(_merge_sightings(stored, records), version)
             self.loaded_pulls.append(fresh, version)
 
     def read(self) -> DataFrame:
@@ -49,23 +48,25 @@ class SheetTrades:
 
 
 def _merge_sightings(stored: DataFrame, records: DataFrame) -> DataFrame:
-    seen = typed_trades(records, "sheet_id", "pull_id", "row_no", "fetched_at").withColumns(
+    seen = typed_trades(records, "sheet_id", "pull_id", "row_no", "fetched_at", "newest_id").withColumns(
         dict.fromkeys(["first_seen_at", "last_seen_at"], F.col("fetched_at"))
     )
     latest = F.max_by(F.struct(*_VALUES, "pull_id", "last_seen_at"), F.struct("last_seen_at", "pull_id", "row_no"))
+    removed = F.bool_and(F.col("pull_id") != F.col("newest_id"))
     return (
         seen.where(F.isnotnull("trade_id"))
         .unionByName(stored, allowMissingColumns=True)
         .groupBy(*_KEY)
-        .agg(latest.alias("latest"), F.min("first_seen_at").alias("first_seen_at"))
-        .select(*_KEY, "latest.*", "first_seen_at")
+        .agg(latest.alias("latest"), F.min("first_seen_at").alias("first_seen_at"), removed.alias("removed"))
+        .select(*_KEY, "latest.*", "first_seen_at", "removed")
     )
 
 
-def run_sheet_pull_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads as a new installation would: first the pulls of the latest year, then the whole backlog."""
+def run_sheet_pull_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load responses incrementally, keeping trades that have left their sheet."""
     pulls = read_table(spark, data_dir, "sheet_pulls")
-    table = SheetTrades(spark, work_folder(spark, "sheet-trades"))
+    table = SheetTrades(spark, store or work_folder(spark, "sheet-trades"))
+    # The latest year goes first, so that current trades are there while the backlog is still loading.
     table.load(pulls.where(F.year("fetched_at") == pulls.agg(F.max(F.year("fetched_at"))).scalar()))
     table.load(pulls)
     return table.read()

@@ -33,11 +33,12 @@ def expectancy_confidence_interval(
     deviation = value - F.col("expectancy")
     by_distance = F.floor(F.ln(F.abs(deviation)) * BINS_PER_LOG_UNIT)
     bin_key = F.when(F.col("trades") <= EXACT_TRADES, value).otherwise(by_distance)
+    bin_value = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(mean)
     # The broadcast holds one row for each of the five ratings.
     histogram = (
         rated.join(F.broadcast(ratings), "rating")
         .groupBy("rating", "trades", "expectancy", F.signum(deviation).alias("side"), bin_key.alias("bin"))
-        .agg(F.count("*").alias("rows"), F.when(F.min(value) == F.max(value), F.min(value)).otherwise(mean).alias("value"))
+        .agg(F.count("*").alias("rows"), bin_value.alias("value"))
     )
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
@@ -55,4 +56,5 @@ def expectancy_confidence_interval(
 
 
 def run_expectancy_confidence_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Put a bootstrap interval around each setup rating's mean risk-reward."""
     return expectancy_confidence_interval(read_trades(spark, data_dir), seed=seed)

@@ -79,4 +79,5 @@ def _log_growth(terms: Column) -> Column:
 
 
 def run_account_internal_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Solve each account's money-weighted daily return."""
     return account_internal_return(read_trades(spark, data_dir))

@@ -34,11 +34,12 @@ def growth_optimal_risk(trades: DataFrame) -> DataFrame:
     while width > 0:
         brackets = _narrow(outcomes, brackets)
         width = (width - 1) // PROBES
+    best_fraction = (F.col("low") / STEPS).cast("decimal(5,4)")
     return (
         join_lookup(outcomes, brackets, ["account_id"], "inner")
         .groupBy("account_id", "low")
         .agg(F.count("*").alias("trades"), F.expr("exp(avg(log1p(low * profit / stake)))").alias("growth_per_trade"))
-        .select("account_id", "trades", (F.col("low") / STEPS).cast("decimal(5,4)").alias("best_fraction"), "growth_per_trade")
+        .select("account_id", "trades", best_fraction.alias("best_fraction"), "growth_per_trade")
     )
 
 
@@ -56,4 +57,5 @@ def _narrow(outcomes: DataFrame, brackets: DataFrame) -> DataFrame:
 
 
 def run_growth_optimal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the risk per trade that would have grown each account fastest."""
     return growth_optimal_risk(read_trades(spark, data_dir))

@@ -50,5 +50,8 @@ def setup_rating_imputation(trades: DataFrame, split_day: dt.date | str, output:
     return scored
 
 
-def run_setup_rating_imputation(spark: SparkSession, data_dir: str, split_day: str = "2022-01-01") -> DataFrame:
-    return setup_rating_imputation(read_trades(spark, data_dir), split_day, work_folder(spark, "rating-model"))
+def run_setup_rating_imputation(
+    spark: SparkSession, data_dir: str, split_day: str = "2022-01-01", store: str | None = None
+) -> DataFrame:
+    """Estimate missing setup ratings from earlier rated trades."""
+    return setup_rating_imputation(read_trades(spark, data_dir), split_day, store or work_folder(spark, "rating-model"))

@@ -57,4 +57,5 @@ def _least_squares(count: int, means: np.ndarray, covariances: np.ndarray) -> tu
 
 
 def run_risk_reward_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the risk-reward ratio on rating, stop width and company size."""
     return risk_reward_regression(read_trades(spark, data_dir))

@@ -35,4 +35,5 @@ def similar_past_trades(trades: DataFrame, count: int = 5) -> DataFrame:
 
 
 def run_similar_past_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the closed trades that began most like each open one."""
     return similar_past_trades(read_trades(spark, data_dir))

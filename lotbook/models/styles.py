@@ -57,4 +57,5 @@ def account_style_clusters(trades: DataFrame, styles: int = 4, seed: int = 0) ->
 
 
 def run_account_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group accounts into trading styles."""
     return account_style_clusters(read_trades(spark, data_dir))

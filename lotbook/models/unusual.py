@@ -45,7 +45,8 @@ def unusual_trade_scores(trades: DataFrame) -> DataFrame:
 
     squares = F.array_compact(F.array(*(F.col(name) ** 2 for name in scores)))
     mean_square = F.try_divide(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square), F.size(squares))
-    largest = F.greatest(*(F.struct(F.abs(f"{habit}_score").alias("by"), F.lit(habit).alias("habit")) for habit in HABITS))
+    departures = (F.struct(F.abs(f"{habit}_score").alias("by"), F.lit(habit).alias("habit")) for habit in HABITS)
+    largest = F.greatest(*departures)
     return scored.select(
         "trade_id",
         "account_id",
@@ -59,7 +60,8 @@ def unusual_trade_scores(trades: DataFrame) -> DataFrame:
 
 def _moments(habit: str) -> Column:
     squares = F.var_pop(habit) * F.count(habit)
-    return F.struct(F.count(habit).alias("n"), F.avg(habit).alias("mean"), squares.alias("squares")).alias(f"{habit}_usual")
+    moments = F.struct(F.count(habit).alias("n"), F.avg(habit).alias("mean"), squares.alias("squares"))
+    return moments.alias(f"{habit}_usual")
 
 
 def _pooled_variance(habit: str) -> Column:
@@ -78,4 +80,5 @@ def _departure(habit: str, pooled_variance: float) -> Column:
 
 
 def run_unusual_trade_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how far each trade departs from its account's habits."""
     return unusual_trade_scores(read_trades(spark, data_dir))

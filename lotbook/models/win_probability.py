@@ -41,7 +41,9 @@ def _uncertain(probability: Column) -> Column:
 def score_trades(trades: DataFrame, model: LinearModel) -> DataFrame:
     """Each trade's win probability under a fitted or loaded model, beside its outcome if it has one."""
     probability = _uncertain(1 / (1 + F.exp(-model.score(_features()))))
-    return trades.select("trade_id", "account_id", "entry_date", _won().alias("won"), probability.alias("win_probability"))
+    return trades.select(
+        "trade_id", "account_id", "entry_date", _won().alias("won"), probability.alias("win_probability")
+    )
 
 
 def win_probability_model(trades: DataFrame, split_day: dt.date | str, output: str) -> DataFrame:
@@ -65,5 +67,10 @@ def win_probability_model(trades: DataFrame, split_day: dt.date | str, output: s
     return scored
 
 
-def run_win_probability_model(spark: SparkSession, data_dir: str, split_day: str = "2022-01-01") -> DataFrame:
-    return win_probability_model(read_trades(spark, data_dir), split_day, work_folder(spark, "win-probability"))
+def run_win_probability_model(
+    spark: SparkSession, data_dir: str, split_day: str = "2022-01-01", store: str | None = None
+) -> DataFrame:
+    """Learn the chance of a win from earlier trades, and score later ones."""
+    return win_probability_model(
+        read_trades(spark, data_dir), split_day, store or work_folder(spark, "win-probability")
+    )

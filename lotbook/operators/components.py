@@ -1,9 +1,15 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components, without any task gathering a whole component.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with
-the logarithm of a chain's length, the number of edges never grows, and no task gathers a whole component.
+Each task first merges the links that it holds, which is nearly all there is to do if related links lie in one
+partition. What spans partitions is joined up by alternating large-star and small-star steps; see Kiveris et
+al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a
+chain's length, and the number of edges never grows.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +18,32 @@ from lotbook.session import staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links in two columns, one row per node linked to another: node, and component, its lowest node."""
-    one, other = (F.col(name) for name in links.columns)
-    pairs = links.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = staged(pairs.distinct())
+    """From links in two bigint columns, one row per node linked to another: node, and component, its lowest node."""
+    edges = staged(_merged_per_partition(links.dropna()).distinct())
     while not _forms_stars(edges):
         edges = staged(_small_star(staged(_large_star(edges))))
     members = edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))
     return members.distinct()
 
 
+def _merged_per_partition(links: DataFrame) -> DataFrame:
+    """An edge from each node to the lowest one that the links of its partition connect it with."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.concatenate([np.empty((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+        nodes, positions = np.unique(ends, return_inverse=True)
+        one, other = positions.reshape(-1, 2).T
+        root = np.arange(len(nodes))
+        while (root[one] != root[other]).any():
+            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+            while (root != root[root]).any():
+                root = root[root]
+        is_linked = nodes != nodes[root]
+        yield from pa.table({"high": nodes[is_linked], "low": nodes[root[is_linked]]}).to_batches(100_000)
+
+    return links.mapInArrow(merge, "high long, low long")
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     """For each node that has a lower neighbour, the lowest one."""
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))

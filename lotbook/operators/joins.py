@@ -7,32 +7,40 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.session import shuffle_partitions
+from lotbook.session import checkpointed, shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
 
+# Hot keys are told from this many rows per shuffle partition. That decides how work is shared, never a result.
+_PROBES_PER_PARTITION = 1000
+
 
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", limit: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Join rows to a table that should be small: broadcast if it measures within the limit, else salted."""
+    """Join rows to a stored table with one or a few rows per key: broadcast within the limit, else salted.
+
+    ``how`` is inner, left, left_semi or left_anti.
+    """
     size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size > limit:
-        return join_lookup(rows, dimension, keys, how)
+        return join_salted(rows, dimension, keys, how)
     return _own_columns_first(rows, rows.join(F.broadcast(dimension), list(keys), how))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a lookup that has one or a few rows per key but may be too large to broadcast.
+    """``join_dimension`` for a lookup that has to be computed, which then happens only once."""
+    return join_dimension(rows, checkpointed(lookup), keys, how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Shuffle both sides, with the rows of each hot key salted and its lookup rows repeated once per salt.
 
-    Adaptive execution cannot split a skewed join when one side comes straight from an aggregation on the
-    join keys, which is what a lookup usually is. So the rows of a hot key are salted here, and its lookup
-    row is repeated once per salt. ``how`` is inner, left, left_semi or left_anti. The keys of ``rows`` are
-    read a second time, so it should be a scan or a checkpoint.
+    The keys of ``rows`` are read beforehand, so it should be a scan or a checkpoint.
     """
     keys = list(keys)
-    # Fewer keys than there are partitions can each fill more than one, which bounds this broadcast.
-    hot = F.broadcast(_hot_keys(rows, keys))
+    # About as many keys as there are partitions can each fill one, which bounds this broadcast.
+    hot = F.broadcast(checkpointed(_hot_keys(rows, keys)))
     parts = F.coalesce("_parts", F.lit(1))
     # The partition id is the same when a task runs again, which a random salt would not be.
     partition = F.spark_partition_id()
@@ -50,7 +58,8 @@ def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more rows than an even share of a shuffle, and the number of such shares they fill."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    parts = F.ceil(F.col("_rows") * shuffle_partitions(rows.sparkSession) / total).cast("int")
-    return counts.select(*keys, parts.alias("_parts")).where(F.col("_parts") > 1)
+    even_share = max(rows.count() / shuffle_partitions(rows.sparkSession), 1)
+    probed_share = min(even_share, _PROBES_PER_PARTITION)
+    probes = rows.select(*keys).sample(probed_share / even_share, seed=0)
+    parts = probes.groupBy(*keys).agg(F.ceil(F.count("*") / probed_share).cast("int").alias("_parts"))
+    return parts.where(F.col("_parts") > 1)

@@ -25,7 +25,8 @@ class KdTree:
             self.order[start:end] = np.concatenate([members[is_below], members[~is_below]])
             middle, on_axis = start + is_below.sum(), np.arange(len(low)) == axis
             splits.append((axis, cut, len(boxes)))
-            boxes += [(start, middle, low, np.where(on_axis, cut, high)), (middle, end, np.where(on_axis, cut, low), high)]
+            boxes.append((start, middle, low, np.where(on_axis, cut, high)))
+            boxes.append((middle, end, np.where(on_axis, cut, low), high))
         self.start, self.end, self.low, self.high = map(np.array, zip(*boxes))
         # The upper child follows the lower one; a leaf has 0 for its child.
         self.axis, self.cut, self.child = map(np.array, zip(*splits))

@@ -56,14 +56,16 @@ def nearest_neighbours(
             at = coordinates(batch)
             radius = cells.radius_holding(at, count, window=_SAMPLE_PER_CELL)
             query, cell = cells.leaves_within(at, radius)
-            yield batch.take(query).append_column("cell", pa.array(cell)).append_column("radius", pa.array(radius[query]))
+            reaching = batch.take(query).append_column("cell", pa.array(cell))
+            yield reaching.append_column("radius", pa.array(radius[query]))
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         tree, ids = kdtree.KdTree(coordinates(offered), _LEAF_SIZE), offered["id"].to_numpy()
         found = []
         for batch in asking.combine_chunks().to_batches(_QUERIES_AT_A_TIME) or [asking]:
             query, neighbour, distance = tree.nearest(coordinates(batch), count, batch["radius"].to_numpy(), ids)
-            found.append(pa.table({"id": batch["id"].to_numpy()[query], "neighbour_id": neighbour, "distance": distance}))
+            query_ids = batch["id"].to_numpy()[query]
+            found.append(pa.table({"id": query_ids, "neighbour_id": neighbour, "distance": distance}))
         return pa.concat_tables(found)
 
     routed = staged(queries.select("id", *axes).mapInArrow(route, f"{located_schema}, radius double"))

@@ -122,16 +122,20 @@ def drawdown_episodes(trades: DataFrame) -> DataFrame:
 
 
 def run_account_win_rate_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each account's win rate since inception and over the last 30 days."""
     return account_win_rate_cumulative(read_trades(spark, data_dir))
 
 
 def run_account_monthly_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each account a statement for every month, ranked among all accounts."""
     return account_monthly_return(read_trades(spark, data_dir))
 
 
 def run_account_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each account's realized profit, peak and drawdown day by day."""
     return account_equity_curve(read_trades(spark, data_dir))
 
 
 def run_drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches that accounts spent below their earlier peak."""
     return drawdown_episodes(read_trades(spark, data_dir))

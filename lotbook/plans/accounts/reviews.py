@@ -61,12 +61,15 @@ def review_sample(trades: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
 def run_missing_reviews(
     spark: SparkSession, data_dir: str, first_day: str = "2021-11-01", last_day: str = "2021-11-30"
 ) -> DataFrame:
+    """List the closed trades of a date range that are not marked as reviewed."""
     return missing_reviews(read_trades(spark, data_dir), first_day, last_day)
 
 
 def run_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show review coverage per account and month, misspelled marks included."""
     return review_backlog(read_trades(spark, data_dir))
 
 
 def run_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Draw a repeatable random sample of each account's unreviewed trades."""
     return review_sample(read_trades(spark, data_dir), seed=seed)

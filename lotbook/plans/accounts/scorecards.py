@@ -71,12 +71,15 @@ def win_loss_streaks(trades: DataFrame) -> DataFrame:
 
 
 def run_account_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each account's win rate, profit, profit factor and expectancy."""
     return account_scorecard(read_trades(spark, data_dir))
 
 
 def run_best_and_worst_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick each account's largest wins and losses for review."""
     return best_and_worst_trades(read_trades(spark, data_dir))
 
 
 def run_win_loss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each account's longest and current runs of wins and losses."""
     return win_loss_streaks(read_trades(spark, data_dir))

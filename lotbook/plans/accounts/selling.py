@@ -14,9 +14,9 @@ from lotbook.sources.datasets import read_trades
 
 def sell_legs(trades: DataFrame) -> DataFrame:
     """A ledger with one row per sale: what it earned, the shares left after it, and how long they were held."""
-    with_remainders = trades.withColumns({f"shares_left_{leg}": F.col("share_amount") - shares_sold(leg) for leg in LEGS})
+    remainders = {f"shares_left_{leg}": F.col("share_amount") - shares_sold(leg) for leg in LEGS}
     return (
-        legs(with_remainders, "shares_left")
+        legs(trades.withColumns(remainders), "shares_left")
         .dropna(how="all", subset=["sell_price", "sell_amount"])
         .select(
             "trade_id",
@@ -75,12 +75,15 @@ def stop_loss_slippage(trades: DataFrame) -> DataFrame:
 
 
 def run_sell_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every sale as a row of its own."""
     return sell_legs(read_trades(spark, data_dir))
 
 
 def run_partial_sell_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each account whether selling in parts paid."""
     return partial_sell_benefit(read_trades(spark, data_dir))
 
 
 def run_stop_loss_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each account what selling below its stops cost."""
     return stop_loss_slippage(read_trades(spark, data_dir))

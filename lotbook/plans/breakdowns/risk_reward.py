@@ -43,8 +43,10 @@ def approx_risk_reward_quantiles(trades: DataFrame, accuracy: int = 10_000) -> D
 
 
 def run_risk_reward_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count closed trades by multiples of the money risked."""
     return risk_reward_histogram(read_trades(spark, data_dir))
 
 
 def run_approx_risk_reward_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate tails and quartiles of the risk-reward ratio per size group."""
     return approx_risk_reward_quantiles(read_trades(spark, data_dir))

@@ -56,12 +56,15 @@ def stop_width_deciles(trades: DataFrame) -> DataFrame:
 
 
 def run_performance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break win rate and profit down by size, price and weekday, with all subtotals."""
     return performance_cube(read_trades(spark, data_dir))
 
 
 def run_setup_rating_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether better-rated setups do better."""
     return setup_rating_performance(read_trades(spark, data_dir))
 
 
 def run_stop_width_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the width of the stop bears on results."""
     return stop_width_deciles(read_trades(spark, data_dir))

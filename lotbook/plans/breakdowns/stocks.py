@@ -47,8 +47,10 @@ def frequent_tickers(trades: DataFrame, min_share: float = 0.005) -> DataFrame:
 
 
 def run_top_tickers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the stocks that added most to each month's return."""
     return top_tickers_per_month(read_trades(spark, data_dir))
 
 
 def run_frequent_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the most crowded stocks of each year."""
     return frequent_tickers(read_trades(spark, data_dir))

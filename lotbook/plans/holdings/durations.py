@@ -60,8 +60,10 @@ def holding_time_survival(trades: DataFrame, cut_off: dt.date | str) -> DataFram
 
 
 def run_holding_period_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how long winners and losers were held."""
     return holding_period_quantiles(read_trades(spark, data_dir))
 
 
 def run_holding_time_survival(spark: SparkSession, data_dir: str, cut_off: str = "2022-12-31") -> DataFrame:
+    """Estimate the chance that a position is still held after so many days."""
     return holding_time_survival(read_trades(spark, data_dir), cut_off)

@@ -21,6 +21,7 @@ from lotbook.functions.trades import (
     shares_sold,
     symbol,
 )
+from lotbook.schema import LEGS
 from lotbook.sources.datasets import read_trades
 
 
@@ -40,7 +41,7 @@ def bookings(positions: DataFrame, start: Column, end: Column) -> DataFrame:
 def tickers_at_date(trades: DataFrame, day: dt.date | str) -> DataFrame:
     """The number of trades with a ticker that were entered by the day and not exited before it.
 
-    Trades without an exit date do not count; ``tickers_per_day`` shows them.
+    Trades without an exit date do not count; ``tickers_per_day`` and ``holdings_at_date`` show them.
     """
     is_held = day_literal(day).between(F.col("entry_date"), F.col(EXIT_DATE))
     return trades.where(is_held).agg(F.count("ticker").alias("tickers_at_date"))
@@ -82,10 +83,22 @@ def tickers_per_day(trades: DataFrame) -> DataFrame:
 
 def open_position_exposure(trades: DataFrame) -> DataFrame:
     """What each account still holds per stock: shares, their cost, and the risk down to the initial stop."""
+    return _exposure(trades.where(is_open()), shares_sold())
+
+
+def holdings_at_date(trades: DataFrame, day: dt.date | str) -> DataFrame:
+    """``open_position_exposure`` as it was at the end of a day. Sales count from their own date, if they have one."""
+    then = day_literal(day)
+    is_held = (F.col("entry_date") <= then) & (F.isnull("exit_date") | (F.col("exit_date") > then))
+    sales = (F.when(real_day(f"sell_shares_date_{leg}") <= then, F.col(f"sell_shares_amount_{leg}")) for leg in LEGS)
+    sold = sum(F.coalesce(amount.cast("bigint"), F.lit(0)) for amount in sales)
+    return _exposure(dated_positions(trades).where(is_held), sold)
+
+
+def _exposure(positions: DataFrame, sold: Column) -> DataFrame:
     left, entry = F.col("shares_left"), F.col("entry_price")
     return (
-        trades.where(is_open())
-        .withColumn("shares_left", F.col("share_amount") - shares_sold())
+        positions.withColumn("shares_left", F.col("share_amount") - sold)
         .where(left > 0)
         .groupBy("account_id", symbol().alias("symbol"))
         .agg(
@@ -144,20 +157,30 @@ def win_rate_by_positions_held(trades: DataFrame, top_group: int = 10) -> DataFr
 
 
 def run_tickers_at_date(spark: SparkSession, data_dir: str, day: str = "2021-11-08") -> DataFrame:
+    """Count the positions held on one day."""
     return tickers_at_date(read_trades(spark, data_dir), day)
 
 
 def run_tickers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the positions and tickers held on every day with an entry."""
     return tickers_per_day(read_trades(spark, data_dir))
 
 
 def run_open_position_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each account still holds, and the money at risk in it."""
     return open_position_exposure(read_trades(spark, data_dir))
 
 
+def run_holdings_at_date(spark: SparkSession, data_dir: str, day: str = "2021-11-08") -> DataFrame:
+    """Show what each account held at the end of a past day, net of partial sales."""
+    return holdings_at_date(read_trades(spark, data_dir), day)
+
+
 def run_portfolio_risk_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the positions and risk that each account carried overnight."""
     return portfolio_risk_timeline(read_trades(spark, data_dir))
 
 
 def run_win_rate_by_positions_held(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether trades do worse when many positions are already held."""
     return win_rate_by_positions_held(read_trades(spark, data_dir))

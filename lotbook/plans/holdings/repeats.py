@@ -67,8 +67,10 @@ def rebuys_after_loss(trades: DataFrame, within_days: int = 30) -> DataFrame:
 
 
 def run_holding_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge an account's overlapping trades in a stock into periods of holding."""
     return holding_spells(read_trades(spark, data_dir))
 
 
 def run_rebuys_after_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find losses after which the stock was soon bought again."""
     return rebuys_after_loss(read_trades(spark, data_dir))

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.trades import symbol
 from lotbook.operators.components import connected_components
-from lotbook.operators.joins import join_dimension, join_lookup
-from lotbook.session import checkpointed, staged
+from lotbook.operators.joins import join_lookup
+from lotbook.session import checkpointed
 from lotbook.sources.datasets import read_trades
 
 PRICE_RATIO = Decimal("1.005")
 
-_SPAN = ["account_id", "symbol", "share_amount", "span"]
+_PURCHASE = ["account_id", "symbol", "share_amount"]
+_SPAN = [*_PURCHASE, "span"]
 _CELL = [*_SPAN, "band"]
 
 
@@ -38,8 +39,9 @@ def double_entry_clusters(trades: DataFrame, price_ratio: Decimal = PRICE_RATIO)
         .withColumn("span", F.explode(F.array(day, day + 1)))
         .select(*_CELL, "trade_id", "entry_price")
     )
-    chained = staged(_chained_cells(entries, price_ratio))
-    links = join_dimension(entries, chained, _CELL, "inner").select("trade_id", "first_id")
+    linked = join_lookup(entries, _chained_cells(entries, price_ratio), _CELL, "inner")
+    # Rebalancing brings the links of a chain together, and splits a purchase that has very many.
+    links = linked.hint("rebalance", *_PURCHASE).select("trade_id", "first_id")
     members = checkpointed(connected_components(links).toDF("trade_id", "cluster_id"))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return join_lookup(members, sizes, ["cluster_id"], "inner")
@@ -66,4 +68,5 @@ def _chained_cells(entries: DataFrame, price_ratio: Decimal) -> DataFrame:
 
 
 def run_double_entry_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group trades that were probably logged again under another id."""
     return double_entry_clusters(read_trades(spark, data_dir))

@@ -3,22 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotbook.functions.dates import month_label, month_start
+from lotbook.functions.dates import month_label, month_start, weekday_name, weekday_number
+from lotbook.functions.rates import win_rate
 from lotbook.functions.trades import is_closed, profit
+from lotbook.operators.joins import join_lookup
 from lotbook.sources.datasets import read_trades
 
 
+def split_by_id(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id occurs nowhere else, and those whose id is missing or repeated.
+
+    Only ids are counted for this, so that the few doubtful rows alone need comparing in all columns.
+    """
+    counts = trades.dropna(subset="trade_id").groupBy("trade_id").agg(F.count("*").alias("uses"))
+    counted = join_lookup(trades, counts.where(F.col("uses") > 1), ["trade_id"])
+    is_unique = F.isnotnull("trade_id") & F.isnull("uses")
+    return counted.where(is_unique).drop("uses"), counted.where(~is_unique).drop("uses")
+
+
 def duplicate_trade_ids(trades: DataFrame) -> DataFrame:
     """The ids that are missing or used more than once, and whether their rows agree."""
-    versions = trades.groupBy(*trades.columns).agg(F.count("*").alias("copies"))
+    _, doubtful = split_by_id(trades)
+    versions = doubtful.groupBy(*trades.columns).agg(F.count("*").alias("copies"))
     ids = versions.groupBy("trade_id").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("versions"),
         F.count_distinct("account_id").alias("accounts"),
     )
-    missing = F.isnull("trade_id")
-    problem = F.when(missing, "missing_id").when(F.col("versions") == 1, "exact_repeat").otherwise("conflict")
-    return ids.where(missing | (F.col("row_count") > 1)).withColumn("problem", problem)
+    problem = F.when(F.isnull("trade_id"), "missing_id").when(F.col("versions") == 1, "exact_repeat")
+    return ids.withColumn("problem", problem.otherwise("conflict"))
 
 
 def monthly_return_id_fanout(trades: DataFrame) -> DataFrame:
@@ -58,9 +71,37 @@ def monthly_return_id_fanout(trades: DataFrame) -> DataFrame:
     )
 
 
+def weekday_win_rate_id_fanout(trades: DataFrame) -> DataFrame:
+    """How far the win rate by weekday is off in a report that looks each trade's weekday up by trade id.
+
+    Such a report counts a trade, open or closed, once for every row of its id and under that row's weekday.
+    """
+    groups = (
+        trades.dropna(subset="trade_id")
+        .groupBy("trade_id", weekday_number("entry_date").alias("day_of_week_num"))
+        .agg(F.count_if(profit() > 0).alias("own_won"), F.count("*").alias("own_total"))
+    )
+    # An id is down to one row per weekday by now.
+    same_id = Window.partitionBy("trade_id")
+    matched = {f"matched_{name}": F.col("own_total") * F.sum(f"own_{name}").over(same_id) for name in ("won", "total")}
+    return (
+        groups.withColumns(matched)
+        .groupBy("day_of_week_num", weekday_name(F.col("day_of_week_num")).alias("day_of_week"))
+        .agg(*(F.sum(name).alias(name) for name in ("own_won", "own_total", *matched)))
+        .withColumns({f"{way}_win_rate": win_rate(f"{way}_won", f"{way}_total") for way in ("own", "matched")})
+    )
+
+
 def run_duplicate_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find trade ids that are missing or repeated."""
     return duplicate_trade_ids(read_trades(spark, data_dir))
 
 
 def run_monthly_return_id_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how bad ids distort monthly profit in reports that join by id."""
     return monthly_return_id_fanout(read_trades(spark, data_dir))
+
+
+def run_weekday_win_rate_id_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how repeated ids distort the weekday win rate in reports that join by id."""
+    return weekday_win_rate_id_fanout(read_trades(spark, data_dir))

@@ -71,8 +71,10 @@ def entry_price_outliers(trades: DataFrame, factor: int = 3, min_peers: int = 5)
 
 
 def run_trade_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List trades whose figures contradict each other."""
     return trade_rule_violations(read_trades(spark, data_dir))
 
 
 def run_entry_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find entry prices far from what others paid that quarter."""
     return entry_price_outliers(read_trades(spark, data_dir))

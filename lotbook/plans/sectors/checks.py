@@ -81,8 +81,11 @@ def unknown_ticker_suggestions(trades: DataFrame, sectors: DataFrame) -> DataFra
 
 
 def run_sector_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sector_constraint_violations(read_table(spark, data_dir, "sector_submissions"), read_sectors(spark, data_dir))
+    """Tell which constraints of the sector table each submission would break."""
+    submissions = read_table(spark, data_dir, "sector_submissions")
+    return sector_constraint_violations(submissions, read_sectors(spark, data_dir))
 
 
 def run_unknown_ticker_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a listed ticker for each traded one that the sector table lacks."""
     return unknown_ticker_suggestions(read_trades(spark, data_dir), read_sectors(spark, data_dir))

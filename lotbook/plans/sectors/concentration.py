@@ -84,8 +84,10 @@ def tickers_traded_together(trades: DataFrame, sectors: DataFrame, min_baskets:
 
 
 def run_sector_concentration_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each account's month-end holdings lay in one sector."""
     return sector_concentration_month_end(read_trades(spark, data_dir), read_sectors(spark, data_dir))
 
 
 def run_tickers_traded_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pairs of stocks that accounts buy in the same month."""
     return tickers_traded_together(read_trades(spark, data_dir), read_sectors(spark, data_dir))

@@ -37,7 +37,8 @@ def sector_at_entry(trades: DataFrame, submissions: DataFrame) -> DataFrame:
         *SUBMISSION_ORDER,
     ).dropna()
     key = ["symbol", "entry_date"]
-    submitted = last_per_key(usable, key, SUBMISSION_ORDER).select(*key, F.struct("submission_id", "sector").alias("known"))
+    known = F.struct("submission_id", "sector").alias("known")
+    submitted = last_per_key(usable, key, SUBMISSION_ORDER).select(*key, known)
     asked = entries.select(*key).dropna().distinct()
 
     is_asked = F.col("known").isNull()
@@ -52,8 +53,10 @@ def sector_at_entry(trades: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def run_trades_with_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach sector and industry to every trade."""
     return trades_with_sector(read_trades(spark, data_dir), read_sectors(spark, data_dir))
 
 
 def run_sector_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the sector that was known on the day of entry."""
     return sector_at_entry(read_trades(spark, data_dir), read_table(spark, data_dir, "sector_submissions"))

@@ -41,16 +41,20 @@ def sector_profit_correlation(trades: DataFrame, sectors: DataFrame) -> DataFram
     )
     shared = weekly.toDF("week", "sector_a", "a").join(weekly.toDF("week", "sector_b", "b"), "week")
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    # Rounding can leave a constant with a tiny spread, so it is told by its exact values.
+    is_defined = (F.count("*") >= MIN_SHARED_WEEKS) & (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     return (
         shared.where(F.col("sector_a") < F.col("sector_b"))
         .groupBy("sector_a", "sector_b")
-        .agg(F.count("*").alias("weeks"), F.when(F.count("*") >= MIN_SHARED_WEEKS, correlation).alias("correlation"))
+        .agg(F.count("*").alias("weeks"), F.when(is_defined, correlation).alias("correlation"))
     )
 
 
 def run_sector_industry_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give win rate and profit by industry, by sector and overall."""
     return sector_industry_rollup(read_trades(spark, data_dir), read_sectors(spark, data_dir))
 
 
 def run_sector_profit_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sectors that win and lose in the same weeks."""
     return sector_profit_correlation(read_trades(spark, data_dir), read_sectors(spark, data_dir))

@@ -66,30 +66,34 @@ def sheet_header_drift(sheet_rows: DataFrame) -> DataFrame:
 
 def cell_typing_report(sheet_rows: DataFrame) -> DataFrame:
     """For each numeric column, how many cells are blank, no number, out of range or valid."""
-    # Cells are judged before repeated rows are removed, so that small codes are shuffled instead of text.
-    outcomes = sheet_rows.withColumns(
-        {
-            name: F.when(is_blank(name), 0).when(fits_column(name), 3).when(is_number(name), 2).otherwise(1)
-            for name in NUMERIC_CELLS
-        }
-    )
-    counts = (
-        f"named_struct('column_name', '{name}', "
-        + ", ".join(f"'{outcome}', count_if({name} = {code})" for code, outcome in enumerate(CELL_OUTCOMES))
-        + ")"
+    blank, non_number, out_of_range, valid = range(len(CELL_OUTCOMES))
+    codes = (
+        F.when(is_blank(name), blank)
+        .when(fits_column(name), valid)
+        .when(is_number(name), out_of_range)
+        .otherwise(non_number)
         for name in NUMERIC_CELLS
     )
-    totals = sheet_records(outcomes, *NUMERIC_CELLS).selectExpr(f"array({', '.join(counts)}) AS report")
-    return totals.select(F.inline("report"))
+    # Cells are judged before repeated rows are removed, so that one byte is shuffled for each instead of its text.
+    judged = sheet_records(sheet_rows.withColumn("codes", F.array(*codes).cast("array<tinyint>")), "codes")
+    counts = judged.select(F.posexplode("codes").alias("position", "code")).groupBy("position", "code").count()
+    # The map has at most four entries per column. It is there even without records, so all columns are reported.
+    totals = counts.agg(F.map_from_entries(F.collect_list(F.struct(F.array("position", "code"), "count"))).alias("of"))
+    columns = totals.select("of", F.posexplode(F.lit(list(NUMERIC_CELLS))).alias("position", "column_name"))
+    figures = (F.col("of")[F.array("position", F.lit(code))].alias(name) for code, name in enumerate(CELL_OUTCOMES))
+    return columns.select("column_name", *figures).fillna(0)
 
 
 def run_sheet_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each fetch for failure, short rows, shrinkage and a filled range."""
     return sheet_pull_audit(read_table(spark, data_dir, "sheet_pulls"))
 
 
 def run_sheet_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find header labels that differ from the common layout."""
     return sheet_header_drift(read_table(spark, data_dir, "sheet_rows"))
 
 
 def run_cell_typing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per numeric column, the cells that typing would lose."""
     return cell_typing_report(read_table(spark, data_dir, "sheet_rows"))

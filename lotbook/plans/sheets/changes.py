@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.operators.ordered import OrderedGroups
-from lotbook.operators.ranking import last_per_key
 from lotbook.plans.sheets.records import typed_trades
 from lotbook.schema import KEPT_CELLS
-from lotbook.session import staged
 from lotbook.sources.datasets import read_table
 from lotbook.sources.responses import FETCH_ORDER, is_usable, pull_records, pull_summaries
 
+_SIDES = ("before", "after")
+
 
 def sheet_snapshot_diff(pulls: DataFrame) -> DataFrame:
     """The trades that each usable pull added, changed or removed against the sheet's previous one.
@@ -24,34 +24,34 @@ def sheet_snapshot_diff(pulls: DataFrame) -> DataFrame:
         .following(next_pull_id=F.col("pull_id"))
         .to_frame()
     )
-    links = ("pull_id", "sheet_id", "previous_pull_id", "next_pull_id")
-    records = typed_trades(pull_records(pulls, chain), *links, "row_no")
-    # Each pull is compared twice, as the newer and as the older side, but parsed and typed once.
-    trades = last_per_key(staged(records).where(F.col("trade_id").isNotNull()), ["pull_id", "trade_id"], ["row_no"])
-
-    compared = [name for name in KEPT_CELLS if name != "trade_id"]
-    key = ["pull_id", "trade_id", "sheet_id"]
-    after = trades.select(*key, "previous_pull_id", F.struct(*compared).alias("after"))
-    before = trades.where(F.col("next_pull_id").isNotNull()).select(
-        F.col("next_pull_id").alias("pull_id"),
-        "trade_id",
-        "sheet_id",
-        F.col("pull_id").alias("earlier_pull_id"),
-        F.struct(*compared).alias("before"),
+    records = typed_trades(
+        pull_records(pulls, chain), "sheet_id", "previous_pull_id", "pull_id", "next_pull_id", "row_no"
     )
+    # A record is the newer side of its own pull's comparison and the older side of the next one's.
+    comparisons = F.array(
+        F.struct("pull_id", "previous_pull_id", F.lit("after").alias("side")),
+        F.struct(
+            F.col("next_pull_id").alias("pull_id"),
+            F.col("pull_id").alias("previous_pull_id"),
+            F.lit("before").alias("side"),
+        ),
+    )
+    compared = [name for name in KEPT_CELLS if name != "trade_id"]
+    sides = (F.max_by("trade", F.when(F.col("side") == side, F.col("row_no"))).alias(side) for side in _SIDES)
+    key = ["pull_id", "trade_id", "sheet_id", "previous_pull_id"]
     kind = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("changed")
     differing = (F.expr(f"IF(before.{name} <=> after.{name}, NULL, '{name}')") for name in compared)
+    changed_columns = F.when(kind == "changed", F.concat_ws(",", *differing))
     return (
-        after.join(before, key, "full")
+        records.select("sheet_id", "trade_id", "row_no", F.struct(*compared).alias("trade"), F.inline(comparisons))
+        .dropna(subset=["pull_id", "trade_id"])
+        .groupBy(*key)
+        .agg(*sides)
         .where(~F.col("before").eqNullSafe(F.col("after")))
-        .select(
-            *key,
-            F.coalesce("previous_pull_id", "earlier_pull_id").alias("previous_pull_id"),
-            kind.alias("change_kind"),
-            F.when(kind == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
-        )
+        .select(*key, kind.alias("change_kind"), changed_columns.alias("changed_columns"))
     )
 
 
 def run_sheet_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the trades that each fetch of a sheet added, changed or removed."""
     return sheet_snapshot_diff(read_table(spark, data_dir, "sheet_pulls"))

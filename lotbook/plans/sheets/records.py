@@ -73,16 +73,20 @@ def serial_conversion_in_sql(sheet_rows: DataFrame) -> DataFrame:
 
 
 def run_typed_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert landed text cells into the typed trade log."""
     return typed_sheet_rows(read_table(spark, data_dir, "sheet_rows"))
 
 
 def run_sheet_pull_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack stored responses into records of 35 text cells."""
     return sheet_pull_records(read_table(spark, data_dir, "sheet_pulls"))
 
 
 def run_stage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot-check the first records after each stage of the load."""
     return stage_preview(sheet_records(read_table(spark, data_dir, "sheet_rows"), "account_id", *SHEET_CELLS))
 
 
 def run_serial_conversion_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the SQL functions for date serials make of each close-time cell."""
     return serial_conversion_in_sql(read_table(spark, data_dir, "sheet_rows"))

@@ -55,4 +55,5 @@ def view_catalog_lifecycle(trades: DataFrame) -> DataFrame:
 
 
 def run_view_catalog_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create, replace, query and drop the standard SQL views."""
     return view_catalog_lifecycle(read_trades(spark, data_dir))

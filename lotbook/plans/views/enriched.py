@@ -54,4 +54,5 @@ def enriched_trades(trades: DataFrame) -> DataFrame:
 
 
 def run_enriched_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every trade with its cost, risk, size group and profit."""
     return enriched_trades(read_trades(spark, data_dir))

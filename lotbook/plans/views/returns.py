@@ -29,8 +29,10 @@ def price_group_summary(enriched: DataFrame, threshold: int = 10) -> DataFrame:
 
 
 def run_monthly_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up the profit of closed trades per month of close."""
     return monthly_return(run_enriched_trades(spark, data_dir))
 
 
-def run_price_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_group_summary(run_enriched_trades(spark, data_dir))
+def run_price_group_summary(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
+    """Compare trades in cheap stocks with the rest."""
+    return price_group_summary(run_enriched_trades(spark, data_dir), threshold)

@@ -135,16 +135,20 @@ def win_rate_by_entry_weekday_closed(enriched: DataFrame) -> DataFrame:
 
 
 def run_win_rate_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the win rate since inception by exit day, with its moving average."""
     return win_rate_cumulative(run_enriched_trades(spark, data_dir))
 
 
 def run_win_rate_per_trade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the win rate since inception trade by trade."""
     return win_rate_per_trade(run_enriched_trades(spark, data_dir))
 
 
 def run_win_rate_by_entry_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the win rate by weekday of entry as dashboards show it, open trades included."""
     return win_rate_by_entry_weekday(run_enriched_trades(spark, data_dir))
 
 
 def run_win_rate_by_entry_weekday_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the win rate by weekday of entry over closed trades only."""
     return win_rate_by_entry_weekday_closed(run_enriched_trades(spark, data_dir))

@@ -4,9 +4,11 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook import folders
@@ -39,6 +41,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that one fills the executors that another leaves idle.
+
+    All of them have ended when this returns or raises the first failure.
+    """
+    with ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 

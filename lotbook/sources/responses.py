@@ -8,20 +8,19 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StructField, StructType
 
 from lotbook.operators.ranking import last_per_key
-from lotbook.schema import SHEET_CELLS, SHEET_PULLS, extend
+from lotbook.schema import SHEET_CELLS, SHEET_PULLS, TEXT
 
 # The order in which a sheet's pulls were fetched. Pull ids alone give the order of storing.
 FETCH_ORDER = ("fetched_at", "pull_id")
 
+_COUNTS = StructType().add("records", "long").add("short_records", "long")
+
 # The columns of pull_summaries.
-PULL_SUMMARIES = extend(
-    StructType([field for field in SHEET_PULLS if field.name != "body"]),
-    status=StringType(),
-    records=LongType(),
-    short_records=LongType(),
+PULL_SUMMARIES = StructType(
+    [*(field for field in SHEET_PULLS if field.name != "body"), StructField("status", TEXT), *_COUNTS]
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -62,32 +61,36 @@ def _with_values(pulls: DataFrame) -> DataFrame:
     return pulls.withColumn("values", F.explode(_parse(body, "values array<array<string>>", usable_values)))
 
 
+def _record_counts(response: Column) -> Column:
+    """The numbers of records and of short records in a response whose rows are variants; null if it is not usable."""
+
+    def has_cell(row: Column, index: int) -> Column:
+        return F.try_variant_get(row, f"$[{index}]", "variant").isNotNull()
+
+    rows = response["values"]
+    are_arrays = F.forall(rows, lambda row: has_cell(row, 0) | (F.to_json(row) == "[]"))
+    short = F.filter(rows, lambda row, index: (index > 0) & ~has_cell(row, len(SHEET_CELLS) - 1))
+    return F.when((F.size(rows) > 0) & are_arrays, F.struct(F.size(rows) - 1, F.size(short)).cast(_COUNTS))
+
+
 def pull_summaries(pulls: DataFrame) -> DataFrame:
     """One row per pull with its status and, if it is usable, its numbers of records and of short records.
 
-    The status is ok, header_only, error (the service reported one), no_values or unreadable.
+    The status is ok, header_only, error (the service reported one), no_values or unreadable. No cell is turned
+    into text here, so this costs a fraction of unpacking the records.
     """
+    counts = _parse(F.col("body"), "values array<variant>", _record_counts)
     failure = _parse(
         F.col("body"),
         "error string",
         lambda response: F.when(response["error"].isNotNull(), "error").otherwise("no_values"),
     )[0]
-    rows = F.size("values")
-    short = F.filter("values", lambda row, index: (index > 0) & (F.size(row) < len(SHEET_CELLS)))
-    has_values = F.col("values").isNotNull()
-    summaries = _with_values(pulls).select(
-        "pull_id",
-        "sheet_id",
-        "account_id",
-        "fetched_at",
-        F.when(rows > 1, "ok")
-        .when(rows == 1, "header_only")
+    status = (
+        F.when(F.col("records") > 0, "ok")
+        .when(F.col("records") == 0, "header_only")
         .otherwise(F.coalesce(failure, F.lit("unreadable")))
-        .alias("status"),
-        F.when(has_values, rows - 1).cast("bigint").alias("records"),
-        F.when(has_values, F.size(short)).cast("bigint").alias("short_records"),
     )
-    return summaries.distinct()
+    return pulls.select("*", F.inline(counts)).withColumn("status", status).select(*PULL_SUMMARIES.names).distinct()
 
 
 def is_usable() -> Column:

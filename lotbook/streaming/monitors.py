@@ -77,9 +77,11 @@ class ReviewDeadlines(StreamJob):
             self.clock.replace(times.agg(F.max(at).alias("edited_at")), version)
             now = self.clock.read().agg(F.max(at)).scalar()
 
-            closed = stage(_earliest(touched, self.reviews.read_keys(touched, before=version)).dropna(subset="closed_at"))
+            stored = self.reviews.read_keys(touched, before=version)
+            closed = stage(_earliest(touched, stored).dropna(subset="closed_at"))
             marks = self.early_marks.read().join(closed, "trade_id").where(at >= F.col("closed_at"))
-            running_out = self.reviews.read(before=version).where((F.col("status") == "pending") & (self._deadline() < now))
+            pending = self.reviews.read(before=version).where(F.col("status") == "pending")
+            running_out = pending.where(self._deadline() < now)
             changed = _earliest(closed, marks.withColumn("reviewed_at", at), running_out)
             self.reviews.upsert(changed.withColumn("status", self._status(now)), version)
 
@@ -142,15 +144,18 @@ def _per_hour(counts: DataFrame) -> DataFrame:
 
 
 def run_stream_stop_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise one alert for each sale below the initial stop."""
     job = StopBreachAlerts(spark, work_folder(spark, "stop-breaches"), read_sectors(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "trade_edits"))
 
 
 def run_stream_review_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow closed trades until their review, and flag the overdue."""
     job = ReviewDeadlines(spark, work_folder(spark, "review-deadlines"))
     return job.catch_up(stream_table(spark, data_dir, "trade_edits"))
 
 
 def run_stream_edit_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the edit feed's volume, repeats and lateness hour by hour."""
     job = EditLateness(spark, work_folder(spark, "edit-lateness"))
     return job.catch_up(stream_table(spark, data_dir, "trade_edits"))

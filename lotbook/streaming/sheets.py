@@ -44,4 +44,5 @@ class SheetLoad(StreamJob):
 
 
 def run_stream_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load responses as they arrive; the newest of each sheet wins."""
     return SheetLoad(spark, work_folder(spark, "sheet-load")).catch_up(stream_table(spark, data_dir, "sheet_pulls"))

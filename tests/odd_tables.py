@@ -12,8 +12,12 @@ from tests.support import OPEN, arrow_table, write_part
 FILES_PER_TABLE = 3
 
 LISTED = ["AAA", "AAB", "ABB", "BBB", "CCC", "DDDD", "ÉÉ", "ee", "Z📈"]
-TICKERS = [*LISTED, "aaa", " Aab ", "$AAA", "AAA\xa0", "AA", "CCD", "éÉ", "ÉX", "ß", "Z", "", " ", None, "free text " * 9]
-NOTES = ["", None, "a;b", 'say "hi"', '""', "back\\", '\\"', "two\nlines", "cr\r\nlf", " padded ", "#1", "📈 上昇", "x" * 40_000]
+TICKERS = [
+    *LISTED, "aaa", " Aab ", "$AAA", "AAA\xa0", "AA", "CCD", "éÉ", "ÉX", "ß", "Z", "", " ", None, "free text " * 9
+]
+NOTES = [
+    "", None, "a;b", 'say "hi"', '""', "back\\", '\\"', "two\nlines", "cr\r\nlf", " padded ", "#1", "📈 上昇", "x" * 40_000
+]
 NUMBER_CELLS = [
     *("", " ", None, "0", "0.0", "-1", "1.0E2", "12.34565", "-12.34565", "9999.99995", "10000", ".5", "5.", "+7"),
     *("\t8\n", "12,50", "$12.50", "#N/A", "NaN", "Infinity", "1d", "0x1F", "١٢", "1e", "--1", "2147483648"),
@@ -37,7 +41,9 @@ def odd_trade(draw: random.Random) -> dict:
     price = Decimal(draw.choice(["10", "10.05", "10.1002", "10.16", "9.9999", "20"]))
     blank_days = [None, dt.date(1899, 12, 30)]
     # 02:30 on 2021-03-14 does not exist in the tests' time zone.
-    odd_closes = [OPEN, OPEN, OPEN, None, dt.datetime(1899, 12, 30, 9), dt.datetime(2021, 3, 14, 2, 30), dt.datetime(1970, 1, 2)]
+    odd_closes = [
+        OPEN, OPEN, OPEN, None, dt.datetime(1899, 12, 30, 9), dt.datetime(2021, 3, 14, 2, 30), dt.datetime(1970, 1, 2)
+    ]
     trade = {
         "trade_id": _mostly(draw, draw.randrange(1, 900), [None, 7, 7, -(2**63), 2**63 - 1]),
         "account_id": draw.choice([1, 1, 1, 2, 3, 4, draw.randrange(5, 30)]),
@@ -82,14 +88,17 @@ def _sheet_rows(draw: random.Random) -> list[dict]:
         for row_no in range(sheet_id == 3, 80 if sheet_id == 2 else 15):
             cells = _mostly(draw, _cells(draw), [[""] * 5], 0.05) if row_no else _header(draw)
             texts = (cell if cell is None else str(cell) for cell in cells)
-            rows.append({"sheet_id": sheet_id, "row_no": row_no, "account_id": sheet_id % 3, **dict(zip(schema.SHEET_CELLS, texts))})
+            place = {"sheet_id": sheet_id, "row_no": row_no, "account_id": sheet_id % 3}
+            rows.append(place | dict(zip(schema.SHEET_CELLS, texts)))
     return rows
 
 
 def _sheet_pulls(draw: random.Random) -> list[dict]:
     records = [(_cells(draw) + [True, 1])[: draw.choice([35, 35, 37, 20, 0])] for _ in range(25)]
     failures = [None, "", "<html>", "[]", "{}", '{"error": {"code": 429}}', '{"error": null}', '{"values": []}']
-    failures += ['{"values": [["No."], 5]}', '{"values": [["No."]]}', '{"Values": [["No."], [1]]}', '{"values": [["No."], [1']
+    failures += [
+        '{"values": [["No."], 5]}', '{"values": [["No."]]}', '{"Values": [["No."], [1]]}', '{"values": [["No."], [1'
+    ]
     return [
         {
             "pull_id": pull_id,

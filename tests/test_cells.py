@@ -20,9 +20,12 @@ COLUMNS = ("trade_id", "share_amount", "entry_price", "entry_date", "sell_dateti
 EDGES = [
     *("9223372036854775807.9", "-9223372036854775808.9", "-9223372036854775809", "2147483647.99", "-2147483648.5"),
     *("0." + "9" * 40, "." + "9" * 40, "9." + "9" * 40 + "e3", "1" + "0" * 50 + "e-49", "0" * 60 + "12", "9" * 400),
-    *("9999.99994999", "0.00005", "-0.00005", "0.000049999", "5e-5", "1E+2", "1.e1", "-.5e1", "0e999", "1e-400", "1e400"),
-    *("-693593", "-693593.9", "2958465.999999999", "2958465.99999999999999", "2958466", "00", "0.5", " 44508.5", "44508.5 "),
-    *("44358.494837962964", "\x0b1\x0c", "\x001", "1\x00", "1\x7f", "\xa01", "1\x85", "1 2", "1_000", "1f", "e5", ".", "+", "-0"),
+    *("9999.99994999", "0.00005", "-0.00005", "0.000049999", "5e-5", "1E+2", "1.e1", "-.5e1"),
+    *("0e999", "1e-400", "1e400", " 44508.5", "44508.5 ", "e5", ".", "+", "-0"),
+    *("-693593", "-693593.9", "2958465.999999999", "2958465.99999999999999", "2958466", "00", "0.5"),
+    *("44358.494837962964", "\x0b1\x0c", "\x001", "1\x00", "1\x7f", "\xa01", "1\x85", "1 2", "1_000", "1f"),
+    *(f" {whole}.{'9' * nines}5{power}" for whole in (0, 8, 99) for nines in range(16, 22) for power in ("", "e-2")),
+    *("+" + "9" * 18, "+8" + "9" * 18 + ".9", "+" + "9" * 20, "9" * 41 + "e-40"),
 ]
 
 
@@ -85,5 +88,7 @@ def test_absurd_exponents_neither_hang_nor_fail(spark):
 def test_conversions_are_callable_from_sql(spark):
     register_sql_functions(spark)
     register_sql_functions(spark)
-    converted = spark.sql("SELECT serial_to_date('44508.75'), serial_to_timestamp('44508.75'), serial_to_timestamp('0')")
+    converted = spark.sql(
+        "SELECT serial_to_date('44508.75'), serial_to_timestamp('44508.75'), serial_to_timestamp('0')"
+    )
     assert tuples(converted) == [(dt.date(2021, 11, 8), dt.datetime(2021, 11, 8, 18), OPEN)]

@@ -4,8 +4,10 @@ import pytest
 
 from lotbook import schema
 from lotbook.__main__ import main
+from lotbook.jobs.edits import TradeTable
+from lotbook.sources.database import embedded_database
 from lotbook.streaming.trades import AccountWinRate
-from tests.support import arrow_table, assert_same, sql_result, write_part
+from tests.support import arrow_table, assert_same, sql_result, tuples, write_part
 
 
 def test_list_names_jobs_with_their_parameters(capsys):
@@ -21,7 +23,8 @@ def test_run_takes_parameters_and_writes_the_result(spark, odd_dir, tmp_path):
 
 
 def test_load_writes_the_exports(spark, tmp_path):
-    pull = {"pull_id": 1, "sheet_id": 1, "account_id": 9, "fetched_at": "2022-01-01", "body": json.dumps({"values": [[], [4]]})}
+    body = json.dumps({"values": [[], [4]]})
+    pull = {"pull_id": 1, "sheet_id": 1, "account_id": 9, "fetched_at": "2022-01-01", "body": body}
     write_part(tmp_path, "sheet_pulls", arrow_table([pull], schema.SHEET_PULLS))
     main(["load", f"{tmp_path}/sheet_pulls.parquet", f"{tmp_path}/output"])
     (exported,) = (tmp_path / "output" / "csv" / "trade_log").glob("*.csv")
@@ -31,3 +34,23 @@ def test_load_writes_the_exports(spark, tmp_path):
 def test_stream_catches_up(spark, odd_dir, tmp_path):
     main(["stream", "account_win_rate", odd_dir, str(tmp_path)])
     assert_same(AccountWinRate(spark, str(tmp_path)).read(), sql_result("stream_account_win_rate", odd_dir))
+
+
+def test_a_named_store_carries_over_from_run_to_run(spark, tmp_path):
+    for trade_id in (2, 3):
+        data_dir = tmp_path / str(trade_id)
+        edit = {"edit_id": trade_id, "edited_at": "2023-01-01", "edit_kind": "insert", "trade_id": trade_id}
+        write_part(data_dir, "trades", arrow_table([{"trade_id": 1}], schema.TRADES))
+        write_part(data_dir, "trade_edits", arrow_table([edit], schema.TRADE_EDITS))
+        main(["run", "trade_edits_merge", str(data_dir), "--set", f"store={tmp_path}/store"])
+    assert sorted(tuples(TradeTable(spark, f"{tmp_path}/store").read().select("trade_id"))) == [(1,), (2,), (3,)]
+
+
+def test_a_named_database_is_reloaded_and_its_view_exported(spark, tmp_path):
+    write_part(tmp_path, "trades", arrow_table([{"trade_id": 30}, {}, {"trade_id": 4}], schema.TRADES))
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            main(["run", "database_table_overwrite", str(tmp_path), "--set", f"url={database.url}"])
+        main(["export", str(tmp_path), "trades_view", "--jdbc-url", database.url, "--split-by", "trade_id"])
+    files = sorted((tmp_path / "trades_view").glob("*.csv"))
+    assert [line.split(";")[0] for path in files for line in path.read_text().splitlines()[1:]] == ["4", "30", ""]

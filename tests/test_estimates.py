@@ -24,8 +24,11 @@ def test_active_accounts_are_near_the_true_counts(spark, data_dir):
     exact = over_figures(
         data_dir,
         """
-        SELECT period, count(*), count(DISTINCT account_id), count(DISTINCT symbol), count(DISTINCT (account_id, symbol))
-        FROM (SELECT *, unnest([strftime(entered, '%Y-%m'), strftime(entered, '%Y'), 'all']) AS period FROM trade_figures)
+        SELECT period, count(*), count(DISTINCT account_id), count(DISTINCT symbol),
+            count(DISTINCT (account_id, symbol))
+        FROM (
+            SELECT *, unnest([strftime(entered, '%Y-%m'), strftime(entered, '%Y'), 'all']) AS period FROM trade_figures
+        )
         WHERE symbol IS NOT NULL AND entered IS NOT NULL GROUP BY period ORDER BY period
         """,
     )
@@ -87,12 +90,15 @@ def test_the_interval_matches_resampling_the_trades_themselves(spark, data_dir):
 
 def test_the_interval_of_very_few_trades_lies_on_their_values(spark):
     risking = {"entry_price": 10, "initial_stop_loss": 7, "share_amount": 1, "sell_shares_amount_3": 1}
-    rows = [{**risking, "setup_rating": rating, "sell_shares_price_3": price} for rating, price in (("1", 11), ("2", 7), ("2", 16))]
+    sales = (("1", 11), ("2", 7), ("2", 16))
+    rows = [{**risking, "setup_rating": rating, "sell_shares_price_3": price} for rating, price in sales]
     found = expectancy_confidence_interval(frame(spark, rows)).select("rating", "lower_bound", "upper_bound")
     assert sorted(tuples(found)) == [(1, 1 / 3, 1 / 3), (2, -1, 2)]
 
 
 def test_equal_seeds_give_equal_bounds_whatever_the_row_order(spark, sample_dir):
     trades = read_trades(spark, sample_dir)
-    one, other = (sorted(tuples(expectancy_confidence_interval(rows, seed=5))) for rows in (trades, trades.repartition(7)))
+    one, other = (
+        sorted(tuples(expectancy_confidence_interval(rows, seed=5))) for rows in (trades, trades.repartition(7))
+    )
     assert one == other and max(row[1] for row in one) > EXACT_TRADES

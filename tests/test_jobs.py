@@ -51,8 +51,12 @@ def test_a_reload_keeps_views_usable_and_survives_a_stop(cluster, tmp_path, monk
 
 
 def test_a_strict_load_keeps_raw_cells_and_replaces_its_outputs(spark, tmp_path):
-    sound = {"sheet_id": 1, "trade_id": "5", "ticker": "A", "share_amount": "1", "entry_date": "44508", "entry_price": "2"}
-    rows = [{**sound, "row_no": 1, "entry_price": "$2"}, {**sound, "row_no": 2}, {**sound, "row_no": 3, "trade_id": "5.9"}]
+    sound = {
+        "sheet_id": 1, "trade_id": "5", "ticker": "A", "share_amount": "1", "entry_date": "44508", "entry_price": "2"
+    }
+    rows = [
+        {**sound, "row_no": 1, "entry_price": "$2"}, {**sound, "row_no": 2}, {**sound, "row_no": 3, "trade_id": "5.9"}
+    ]
     for offered in ([{**sound, "row_no": 7}, {"sheet_id": 1, "row_no": 8}], rows):
         sheet_rows_quarantine(frame(spark, offered, schema.SHEET_ROWS), str(tmp_path))
     assert tuples(spark.read.parquet(f"{tmp_path}/loaded").select("row_no", "trade_id", "entry_price")) == [(2, 5, 2)]
@@ -133,12 +137,16 @@ def test_older_and_repeated_submissions_reclassify_nothing(spark, odd_dir, secto
     first = sector_table.upsert(submissions)
     again = sector_table.upsert(submissions.where("submitted_at < '2021-11-15'"))
     assert_same(again, first.withColumn("outcome", F.lit("unchanged")))
-    invalid = submissions.where("NOT coalesce(trim(ticker) <> '' AND trim(sector) <> '' AND trim(industry) <> '', false)")
+    invalid = submissions.where(
+        "NOT coalesce(trim(ticker) <> '' AND trim(sector) <> '' AND trim(industry) <> '', false)"
+    )
     assert_same(sector_table.rejected.read().drop("reason"), invalid.distinct())
 
 
 def test_the_sector_table_refuses_rows_that_break_it(spark, tmp_path):
-    rows = [{"stock_id": 1, "ticker": "A", "sector": "S"}, {"stock_id": 2, "ticker": "A", "sector": "S", "industry": "I"}]
+    rows = [
+        {"stock_id": 1, "ticker": "A", "sector": "S"}, {"stock_id": 2, "ticker": "A", "sector": "S", "industry": "I"}
+    ]
     table = SectorTable(spark, str(tmp_path))
     with pytest.raises(ConstraintViolation, match="industry is not null and ticker is unique"):
         table.create_if_missing(frame(spark, rows, schema.STOCK_SECTORS))

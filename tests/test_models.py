@@ -69,7 +69,9 @@ def test_extreme_accounts_get_a_return_too(spark):
 def test_the_optimal_risk_is_the_kelly_fraction(spark):
     outcomes = {1: [12, 12, 12, 8, 8], 2: [14, 8], 3: [12, 8], 4: [11, 12], 5: [10], 6: [30] * 30 + [2]}
     rows = [held(account, 1, price, initial_stop_loss=8) for account, prices in outcomes.items() for price in prices]
-    best = dict(tuples(growth_optimal_risk(frame(spark, rows)).select("account_id", F.col("best_fraction").cast("double"))))
+    best = dict(
+        tuples(growth_optimal_risk(frame(spark, rows)).select("account_id", F.col("best_fraction").cast("double")))
+    )
     assert best == {1: 0.2, 2: 0.25, 3: 0, 4: 1, 5: 0, 6: 0.2387}
 
 
@@ -77,9 +79,11 @@ def test_the_regression_matches_a_direct_fit(spark, data_dir):
     rows = over_figures(
         data_dir,
         """
-        SELECT 1, rating, (entry_price - initial_stop_loss) / initial_stop_loss / adr_percent, ln(market_cap), risk_reward
+        SELECT 1, rating, (entry_price - initial_stop_loss) / initial_stop_loss / adr_percent,
+            ln(market_cap), risk_reward
         FROM trade_figures
-        WHERE closed AND rating > 0 AND money_at_risk > 0 AND initial_stop_loss > 0 AND adr_percent > 0 AND market_cap > 0
+        WHERE closed AND rating > 0 AND money_at_risk > 0
+            AND initial_stop_loss > 0 AND adr_percent > 0 AND market_cap > 0
         """,
     )
     terms, outcome = np.array(rows)[:, :-1], np.array(rows)[:, -1]
@@ -107,7 +111,8 @@ def test_accounts_are_nearest_to_their_own_style(spark, data_dir):
     traits = over_figures(
         data_dir,
         """
-        SELECT account_id, avg(ln(1 + (exited - entered))), avg(portfolio_risk), avg(coalesce(sell_shares_amount_1 > 0, false)::INT)
+        SELECT account_id, avg(ln(1 + (exited - entered))), avg(portfolio_risk),
+            avg(coalesce(sell_shares_amount_1 > 0, false)::INT)
         FROM trade_figures WHERE closed AND entered <= exited AND portfolio_risk IS NOT NULL GROUP BY ALL ORDER BY ALL
         """,
     )
@@ -119,7 +124,9 @@ def test_accounts_are_nearest_to_their_own_style(spark, data_dir):
     assert np.mean(np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) + 1 == styles) >= 0.98
 
 
-@pytest.mark.parametrize("days, styles", [([], []), ([3, 3], [1, 1]), ([3, 9, 3], [1, 2, 1]), ([1, 1, 1, 2, 900, 3], [1, 1, 1, 2, 3, 4])])
+@pytest.mark.parametrize(
+    "days, styles", [([], []), ([3, 3], [1, 1]), ([3, 9, 3], [1, 2, 1]), ([1, 1, 1, 2, 900, 3], [1, 1, 1, 2, 3, 4])]
+)
 def test_few_accounts_get_as_many_styles_as_they_differ(spark, days, styles):
     rows = [held(account, n, 10, portfolio_risk="0.01") for account, n in enumerate(days) for _ in range(account + 1)]
     assert [row[-1] for row in sorted(tuples(account_style_clusters(frame(spark, rows))))] == styles
@@ -134,7 +141,8 @@ def test_the_win_model_beats_the_base_rate_on_later_trades(spark, sample_dir, tm
     loss = -np.mean([math.log(chance if won else 1 - chance) for won, chance in decided])
     baseline = -np.mean([math.log(rate if won else 1 - rate) for won, _ in decided])
     assert loss < baseline
-    assert tuples(spark.read.parquet(f"{tmp_path}/report")) == [pytest.approx(("Log loss", len(decided), loss, baseline))]
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert tuples(report) == [pytest.approx(("Log loss", len(decided), loss, baseline))]
 
     later, model = trades.where(F.col("entry_date") >= SPLIT), LinearModel.load(spark, f"{tmp_path}/model")
     hidden = [name for name in trades.columns if name.startswith(("sell_", "trello_", "trade_id"))]
@@ -142,7 +150,9 @@ def test_the_win_model_beats_the_base_rate_on_later_trades(spark, sample_dir, tm
     assert_same(score_trades(blind, model).select("win_probability"), scored.select("win_probability"))
 
 
-@pytest.mark.parametrize("training, lowest, highest", [([], 0.5, 0.5), ([12, 12], 0.5, 1 - 1e-9), ([12, 8], 1e-9, 1 - 1e-9)])
+@pytest.mark.parametrize(
+    "training, lowest, highest", [([], 0.5, 0.5), ([12, 12], 0.5, 1 - 1e-9), ([12, 8], 1e-9, 1 - 1e-9)]
+)
 def test_the_win_model_copes_with_little_to_learn_from(spark, tmp_path, training, lowest, highest):
     rows = [held(1, 1, price, sell_datetime="2021-02-01") for price in training]
     rows += [{"entry_date": SPLIT}, {"entry_date": SPLIT, "entry_price": -1, "initial_stop_loss": 0, "adr_percent": 0}]
@@ -186,9 +196,11 @@ def test_planted_departures_score_highest_in_their_account(spark):
         "stock": usual(100, trade_id=3, ticker="Z"),
         "holding_time": usual(100, trade_id=4, sell_shares_date_3="2021-12-01"),
     }
-    rows = [usual(account) for account in (1, 100) for _ in range(60)] + [*planted.values(), usual(7), {"account_id": 1}]
+    rows = [usual(account) for account in (1, 100) for _ in range(60)]
+    rows += [*planted.values(), usual(7), {"account_id": 1}]
     scores = dicts(unusual_trade_scores(frame(spark, rows)).orderBy(F.desc("unusual_score")))
-    assert {row["main_reason"]: row["trade_id"] for row in scores[:4]} == {name: row["trade_id"] for name, row in planted.items()}
+    highest = {row["main_reason"]: row["trade_id"] for row in scores[:4]}
+    assert highest == {name: row["trade_id"] for name, row in planted.items()}
     assert len(scores) == len(rows) and [row["unusual_score"] for row in scores[-2:]] == [None, None]
 
 
@@ -198,4 +210,5 @@ def test_unusual_scores_leave_each_trade_out(spark):
     sizes = np.log(shares)
     variance = (3 * sizes[:3].var() + 5 * sizes.var(ddof=1)) / (2 + 5)
     expected = (sizes[3] - sizes[:3].mean()) / math.sqrt(variance * (1 + 1 / 3))
-    assert tuples(unusual_trade_scores(frame(spark, rows)).where("trade_id = 3").select("size_score")) == [pytest.approx((expected,))]
+    scores = unusual_trade_scores(frame(spark, rows))
+    assert tuples(scores.where("trade_id = 3").select("size_score")) == [pytest.approx((expected,))]

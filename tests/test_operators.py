@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotbook.operators.components import connected_components
 from lotbook.operators.cooccurrence import count_together
-from lotbook.operators.joins import join_dimension, join_lookup
+from lotbook.operators.joins import join_dimension, join_lookup, join_salted
 from lotbook.operators.kdtree import KdTree
 from lotbook.operators.neighbours import nearest_neighbours
 from lotbook.operators.ordered import OrderedGroups
@@ -58,17 +58,26 @@ def test_ordered_groups_spread_even_rows_that_all_tie(skewed):
     assert sorted(tuples(groups.running_sums(n=F.lit(1)).to_frame().select("n"))) == [(n + 1,) for n in range(ROWS)]
 
 
+@pytest.mark.parametrize("join", [join_lookup, join_salted])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_matches_a_plain_join(skewed, how):
+def test_lookup_join_matches_a_plain_join(skewed, join, how):
     lookup = skewed.where("key IS NULL OR key < 20").groupBy("key").count()
-    joined = join_lookup(skewed, lookup, ["key"], how)
+    joined = join(skewed, lookup, ["key"], how)
     assert_same(joined, skewed.join(lookup, "key", how).select(*joined.columns))
 
 
-def test_lookup_join_spreads_a_hot_key(skewed):
+def test_salted_join_spreads_a_hot_key(skewed):
     lookup = skewed.groupBy("key").count()
     assert largest_partition(skewed.join(lookup, "key", "left")) >= ROWS * 0.6
-    assert largest_partition(join_lookup(skewed, lookup, ["key"])) < ROWS * 0.4
+    assert largest_partition(join_salted(skewed, lookup, ["key"])) < ROWS * 0.4
+
+
+def test_hot_keys_are_found_among_more_rows_than_are_probed(skewed):
+    rows = skewed.sparkSession.range(0, 60_000, numPartitions=8).selectExpr("id", "IF(id % 5 < 3, -1, id) AS key")
+    lookup = rows.groupBy("key").count()
+    joined = join_salted(rows, lookup, ["key"], "inner")
+    assert largest_partition(joined) < 60_000 * 0.45
+    assert_same(joined, rows.join(lookup, "key").select(*joined.columns))
 
 
 def test_a_dimension_is_broadcast_only_within_its_limit(skewed):
@@ -86,11 +95,13 @@ def test_quantiles_are_exact(skewed, few_values):
     assert_same(found, expected)
 
 
-def test_components_follow_long_chains_and_large_stars(cluster):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_components_follow_long_chains_and_large_stars(cluster, partitions):
     nodes = random.Random(0).sample(range(-500, 500), 400)
     chain, star, pair = nodes[:60], nodes[60:397], nodes[397:399]
     links = [*zip(chain, chain[1:]), *((star[5], node) for node in star), pair, pair[::-1], (nodes[399], nodes[399])]
-    found = connected_components(cluster.createDataFrame(pa.table(list(zip(*links)), names=["a", "b"])))
+    rows = cluster.createDataFrame(pa.table(list(zip(*links)), names=["a", "b"]))
+    found = connected_components(rows.repartition(partitions))
     assert sorted(tuples(found)) == sorted((node, min(group)) for group in (chain, star, pair) for node in group)
 
 
@@ -125,7 +136,9 @@ def test_tree_search_is_exact(size):
 def test_neighbours_are_exact_across_cells(cluster):
     queries, points = _awkward_points(150, 1), _awkward_points(800, 2)
     frames = (
-        cluster.createDataFrame(pa.table({"id": range(len(rows)), **dict(zip("xyz", rows.T))})) for rows in (queries, points)
+        cluster.createDataFrame(pa.table({"id": range(len(rows)), **dict(zip("xyz", rows.T))})) for rows in (
+            queries, points
+        )
     )
     found = nearest_neighbours(*frames, "xyz", 5, rows_per_task=100).orderBy("id", "place")
     assert tuples(found.select("id", "neighbour_id")) == _by_brute_force(queries, points, 5)

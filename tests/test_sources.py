@@ -20,7 +20,9 @@ from tests.support import assert_same, dicts, frame, tuples
 STATUSES = {
     '{"values": [["No."], []]}': "ok",
     ' {"error": {"code": 1}, "values": [[], [1]]}\n': "ok",
+    '{"values": [[null], [[1, [2]], {"a": []}]]}': "ok",
     '{"values": [["No."]]}': "header_only",
+    '{"values": [["No."], "[]"]}': "no_values",
     '{"error": {"code": 429}}': "error",
     '{"error": "", "values": [["No."], "x"]}': "error",
     '{"error": null}': "no_values",
@@ -45,7 +47,8 @@ STATUSES = {
 
 
 def _pulls(spark, bodies):
-    rows = [{"pull_id": at, "sheet_id": 1, "account_id": 1, "fetched_at": "2022-01-01", "body": body} for at, body in enumerate(bodies)]
+    fetch = {"sheet_id": 1, "account_id": 1, "fetched_at": "2022-01-01"}
+    rows = [{**fetch, "pull_id": at, "body": body} for at, body in enumerate(bodies)]
     return frame(spark, rows, schema.SHEET_PULLS)
 
 
@@ -54,8 +57,16 @@ def test_bodies_are_judged_strictly(spark):
     assert dict(zip(STATUSES, (status for (status,) in found))) == STATUSES
 
 
+def test_summaries_count_the_records_that_unpacking_yields(spark):
+    pulls = _pulls(spark, [*STATUSES, json.dumps({"values": [[], [None] * 34, [None] * 35, [[]] * 36]})])
+    unpacked = pull_records(pulls).groupBy("pull_id").agg(F.count("*"), F.count_if(F.col("cell_count") < 35))
+    counted = pull_summaries(pulls).where("status = 'ok'").select("pull_id", "records", "short_records")
+    assert sorted(tuples(counted)) == sorted(tuples(unpacked))
+
+
 def test_cells_keep_their_json_text(spark):
-    body = r'{"values": [[], [0.0004, 1.50, -0, 1e2, true, null, "", "a \"1\", 2]\\", "é\n", 12345678901234567890123]]}'
+    body = r'{"values": [[], [0.0004, 1.50, -0, 1e2, true, null, "", "a \"1\", 2]\\", "é\n", '
+    body += "12345678901234567890123]]}"
     (record,) = dicts(pull_records(_pulls(spark, [body])))
     expected = ["0.0004", "1.50", "-0", "1e2", "true", None, "", 'a "1", 2]\\', "é\n", "12345678901234567890123"]
     assert [record[name] for name in schema.SHEET_CELLS] == expected + [None] * 25
@@ -72,7 +83,12 @@ def test_a_sheet_that_fills_the_range_is_read_whole(spark):
 
 @pytest.mark.parametrize(
     "file_format, written_with, read_with, crlf_in_cells",
-    [("json", "\n", None, "\r\n"), ("csv", "\n", None, "\r\n"), ("csv", "\r\n", "\r\n", "\r\n"), ("csv", "\r\n", None, "\n")],
+    [
+        ("json", "\n", None, "\r\n"),
+        ("csv", "\n", None, "\r\n"),
+        ("csv", "\r\n", "\r\n", "\r\n"),
+        ("csv", "\r\n", None, "\n"),
+    ],
 )
 def test_cell_files_of_other_tools_are_read(spark, tmp_path, file_format, written_with, read_with, crlf_in_cells):
     rows = [[1, at, 9, " 7 ", "helper", note or ""] for at, note in enumerate(NOTES, start=1)]

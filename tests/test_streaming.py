@@ -68,9 +68,13 @@ def test_reviews_follow_the_clock_and_late_closes(spark, tmp_path):
     def arrive(trade_id: int, day: int, **columns) -> dict[int, str]:
         made = dt.datetime(2023, 1, day)
         edit = {"edit_id": day, "edited_at": made, "received_at": made, "edit_kind": "update", "account_id": 1}
-        write_part(tmp_path, "trade_edits", arrow_table([{**edit, "trade_id": trade_id, **columns}], schema.TRADE_EDITS))
+        write_part(
+            tmp_path, "trade_edits", arrow_table([{**edit, "trade_id": trade_id, **columns}], schema.TRADE_EDITS)
+        )
         job = ReviewDeadlines(spark, f"{tmp_path}/job")
-        return dict(tuples(job.catch_up(stream_table(spark, str(tmp_path), "trade_edits")).select("trade_id", "status")))
+        return dict(
+            tuples(job.catch_up(stream_table(spark, str(tmp_path), "trade_edits")).select("trade_id", "status"))
+        )
 
     assert arrive(1, 10) == {1: "pending"}
     assert arrive(2, 18, trello_trade_review="yes", sell_datetime=OPEN) == {1: "overdue"}

@@ -41,7 +41,9 @@ def test_piled_up_changes_are_folded_into_a_snapshot(table):
         table.upsert(rows(table, ("a", value), (str(value), value)))
     assert contents(table.read()) == [("0", 0), ("1", 1), ("2", 2), ("a", 2)]
     assert [path[-9:] for path in table.superseded_folders()] == ["0-changes", "1-changes"]
-    assert not any(file.startswith(f"file://{path}") for file in table.read().inputFiles() for path in table.superseded_folders())
+    assert not any(
+        file.startswith(f"file://{path}") for file in table.read().inputFiles() for path in table.superseded_folders()
+    )
 
 
 def test_a_stopped_step_is_not_seen_and_can_be_repeated(table, monkeypatch):

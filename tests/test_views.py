@@ -80,7 +80,9 @@ def test_a_weekday_is_lost_while_its_first_trade_is_open(enriched):
 def test_the_everyday_questions_take_parameters(spark):
     held = {"ticker": "", "entry_date": "2020-02-01", "sell_shares_date_3": "2020-02-03"}
     trades = frame(spark, [earning(1, **held, trello_trade_review=mark) for mark in ("yes", "Yes", None)])
-    assert tuples(missing_reviews(trades, dt.date(2020, 2, 1), "2020-02-01").select("trello_trade_review")) == [("Yes",)]
+    assert tuples(missing_reviews(trades, dt.date(2020, 2, 1), "2020-02-01").select("trello_trade_review")) == [
+        ("Yes",)
+    ]
     assert [tuples(tickers_at_date(trades, f"2020-02-0{day}")) for day in (3, 4)] == [[(3,)], [(0,)]]
     assert tuples(price_group_summary(enriched_trades(trades), threshold=25)) == [("less than 25$", 3, 3, None)]
 
