@@ -111,7 +111,8 @@ def typed_cell(name: str) -> Column:
 
 
 def is_blank(name: str) -> Column:
-    return F.expr(f"{name} IS NULL OR {name} RLIKE {_BLANK}")
+    """White space sorts before '!', which spares nearly all cells the pattern."""
+    return F.expr(f"{name} IS NULL OR {name} = '' OR ({name} < '!' AND {name} RLIKE {_BLANK})")
 
 
 def is_number(name: str) -> Column:

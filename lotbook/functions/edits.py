@@ -1,5 +1,7 @@
 """Edits of the trade log. Each carries the whole row as it is after the edit."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def has_trade_id() -> Column:
     return F.col("trade_id").isNotNull()
 
 
+def changed_columns(before: str, after: str, names: Iterable[str]) -> Column:
+    """Those of the named fields in which two struct columns differ, joined by commas. Null equals null."""
+    return F.concat_ws(",", *(F.expr(f"IF({before}.{name} <=> {after}.{name}, NULL, '{name}')") for name in names))
+
+
 def last_edits(edits: DataFrame) -> DataFrame:
     """The edit that decides each trade. Repeated deliveries and the order of arrival do not matter."""
     return last_per_key(edits.where(has_trade_id()), ["trade_id"], EDIT_ORDER)

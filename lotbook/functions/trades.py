@@ -1,6 +1,7 @@
 """The figures of a trade, as expressions over the columns of the typed log.
 
-Money is computed on exact decimals and rounded half away from zero. A zero divisor gives null.
+Money is computed exactly and rounded half away from zero. A zero divisor gives null. Stored figures have four
+places, so in ten-thousandths they are whole numbers, on which Spark is much faster than on wide decimals.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.dates import is_real_day
 from lotbook.functions.text import ascii_upper, trimmed_or_null
-from lotbook.schema import LEGS
+from lotbook.schema import FIGURE, LEGS
 
 # The close time that marks a position as still open.
 OPEN_MARK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -26,6 +27,9 @@ TOP_CAP_GROUP = "Mega Cap"
 # The type of exact sums of money.
 MONEY = "decimal(28,4)"
 
+_UNITS = 10**FIGURE.scale
+_STOP_GAP = "entry_price - initial_stop_loss"
+
 
 def is_open() -> Column:
     """Never null: a trade without a close time counts as closed."""
@@ -36,12 +40,22 @@ def is_closed() -> Column:
     return ~is_open()
 
 
-def _dollars_sql(upper_price: str, lower_price: str, shares: str) -> str:
-    return f"CAST(round(({upper_price} - {lower_price}) * {shares}) AS BIGINT)"
+def _units_sql(figure: str) -> str:
+    """In ten-thousandths. A double has digits to spare for that, so the result is exact."""
+    return f"CAST(rint(CAST({figure} AS DOUBLE) * {_UNITS}) AS BIGINT)"
+
+
+def _rounded_quotient_sql(dividend: str, divisor: str) -> str:
+    """DIV truncates, and x rounded half away from zero is trunc(2x) - trunc(x)."""
+    return f"(({dividend}) * 2 DIV {divisor} - ({dividend}) DIV {divisor})"
+
+
+def _dollars_sql(price: str, shares: str) -> str:
+    return _rounded_quotient_sql(f"{_units_sql(price)} * {shares}", str(_UNITS))
 
 
 def _leg_profit_sql(leg: int) -> str:
-    earned = _dollars_sql(f"sell_shares_price_{leg}", "entry_price", f"sell_shares_amount_{leg}")
+    earned = _dollars_sql(f"sell_shares_price_{leg} - entry_price", f"sell_shares_amount_{leg}")
     return f"coalesce({earned}, 0)"
 
 
@@ -57,11 +71,11 @@ def profit() -> Column:
 
 def money_at_risk() -> Column:
     """Whole dollars lost if all shares were sold at the initial stop."""
-    return F.expr(_dollars_sql("entry_price", "initial_stop_loss", "share_amount"))
+    return F.expr(_dollars_sql(_STOP_GAP, "share_amount"))
 
 
 def purchase_total() -> Column:
-    return F.expr("CAST(round(share_amount * entry_price) AS BIGINT)")
+    return F.expr(_dollars_sql("entry_price", "share_amount"))
 
 
 def shares_sold(through_leg: int = LEGS[-1]) -> Column:
@@ -73,19 +87,26 @@ def has_sound_stop() -> Column:
     return F.expr("0 < initial_stop_loss AND initial_stop_loss < entry_price")
 
 
+def _stop_gap_over(*figures: str, places: int) -> Column:
+    """The gap between entry and stop over the product of the figures. A single division keeps the rounding exact."""
+    dividend = f"{_units_sql(_STOP_GAP)} * {10**places * _UNITS ** (len(figures) - 1)}"
+    divisor = f"nullif({' * '.join(map(_units_sql, figures))}, 0)"
+    return F.expr(_rounded_quotient_sql(dividend, divisor)) / 10**places
+
+
 def stop_distance() -> Column:
-    """How far the entry lies above the stop, as a fraction of the stop."""
-    return F.expr("try_divide(entry_price - initial_stop_loss, initial_stop_loss)")
+    """How far the entry lies above the stop, as a fraction of the stop, to three places."""
+    return _stop_gap_over("initial_stop_loss", places=3)
 
 
 def stop_fraction() -> Column:
-    """The stop distance as a double, for models, which need its significant digits rather than fixed places."""
-    return F.expr("try_divide(CAST(entry_price - initial_stop_loss AS DOUBLE), initial_stop_loss)")
+    """The stop distance for models, which need its significant digits rather than fixed places."""
+    return F.expr(f"try_divide(CAST({_STOP_GAP} AS DOUBLE), initial_stop_loss)")
 
 
 def stop_width() -> Column:
-    """The stop distance in average daily ranges. A single division keeps later rounding exact."""
-    return F.expr("try_divide(entry_price - initial_stop_loss, initial_stop_loss * adr_percent)")
+    """The unrounded stop distance in average daily ranges, to two places."""
+    return _stop_gap_over("initial_stop_loss", "adr_percent", places=2)
 
 
 def cap_group() -> Column:
@@ -104,6 +125,10 @@ def symbol() -> Column:
     return ascii_upper(trimmed_or_null("ticker"))
 
 
+def has_symbol() -> Column:
+    return F.trim("ticker") != ""
+
+
 def rating() -> Column:
     """The setup rating if it is a single digit from 1 to 5, else null."""
     text = F.trim("setup_rating")
@@ -151,4 +176,4 @@ def legs(trades: DataFrame, *extra: str) -> DataFrame:
 
 def sale_profit() -> Column:
     """Whole dollars earned by a row of ``legs``; null if a price or the amount is missing."""
-    return F.expr(_dollars_sql("sell_price", "entry_price", "sell_amount"))
+    return F.expr(_dollars_sql("sell_price - entry_price", "sell_amount"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.functions.dates import is_real_day, month_label, month_start
-from lotbook.functions.trades import symbol
+from lotbook.functions.trades import has_symbol, symbol
 from lotbook.session import work_folder
 from lotbook.sources.datasets import overwrite_parquet, read_trades
 
@@ -27,7 +27,7 @@ def monthly_summaries(trades: DataFrame) -> DataFrame:
     sketches = (F.hll_sketch_agg(F.expr(value), SKETCH_BITS).alias(name) for name, value in _COUNTED.items())
     return (
         trades.withColumn("symbol", symbol())
-        .where(is_real_day("entry_date") & F.isnotnull("symbol"))
+        .where(is_real_day("entry_date") & has_symbol())
         .groupBy(month_start("entry_date").alias("month"))
         .agg(F.count("*").alias("trades"), *sketches)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.jobs.exports import DASHBOARD_VIEWS, export_views
-from lotbook.plans.sheets.records import stage_preview, typed_trades
+from lotbook.plans.sheets.records import PREVIEW_RECORDS, stage_preview, typed_trades
 from lotbook.plans.views.catalog import create_views
 from lotbook.schema import SHEET_PULLS, TRADES
 from lotbook.session import side_by_side, staging, work_folder
@@ -19,7 +19,6 @@ from lotbook.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 TABLE_NAME = "trade_log"
-PREVIEW_RECORDS = 3
 
 
 def sheet_load_and_export(
@@ -71,7 +70,7 @@ def _log_preview(pulls: DataFrame, newest: DataFrame) -> None:
     """Unpacks only the few pulls that can hold the first records."""
     first_pulls = newest.where(F.col("records") > 0).orderBy("sheet_id").select("pull_id").take(PREVIEW_RECORDS)
     records = pull_records(pulls.where(F.col("pull_id").isin([row.pull_id for row in first_pulls])))
-    for row in stage_preview(records, PREVIEW_RECORDS).collect():
+    for row in stage_preview(records).collect():
         log.info("Preview: %s", row.asDict())
 
 

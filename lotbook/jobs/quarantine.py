@@ -6,8 +6,8 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.functions.cells import fits_column, is_blank
-from lotbook.operators.ranking import first_per_key
+from lotbook.functions.cells import fits_column, is_blank, typed_cell
+from lotbook.operators.joins import join_lookup
 from lotbook.plans.quality.ids import split_by_id
 from lotbook.plans.sheets.records import ROW_KEY, sheet_records, typed_trades
 from lotbook.schema import NUMERIC_CELLS, SHEET_CELLS, TEXT, TRADE_COLUMNS, TRADES, extend
@@ -34,6 +34,15 @@ def _with_faults(records: DataFrame) -> DataFrame:
     return found.select(*records.columns, status.alias("status"), bad_column.alias("bad_column"))
 
 
+def _with_repeats(sound: DataFrame) -> DataFrame:
+    """Set the status of rows whose id came earlier in their sheet. Only ids are shuffled to find the repeated ones."""
+    identified, key = sound.withColumn("id", typed_cell("trade_id")), ["sheet_id", "id"]
+    uses = identified.groupBy(*key).agg(F.count("*").alias("uses"), F.min("row_no").alias("first_row"))
+    compared = join_lookup(identified, uses.where(F.col("uses") > 1), key)
+    status = F.when(F.col("row_no") > F.col("first_row"), "repeated_id")
+    return compared.withColumn("status", status).select(*sound.columns)
+
+
 def sheet_rows_quarantine(sheet_rows: DataFrame, output: str) -> DataFrame:
     """Write sound rows, typed, to output/loaded, and all others with their raw cells to output/quarantine.
 
@@ -42,9 +51,9 @@ def sheet_rows_quarantine(sheet_rows: DataFrame, output: str) -> DataFrame:
     """
     with staging(sheet_rows.sparkSession) as stage:
         judged = stage(_with_faults(sheet_records(sheet_rows, "account_id", *SHEET_CELLS)))
-        sound = typed_trades(judged.where(F.isnull("status")), *ROW_KEY)
-        loaded = overwrite_parquet(first_per_key(sound, ["sheet_id", "trade_id"], ["row_no"]), f"{output}/loaded")
-        others = judged.join(loaded, list(ROW_KEY), "left_anti").fillna("repeated_id", subset="status")
+        sound = _with_repeats(judged.where(F.isnull("status")))
+        loaded = overwrite_parquet(typed_trades(sound.where(F.isnull("status")), *ROW_KEY), f"{output}/loaded")
+        others = judged.unionByName(sound).where(F.isnotnull("status"))
         quarantine = overwrite_parquet(others, f"{output}/quarantine")
     accepted = loaded.select(*ROW_KEY, F.lit("loaded").alias("status"))
     return accepted.unionByName(quarantine.select(*ROW_KEY, "status", "bad_column"), allowMissingColumns=True)

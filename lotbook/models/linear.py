@@ -18,14 +18,18 @@ _INTERCEPT = "intercept"
 
 
 def bounded(value: Column, lowest: float, highest: float) -> Column:
-    """The value, kept within bounds so that a typing error cannot dominate a fit. Null stays null."""
-    return F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(highest)), F.lit(lowest)))
-
-
-def with_missing_flags(features: Mapping[str, Column]) -> dict[str, Column]:
-    """Each feature with 0 for null, plus a flag from which the model learns what a null stands for."""
-    filled = {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
-    return filled | {f"{name}_missing": value.isNull().cast("double") for name, value in features.items()}
+    """The value, kept within bounds so that a typing error cannot dominate a fit. It must not be null."""
+    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))
+
+
+def bounded_features(bounds: Mapping[str, tuple[float, float]]) -> dict[str, Column]:
+    """Each column within its bounds and with 0 for null, plus a flag from which the model learns what null means."""
+    features = {}
+    for name, (lowest, highest) in bounds.items():
+        filled = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+        features[name] = bounded(filled, lowest, highest)
+        features[f"{name}_missing"] = F.isnull(name).cast("double")
+    return features
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,7 @@
 """The fraction of an account to risk per trade that would have compounded its results fastest.
 
-The mean of ln(1 + fraction * risk-reward) is concave in the fraction. So the best one is the first from which
-a further step no longer helps, and it can be bracketed by a few sums over the trades. No account's trades
-are gathered in one place.
+The mean of ln(1 + fraction * risk-reward) is concave in the fraction. So the best one is the last at which it
+still rises, or the next, and a few sums over the trades find it. No account's trades are gathered in one place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,50 +9,49 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.trades import risked_trades
 from lotbook.operators.joins import join_lookup
-from lotbook.session import checkpointed
+from lotbook.session import staged
 from lotbook.sources.datasets import read_trades
 
-# Fractions are whole numbers of steps. Three passes of 22 probes narrow 10,000 steps down to one.
+# Fractions are whole numbers of steps. Each pass over the trades finds one digit of that number in base 22.
 STEPS = 10_000
-PROBES = 22
+BASE = 22
+STRIDES = (BASE**2, BASE, 1)
 
 # A gain per trade below this is rounding error, and counts as a tie.
 _NO_GAIN = 1e-18
 
+# Stands in for what is left after a loss that takes everything, so that this loss outweighs all wins.
+_RUIN = 1e-100
+
 
 def growth_optimal_risk(trades: DataFrame) -> DataFrame:
     """Per account, the best fraction from 0 to 1 under which no single loss takes everything, and its growth."""
-    outcomes = checkpointed(
-        risked_trades(trades).select("account_id", "profit", (F.col("money_at_risk") * STEPS).alias("stake"))
-    )
-    last_survived = F.expr("CASE WHEN profit < 0 THEN (stake - 1) DIV -profit END")
-    brackets = outcomes.groupBy("account_id").agg(
-        F.lit(0).cast("bigint").alias("low"), F.least(F.min(last_survived), F.lit(STEPS)).alias("high")
+    stake = (F.col("money_at_risk") * STEPS).alias("stake")
+    outcomes = staged(risked_trades(trades).select("account_id", "profit", stake))
+    climbed = outcomes.withColumn("steps", F.lit(0))
+    for stride in STRIDES:
+        climbed = join_lookup(outcomes, _climb(climbed, stride), ["account_id"], "inner")
+    accounts = climbed.groupBy("account_id", "steps").agg(
+        F.count("*").alias("trades"),
+        F.expr("avg(log1p(steps * profit / stake))").alias("log_growth"),
+        F.expr("avg(log1p(profit / (stake + steps * profit)))").alias("next_gain"),
+        F.expr("bool_and(stake + (steps + 1) * profit > 0)").alias("survives_next"),
     )
-    width = STEPS
-    while width > 0:
-        brackets = _narrow(outcomes, brackets)
-        width = (width - 1) // PROBES
-    best_fraction = (F.col("low") / STEPS).cast("decimal(5,4)")
-    return (
-        join_lookup(outcomes, brackets, ["account_id"], "inner")
-        .groupBy("account_id", "low")
-        .agg(F.count("*").alias("trades"), F.expr("exp(avg(log1p(low * profit / stake)))").alias("growth_per_trade"))
-        .select("account_id", "trades", best_fraction.alias("best_fraction"), "growth_per_trade")
+    takes_next = F.col("survives_next") & (F.col("steps") < STEPS) & (F.col("next_gain") > _NO_GAIN)
+    return accounts.select(
+        "account_id",
+        "trades",
+        ((F.col("steps") + takes_next.cast("int")) / STEPS).cast("decimal(5,4)").alias("best_fraction"),
+        F.exp(F.col("log_growth") + F.when(takes_next, F.col("next_gain")).otherwise(0)).alias("growth_per_trade"),
     )
 
 
-def _narrow(outcomes: DataFrame, brackets: DataFrame) -> DataFrame:
-    """Try one more step at evenly spread points of each bracket, and keep the part where that stops helping."""
-    probes = [f"(low + {index} * (high - low) DIV {PROBES})" for index in range(PROBES)]
-    helps = (f"avg(log1p(profit / (stake + {probe} * profit))) > {_NO_GAIN}" for probe in probes)
-    helping = F.expr(" + ".join(f"IF(low < high AND {test}, 1, 0)" for test in helps))
-    probed = join_lookup(outcomes, brackets, ["account_id"], "inner").groupBy("account_id", "low", "high")
-    return probed.agg(helping.alias("helping")).selectExpr(
-        "account_id",
-        f"IF(helping = 0, low, low + (helping - 1) * (high - low) DIV {PROBES} + 1) AS low",
-        f"low + helping * (high - low) DIV {PROBES} AS high",
-    )
+def _climb(outcomes: DataFrame, stride: int) -> DataFrame:
+    """Move each account's steps on by as many strides as end where its growth still rises."""
+    slopes = (f"sum(profit / greatest(stake + (steps + {n * stride}) * profit, {_RUIN}))" for n in range(1, BASE))
+    strides = F.expr(" + ".join(f"IF({slope} > 0, 1, 0)" for slope in slopes))
+    probed = outcomes.groupBy("account_id", "steps").agg(strides.alias("strides"))
+    return probed.select("account_id", F.least(F.col("steps") + F.col("strides") * stride, F.lit(STEPS)).alias("steps"))
 
 
 def run_growth_optimal_risk(spark: SparkSession, data_dir: str) -> DataFrame:

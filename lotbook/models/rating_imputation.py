@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.dates import day_literal
 from lotbook.functions.trades import is_closed, profit, rating
-from lotbook.models.linear import LinearModel, bounded, report_losses, with_missing_flags
+from lotbook.models.linear import LinearModel, bounded, bounded_features, report_losses
 from lotbook.operators.joins import join_lookup
 from lotbook.session import staged, work_folder
 from lotbook.sources.datasets import read_trades
@@ -33,9 +33,8 @@ def setup_rating_imputation(trades: DataFrame, split_day: dt.date | str, output:
     )
     habits = described.groupBy("account_id").agg(F.avg("log_risk").alias("usual_log_risk"))
     rows = staged(join_lookup(described, habits, ["account_id"], "inner"))
-    features = with_missing_flags(
-        {"risk_above_usual": bounded(F.col("log_risk") - F.col("usual_log_risk"), -1.5, 1.5), "won": F.col("won")}
-    )
+    rows = rows.withColumn("risk_above_usual", F.col("log_risk") - F.col("usual_log_risk"))
+    features = bounded_features({"risk_above_usual": (-1.5, 1.5), "won": (0, 1)})
     is_training = (F.isnotnull("rating") & (F.col("entry_date") < day_literal(split_day))).eqNullSafe(True)
     training = rows.where(is_training)
     estimator = LinearRegression(solver="normal", regParam=1e-3)

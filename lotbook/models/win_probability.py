@@ -8,30 +8,40 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.dates import day_literal
 from lotbook.functions.trades import is_closed, profit, rating, stop_fraction
-from lotbook.models.linear import LinearModel, bounded, report_losses, with_missing_flags
+from lotbook.models.linear import LinearModel, bounded, bounded_features, report_losses
 from lotbook.session import work_folder
 from lotbook.sources.datasets import read_trades
 
 # No probability is given as closer than this to 0 or 1.
 CERTAINTY_MARGIN = 1e-6
 
+_INPUT_BOUNDS = {
+    "rating": (-2, 2),
+    "log_stop_width": (-3, 3),
+    "log_market_cap": (-5, 8),
+    "log_daily_range": (-3, 3),
+    "log_price": (-5, 5),
+    "log_portfolio_risk": (-3, 3),
+}
 
-def _features() -> dict[str, Column]:
-    """Nothing that is filled in after the entry. Each is centred roughly on its usual value."""
-    return with_missing_flags(
-        {
-            "rating": rating() - 3,
-            "log_stop_width": bounded(F.ln(F.try_divide(stop_fraction(), "adr_percent")), -3, 3),
-            "log_market_cap": bounded(F.ln("market_cap"), -5, 8),
-            "log_daily_range": bounded(F.ln(F.col("adr_percent") * 20), -3, 3),
-            "log_price": bounded(F.ln(F.col("entry_price") / 20), -5, 5),
-            "log_portfolio_risk": bounded(F.ln(F.col("portfolio_risk") * 200), -3, 3),
-        }
-    )
 
+def _described(trades: DataFrame) -> DataFrame:
+    """Each trade's outcome, if it has one, and the inputs: nothing that is filled in after the entry.
 
-def _won() -> Column:
-    return F.when(is_closed(), profit() > 0)
+    Each input is centred roughly on its usual value.
+    """
+    return trades.select(
+        "trade_id",
+        "account_id",
+        "entry_date",
+        F.when(is_closed(), profit() > 0).alias("won"),
+        (rating() - 3).alias("rating"),
+        F.ln(F.try_divide(stop_fraction(), "adr_percent")).alias("log_stop_width"),
+        F.ln("market_cap").alias("log_market_cap"),
+        F.ln(F.col("adr_percent").cast("double") * 20).alias("log_daily_range"),
+        F.ln(F.col("entry_price").cast("double") / 20).alias("log_price"),
+        F.ln(F.col("portfolio_risk").cast("double") * 200).alias("log_portfolio_risk"),
+    )
 
 
 def _uncertain(probability: Column) -> Column:
@@ -40,10 +50,8 @@ def _uncertain(probability: Column) -> Column:
 
 def score_trades(trades: DataFrame, model: LinearModel) -> DataFrame:
     """Each trade's win probability under a fitted or loaded model, beside its outcome if it has one."""
-    probability = _uncertain(1 / (1 + F.exp(-model.score(_features()))))
-    return trades.select(
-        "trade_id", "account_id", "entry_date", _won().alias("won"), probability.alias("win_probability")
-    )
+    probability = _uncertain(1 / (1 + F.exp(-model.score(bounded_features(_INPUT_BOUNDS)))))
+    return _described(trades).withColumn("win_probability", probability).drop(*_INPUT_BOUNDS)
 
 
 def win_probability_model(trades: DataFrame, split_day: dt.date | str, output: str) -> DataFrame:
@@ -53,15 +61,17 @@ def win_probability_model(trades: DataFrame, split_day: dt.date | str, output: s
     of always predicting the earlier win rate.
     """
     day = day_literal(split_day)
-    training = trades.where(is_closed() & (F.col("entry_date") < day) & (F.col("sell_datetime").cast("date") < day))
-    model = LinearModel.fit(LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5), training, _features(), _won())
+    is_earlier = is_closed() & (F.col("entry_date") < day) & (F.col("sell_datetime").cast("date") < day)
+    training = _described(trades.where(is_earlier))
+    estimator = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5)
+    model = LinearModel.fit(estimator, training, bounded_features(_INPUT_BOUNDS), F.col("won"))
     model.save(trades.sparkSession, f"{output}/model")
 
     def log_loss(probability: Column) -> Column:
         return -F.ln(F.when(F.col("won"), probability).when(~F.col("won"), 1 - probability))
 
     scored = score_trades(trades.where(F.col("entry_date") >= day), model)
-    earlier_rate = training.agg(F.coalesce(F.avg(_won().cast("int")), F.lit(0.5))).first()[0]
+    earlier_rate = training.agg(F.coalesce(F.avg(F.col("won").cast("int")), F.lit(0.5))).first()[0]
     baseline = log_loss(_uncertain(F.lit(earlier_rate)))
     report_losses(scored, "Log loss", log_loss(F.col("win_probability")), baseline, f"{output}/report")
     return scored

@@ -6,11 +6,16 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from lotbook.session import checkpointed, shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
 
+# No number, time or flag takes more than this. Other values take their length on top.
+_BYTES_PER_VALUE = 16
+_FIXED_WIDTH = (NumericType, DatetimeType, BooleanType)
+
 # Hot keys are told from this many rows per shuffle partition. That decides how work is shared, never a result.
 _PROBES_PER_PARTITION = 1000
 
@@ -22,8 +27,7 @@ def join_dimension(
 
     ``how`` is inner, left, left_semi or left_anti.
     """
-    size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size > limit:
+    if _measured_bytes(dimension) > limit:
         return join_salted(rows, dimension, keys, how)
     return _own_columns_first(rows, rows.join(F.broadcast(dimension), list(keys), how))
 
@@ -52,6 +56,12 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _own_columns_first(rows, joined.drop("_salt"))
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    texts = (F.col(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))
+    count, *lengths = rows.agg(F.count("*"), *(F.sum(F.octet_length(text)) for text in texts)).first()
+    return count * len(rows.columns) * _BYTES_PER_VALUE + sum(filter(None, lengths))
+
+
 def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 

@@ -31,6 +31,11 @@ def value_ranks(
     return ranked.sums(running={"rows_through": F.col("rows_at")}, overall={"rows_ranked": F.col("rows_at")}).to_frame()
 
 
+def tile(count: int) -> Column:
+    """In which of ``count`` equal parts, from 1, a row of ``value_ranks`` begins. Equal values share a part."""
+    return F.expr(f"CAST(1 + {count} * (rows_through - rows_at) DIV rows_ranked AS INT)")
+
+
 def _neighbours(value: str, fraction: float) -> tuple[Column, Column]:
     """The sorted values just at or below, and just at or above, position fraction * (count - 1)."""
     position = (F.col("rows_ranked") - 1) * fraction

@@ -86,15 +86,22 @@ def account_monthly_return(trades: DataFrame) -> DataFrame:
     )
 
 
-def account_equity_curve(trades: DataFrame) -> DataFrame:
-    """Realized profit day by day, with its peak and drawdown. Every partial sale is booked on its own date."""
-    by_day = Window.partitionBy("account_id").orderBy("sell_date")
+def daily_profits(trades: DataFrame) -> DataFrame:
+    """Per account and sell_date, the sale_count and day_profit. Every partial sale is booked on its own date."""
     return (
         legs(trades)
         .where(is_real_day("sell_date"))
         .dropna(subset=["sell_price", "sell_amount", "entry_price"])
         .groupBy("account_id", "sell_date")
         .agg(F.count("*").alias("sale_count"), F.sum(sale_profit()).alias("day_profit"))
+    )
+
+
+def account_equity_curve(trades: DataFrame) -> DataFrame:
+    """Realized profit day by day, with its peak and drawdown."""
+    by_day = Window.partitionBy("account_id").orderBy("sell_date")
+    return (
+        daily_profits(trades)
         .withColumn("running_profit", F.sum("day_profit").over(by_day))
         .withColumn("peak_profit", F.greatest(F.max("running_profit").over(by_day), F.lit(0)))
         .withColumn("drawdown", F.col("peak_profit") - F.col("running_profit"))

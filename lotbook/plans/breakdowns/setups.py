@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotbook.functions.dates import weekday_name, weekday_number
 from lotbook.functions.rates import outcome_counts, outcome_totals
 from lotbook.functions.trades import cap_group, closed_trades, has_sound_stop, price_group, rating, stop_width
-from lotbook.operators.quantiles import mean, median, value_ranks
+from lotbook.operators.quantiles import mean, median, tile, value_ranks
 from lotbook.sources.datasets import read_trades
 
 
@@ -42,15 +42,11 @@ def setup_rating_performance(trades: DataFrame) -> DataFrame:
 
 def stop_width_deciles(trades: DataFrame) -> DataFrame:
     """Results by tenth of the stop's width in daily ranges. Equal widths share a tenth."""
-    widths = (
-        closed_trades(trades)
-        .where(has_sound_stop() & (F.col("adr_percent") > 0))
-        .withColumn("ratio", F.round(stop_width(), 2).cast("double"))
-    )
-    decile = F.expr("CAST(1 + 10 * (rows_through - rows_at) DIV rows_ranked AS INT)")
+    measurable = closed_trades(trades).where(has_sound_stop() & (F.col("adr_percent") > 0))
+    widths = measurable.withColumn("ratio", stop_width())
     return (
         value_ranks(widths, [], "ratio", *outcome_counts())
-        .groupBy(decile.alias("decile"))
+        .groupBy(tile(10).alias("decile"))
         .agg(F.min("ratio").alias("min_ratio"), F.max("ratio").alias("max_ratio"), *outcome_totals())
     )
 

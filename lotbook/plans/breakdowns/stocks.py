@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.dates import is_real_day, month_label, month_start
-from lotbook.functions.trades import closed_trades, symbol
+from lotbook.functions.trades import closed_trades, has_symbol, symbol
 from lotbook.operators.ranking import top_per_key
 from lotbook.sources.datasets import read_trades
 
@@ -13,7 +13,7 @@ def top_tickers_per_month(trades: DataFrame, count: int = 10) -> DataFrame:
     """The stocks that added most to each month's return, with their place in the month before."""
     totals = (
         closed_trades(trades)
-        .where(is_real_day("sell_datetime") & symbol().isNotNull())
+        .where(is_real_day("sell_datetime") & has_symbol())
         .groupBy(month_start("sell_datetime").alias("month"), symbol().alias("symbol"))
         .agg(F.count("*").alias("trades"), F.sum("profit").alias("profit"))
     )
@@ -36,7 +36,7 @@ def frequent_tickers(trades: DataFrame, min_share: float = 0.005) -> DataFrame:
     estimate has no error.
     """
     counts = (
-        trades.where(is_real_day("entry_date") & symbol().isNotNull())
+        trades.where(is_real_day("entry_date") & has_symbol())
         .groupBy(F.year("entry_date").alias("entry_year"), symbol().alias("symbol"))
         .agg(F.count("*").alias("estimated_trades"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotbook.functions.dates import is_real_day
-from lotbook.functions.trades import EXIT_DATE, closed_trades, has_holding_period, is_closed, profit, symbol
+from lotbook.functions.trades import EXIT_DATE, closed_trades, has_holding_period, has_symbol, is_closed, profit, symbol
 from lotbook.operators.joins import join_lookup
 from lotbook.plans.holdings.positions import bookings
 from lotbook.sources.datasets import read_trades
@@ -16,7 +16,7 @@ def holding_spells(trades: DataFrame) -> DataFrame:
     """Closed trades that share a day, directly or through others, merged into one period of holding."""
     days = (
         closed_trades(trades)
-        .where(has_holding_period() & symbol().isNotNull())
+        .where(has_holding_period() & has_symbol())
         .groupBy("account_id", symbol().alias("symbol"), "entry_date")
         .agg(F.max(EXIT_DATE).alias("end_date"), F.count("*").alias("trades"), F.sum("profit").alias("profit"))
     )
@@ -39,7 +39,7 @@ def rebuys_after_loss(trades: DataFrame, within_days: int = 30) -> DataFrame:
     """The losses after whose exit the account soon bought the stock again, and how those purchases fared."""
     is_loss = is_closed() & has_holding_period() & (F.col("profit") < 0)
     entered = (
-        trades.where(is_real_day("entry_date") & symbol().isNotNull())
+        trades.where(is_real_day("entry_date") & has_symbol())
         .withColumns({"symbol": symbol(), "profit": profit()})
         .withColumn("exit_date", F.when(is_loss, F.col(EXIT_DATE)))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.functions.dates import is_real_day, real_day
-from lotbook.functions.trades import EXIT_DATE, is_closed, shares_sold, symbol
+from lotbook.functions.trades import EXIT_DATE, has_symbol, is_closed, shares_sold, symbol
 from lotbook.operators.joins import join_lookup
 from lotbook.operators.quantiles import median, value_ranks
 from lotbook.schema import LEGS
@@ -41,7 +41,7 @@ def entry_price_outliers(trades: DataFrame, factor: int = 3, min_peers: int = 5)
 
     They are nearly always slipped decimal points.
     """
-    entries = trades.where(is_real_day("entry_date") & (F.col("entry_price") > 0) & symbol().isNotNull()).select(
+    entries = trades.where(is_real_day("entry_date") & (F.col("entry_price") > 0) & has_symbol()).select(
         "trade_id",
         "account_id",
         symbol().alias("symbol"),

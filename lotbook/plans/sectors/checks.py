@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.functions.trades import symbol
+from lotbook.functions.trades import has_symbol, symbol
 from lotbook.operators.joins import join_dimension, join_lookup
 from lotbook.operators.ranking import first_per_key
 from lotbook.plans.sectors.lookup import SUBMISSION_ORDER
@@ -56,7 +56,7 @@ def _one_edit_patterns(texts: DataFrame, name: str) -> DataFrame:
 def unknown_ticker_suggestions(trades: DataFrame, sectors: DataFrame) -> DataFrame:
     """Traded symbols that the sector table lacks, each with the most traded listed ticker one edit away."""
     traded = checkpointed(
-        trades.where(symbol().isNotNull())
+        trades.where(has_symbol())
         .groupBy(symbol().alias("symbol"))
         .agg(F.count("*").alias("trades"), F.count_distinct("account_id").alias("accounts"))
     )

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.cells import fits_column, is_blank, is_number
 from lotbook.functions.text import ascii_lower
+from lotbook.operators.joins import join_lookup
 from lotbook.operators.ordered import OrderedGroups
 from lotbook.operators.ranking import first_per_key
 from lotbook.plans.sheets.records import sheet_records
 from lotbook.schema import NUMERIC_CELLS, RANGE_RECORDS, SHEET_CELLS
+from lotbook.session import checkpointed
 from lotbook.sources.datasets import read_table
-from lotbook.sources.responses import FETCH_ORDER, is_usable, pull_summaries
+from lotbook.sources.responses import FETCH_ORDER, is_usable, newest_per_sheet, pull_summaries
 
 CELL_OUTCOMES = ("blank_cells", "non_numbers", "out_of_range", "valid_cells")
 
@@ -37,6 +39,30 @@ def sheet_pull_audit(pulls: DataFrame) -> DataFrame:
     )
 
 
+def sheet_freshness(pulls: DataFrame) -> DataFrame:
+    """Per sheet, how old the data is that a load would take, and how many fetches have failed since.
+
+    A load falls back on the last usable pull without complaint, so a sheet whose fetches keep failing looks
+    like an idle one. ``days_behind`` counts up to the latest fetch of any sheet.
+    """
+    summaries = checkpointed(pull_summaries(pulls))
+    fetch = F.struct(*FETCH_ORDER)
+    loaded = newest_per_sheet(summaries.where(is_usable())).select("sheet_id", fetch.alias("loaded"))
+    latest_day = summaries.agg(F.max("fetched_at").cast("date")).scalar()
+    return (
+        join_lookup(summaries, loaded, ["sheet_id"])
+        .groupBy("sheet_id")
+        .agg(
+            F.count("*").alias("pulls"),
+            F.count_if(~is_usable()).alias("failed_pulls"),
+            F.max_by("status", fetch).alias("last_status"),
+            F.max("loaded.fetched_at").alias("last_usable_at"),
+            F.count_if(F.isnull("loaded") | (fetch > F.col("loaded"))).alias("failures_since"),
+        )
+        .withColumn("days_behind", F.datediff(latest_day, F.col("last_usable_at").cast("date")))
+    )
+
+
 def sheet_header_drift(sheet_rows: DataFrame) -> DataFrame:
     """The header labels that differ from what most sheets have in that position, and where they belong.
 
@@ -89,6 +115,11 @@ def run_sheet_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_pull_audit(read_table(spark, data_dir, "sheet_pulls"))
 
 
+def run_sheet_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sheets whose loaded data is old because their fetches keep failing."""
+    return sheet_freshness(read_table(spark, data_dir, "sheet_pulls"))
+
+
 def run_sheet_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find header labels that differ from the common layout."""
     return sheet_header_drift(read_table(spark, data_dir, "sheet_rows"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotbook.functions.edits import changed_columns
 from lotbook.operators.ordered import OrderedGroups
 from lotbook.plans.sheets.records import typed_trades
 from lotbook.schema import KEPT_CELLS
@@ -40,15 +41,14 @@ def sheet_snapshot_diff(pulls: DataFrame) -> DataFrame:
     sides = (F.max_by("trade", F.when(F.col("side") == side, F.col("row_no"))).alias(side) for side in _SIDES)
     key = ["pull_id", "trade_id", "sheet_id", "previous_pull_id"]
     kind = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("changed")
-    differing = (F.expr(f"IF(before.{name} <=> after.{name}, NULL, '{name}')") for name in compared)
-    changed_columns = F.when(kind == "changed", F.concat_ws(",", *differing))
+    differing = F.when(kind == "changed", changed_columns(*_SIDES, compared))
     return (
         records.select("sheet_id", "trade_id", "row_no", F.struct(*compared).alias("trade"), F.inline(comparisons))
         .dropna(subset=["pull_id", "trade_id"])
         .groupBy(*key)
         .agg(*sides)
         .where(~F.col("before").eqNullSafe(F.col("after")))
-        .select(*key, kind.alias("change_kind"), changed_columns.alias("changed_columns"))
+        .select(*key, kind.alias("change_kind"), differing.alias("changed_columns"))
     )
 
 

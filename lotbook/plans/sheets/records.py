@@ -1,6 +1,7 @@
 """The three stages of a load: raw cells, kept cells, typed trades."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from lotbook.sources.datasets import read_table
 from lotbook.sources.responses import pull_records
 
 ROW_KEY = ("sheet_id", "row_no")
+PREVIEW_RECORDS = 3
 PREVIEW_CELLS = ("ticker", "entry_date", "sell_shares_date_3", "sell_datetime")
 
 
@@ -41,7 +43,14 @@ def sheet_pull_records(pulls: DataFrame) -> DataFrame:
     return pull_records(pulls).select("pull_id", "row_no", "sheet_id", "account_id", "cell_count", *SHEET_CELLS)
 
 
-def stage_preview(records: DataFrame, count: int = 3) -> DataFrame:
+def first_records(sheet_rows: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
+    """The first few records. They are picked by their keys alone, so that no other row's cells are shuffled."""
+    keys = sheet_records(sheet_rows).orderBy(*ROW_KEY).take(count)
+    matches = ((F.col("sheet_id") == key.sheet_id) & (F.col("row_no") == key.row_no) for key in keys)
+    return sheet_records(sheet_rows.where(reduce(or_, matches, F.lit(False))), "account_id", *SHEET_CELLS)
+
+
+def stage_preview(records: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
     """A spot check: four cells of the first records, as text, after each stage of the load."""
     raw = records.orderBy(*ROW_KEY).limit(count)
     trimmed = drop_helper_cells(raw)
@@ -84,7 +93,7 @@ def run_sheet_pull_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot-check the first records after each stage of the load."""
-    return stage_preview(sheet_records(read_table(spark, data_dir, "sheet_rows"), "account_id", *SHEET_CELLS))
+    return stage_preview(first_records(read_table(spark, data_dir, "sheet_rows")))
 
 
 def run_serial_conversion_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lotbook.functions.cells import SERIAL_EPOCH, fits_column, is_blank
 from lotbook.operators.joins import join_lookup
 from lotbook.plans.sheets.audits import sheet_header_drift
 from lotbook.plans.sheets.records import ROW_KEY, sheet_records, typed_trades
-from lotbook.schema import DAY, FIGURE, KEPT_CELLS, NUMERIC_CELLS, SHARES, SHEET_CELLS, TIME, TRADE_COLUMNS, TRADES
+from lotbook.schema import DAY, FIGURE, KEPT_CELLS, NUMERIC_CELLS, SHARES, SHEET_CELLS, TIME, TRADES
 from lotbook.sources.datasets import read_table
 
 SECONDS_PER_DAY = 86_400
@@ -41,22 +41,22 @@ def realigned_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
 
     ``lost_cells`` names the columns that a shift pushed out of the fetched range; they are typed as blank.
     """
-    aligned = join_lookup(sheet_rows, _shifted_layouts(sheet_rows), ["sheet_id"])
     is_shifted = F.isnotnull("sources")
-    sources = {name: F.col("sources")[SHEET_CELLS.index(name)] for name in KEPT_CELLS}
-    cells = {
-        name: F.when(is_shifted, F.element_at("cells", source)).otherwise(F.col(name))
-        for name, source in sources.items()
-    }
-    lost = F.concat_ws(",", *(F.when(source.isNull(), name) for name, source in sources.items()))
-    moved = aligned.withColumn("cells", F.when(is_shifted, F.array(*SHEET_CELLS))).withColumns(
-        {**cells, "lost_cells": F.when(is_shifted & (lost != ""), lost)}
+    by_label = F.transform("sources", lambda source: F.element_at("cells", source))
+    lost = F.filter(F.lit(list(KEPT_CELLS)), lambda _, index: F.get("sources", index).isNull())
+    aligned = (
+        join_lookup(sheet_rows, _shifted_layouts(sheet_rows), ["sheet_id"])
+        .withColumn("cells", F.when(is_shifted, F.array(*SHEET_CELLS)).otherwise(F.array(*KEPT_CELLS)))
+        .withColumn("cells", F.coalesce(by_label, "cells"))
+        .withColumn("lost_cells", F.when(F.exists("sources", F.isnull), F.concat_ws(",", lost)))
     )
-    return typed_trades(sheet_records(moved, "lost_cells", *TRADE_COLUMNS), *ROW_KEY, "lost_cells")
+    records = sheet_records(aligned, "account_id", "lost_cells", "cells")
+    unpacked = records.withColumns({name: F.get("cells", index) for index, name in enumerate(KEPT_CELLS)})
+    return typed_trades(unpacked, *ROW_KEY, "lost_cells")
 
 
 def _shifted_layouts(sheet_rows: DataFrame) -> DataFrame:
-    """The sheets in which a label has moved, with ``sources``: for each position, where its cell now is."""
+    """The sheets in which a label has moved, with ``sources``: for each kept cell, the position where it now is."""
     # A sheet has at most one drifted label per position.
     homes = F.map_from_entries(F.collect_list(F.struct("cell_position", "belongs_at")))
     drifted = sheet_header_drift(sheet_rows).groupBy("sheet_id")
@@ -68,7 +68,7 @@ def _shifted_layouts(sheet_rows: DataFrame) -> DataFrame:
         has_drifted = F.array_contains(F.map_keys("homes"), position)
         return F.when(has_drifted, F.coalesce(moved_to, merely_relabelled)).otherwise(position)
 
-    positions = F.sequence(F.lit(1), F.lit(len(SHEET_CELLS)))
+    positions = F.lit([SHEET_CELLS.index(name) + 1 for name in KEPT_CELLS])
     return shifted.select("sheet_id", F.transform(positions, source).alias("sources"))
 
 

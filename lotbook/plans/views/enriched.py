@@ -36,9 +36,9 @@ def enriched_trades(trades: DataFrame) -> DataFrame:
         "entry_date",
         "entry_price",
         "initial_stop_loss",
-        F.round(figures.stop_distance(), 3).cast("double").alias("stop_loss_distance"),
+        figures.stop_distance().alias("stop_loss_distance"),
         "adr_percent",
-        F.round(figures.stop_width(), 2).cast("double").alias("sl_dist_adr_ratio"),
+        figures.stop_width().alias("sl_dist_adr_ratio"),
         "market_cap",
         figures.cap_group().alias("cap_group"),
         "portfolio_risk",

@@ -79,12 +79,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: later steps read only what they need and know its true size."""
-    spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else work_folder(spark, "stage")
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: later steps read only what they need and know its true size.
+
+    The folder made for the rows is removed when the application ends.
+    """
+    folder = work_folder(rows.sparkSession, "stage")
+    written = _stage_in(folder, rows)
+    file_system, path = folders.resolve(rows.sparkSession, folder)
+    file_system.deleteOnExit(path)
+    return written
+
+
+def _stage_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -92,7 +102,7 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """``staged`` for rows that are needed only within the block. The folder made for them is removed after it."""
     folder = work_folder(spark, "stage")
     try:
-        yield partial(staged, folder=folder)
+        yield partial(_stage_in, folder)
     finally:
         file_system, path = folders.resolve(spark, folder)
         file_system.delete(path, True)

@@ -9,7 +9,7 @@ version and writes the same version again, which makes it safe to repeat even if
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,27 +49,12 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version. A table never written is empty."""
-        current = self._current_folders(before)
-        snapshot = self._scan([folder for folder in current if folder.kind == "snapshot"], self.schema)
-        change_folders = [folder for folder in current if folder.kind == "changes"]
-        if not change_folders:
-            return snapshot
-        flagged = extend(self.schema, _version=LongType(), _replaces=BooleanType(), _is_row=BooleanType())
-        changes = self._scan(change_folders, flagged)
-        changed_rows = changes.where("_is_row").drop("_replaces", "_is_row")
-        if len(current) == 1:
-            return changed_rows.drop("_version")
-        rows = snapshot.withColumn("_version", F.lit(-1)).unionByName(changed_rows)
-        # Both sides of this join are plain scans, so adaptive execution can split a hot key.
-        replaced = changes.where("_replaces").select(*self.keys, "_version").alias("later")
-        superseded = self._same_key("stored", "later") & F.expr("later._version > stored._version")
-        return rows.alias("stored").join(replaced, superseded, "left_anti").select(*self.schema.names)
+        return self._live_rows(before, narrow=lambda rows: rows)
 
     def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows of the wanted keys. If those are staged and few, the table is not shuffled."""
-        keys = wanted.select(*self.keys).alias("wanted")
-        stored = self.read(before).alias("stored")
-        return stored.join(keys, self._same_key("stored", "wanted"), "left_semi").select(*self.schema.names)
+        """The stored rows of the wanted keys. If those are staged and few, no other row is shuffled."""
+        keys, is_wanted = wanted.select(*self.keys).alias("wanted"), self._same_key("scanned", "wanted")
+        return self._live_rows(before, narrow=lambda rows: rows.alias("scanned").join(keys, is_wanted, "left_semi"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the whole table."""
@@ -93,6 +78,24 @@ class VersionedTable:
         current = self._current_folders()
         return [self._location(folder) for folder in self._listed() if current and folder < current[0]]
 
+    def _live_rows(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that no later step has replaced. ``narrow`` picks keys before the steps are compared."""
+        current = self._current_folders(before)
+        snapshot = self._scan([folder for folder in current if folder.kind == "snapshot"], self.schema)
+        change_folders = [folder for folder in current if folder.kind == "changes"]
+        if not change_folders:
+            return narrow(snapshot)
+        flagged = extend(self.schema, _version=LongType(), _replaces=BooleanType(), _is_row=BooleanType())
+        changes = self._scan(change_folders, flagged)
+        changed_rows = changes.where("_is_row").drop("_replaces", "_is_row")
+        if len(current) == 1:
+            return narrow(changed_rows.drop("_version"))
+        rows = narrow(snapshot.withColumn("_version", F.lit(-1)).unionByName(changed_rows))
+        # Neither side of this join is aggregated first, so adaptive execution can split a hot key.
+        replaced = narrow(changes.where("_replaces").select(*self.keys, "_version")).alias("later")
+        superseded = self._same_key("stored", "later") & F.expr("later._version > stored._version")
+        return rows.alias("stored").join(replaced, superseded, "left_anti").select(*self.schema.names)
+
     def _conformed(self, rows: DataFrame, *flags: Column) -> DataFrame:
         casts = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
         return rows.select(*map(F.expr, casts), *flags)

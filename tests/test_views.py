@@ -1,6 +1,10 @@
 """The standard views on rows whose figures were worked out by hand."""
 
 import datetime as dt
+import math
+import random
+from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 
@@ -37,6 +41,30 @@ def test_each_leg_is_rounded_away_from_zero_on_its_own(enriched):
     assert tuples(shown) == [(1, 2, -3, 0, 5, 90, 0.053, 1.32)]
 
 
+def _rounded(value: Fraction, places: int = 0) -> Fraction:
+    size = Fraction(math.floor(abs(value) * 10**places + Fraction(1, 2)), 10**places)
+    return size if value > 0 else -size
+
+
+def test_figures_are_exact_over_the_whole_range_of_their_columns(enriched):
+    draw = random.Random(0)
+
+    def figure() -> Decimal:
+        units = draw.choice([1, 10**8 - 1, draw.randrange(1, 10**8), draw.randrange(1, 400) * 125])
+        return Decimal(draw.choice([units, -units])) / 10**4
+
+    def expected(entry: Fraction, stop: Fraction, daily_range: Fraction, shares: Fraction) -> tuple:
+        distance = (entry - stop) / stop
+        ratios = float(_rounded(distance, 3)), float(_rounded(distance / daily_range, 2))
+        return _rounded(entry * shares), _rounded((entry - stop) * shares), *ratios
+
+    names = ("entry_price", "initial_stop_loss", "adr_percent", "share_amount")
+    inputs = [(figure(), figure(), figure(), draw.choice([4, 40, 5000, 2**31 - 1, -(2**31)])) for _ in range(5000)]
+    shown = enriched(*(dict(zip(names, values)) for values in inputs))
+    figures = shown.select("purchase_price_total", "money_at_risk", "stop_loss_distance", "sl_dist_adr_ratio")
+    assert tuples(figures) == [expected(*map(Fraction, values)) for values in inputs]
+
+
 def test_a_missing_price_shows_as_zero_but_loses_nothing(enriched):
     shown = enriched({"entry_price": 10, "sell_shares_amount_1": 4})
     assert tuples(shown.select("sell_shares_price_1", "profit_total", "position_open")) == [(0, 0, False)]
