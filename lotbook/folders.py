@@ -20,6 +20,12 @@ def entry_names(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     file_system, path = resolve(spark, location)
     file_system.create(path).close()

@@ -58,7 +58,7 @@ def tickers_traded_together(trades: DataFrame, sectors: DataFrame, min_baskets:
 
     A basket is the set of stocks that one account entered in one month, so the sector table bounds its size.
     """
-    numbered = OrderedGroups.sort(sectors.select(F.col("ticker").alias("symbol")), [], ["symbol"])
+    numbered = OrderedGroups.sort(sectors.select(F.col("ticker").alias("symbol")).distinct(), [], ["symbol"])
     catalogue = checkpointed(
         numbered.running_sums(item=F.lit(1)).to_frame().withColumn("item", (F.col("item") - 1).cast("int"))
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.text import trimmed_or_null
 from lotbook.functions.trades import symbol
-from lotbook.operators.joins import join_dimension, join_lookup
-from lotbook.operators.ranking import last_per_key
+from lotbook.operators.joins import join_lookup
+from lotbook.operators.ranking import first_per_key, last_per_key
 from lotbook.sources.datasets import read_sectors, read_table, read_trades
 
 # The order in which submissions were made. Their ids alone give the order of arrival.
@@ -14,13 +14,14 @@ SUBMISSION_ORDER = ("submitted_at", "submission_id")
 
 
 def listed_symbols(sectors: DataFrame) -> DataFrame:
-    """The sector table keyed by symbol."""
-    return sectors.select(F.col("ticker").alias("symbol"), "stock_id", "sector", "industry")
+    """The sector table keyed by symbol. Should it list a ticker twice, the lowest stock id counts."""
+    stocks = first_per_key(sectors, ["ticker"], ["stock_id"])
+    return stocks.select(F.col("ticker").alias("symbol"), "stock_id", "sector", "industry")
 
 
 def trades_with_sector(trades: DataFrame, sectors: DataFrame) -> DataFrame:
     """Every trade with its symbol and, if the sector table lists that, stock id, sector and industry."""
-    return join_dimension(trades.withColumn("symbol", symbol()), listed_symbols(sectors), ["symbol"])
+    return join_lookup(trades.withColumn("symbol", symbol()), listed_symbols(sectors), ["symbol"])
 
 
 def sector_at_entry(trades: DataFrame, submissions: DataFrame) -> DataFrame:

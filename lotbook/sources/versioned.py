@@ -2,7 +2,8 @@
 
 Each step writes one new folder and then marks it as committed; readers see committed folders only. A
 *snapshot* folder holds the whole table. A *changes* folder holds only the keys that a step touched, so the
-cost of writing follows the size of the change, not of the table.
+cost of writing follows the size of the change, not of the table. Changes that have piled up are gathered in a
+*digest* folder, and go into a new snapshot only once they are large enough to be worth rewriting the table.
 
 A table has one writer at a time. A step that is repeated after a stop reads the table ``before`` its own
 version and writes the same version again, which makes it safe to repeat even if it adds to totals.
@@ -19,12 +20,15 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from lotbook import folders
 from lotbook.schema import extend
 
-_FOLDER_NAME = re.compile(r"(\d{12})-(changes|snapshot)")
+_FOLDER_NAME = re.compile(r"(\d{12})-(changes|digest|snapshot)")
 _COMMITTED = "_COMMITTED"
 
+# The table is rewritten once changes take up this share of its bytes.
+_REWRITE_SHARE = 0.2
+
 
 class _Folder(NamedTuple):
-    """Folders sort by version, and a snapshot after the changes that it includes."""
+    """Folders sort by version, and a digest or snapshot after the changes that it includes."""
 
     version: int
     kind: str
@@ -34,12 +38,13 @@ class VersionedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 64
     ):
-        """Once ``compact_after`` change folders have piled up, the next step folds them into a snapshot."""
+        """Once ``compact_after`` change folders have piled up, the next step folds them into one."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema.toNullable()
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._flagged = extend(self.schema, _version=LongType(), _replaces=BooleanType(), _is_row=BooleanType())
 
     def exists(self) -> bool:
         return bool(self._current_folders())
@@ -76,17 +81,17 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions need. They stay until the table's owner expires them."""
         current = self._current_folders()
-        return [self._location(folder) for folder in self._listed() if current and folder < current[0]]
+        earlier = (folder for folder in self._listed() if current and folder < current[-1])
+        return [self._location(folder) for folder in earlier if folder not in current]
 
     def _live_rows(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows that no later step has replaced. ``narrow`` picks keys before the steps are compared."""
         current = self._current_folders(before)
         snapshot = self._scan([folder for folder in current if folder.kind == "snapshot"], self.schema)
-        change_folders = [folder for folder in current if folder.kind == "changes"]
+        change_folders = [folder for folder in current if folder.kind != "snapshot"]
         if not change_folders:
             return narrow(snapshot)
-        flagged = extend(self.schema, _version=LongType(), _replaces=BooleanType(), _is_row=BooleanType())
-        changes = self._scan(change_folders, flagged)
+        changes = self._scan(change_folders, self._flagged)
         changed_rows = changes.where("_is_row").drop("_replaces", "_is_row")
         if len(current) == 1:
             return narrow(changed_rows.drop("_version"))
@@ -105,11 +110,19 @@ class VersionedTable:
 
     def _change(self, changes: DataFrame, version: int | None) -> None:
         version = self._checked(version)
-        earlier = [folder for folder in self._current_folders(version) if folder.kind == "changes"]
-        if len(earlier) >= self.compact_after:
-            self._commit(_Folder(earlier[-1].version, "snapshot"), self.read(before=version))
+        earlier = self._current_folders(version)
+        if sum(folder.kind == "changes" for folder in earlier) >= self.compact_after:
+            self._compact(earlier)
         self._commit(_Folder(version, "changes"), changes.withColumn("_version", F.lit(version).cast("bigint")))
 
+    def _compact(self, current: list[_Folder]) -> None:
+        sizes = {folder: folders.size(self.spark, self._location(folder)) for folder in current}
+        changes, version = [folder for folder in current if folder.kind != "snapshot"], current[-1].version
+        if sum(map(sizes.get, changes)) >= _REWRITE_SHARE * sum(sizes.values()):
+            self._commit(_Folder(version, "snapshot"), self.read(before=version + 1))
+        else:
+            self._commit(_Folder(version, "digest"), self._scan(changes, self._flagged))
+
     def _checked(self, version: int | None) -> int:
         following = self.next_version()
         if version is not None and version < following - 1:
@@ -130,14 +143,16 @@ class VersionedTable:
         return F.expr(" AND ".join(f"{one}.{key} <=> {other}.{key}" for key in self.keys))
 
     def _current_folders(self, before: int | None = None) -> list[_Folder]:
-        """The newest committed snapshot and the committed changes since, oldest first."""
-        current = []
+        """Of the committed folders, the newest snapshot, the newest digest since, and the changes since that."""
+        current, wanted_kinds = [], {"changes", "digest", "snapshot"}
         for folder in reversed(self._listed()):
-            is_early_enough = before is None or folder.version < before
-            if is_early_enough and folders.exists(self.spark, f"{self._location(folder)}/{_COMMITTED}"):
+            is_wanted = folder.kind in wanted_kinds and (before is None or folder.version < before)
+            if is_wanted and folders.exists(self.spark, f"{self._location(folder)}/{_COMMITTED}"):
                 current.append(folder)
                 if folder.kind == "snapshot":
                     break
+                if folder.kind == "digest":
+                    wanted_kinds = {"snapshot"}
         return current[::-1]
 
     def _listed(self) -> list[_Folder]:

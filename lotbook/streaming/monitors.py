@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from lotbook.functions.dates import hour_start
 from lotbook.functions.edits import has_trade_id, is_delete
 from lotbook.functions.trades import REVIEW, REVIEWED, is_closed, legs, symbol
-from lotbook.operators.joins import join_dimension
+from lotbook.operators.joins import join_lookup
 from lotbook.plans.sectors.lookup import listed_symbols
 from lotbook.session import staging, work_folder
 from lotbook.sources.datasets import read_sectors, stream_table
@@ -44,7 +44,7 @@ class StopBreachAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with staging(self.spark) as stage:
-            self.alerts.append(join_dimension(stage(batch), listed_symbols(self.sectors), ["symbol"]), version)
+            self.alerts.append(join_lookup(stage(batch), listed_symbols(self.sectors), ["symbol"]), version)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -143,19 +143,19 @@ def _per_hour(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour_start").agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))
 
 
-def run_stream_stop_breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_stop_breach_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Raise one alert for each sale below the initial stop."""
-    job = StopBreachAlerts(spark, work_folder(spark, "stop-breaches"), read_sectors(spark, data_dir))
+    job = StopBreachAlerts(spark, store or work_folder(spark, "stop-breaches"), read_sectors(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "trade_edits"))
 
 
-def run_stream_review_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_review_deadlines(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Follow closed trades until their review, and flag the overdue."""
-    job = ReviewDeadlines(spark, work_folder(spark, "review-deadlines"))
+    job = ReviewDeadlines(spark, store or work_folder(spark, "review-deadlines"))
     return job.catch_up(stream_table(spark, data_dir, "trade_edits"))
 
 
-def run_stream_edit_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_edit_lateness(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Watch the edit feed's volume, repeats and lateness hour by hour."""
-    job = EditLateness(spark, work_folder(spark, "edit-lateness"))
+    job = EditLateness(spark, store or work_folder(spark, "edit-lateness"))
     return job.catch_up(stream_table(spark, data_dir, "trade_edits"))

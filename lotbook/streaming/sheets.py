@@ -43,6 +43,7 @@ class SheetLoad(StreamJob):
         return self.trades.read()
 
 
-def run_stream_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_sheet_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load responses as they arrive; the newest of each sheet wins."""
-    return SheetLoad(spark, work_folder(spark, "sheet-load")).catch_up(stream_table(spark, data_dir, "sheet_pulls"))
+    job = SheetLoad(spark, store or work_folder(spark, "sheet-load"))
+    return job.catch_up(stream_table(spark, data_dir, "sheet_pulls"))

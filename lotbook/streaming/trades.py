@@ -90,19 +90,19 @@ def _account_rates(days: DataFrame) -> DataFrame:
     )
 
 
-def run_stream_trade_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_trade_upserts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep each trade's current state from late and repeated edits."""
-    job = TradeUpserts(spark, work_folder(spark, "trade-upserts"))
+    job = TradeUpserts(spark, store or work_folder(spark, "trade-upserts"))
     return job.catch_up(stream_table(spark, data_dir, "trade_edits"))
 
 
-def run_stream_monthly_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_monthly_return(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep each account's monthly return current from edits."""
-    job = MonthlyReturn(spark, work_folder(spark, "monthly-return"))
+    job = MonthlyReturn(spark, store or work_folder(spark, "monthly-return"))
     return job.catch_up(stream_table(spark, data_dir, "trade_edits"))
 
 
-def run_stream_account_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_stream_account_win_rate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep each account's win rate current as trades arrive out of order."""
-    job = AccountWinRate(spark, work_folder(spark, "account-win-rate"))
+    job = AccountWinRate(spark, store or work_folder(spark, "account-win-rate"))
     return job.catch_up(stream_table(spark, data_dir, "trades"))

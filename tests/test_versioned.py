@@ -46,6 +46,20 @@ def test_piled_up_changes_are_folded_into_a_snapshot(table):
     )
 
 
+def test_small_changes_pile_up_without_rewriting_a_large_table(spark, table):
+    table.replace(spark.range(20_000).selectExpr("IF(id < 2, 'a' || id, md5(string(id))) AS k", "9 AS v"))
+    large_files = set(table.read().inputFiles())
+    table.upsert(rows(table, ("a0", -1)), deleted=F.col("v") < 0)
+    for value in range(4):
+        table.upsert(rows(table, ("a1", value), (str(value), value)))
+
+    assert large_files < set(table.read().inputFiles())
+    assert contents(table.read().where("length(k) < 3")) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("a1", 3)]
+    assert contents(table.read(before=4).where("length(k) < 3")) == [("0", 0), ("1", 1), ("a1", 1)]
+    superseded = [path.rsplit("/")[-1].lstrip("0") for path in table.superseded_folders()]
+    assert superseded == ["1-changes", "2-changes", "2-digest", "3-changes", "4-changes"]
+
+
 def test_a_stopped_step_is_not_seen_and_can_be_repeated(table, monkeypatch):
     table.replace(rows(table, ("a", 1)))
     stop_before_commit(monkeypatch, "table", 1)
