@@ -12,7 +12,8 @@ FIRST_REAL_DAY = dt.date(1900, 1, 1)
 
 
 def day_literal(day: dt.date | str) -> Column:
-    return F.lit(str(day)).cast("date")
+    """Text that is no ISO date raises a ValueError here, before any job has started."""
+    return F.lit(str(dt.date.fromisoformat(day) if isinstance(day, str) else day)).cast("date")
 
 
 def is_real_day(name: str) -> Column:

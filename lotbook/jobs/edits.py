@@ -47,7 +47,8 @@ class TradeTable:
 
 def trades_as_of(trades: DataFrame, edits: DataFrame, time: dt.datetime | str) -> DataFrame:
     """The log as a report saw it at an earlier time: only the edits that had arrived by then are applied."""
-    known = staged(last_edits(edits.where(F.col("received_at") <= F.lit(str(time)).cast(TIME))))
+    then = F.lit(str(dt.datetime.fromisoformat(str(time)))).cast(TIME)
+    known = staged(last_edits(edits.where(F.col("received_at") <= then)))
     untouched = join_dimension(trades, known.select("trade_id"), ["trade_id"], "left_anti")
     return untouched.unionByName(known.where(~is_delete()).select(*TRADE_COLUMNS))
 

@@ -7,7 +7,7 @@ one seed row that sums up what came before it.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ class OrderedGroups:
 
     rows: DataFrame
     keys: tuple[str, ...]
+    slice_count: int
 
     @classmethod
     def sort(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
@@ -36,20 +37,21 @@ class OrderedGroups:
             .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
         )
         # Slice bounds come from a sample, so they must be fixed before the rows are read a second time.
-        return cls(checkpointed(sliced), tuple(keys))
+        fixed = checkpointed(sliced)
+        return cls(fixed, tuple(keys), max(fixed.rdd.getNumPartitions(), 1))
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE, _POSITION)
 
     def where(self, condition: Column) -> "OrderedGroups":
-        return OrderedGroups(self.rows.where(condition), self.keys)
+        return replace(self, rows=self.rows.where(condition))
 
     def drop(self, *names: str) -> "OrderedGroups":
-        return OrderedGroups(self.rows.drop(*names), self.keys)
+        return replace(self, rows=self.rows.drop(*names))
 
     def checkpointed(self) -> "OrderedGroups":
         """Every scan reads its input twice, so a long chain of them should be cut."""
-        return OrderedGroups(checkpointed(self.rows), self.keys)
+        return replace(self, rows=checkpointed(self.rows))
 
     def running_sums(self, **amounts: Column) -> "OrderedGroups":
         """Add each amount's sum over the group's rows up to and including this one."""
@@ -100,8 +102,9 @@ class OrderedGroups:
             .where(F.col("_slices") > 1)
             .drop("_slices")
         )
-        scanned = rows.unionByName(seeds, allowMissingColumns=True).withColumns(result)
-        return OrderedGroups(scanned.where(F.col(_POSITION).isNotNull()), self.keys)
+        # Each slice moves to a task of its own in one piece, still sorted. Hashing would let large slices collide.
+        seeded = rows.unionByName(seeds, allowMissingColumns=True).repartitionById(self.slice_count, _SLICE)
+        return replace(self, rows=seeded.withColumns(result).where(F.col(_POSITION).isNotNull()))
 
     def _across(self, backwards: bool = False) -> WindowSpec:
         """A group's summaries: at most one row per slice."""

@@ -24,9 +24,10 @@ def column_completeness(trades: DataFrame) -> DataFrame:
     ``shift`` is the difference in standard errors; chance seldom takes it beyond 4. Trades without an entry
     date form a last month of their own.
     """
+    missing = ((F.count("*") - F.count(_filled(name))).alias(name) for name in KEPT_CELLS)
     counts = (
         trades.groupBy(F.trunc(real_day("entry_date"), "month").alias("month"))
-        .agg(F.count("*").alias("trades"), *((F.count("*") - F.count(_filled(name))).alias(name) for name in KEPT_CELLS))
+        .agg(F.count("*").alias("trades"), *missing)
         .unpivot(["month", "trades"], list(KEPT_CELLS), "column_name", "missing")
     )
     by_month = Window.partitionBy("column_name").orderBy(F.asc_nulls_last("month"))

@@ -35,10 +35,10 @@ def sector_concentration_month_end(trades: DataFrame, sectors: DataFrame) -> Dat
                 "positions": F.sum("positions").over(by_month),
                 "cost": F.sum("cost").over(by_month).cast(MONEY),
                 "until": F.lead("day").over(by_month),
-                "month_ends": month_ends,
             }
         )
         .where(F.col("positions") > 0)
+        .withColumn("month_ends", month_ends)
     )
     covered = F.filter("month_ends", lambda end: (end >= F.col("day")) & (F.isnull("until") | (end < F.col("until"))))
     return (

@@ -22,6 +22,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile larger methods, so beyond this size Spark should split generated code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job or stream repeats more pieces of generated code than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds classes of its own. With one class loader for all, generated code compiles faster.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

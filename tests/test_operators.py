@@ -58,6 +58,11 @@ def test_ordered_groups_spread_even_rows_that_all_tie(skewed):
     assert sorted(tuples(groups.running_sums(n=F.lit(1)).to_frame().select("n"))) == [(n + 1,) for n in range(ROWS)]
 
 
+def test_a_scan_keeps_the_even_slices_of_the_sort(skewed):
+    groups = OrderedGroups.sort(skewed, ["key"], ["id"])
+    assert largest_partition(groups.running_sums(n=F.lit(1)).rows) == largest_partition(groups.rows) < ROWS / 5
+
+
 @pytest.mark.parametrize("join", [join_lookup, join_salted])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_matches_a_plain_join(skewed, join, how):

@@ -115,6 +115,11 @@ def test_the_everyday_questions_take_parameters(spark):
     assert tuples(price_group_summary(enriched_trades(trades), threshold=25)) == [("less than 25$", 3, 3, None)]
 
 
+def test_a_mistyped_day_is_refused_before_any_job_runs(spark):
+    with pytest.raises(ValueError, match="08.11.2021"):
+        tickers_at_date(frame(spark, []), "08.11.2021")
+
+
 def test_views_are_replaced_by_name(cluster):
     for profit in (1, 2):
         create_views(frame(cluster, [earning(profit)]))
