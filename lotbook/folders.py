@@ -1,5 +1,7 @@
 """The few things that jobs do to folders besides reading and writing rows, on any file system Spark knows."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +33,31 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path).close()
 
 
+def write_new(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def read(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with the scheme and host that Spark takes it to have."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def require_empty(spark: SparkSession, location: str) -> None:
+    if entry_names(spark, location):
+        raise FileExistsError(f"{location} is not empty.")
+
+
 def require_replaceable(spark: SparkSession, location: str, prefix: str = "part-") -> None:
     """Refuse a destination that holds anything but earlier output, so that a mistyped path destroys nothing."""
     foreign = [name for name in entry_names(spark, location) if not name.startswith((prefix, "_", "."))]

@@ -1,69 +1,80 @@
 """Connected components, without any task gathering a whole component.
 
-Each task first merges the links that it holds, which is nearly all there is to do if related links lie in one
-partition. What spans partitions is joined up by alternating large-star and small-star steps; see Kiveris et
-al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a
-chain's length, and the number of edges never grows.
+Each task first merges the links that it holds, a bounded number at a time, which is nearly all there is to do if
+related links lie side by side. What is left is joined up by alternating large-star and small-star steps; see
+Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the logarithm
+of a chain's length, and the number of edges never grows.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.operators.joins import join_lookup
+from lotbook.operators.joins import join_salted
 from lotbook.session import staged
+from lotbook.workers import Batches, map_batches
+
+LINKS_AT_ONCE = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """From links in two bigint columns, one row per node linked to another: node, and component, its lowest node."""
-    edges = staged(_merged_per_partition(links.dropna()).distinct())
+    edges = staged(_small_star(_merged(links.dropna(), links_at_once), links_at_once))
     while not _forms_stars(edges):
-        edges = staged(_small_star(staged(_large_star(edges))))
+        edges = staged(_small_star(_large_star(edges), links_at_once))
     members = edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))
     return members.distinct()
 
 
-def _merged_per_partition(links: DataFrame) -> DataFrame:
-    """An edge from each node to the lowest one that the links of its partition connect it with."""
+def join_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """From each position's lowest connected position, the same after ``one[i]`` is linked with ``other[i]``."""
+    root = root.copy()
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _stars(links: np.ndarray) -> np.ndarray:
+    """An edge from each node to the lowest one that the links connect it with, in ascending order."""
+    nodes, positions = np.unique(links, return_inverse=True)
+    lowest = nodes[join_roots(np.arange(len(nodes)), *positions.reshape(-1, 2).T)]
+    return np.column_stack([nodes, lowest])[nodes != lowest]
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = np.concatenate([np.empty((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
-        nodes, positions = np.unique(ends, return_inverse=True)
-        one, other = positions.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root != root[root]).any():
-                root = root[root]
-        is_linked = nodes != nodes[root]
-        yield from pa.table({"high": nodes[is_linked], "low": nodes[root[is_linked]]}).to_batches(100_000)
 
-    return links.mapInArrow(merge, "high long, low long")
+def _merged(links: DataFrame, links_at_once: int) -> DataFrame:
+    def as_batch(edges: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"high": edges[:, 0], "low": edges[:, 1]})
 
+    def merge(batches: Batches) -> Batches:
+        held = [np.empty((0, 2), np.int64)]
+        for batch in batches:
+            held.append(np.column_stack(batch.columns))
+            if sum(map(len, held)) >= links_at_once:
+                # In sorted input, only the highest node can have more edges to come.
+                edges = _stars(np.concatenate(held))
+                yield as_batch(edges[:-1])
+                held = [edges[-1:]]
+        yield as_batch(_stars(np.concatenate(held)))
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    """For each node that has a lower neighbour, the lowest one."""
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return map_batches(links, merge, "high long, low long")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its low end on to that node's lowest neighbour."""
-    moved = join_lookup(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), ["low"])
-    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
+    return join_salted(edges, lowest, ["low"]).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each node and its lower neighbours to the lowest of them."""
-    joined = join_lookup(edges, _lowest_neighbours(edges), ["high"], "inner")
-    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
+def _small_star(edges: DataFrame, links_at_once: int) -> DataFrame:
+    """Tie each node and its lower neighbours, of which each earlier merge left one at most, to the lowest of them."""
+    return _merged(edges.repartition("high").sortWithinPartitions("high"), links_at_once)
 
 
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return nodes.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
+    return nodes.where((F.col("is_high") == 1) & (F.col("edges") > 1)).count() == 0

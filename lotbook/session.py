@@ -1,7 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +14,9 @@ from lotbook import folders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Writes rows to the shared folder and returns them as read from there.
+Stage = Callable[..., DataFrame]
+
 # No result depends on these settings; they only make jobs faster or leaner.
 TUNING = {
     "spark.ui.enabled": "false",
@@ -59,50 +61,60 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a session in a single process may fall back on a temporary folder.
+    Where that is unset, a session in a single process makes a folder in its warehouse, which goes when it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="lotbook-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work-{uuid.uuid4().hex}"
+        _make_for_this_run(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _make_for_this_run(spark: SparkSession, new_folder: str) -> None:
+    file_system, path = folders.resolve(spark, new_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/lotbook/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    folder = work_folder(spark, purpose)
+    _make_for_this_run(spark, folder)
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed once and kept in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: later steps read only what they need and know its true size.
 
     The folder made for the rows is removed when the application ends.
     """
-    folder = work_folder(rows.sparkSession, "stage")
-    written = _stage_in(folder, rows)
-    file_system, path = folders.resolve(rows.sparkSession, folder)
-    file_system.deleteOnExit(path)
-    return written
+    return _stage_in(scratch_folder(rows.sparkSession, "stage"), rows, compression)
 
 
-def _stage_in(folder: str, rows: DataFrame) -> DataFrame:
+def _stage_in(folder: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Stage]:
     """``staged`` for rows that are needed only within the block. The folder made for them is removed after it."""
     folder = work_folder(spark, "stage")
     try:
