@@ -58,6 +58,8 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     is_cut = np.zeros(len(kinds) + 1, bool)
     is_cut[:-2] = meet(_BLANK, _VISIBLE)
+    # What follows the last byte of a text is no part of it.
+    is_cut[bounds - 1] = False
     is_cut[1:-1] |= meet(_LINE_FEED, _VISIBLE) | meet(_LETTER, _MARK)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
