@@ -184,4 +184,4 @@ def run_web_archive(spark: SparkSession, data_dir: str, output: str | None = Non
     streams, indexed = scratch_folder(spark, "streams"), output or scratch_folder(spark, "archives")
     write_archives(read_pages(spark, data_dir), streams)
     normalise_archives(spark, streams, indexed)
-    return read_archives(spark, indexed, payloads=False)
+    return read_archives(spark, indexed, payloads=False).drop("url")
