@@ -1,7 +1,8 @@
 """How sure the mean risk-reward of each setup rating is, to tell an edge from luck.
 
-Drawing trades with replacement comes down to drawing how often each value is taken. Trades are therefore
-counted into a histogram first and the counts are redrawn, so the number of resamples does not multiply the data.
+Drawing trades with replacement comes down to drawing how often each distinct value is taken. A rating's values are
+spread over slices. Each resample first draws how many trades come from each slice, and then which ones within it,
+which is exactly the bootstrap, whatever the number of trades.
 """
 
 import numpy as np
@@ -10,49 +11,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.functions.trades import rating, risked_trades
+from lotbook.session import staged
 from lotbook.sources.datasets import read_trades
 
-# A rating with up to this many trades is resampled on its exact values.
-EXACT_TRADES = 1000
+VALUES_PER_SLICE = 4096
+_RESAMPLES_PER_BATCH = 100
 
-# Larger ones use bins that widen with the distance from the mean. This loses under 0.05% of the variance,
-# and the range of doubles bounds the number of bins.
-BINS_PER_LOG_UNIT = 16
+# Sums of decimals do not depend on the order of the rows, as sums of doubles would.
+_EXACT = "decimal(38,16)"
+
+
+def _sliced_values(trades: DataFrame, values_per_slice: int) -> DataFrame:
+    """Per rating and risk-reward value: its number of rows, and its slice."""
+    rated = risked_trades(trades).groupBy(rating().alias("rating"), F.col("risk_reward").alias("value"))
+    values = staged(rated.agg(F.count("*").alias("rows")).dropna(subset="rating"))
+    # The broadcast holds one row for each of the five ratings.
+    slices = F.broadcast(values.groupBy("rating").agg(F.ceil(F.count("*") / values_per_slice).alias("slices")))
+    return values.join(slices, "rating").withColumn("slice", F.pmod(F.xxhash64("value"), "slices")).drop("slices")
+
+
+def _draws_per_slice(values: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Per rating, slice and batch of resamples: how many trades each of them takes from the slice."""
+
+    def draw(key: tuple, slices: pa.Table) -> pa.Table:
+        grade, first = (part.as_py() for part in key)
+        slices = slices.sort_by("slice")
+        rows, generator = slices["rows"].to_numpy(), np.random.default_rng([seed, grade, first])
+        draws = generator.multinomial(rows.sum(), rows / rows.sum(), min(_RESAMPLES_PER_BATCH, resamples - first))
+        return slices.select(["rating", "slice", "first"]).append_column("draws", pa.array(list(draws.T)))
+
+    totals = values.groupBy("rating", "slice").agg(F.sum("rows").alias("rows"))
+    firsts = F.explode(F.sequence(F.lit(0), F.lit(resamples - 1), F.lit(_RESAMPLES_PER_BATCH)))
+    batches = totals.withColumn("first", firsts).groupBy("rating", "first")
+    return batches.applyInArrow(draw, "rating int, slice long, first int, draws array<long>")
+
+
+def _resampled_sums(values: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Per rating and resample, the sum of the values drawn."""
+
+    def redraw(key: tuple, of_slice: pa.Table, batches: pa.Table) -> pa.Table:
+        grade, number = (part.as_py() for part in key)
+        of_slice, generator = of_slice.sort_by("value"), np.random.default_rng([seed, grade, number, 1])
+        rows, worth = of_slice["rows"].to_numpy(), of_slice["value"].to_numpy()
+        draws = batches.sort_by("first")["draws"].to_pylist()
+        sums = np.concatenate([(generator.multinomial(counts, rows / rows.sum()) * worth).sum(1) for counts in draws])
+        return pa.table({"rating": np.full(resamples, grade, np.int32), "resample": np.arange(resamples), "sum": sums})
+
+    slices = values.groupBy("rating", "slice").cogroup(_draws_per_slice(values, resamples, seed).groupBy("rating", "slice"))
+    parts = slices.applyInArrow(redraw, "rating int, resample long, sum double")
+    return parts.groupBy("rating", "resample").agg(F.sum(F.col("sum").cast(_EXACT)).cast("double").alias("sum"))
 
 
 def expectancy_confidence_interval(
-    trades: DataFrame, confidence: float = 0.95, resamples: int = 2000, seed: int = 0
+    trades: DataFrame,
+    confidence: float = 0.95,
+    resamples: int = 2000,
+    seed: int = 0,
+    values_per_slice: int = VALUES_PER_SLICE,
 ) -> DataFrame:
     """The mean risk-reward per rating with its bootstrap percentile interval. Equal seeds give equal bounds."""
-    rated = risked_trades(trades).select(rating().alias("rating"), "risk_reward").dropna(subset="rating")
-    value = F.col("risk_reward")
-    # Sums of decimals do not depend on the order of the rows, as sums of doubles would.
-    mean = F.sum(value.cast("decimal(32,16)")).cast("double") / F.count("*")
-    ratings = rated.groupBy("rating").agg(F.count("*").alias("trades"), mean.alias("expectancy"))
-
-    deviation = value - F.col("expectancy")
-    by_distance = F.floor(F.ln(F.abs(deviation)) * BINS_PER_LOG_UNIT)
-    bin_key = F.when(F.col("trades") <= EXACT_TRADES, value).otherwise(by_distance)
-    bin_value = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(mean)
-    # The broadcast holds one row for each of the five ratings.
-    histogram = (
-        rated.join(F.broadcast(ratings), "rating")
-        .groupBy("rating", "trades", "expectancy", F.signum(deviation).alias("side"), bin_key.alias("bin"))
-        .agg(F.count("*").alias("rows"), bin_value.alias("value"))
-    )
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-
-    def resample(bins: pa.Table) -> pa.Table:
-        bins = bins.sort_by("value")
-        rows, values = bins["rows"].to_numpy(), bins["value"].to_numpy()
-        generator = np.random.default_rng([seed, bins["rating"][0].as_py()])
-        means = generator.multinomial(rows.sum(), rows / rows.sum(), size=resamples) / rows.sum() @ values
-        lower, upper = np.quantile(means, tails, method="inverted_cdf")
-        described = bins.select(["rating", "trades", "expectancy"]).slice(0, 1)
-        return described.append_column("lower_bound", [[lower]]).append_column("upper_bound", [[upper]])
-
-    columns = "rating int, trades bigint, expectancy double, lower_bound double, upper_bound double"
-    return histogram.groupBy("rating").applyInArrow(resample, columns)
+    values = _sliced_values(trades, values_per_slice)
+    tails = {"lower_bound": (1 - confidence) / 2, "upper_bound": (1 + confidence) / 2}
+    bounds = (F.expr(f"percentile_disc({tail}D) WITHIN GROUP (ORDER BY sum)").alias(name) for name, tail in tails.items())
+    observed = F.sum((F.col("value") * F.col("rows")).cast(_EXACT)).cast("double")
+    ratings = values.groupBy("rating").agg(F.sum("rows").alias("trades"), observed.alias("expectancy"))
+    sums = ratings.join(_resampled_sums(values, resamples, seed).groupBy("rating").agg(*bounds), "rating")
+    return sums.withColumns({name: F.col(name) / F.col("trades") for name in ("expectancy", *tails)})
 
 
 def run_expectancy_confidence_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

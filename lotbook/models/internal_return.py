@@ -54,6 +54,7 @@ def _log_growth(terms: Column) -> Column:
 
     That function falls and is convex, so from a start left of the root the steps rise to it without
     overshooting. The start is the least x at which no single term exceeds 1, so nothing can overflow.
+    The job fails rather than return an estimate that is still moving.
     """
 
     def estimate(x: Column, step: Column) -> Column:
@@ -68,14 +69,18 @@ def _log_growth(terms: Column) -> Column:
             return sums(total["value"] + discounted, total["slope"] + discounted * term["days"])
 
         def take_step(total: Column) -> Column:
-            step = F.ln(total["value"]) * total["value"] / total["slope"]
-            return estimate(last["x"] + step, step)
+            x = last["x"] + F.ln(total["value"]) * total["value"] / total["slope"]
+            return estimate(x, x - last["x"])
 
         improved = F.aggregate(terms, sums(F.lit(0.0), F.lit(0.0)), add, take_step)
         return F.when(last["step"] < TOLERANCE, last).otherwise(improved)
 
+    def converged(last: Column) -> Column:
+        failure = F.raise_error(f"An internal return did not converge in {MAX_STEPS} steps.")
+        return F.when(last["step"] < TOLERANCE, last["x"]).otherwise(failure)
+
     start = F.array_max(F.transform(terms, lambda term: term["log_share"] / term["days"]))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), estimate(start, F.lit(1.0)), improve)["x"]
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)), estimate(start, F.lit(1.0)), improve, converged)
 
 
 def run_account_internal_return(spark: SparkSession, data_dir: str) -> DataFrame:

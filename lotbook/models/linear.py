@@ -39,11 +39,13 @@ class LinearModel:
 
     @classmethod
     def fit(cls, estimator: Estimator, rows: DataFrame, features: Mapping[str, Column], label: Column) -> "LinearModel":
-        """Without any rows, the model scores 0."""
+        """Without any rows, the model scores 0. A fit that uses up its iterations has not converged, and fails."""
         if rows.isEmpty():
             return cls(0.0, {})
         vectors = array_to_vector(F.array(*features.values())).alias("features")
         fitted = estimator.fit(rows.select(vectors, label.cast("double").alias("label")))
+        if fitted.summary.totalIterations >= estimator.getMaxIter():
+            raise ArithmeticError(f"The fit did not converge in {estimator.getMaxIter()} iterations.")
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients.toArray()))))
 
     @classmethod

@@ -11,6 +11,7 @@ from lotbook.sources.datasets import read_trades
 
 TRAITS = ("log_days", "mean_risk", "partial_share")
 FIT_ATTEMPTS = 20
+MAX_ITERATIONS = 200
 
 # Means of equal values can differ in their last digits. Such differences must not be blown up into styles.
 _NOISE = 1e-12
@@ -46,14 +47,15 @@ def account_style_clusters(trades: DataFrame, styles: int = 4, seed: int = 0) ->
         return accounts.withColumn("style", F.lit(1))
 
     vectors = points.withColumn("features", array_to_vector("point"))
-    # K-means can leave a cluster empty, which another start avoids.
+    # K-means can leave a cluster empty or fail to settle, which another start avoids.
     for attempt in range(FIT_ATTEMPTS):
-        assigned = KMeans(k=styles, seed=seed + attempt, maxIter=200, tol=1e-3).fit(vectors).transform(vectors)
+        model = KMeans(k=styles, seed=seed + attempt, maxIter=MAX_ITERATIONS, tol=1e-3).fit(vectors)
+        assigned = model.transform(vectors)
         firsts = sorted(assigned.groupBy("prediction").agg(F.min("account_id")).collect(), key=lambda row: row[1])
-        if len(firsts) == styles:
+        if len(firsts) == styles and model.summary.numIter < MAX_ITERATIONS:
             style = F.array_position(F.lit([row.prediction for row in firsts]), F.col("prediction"))
             return assigned.select(*accounts.columns, style.cast("int").alias("style"))
-    raise RuntimeError(f"K-means found no {styles} styles from {FIT_ATTEMPTS} starts.")
+    raise ArithmeticError(f"K-means did not converge on {styles} styles from {FIT_ATTEMPTS} starts.")
 
 
 def run_account_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

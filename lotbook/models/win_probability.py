@@ -15,6 +15,8 @@ from lotbook.sources.datasets import read_trades
 # No probability is given as closer than this to 0 or 1.
 CERTAINTY_MARGIN = 1e-6
 
+MAX_ITERATIONS = 500
+
 _INPUT_BOUNDS = {
     "rating": (-2, 2),
     "log_stop_width": (-3, 3),
@@ -63,7 +65,7 @@ def win_probability_model(trades: DataFrame, split_day: dt.date | str, output: s
     day = day_literal(split_day)
     is_earlier = is_closed() & (F.col("entry_date") < day) & (F.col("sell_datetime").cast("date") < day)
     training = _described(trades.where(is_earlier))
-    estimator = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5)
+    estimator = LogisticRegression(regParam=1e-3, maxIter=MAX_ITERATIONS, tol=1e-5)
     model = LinearModel.fit(estimator, training, bounded_features(_INPUT_BOUNDS), F.col("won"))
     model.save(trades.sparkSession, f"{output}/model")
 

@@ -1,14 +1,16 @@
 """Joins that spread hot keys over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from lotbook.session import checkpointed, shuffle_partitions
+from lotbook.workers import ship_library
 
 BROADCAST_BYTES = 32 << 20
 
@@ -56,6 +58,28 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _own_columns_first(rows, joined.drop("_salt"))
 
 
+def cogroup_in_parts(
+    rows: DataFrame,
+    shared: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    rows_per_part: int,
+) -> DataFrame:
+    """Call a function with a part of a key's rows, of about the given size, and all shared rows of that key.
+
+    The rows are counted first, so they should be stored. The caller must bound the shared rows of a key.
+    """
+    ship_library(rows.sparkSession)
+    parts = checkpointed(rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_part).alias("_pieces")))
+    # Stored rows come in the same order when a task runs again, so they get the same numbers.
+    numbered = rows.withColumn("_part", F.xxhash64(F.monotonically_increasing_id()))
+    dealt = join_dimension(numbered, parts, [key], "inner").withColumn("_part", F.pmod("_part", "_pieces"))
+    copies = join_dimension(shared, parts.toDF(key, "_copies"), [key], "inner")
+    copied = copies.withColumn("_part", F.expr("explode(sequence(0L, _copies - 1))"))
+    return dealt.groupBy(key, "_part").cogroup(copied.groupBy(key, "_part")).applyInArrow(function, schema)
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     texts = (F.col(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))
     count, *lengths = rows.agg(F.count("*"), *(F.sum(F.octet_length(text)) for text in texts)).first()

@@ -1,34 +1,33 @@
 """Exact nearest neighbours between two large sets of points, without comparing all pairs.
 
-A sample of the points cuts space into cells of about equal size. It also gives each query a radius that is
-sure to hold its neighbours, since the sampled points are real ones. Each point is shuffled to its one cell
-and each query to the few cells that its radius reaches. Cells are searched on their own, and the best of a
-query's cells are its answer.
+Space is cut into cells level by level: each cell with too many points is cut at the quantiles of its widest axis.
+A query is first answered within its own cell, which gives a radius that is sure to hold its neighbours, and then
+sent to the few other cells that this radius reaches. The cuts are a table like any other, so nothing bounds their
+number.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.operators import kdtree
+from lotbook.operators.joins import cogroup_in_parts, join_dimension
+from lotbook.operators.kdtree import KdTree
 from lotbook.operators.ranking import top_per_key
-from lotbook.session import shuffle_partitions, staged
+from lotbook.session import staged
 
-ROWS_PER_TASK = 500_000
-MAX_SAMPLE = 2_000_000
-_SAMPLE_PER_CELL = 128
-_MIN_SAMPLE_PER_CELL = 16
-_MIN_POINTS_PER_CELL = 10_000
+ROWS_PER_TASK = 250_000
+_CHILDREN = 16
 _LEAF_SIZE = 64
 _QUERIES_AT_A_TIME = 2048
 
-# Tasks get the tree's code along with their function, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(kdtree)
+# Guards against losing a point to rounding when it lies exactly on a radius.
+_SLACK = 1 + 1e-9
 
 
 def nearest_neighbours(
@@ -38,53 +37,78 @@ def nearest_neighbours(
 
     Distance is Euclidean, and ties go to the lower neighbour_id.
     """
-    axes = list(axes)
+    axes, rows_per_task = list(axes), max(rows_per_task, count)
+    everywhere = F.lit("").alias("cell")
     # Of equal points, only the lowest ids can be anyone's neighbours. No cut could separate the others.
-    points = staged(top_per_key(points, axes, ["id"], count).select("id", *axes))
-    cells = _cells_from_sample(points, axes, rows_per_task)
-    located_schema = ", ".join(["id long", *(f"{axis} double" for axis in axes), "cell long"])
-
+    points = staged(top_per_key(points, axes, ["id"], count).select("id", *axes, everywhere))
+    levels = []
+    while not (level := staged(_cuts(points, axes, rows_per_task))).isEmpty():
+        levels.append(level)
+        points = _descend(points, level, axes, F.lit(0.0)).select(*points.columns)
+
+    def search(asking: DataFrame) -> DataFrame:
+        columns = "id long, neighbour_id long, distance double"
+        return cogroup_in_parts(asking, points, "cell", partial(_search_cell, axes, count), columns, rows_per_task)
+
+    at_home = queries.select("id", *axes, everywhere, F.lit(math.inf).alias("radius"))
+    for level in levels:
+        # A cell that was cut holds enough points, so they are within its farthest corner.
+        nearer = F.least("radius", _farthest_corner(axes))
+        at_home = _descend(at_home, level, axes, F.lit(0.0)).withColumn("radius", nearer).select(*at_home.columns)
+    at_home = staged(at_home)
+    found = staged(search(at_home))
+
+    radii = found.groupBy("id").agg(F.when(F.count("*") == count, F.max("distance")).alias("needed"))
+    away = at_home.join(radii, "id", "left").select(
+        "id", *axes, everywhere, F.least("radius", "needed").alias("radius"), F.col("cell").alias("home")
+    )
+    for level in levels:
+        away = _descend(away, level, axes, F.col("radius") * _SLACK).select(*away.columns)
+    found = found.union(search(staged(away.where(F.col("cell") != F.col("home")))))
+    return top_per_key(found, ["id"], ["distance", "neighbour_id"], count)
+
+
+def _cuts(points: DataFrame, axes: list[str], rows_per_task: int) -> DataFrame:
+    """Per cell with too many points: its corners, its widest axis, and cuts along that with points on both sides."""
+    shares = [child / _CHILDREN for child in range(1, _CHILDREN)]
+
+    def per_axis(aggregate) -> Column:
+        return F.array(*map(aggregate, axes))
+
+    cells = points.groupBy("cell").agg(
+        F.count("*").alias("points"),
+        per_axis(F.min).alias("lows"),
+        per_axis(F.max).alias("highs"),
+        per_axis(lambda axis: F.percentile_approx(axis, shares, 1000)).alias("quantiles"),
+    )
+    widths = F.zip_with("highs", "lows", lambda high, low: high - low)
+    crowded = cells.where(F.col("points") > rows_per_task)
+    chosen = crowded.withColumn("axis", (F.array_position(widths, F.array_max(widths)) - 1).cast("int"))
+    # A cut at the highest value would leave nothing above it. The middle of the axis parts those points from others.
+    cuts = "transform(quantiles[axis], cut -> IF(cut < highs[axis], cut, (lows[axis] + highs[axis]) / 2))"
+    return chosen.selectExpr("cell", "lows", "highs", "axis", f"array_distinct({cuts}) AS cuts")
+
+
+def _descend(rows: DataFrame, level: DataFrame, axes: list[str], reach: Column) -> DataFrame:
+    """Rows in the cells that a level cuts go to each part within reach. A point on a cut belongs below it."""
+    position = F.array(*axes)[F.col("axis")]
+    first = F.array_size(F.filter("cuts", lambda cut: position - cut > reach))
+    last = F.array_size(F.filter("cuts", lambda cut: cut - position < reach))
+    parts = join_dimension(rows, level, ["cell"]).withColumn("part", F.explode_outer(F.sequence(first, last)))
+    return parts.withColumn("cell", F.concat_ws("/", "cell", "part"))
+
+
+def _farthest_corner(axes: list[str]) -> Column:
+    sides = (F.greatest(F.col(axis) - F.col("lows")[at], F.col("highs")[at] - F.col(axis)) for at, axis in enumerate(axes))
+    return F.sqrt(reduce(add, (side * side for side in sides)))
+
+
+def _search_cell(axes: list[str], count: int, asking: pa.Table, offered: pa.Table) -> pa.Table:
     def coordinates(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
         return np.column_stack([rows[axis].to_numpy() for axis in axes])
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell", pa.array(cells.leaf_of(coordinates(batch))))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = coordinates(batch)
-            radius = cells.radius_holding(at, count, window=_SAMPLE_PER_CELL)
-            query, cell = cells.leaves_within(at, radius)
-            reaching = batch.take(query).append_column("cell", pa.array(cell))
-            yield reaching.append_column("radius", pa.array(radius[query]))
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        tree, ids = kdtree.KdTree(coordinates(offered), _LEAF_SIZE), offered["id"].to_numpy()
-        found = []
-        for batch in asking.combine_chunks().to_batches(_QUERIES_AT_A_TIME) or [asking]:
-            query, neighbour, distance = tree.nearest(coordinates(batch), count, batch["radius"].to_numpy(), ids)
-            query_ids = batch["id"].to_numpy()[query]
-            found.append(pa.table({"id": query_ids, "neighbour_id": neighbour, "distance": distance}))
-        return pa.concat_tables(found)
-
-    routed = staged(queries.select("id", *axes).mapInArrow(route, f"{located_schema}, radius double"))
-    # A cell that many queries reach is searched in several parts. The sample bounds the number of cells.
-    parts = routed.groupBy("cell").agg(F.ceil(F.count("*") / rows_per_task).alias("parts"))
-    asking = routed.join(F.broadcast(parts), "cell").withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
-    offered = points.mapInArrow(locate, located_schema).join(F.broadcast(parts.toDF("cell", "copies")), "cell")
-    offered = offered.withColumn("part", F.expr("explode(sequence(0L, copies - 1))"))
-    per_cell = asking.drop("parts").groupBy("cell", "part").cogroup(offered.drop("copies").groupBy("cell", "part"))
-    candidates = per_cell.applyInArrow(search, "id long, neighbour_id long, distance double")
-    return top_per_key(candidates, ["id"], ["distance", "neighbour_id"], count)
-
-
-def _cells_from_sample(points: DataFrame, axes: list[str], rows_per_task: int) -> kdtree.KdTree:
-    """The sample decides only how the work is shared out, never the result."""
-    total = points.count()
-    busy_cluster = min(shuffle_partitions(points.sparkSession), total // _MIN_POINTS_PER_CELL)
-    cell_count = max(math.ceil(total / rows_per_task), busy_cluster, 1)
-    wanted = min(cell_count * _SAMPLE_PER_CELL * 8, MAX_SAMPLE)
-    sample = points.select(*axes).sample(min(wanted / max(total, 1), 1.0), seed=0).limit(2 * wanted).toArrow()
-    sampled = np.column_stack([column.to_numpy() for column in sample.columns])
-    return kdtree.KdTree(sampled, max(math.ceil(1.5 * len(sampled) / cell_count), _MIN_SAMPLE_PER_CELL))
+    tree, ids, found = KdTree(coordinates(offered), _LEAF_SIZE), offered["id"].to_numpy(), []
+    for batch in asking.combine_chunks().to_batches(_QUERIES_AT_A_TIME) or [asking]:
+        query, neighbour, distance = tree.nearest(coordinates(batch), count, batch["radius"].to_numpy(), ids)
+        found.append(pa.table({"id": batch["id"].to_numpy()[query], "neighbour_id": neighbour, "distance": distance}))
+    return pa.concat_tables(found)

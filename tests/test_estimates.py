@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from lotbook.jobs.activity import run_approx_active_accounts
-from lotbook.models.expectancy import EXACT_TRADES, expectancy_confidence_interval
+from lotbook.models.expectancy import expectancy_confidence_interval
 from lotbook.plans.accounts.reviews import review_sample
 from lotbook.plans.breakdowns.risk_reward import PERCENTILES, run_approx_risk_reward_quantiles
 from lotbook.sources.datasets import read_trades
@@ -75,10 +75,11 @@ def test_only_the_seed_decides_the_review_sample(spark, sample_dir):
     assert set(tuples(review_sample(trades, seed=4))) != set(tuples(review_sample(trades, seed=3)))
 
 
-def test_the_interval_matches_resampling_the_trades_themselves(spark, data_dir):
+@pytest.mark.parametrize("values_per_slice", [20, 4096])
+def test_the_interval_matches_resampling_the_trades_themselves(spark, data_dir, values_per_slice):
     ratings = "SELECT rating, list(risk_reward) FROM trade_figures WHERE closed AND money_at_risk > 0 AND rating > 0"
     exact = {rating: np.array(values) for rating, values in over_figures(data_dir, f"{ratings} GROUP BY ALL")}
-    found = tuples(expectancy_confidence_interval(read_trades(spark, data_dir)))
+    found = tuples(expectancy_confidence_interval(read_trades(spark, data_dir), values_per_slice=values_per_slice))
     assert {rating: count for rating, count, *_ in found} == {rating: len(values) for rating, values in exact.items()}
     draw = np.random.default_rng(0)
     for rating, count, expectancy, lower, upper in found:
@@ -99,6 +100,7 @@ def test_the_interval_of_very_few_trades_lies_on_their_values(spark):
 def test_equal_seeds_give_equal_bounds_whatever_the_row_order(spark, sample_dir):
     trades = read_trades(spark, sample_dir)
     one, other = (
-        sorted(tuples(expectancy_confidence_interval(rows, seed=5))) for rows in (trades, trades.repartition(7))
+        sorted(tuples(expectancy_confidence_interval(rows, seed=5, values_per_slice=300)))
+        for rows in (trades, trades.repartition(7))
     )
-    assert one == other and max(row[1] for row in one) > EXACT_TRADES
+    assert one == other and max(row[1] for row in one) > 1000

@@ -212,3 +212,14 @@ def test_unusual_scores_leave_each_trade_out(spark):
     expected = (sizes[3] - sizes[:3].mean()) / math.sqrt(variance * (1 + 1 / 3))
     scores = unusual_trade_scores(frame(spark, rows))
     assert tuples(scores.where("trade_id = 3").select("size_score")) == [pytest.approx((expected,))]
+
+
+def test_solvers_that_have_not_converged_say_so(spark, odd_dir, tmp_path, monkeypatch):
+    trades = read_trades(spark, odd_dir)
+    for limit in ("internal_return.MAX_STEPS", "win_probability.MAX_ITERATIONS", "styles.MAX_ITERATIONS", "styles.FIT_ATTEMPTS"):
+        monkeypatch.setattr(f"lotbook.models.{limit}", 1)
+    for solve in (account_internal_return, account_style_clusters):
+        with pytest.raises(Exception, match="did not converge"):
+            solve(trades).collect()
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        win_probability_model(trades, "2021-12-01", str(tmp_path))
