@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lotbook.jobs.exports import export_from_database
-from lotbook.jobs.load import TABLE_NAME, sheet_load_and_export
+from lotbook.jobs.load import sheet_load_and_export
+from lotbook.plans.views.catalog import in_own_order
+from lotbook.plans.views.in_database import monthly_return_sql
+from lotbook.plans.views.published import TABLE_NAME, open_views
 from lotbook.registry import named_jobs
 from lotbook.session import build_session
 from lotbook.sources.csv_files import write_sorted_csv
@@ -18,6 +21,8 @@ from lotbook.streaming.monitors import EditLateness, ReviewDeadlines, StopBreach
 from lotbook.streaming.sheets import SheetLoad
 from lotbook.streaming.trades import AccountWinRate, MonthlyReturn, TradeUpserts
 
+SHOWN_ROWS = 60
+
 # Each streaming job with the table that it follows.
 STREAMS = {
     "sheet_load": (SheetLoad, "sheet_pulls"),
@@ -30,6 +35,17 @@ STREAMS = {
 }
 
 
+def _add_connection(command: argparse.ArgumentParser, required: bool) -> None:
+    command.add_argument("--jdbc-url", required=required, help=f"the password is read from {PASSWORD_VARIABLE}")
+    command.add_argument("--jdbc-user")
+    command.add_argument("--jdbc-driver", metavar="CLASS")
+    command.add_argument("--jdbc-property", action="append", default=[], metavar="NAME=VALUE")
+
+
+def _database(options: argparse.Namespace) -> Database:
+    return Database.with_login(options.jdbc_url, options.jdbc_user, options.jdbc_driver, options.jdbc_property)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotbook", description="Load, check and analyse stock-trade logs.")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
@@ -39,16 +55,21 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="load each sheet's newest response and export the dashboard files")
     load.add_argument("pulls", help="Parquet table of stored responses")
     load.add_argument("output", help="folder for the trade table, the report and the CSV exports")
-    load.add_argument("--jdbc-url", help=f"also reload a database table; the password is read from {PASSWORD_VARIABLE}")
-    load.add_argument("--jdbc-user")
-    load.add_argument("--jdbc-table", default=TABLE_NAME)
+    load.add_argument("--catalog-database", help="also put the views into this database of Spark's catalog")
+    _add_connection(load, required=False)
+    load.add_argument("--jdbc-table", default=TABLE_NAME, help="the database table to reload as well")
+    load.add_argument("--jdbc-view", default="monthly_return", help="the name of the monthly return in that database")
     load.set_defaults(handle=_load)
 
+    sql = commands.add_parser("sql", help="query the views that a load has published")
+    sql.add_argument("published", help="the load's output folder")
+    sql.add_argument("query")
+    sql.set_defaults(handle=_sql)
+
     export = commands.add_parser("export", help="export tables or views of a database as sorted CSV")
     export.add_argument("output", help="each export goes to a folder of its name below this one")
     export.add_argument("names", nargs="+", metavar="name")
-    export.add_argument("--jdbc-url", required=True, help=f"the password is read from {PASSWORD_VARIABLE}")
-    export.add_argument("--jdbc-user")
+    _add_connection(export, required=True)
     export.add_argument("--split-by", help="a whole-number column by which to fetch in parallel")
     export.set_defaults(handle=_export)
 
@@ -70,14 +91,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    database = Database.with_login(options.jdbc_url, options.jdbc_user) if options.jdbc_url else None
+    database = _database(options) if options.jdbc_url else None
     sheet_load_and_export(spark, options.pulls, options.output, database, options.jdbc_table)
+    if database and not database.exists(spark, options.jdbc_view):
+        database.replace_view(spark, options.jdbc_view, monthly_return_sql(options.jdbc_table))
+    if options.catalog_database:
+        open_views(spark, options.output, options.catalog_database)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    open_views(spark, options.published)
+    spark.sql(options.query).show(SHOWN_ROWS, truncate=40)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    database = Database.with_login(options.jdbc_url, options.jdbc_user)
     for name in options.names:
-        export_from_database(spark, database, name, options.output, options.split_by)
+        export_from_database(spark, _database(options), name, options.output, options.split_by)
 
 
 def _list() -> None:
@@ -99,7 +128,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         parameters[name] = text if defaults[name] is None else type(defaults[name])(text)
     result = named_jobs()[options.job](spark, options.data, **parameters)
     if not options.output:
-        result.show(truncate=40)
+        in_own_order(options.job, result).show(SHOWN_ROWS, truncate=40)
     elif options.format == "csv":
         write_sorted_csv(result, options.output)
     else:

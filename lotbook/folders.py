@@ -1,5 +1,6 @@
 """The few things that jobs do to folders besides reading and writing rows, on any file system Spark knows."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -34,10 +35,14 @@ def touch(spark: SparkSession, location: str) -> None:
 
 
 def write_new(spark: SparkSession, location: str, content: bytes) -> None:
-    """Write a small file, which must not exist yet."""
+    """Write a small file, which appears whole or not at all. Raises FileExistsError rather than replace one."""
     file_system, path = resolve(spark, location)
-    with closing(file_system.create(path, False)) as stream:
+    _, unfinished = resolve(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.unfinished")
+    with closing(file_system.create(unfinished, False)) as stream:
         stream.write(content)
+    if file_system.exists(path) or not file_system.rename(unfinished, path):
+        file_system.delete(unfinished, False)
+        raise FileExistsError(location)
 
 
 def read(spark: SparkSession, location: str) -> bytes:

@@ -7,7 +7,7 @@ places, so in ten-thousandths they are whole numbers, on which Spark is much fas
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.functions.dates import is_real_day
+from lotbook.functions.dates import is_real_day, real_day
 from lotbook.functions.text import ascii_upper, trimmed_or_null
 from lotbook.schema import FIGURE, LEGS
 
@@ -16,6 +16,9 @@ OPEN_MARK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 EXIT_DATE = "sell_shares_date_3"
 
+# The day on which the log is taken to stand, unless a job is given another.
+LOG_DAY = "2022-12-31"
+
 # The column that says whether a trade was reviewed, and the one mark that means it was.
 REVIEW = "trello_trade_review"
 REVIEWED = "yes"
@@ -33,7 +36,7 @@ _STOP_GAP = "entry_price - initial_stop_loss"
 
 def is_open() -> Column:
     """Never null: a trade without a close time counts as closed."""
-    return F.expr(f"sell_datetime <=> {OPEN_MARK}")
+    return F.expr(FIGURE_SQL["position_open"])
 
 
 def is_closed() -> Column:
@@ -71,11 +74,18 @@ def profit() -> Column:
 
 def money_at_risk() -> Column:
     """Whole dollars lost if all shares were sold at the initial stop."""
-    return F.expr(_dollars_sql(_STOP_GAP, "share_amount"))
+    return F.expr(FIGURE_SQL["money_at_risk"])
+
 
+def in_units(figure: str) -> Column:
+    """A stored figure as a whole number of ten-thousandths."""
+    return F.expr(_units_sql(figure))
 
-def purchase_total() -> Column:
-    return F.expr(_dollars_sql("entry_price", "share_amount"))
+
+def shares_sold_by(day: Column) -> Column:
+    """The shares of the sales that bear a date up to this day."""
+    sales = (F.when(real_day(f"sell_shares_date_{leg}") <= day, F.col(f"sell_shares_amount_{leg}")) for leg in LEGS)
+    return sum(F.coalesce(amount.cast("bigint"), F.lit(0)) for amount in sales)
 
 
 def shares_sold(through_leg: int = LEGS[-1]) -> Column:
@@ -87,16 +97,29 @@ def has_sound_stop() -> Column:
     return F.expr("0 < initial_stop_loss AND initial_stop_loss < entry_price")
 
 
-def _stop_gap_over(*figures: str, places: int) -> Column:
+def _stop_gap_over_sql(*figures: str, places: int) -> str:
     """The gap between entry and stop over the product of the figures. A single division keeps the rounding exact."""
     dividend = f"{_units_sql(_STOP_GAP)} * {10**places * _UNITS ** (len(figures) - 1)}"
     divisor = f"nullif({' * '.join(map(_units_sql, figures))}, 0)"
-    return F.expr(_rounded_quotient_sql(dividend, divisor)) / 10**places
+    return f"{_rounded_quotient_sql(dividend, divisor)} / {10**places}"
 
 
-def stop_distance() -> Column:
-    """How far the entry lies above the stop, as a fraction of the stop, to three places."""
-    return _stop_gap_over("initial_stop_loss", places=3)
+def _cap_group_sql() -> str:
+    groups = " ".join(f"WHEN market_cap < {limit} THEN '{name}'" for name, limit in CAP_GROUPS)
+    return f"CASE {groups} WHEN market_cap IS NOT NULL THEN '{TOP_CAP_GROUP}' END"
+
+
+# The figures that the main view adds, as SQL, so that they can also be stored in a view's definition.
+FIGURE_SQL = {
+    "position_open": f"sell_datetime <=> {OPEN_MARK}",
+    "purchase_price_total": _dollars_sql("entry_price", "share_amount"),
+    # How far the entry lies above the stop, as a fraction of the stop, and the same in average daily ranges.
+    "stop_loss_distance": _stop_gap_over_sql("initial_stop_loss", places=3),
+    "sl_dist_adr_ratio": _stop_gap_over_sql("initial_stop_loss", "adr_percent", places=2),
+    "cap_group": _cap_group_sql(),
+    **{f"partial_profit_{leg}": _leg_profit_sql(leg) for leg in LEGS},
+    "money_at_risk": _dollars_sql(_STOP_GAP, "share_amount"),
+}
 
 
 def stop_fraction() -> Column:
@@ -106,12 +129,11 @@ def stop_fraction() -> Column:
 
 def stop_width() -> Column:
     """The unrounded stop distance in average daily ranges, to two places."""
-    return _stop_gap_over("initial_stop_loss", "adr_percent", places=2)
+    return F.expr(FIGURE_SQL["sl_dist_adr_ratio"])
 
 
 def cap_group() -> Column:
-    groups = " ".join(f"WHEN market_cap < {limit} THEN '{name}'" for name, limit in CAP_GROUPS)
-    return F.expr(f"CASE {groups} WHEN market_cap IS NOT NULL THEN '{TOP_CAP_GROUP}' END")
+    return F.expr(FIGURE_SQL["cap_group"])
 
 
 def price_group(threshold: int = 10) -> Column:

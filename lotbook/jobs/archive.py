@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.folders import require_replaceable
-from lotbook.functions.dates import month_label
+from lotbook.functions.dates import day_literal, month_label
 from lotbook.functions.trades import is_open, profit
-from lotbook.schema import TEXT, TRADES, extend
-from lotbook.session import work_folder
+from lotbook.schema import TEXT, TIME, TRADES, extend
+from lotbook.session import staging, work_folder
 from lotbook.sources.datasets import overwrite_parquet, read_trades
 
 FOLDER_COLUMN = "close_month"
@@ -32,16 +32,27 @@ def write_archive(trades: DataFrame, path: str) -> None:
     _write(_with_folder(trades), path, "static")
 
 
+def trades_of_folder(trades: DataFrame, month: str) -> DataFrame:
+    """The trades that belong in one folder, by a filter on the close time itself, which the scan can take over."""
+    if month == "open":
+        return trades.where(is_open())
+    if month == "unknown":
+        return trades.where(F.isnull("sell_datetime"))
+    if not re.fullmatch(r"\d{4}-\d\d", month):
+        raise ValueError(f"A month is yyyy-MM, 'open' or 'unknown', not {month!r}.")
+    first_day, close = day_literal(f"{month}-01"), F.col("sell_datetime")
+    return trades.where((close >= first_day.cast(TIME)) & (close < F.add_months(first_day, 1).cast(TIME)) & ~is_open())
+
+
 def backfill_month(trades: DataFrame, path: str, month: str) -> None:
     """Write one folder anew from the trades, and leave the files of all others untouched."""
-    if not re.fullmatch(r"\d{4}-\d\d|open|unknown", month):
-        raise ValueError(f"A month is yyyy-MM, 'open' or 'unknown', not {month!r}.")
-    rows = _with_folder(trades).where(F.col(FOLDER_COLUMN) == month)
-    if rows.isEmpty():
-        # A dynamic overwrite replaces only folders for which it has rows.
-        overwrite_parquet(trades.limit(0), f"{path}/{FOLDER_COLUMN}={month}")
-    else:
-        _write(rows, path, "dynamic")
+    with staging(trades.sparkSession) as stage:
+        rows = stage(trades_of_folder(trades, month))
+        if rows.isEmpty():
+            # A dynamic overwrite replaces only folders for which it has rows.
+            overwrite_parquet(rows, f"{path}/{FOLDER_COLUMN}={month}")
+        else:
+            _write(_with_folder(rows), path, "dynamic")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

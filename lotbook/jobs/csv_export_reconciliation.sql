@@ -3,3 +3,5 @@ FROM (
     UNPIVOT (SELECT count(nullif(COLUMNS(*)::VARCHAR, '')) FROM trades)
     ON COLUMNS(*) INTO NAME column_name VALUE source_values
 )
+UNION ALL
+SELECT '*', count(*), count(*), true FROM trades

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lotbook.functions.edits import EDIT_ORDER, has_trade_id, is_delete, last_edits
 from lotbook.operators.joins import join_dimension
 from lotbook.operators.ordered import OrderedGroups
-from lotbook.operators.ranking import later_than
+from lotbook.operators.ranking import first_per_key, later_than
 from lotbook.schema import ID, TEXT, TIME, TRADE_COLUMNS, TRADE_EDITS, TRADES, extend
 from lotbook.session import staged, staging, work_folder
 from lotbook.sources.datasets import overwrite_parquet, read_table, read_trades
+from lotbook.sources.store import Store
 from lotbook.sources.versioned import VersionedTable
 
 _STAMP = {"edit_id": ID, "edited_at": TIME, "edit_kind": TEXT}
@@ -24,21 +25,21 @@ class TradeTable:
     nothing, however late it arrives.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.rows = VersionedTable(spark, f"{path}/trades", extend(TRADES, **_STAMP), keys=["trade_id"])
-        self.set_aside = VersionedTable(spark, f"{path}/edits_without_id", TRADE_EDITS, keys=["edit_id"])
+    def __init__(self, store: Store):
+        self.store = store
+        self.rows = VersionedTable(store, "trades", extend(TRADES, **_STAMP), keys=["trade_id"])
+        self.set_aside = VersionedTable(store, "edits_without_id", TRADE_EDITS, keys=["edit_id"])
 
     def create_if_missing(self, trades: DataFrame) -> None:
         if not self.rows.exists():
             self.rows.replace(trades.withColumns(dict.fromkeys(_STAMP, F.lit(None))))
 
-    def merge(self, edits: DataFrame, version: int | None = None) -> None:
+    def merge(self, edits: DataFrame) -> None:
         """Let each trade's last edit replace or delete all rows of its id. Edits without an id are set aside."""
-        self.set_aside.upsert(edits.where(~has_trade_id()).distinct(), version)
-        with staging(edits.sparkSession) as stage:
+        with self.store.step(), staging(edits.sparkSession) as stage:
+            self.set_aside.upsert(edits.where(~has_trade_id()).distinct())
             offered = stage(last_edits(edits))
-            stored = self.rows.read_keys(offered, before=version)
-            self.rows.upsert(later_than(offered, stored, "trade_id", EDIT_ORDER), version)
+            self.rows.upsert(later_than(offered, self.rows.read_keys(offered), "trade_id", EDIT_ORDER))
 
     def read(self, *stamp: str) -> DataFrame:
         """The trades as they are now. edit_id and edited_at can be added; they are null if never edited."""
@@ -56,36 +57,39 @@ def trades_as_of(trades: DataFrame, edits: DataFrame, time: dt.datetime | str) -
 def trade_version_history(edits: DataFrame) -> DataFrame:
     """Every version of each edited trade, with the period in which it was valid.
 
-    An edit that changes nothing starts no version. A delete ends one without starting another.
+    An edit that changes nothing starts no version. A delete ends one without starting another. Only the edits'
+    keys and a digest of their trade columns are put in order; the columns themselves are shuffled once.
     """
-    state = F.when(~is_delete(), F.struct(*TRADE_COLUMNS))
-    distinct = edits.where(has_trade_id()).select(*EDIT_ORDER, "edit_kind", *TRADE_COLUMNS).distinct()
+    edits = edits.where(has_trade_id())
+    digest = F.unhex(F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in TRADE_COLUMNS))), 256))
+    states = edits.select("trade_id", *EDIT_ORDER, F.when(~is_delete(), digest).alias("state")).distinct()
     turning_points = (
-        OrderedGroups.sort(distinct, ["trade_id"], EDIT_ORDER)
-        .previous(earlier_state=state)
-        .where(~state.eqNullSafe(F.col("earlier_state")))
+        OrderedGroups.sort(states, ["trade_id"], EDIT_ORDER)
+        .previous(earlier_state=F.col("state"))
+        .where(~F.col("state").eqNullSafe(F.col("earlier_state")))
         .drop("earlier_state")
         .checkpointed()
     )
-    return (
+    periods = (
         turning_points.following(valid_to=F.col("edited_at"))
-        .where(~is_delete())
+        .where(F.isnotnull("state"))
         .running_sums(version_no=F.lit(1))
         .to_frame()
-        .select(
-            "edit_id",
-            F.col("version_no").cast("int"),
-            F.col("edited_at").alias("valid_from"),
-            "valid_to",
-            F.isnull("valid_to").alias("is_current"),
-            *TRADE_COLUMNS,
-        )
+        .select("edit_id", "version_no", "valid_to")
+    )
+    return periods.join(first_per_key(edits, ["edit_id"], ["edited_at"]), "edit_id").select(
+        "edit_id",
+        F.col("version_no").cast("int"),
+        F.col("edited_at").alias("valid_from"),
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
+        *TRADE_COLUMNS,
     )
 
 
 def run_trade_edits_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Apply inserts, updates and deletes to a stored trade table."""
-    table = TradeTable(spark, store or work_folder(spark, "trade-table"))
+    table = TradeTable(Store(spark, store or work_folder(spark, "trade-table")))
     table.create_if_missing(read_trades(spark, data_dir))
     table.merge(read_table(spark, data_dir, "trade_edits"))
     return table.read()

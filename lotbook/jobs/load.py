@@ -1,24 +1,40 @@
 """The whole batch run, from stored responses to the trade table and the files that dashboards read."""
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotbook.jobs.exports import DASHBOARD_VIEWS, export_views
-from lotbook.plans.sheets.records import PREVIEW_RECORDS, stage_preview, typed_trades
-from lotbook.plans.views.catalog import create_views
-from lotbook.schema import SHEET_PULLS, TRADES
-from lotbook.session import side_by_side, staging, work_folder
+from lotbook.operators.joins import join_dimension
+from lotbook.plans.sheets.records import PREVIEW_RECORDS, first_records, stage_preview, typed_sheet_rows, typed_trades
+from lotbook.plans.views.catalog import BASE_VIEW, standard_views
+from lotbook.plans.views.published import TABLE_NAME, open_views, publish_views, trade_log
+from lotbook.schema import SHEET_PULLS
+from lotbook.session import Stage, side_by_side, staging, work_folder
 from lotbook.sources.csv_files import write_csv
 from lotbook.sources.database import Database
-from lotbook.sources.datasets import overwrite_parquet, table_path
-from lotbook.sources.responses import is_usable, newest_per_sheet, pull_records, pull_summaries
+from lotbook.sources.datasets import overwrite_parquet, read_table, table_path
+from lotbook.sources.responses import (
+    PULL_SUMMARIES,
+    is_usable,
+    newest_per_sheet,
+    pull_records,
+    pull_summaries,
+    without_pulls,
+)
+from lotbook.sources.store import Store
 from lotbook.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-TABLE_NAME = "trade_log"
+# For each of the small views, the column that names a row and its main figure.
+_HEADLINES = {
+    "monthly_return": ("month_of_date", "sum_profit_per_month"),
+    "win_rate_cumulative": ("sell_shares_date_3", "win_rate_cumulative"),
+    "win_rate_by_entry_weekday": ("day_of_week", "win_rate_by_entry_day"),
+}
 
 
 def sheet_load_and_export(
@@ -30,50 +46,101 @@ def sheet_load_and_export(
 ) -> DataFrame:
     """Load each sheet's newest usable response, export the result, and return the loaded table.
 
-    Under ``output`` the run writes the table (trade_log), the failed fetches (unusable_pulls), and a CSV
-    folder for the table and for each dashboard view (csv/NAME). The table and the standard views are left in
-    the session's catalog. They show the earlier load until the new one is complete, and a run that stopped
-    can simply be started again. If a database is given, its table is reloaded too.
+    Under ``output`` the run writes the table (trade_log), the standard views over it (views), the failed fetches
+    (unusable_pulls), a spot check (preview), and a CSV folder for the table and for each dashboard view
+    (csv/NAME). The views are opened in this session too. They show the earlier load until the new one is
+    complete, and a run that stopped can simply be started again. If a database is given, its table is reloaded.
     """
-    pulls = spark.read.schema(SHEET_PULLS).parquet(pulls_path)
-    table = VersionedTable(spark, f"{output}/{TABLE_NAME}", TRADES, keys=["trade_id"])
-    with staging(spark) as stage:
-        summaries = stage(pull_summaries(pulls))
-        newest = newest_per_sheet(summaries.where(is_usable()))
+    pulls, store = spark.read.schema(SHEET_PULLS).parquet(pulls_path), Store(spark, output)
+    table = trade_log(store)
+    with store.step(), staging(spark) as stage:
+        summaries = _judged_once(pulls, store, stage)
+        newest = stage(newest_per_sheet(summaries.where(is_usable())))
         side_by_side(
             spark,
             lambda: table.replace(typed_trades(pull_records(pulls, newest.select("pull_id", "account_id")))),
             lambda: _report_unusable(summaries, f"{output}/unusable_pulls"),
-            lambda: _log_preview(pulls, newest),
+            lambda: _save_preview(_first_records(pulls, newest), output),
         )
 
     trades = table.read()
-    trades.createOrReplaceTempView(TABLE_NAME)
-    create_views(trades)
+    publish_views(store)
     if database:
         database.overwrite(trades, database_table)
     side_by_side(
         spark,
+        lambda: open_views(spark, output),
         lambda: write_csv(trades, f"{output}/csv/{TABLE_NAME}"),
-        lambda: export_views(spark, DASHBOARD_VIEWS, f"{output}/csv"),
+        lambda: export_views(standard_views(trades, DASHBOARD_VIEWS), f"{output}/csv"),
     )
     return trades
 
 
+def _judged_once(pulls: DataFrame, store: Store, stage: Stage) -> DataFrame:
+    """The summaries of the pulls. They are kept, so that later runs parse only the bodies that are new."""
+    judged = VersionedTable(store, "judged_pulls", PULL_SUMMARIES, keys=["pull_id"])
+    if not judged.exists():
+        judged.append(summaries := stage(pull_summaries(pulls)))
+        return summaries
+    judged.append(fresh := stage(pull_summaries(without_pulls(pulls, judged.read()))))
+    return join_dimension(judged.read(), pulls.select("pull_id"), ["pull_id"], "left_semi").unionByName(fresh)
+
+
 def _report_unusable(summaries: DataFrame, path: str) -> None:
     unusable = overwrite_parquet(summaries.where(~is_usable()).drop("records", "short_records"), path)
     for status, count in unusable.groupBy("status").count().orderBy("status").collect():
         log.warning("Skipped %d pulls with status %s; they are listed in %s.", count, status, path)
 
 
-def _log_preview(pulls: DataFrame, newest: DataFrame) -> None:
+def _first_records(pulls: DataFrame, newest: DataFrame) -> DataFrame:
     """Unpacks only the few pulls that can hold the first records."""
     first_pulls = newest.where(F.col("records") > 0).orderBy("sheet_id").select("pull_id").take(PREVIEW_RECORDS)
-    records = pull_records(pulls.where(F.col("pull_id").isin([row.pull_id for row in first_pulls])))
-    for row in stage_preview(records).collect():
+    return pull_records(pulls.where(F.col("pull_id").isin([row.pull_id for row in first_pulls])))
+
+
+def _save_preview(records: DataFrame, output: str) -> None:
+    for row in overwrite_parquet(stage_preview(records), f"{output}/preview").collect():
         log.info("Preview: %s", row.asDict())
 
 
+def load_and_publish_views(sheet_rows: DataFrame, output: str) -> None:
+    """Make the typed rows the trade table under ``output``, publish the standard views there, and save a preview."""
+    store = Store(sheet_rows.sparkSession, output)
+    side_by_side(
+        store.spark,
+        lambda: trade_log(store).replace(typed_sheet_rows(sheet_rows)),
+        lambda: _save_preview(first_records(sheet_rows), output),
+    )
+    publish_views(store)
+
+
+def view_headlines(spark: SparkSession) -> DataFrame:
+    """The label and main figure of each row that a session selects from its small views, numbered as they come."""
+
+    def headlines(name: str, label: str, figure: str) -> DataFrame:
+        # These views have one row per day at most.
+        position = F.row_number().over(Window.orderBy("arrival"))
+        return spark.sql(f"SELECT *, monotonically_increasing_id() AS arrival FROM {name}").select(
+            F.lit(name).alias("view_name"),
+            position.cast("bigint").alias("view_position"),
+            F.col(label).cast("string").alias("row_label"),
+            F.col(figure).cast("double").alias("figure"),
+        )
+
+    return reduce(DataFrame.union, (headlines(name, *columns) for name, columns in _HEADLINES.items()))
+
+
+def run_load_and_publish_views(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load landed rows and publish the views; load them again, and show what a new session finds in the views."""
+    sheet_rows, output = read_table(spark, data_dir, "sheet_rows"), store or work_folder(spark, "published")
+    load_and_publish_views(sheet_rows, output)
+    trade_log(Store(spark, output)).replace(typed_sheet_rows(sheet_rows))
+    reader = spark.newSession()
+    open_views(reader, output)
+    log.info("Published %d trades in %s.", reader.sql(f"SELECT * FROM {BASE_VIEW}").count(), output)
+    return view_headlines(reader)
+
+
 def run_sheet_load_and_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load each sheet's newest response, then export the trade table and the dashboard views."""
     return sheet_load_and_export(spark, table_path(data_dir, "sheet_pulls"), store or work_folder(spark, "load"))

@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 from lotbook.functions.dates import month_label
 from lotbook.functions.edits import EDIT_ORDER, has_trade_id, is_delete, last_edits
 from lotbook.functions.trades import is_closed, profit
+from lotbook.operators.joins import join_dimension
 from lotbook.operators.ranking import later_than
 from lotbook.session import staging, work_folder
 from lotbook.sources.datasets import read_table, read_trades
+from lotbook.sources.store import Store
 from lotbook.sources.versioned import VersionedTable
 
 # What each trade adds to its month. The profit is null while the trade is open or deleted.
@@ -26,13 +28,13 @@ class MonthlyTotals:
     An edit takes back what its trade contributed before, and adds what it contributes now.
     """
 
-    def __init__(self, spark: SparkSession, path: str, per_account: bool = False):
+    def __init__(self, store: Store, per_account: bool = False):
+        self.store = store
         self.keys = ["account_id", "month_of_date"] if per_account else ["month_of_date"]
         contributions = StructType.fromDDL(_CONTRIBUTIONS)
         totals = StructType([contributions[key] for key in self.keys]).add("trades", "long").add("profit", "long")
-        self.contributions = VersionedTable(spark, f"{path}/contributions", contributions, keys=["trade_id"])
-        # Written last, so its version tells which steps are complete.
-        self.totals = VersionedTable(spark, f"{path}/totals", totals, self.keys)
+        self.contributions = VersionedTable(store, "contributions", contributions, keys=["trade_id"])
+        self.totals = VersionedTable(store, "totals", totals, self.keys)
 
     def create_if_missing(self, trades: DataFrame) -> None:
         if self.totals.exists():
@@ -40,12 +42,12 @@ class MonthlyTotals:
         unedited = dict.fromkeys(EDIT_ORDER, F.lit(None))
         month = month_label("sell_datetime")
         closed = trades.where(is_closed()).withColumns({"month_of_date": month, "profit": profit(), **unedited})
-        self.contributions.replace(closed, version=0)
-        self.totals.replace(_add_up(self._signed(self.contributions.read(), 1), self.keys), version=0)
+        with self.store.step():
+            self.contributions.replace(closed)
+            self.totals.replace(_add_up(self._signed(closed, 1), self.keys))
 
-    def apply(self, edits: DataFrame, version: int | None = None) -> None:
+    def apply(self, edits: DataFrame) -> None:
         """Update the months that the edits touch. Edits that were applied or overtaken change nothing."""
-        version = self.totals.next_version() if version is None else version
         offers = edits.where(has_trade_id()).select(
             "trade_id",
             "account_id",
@@ -53,15 +55,15 @@ class MonthlyTotals:
             F.when(is_closed() & ~is_delete(), profit()).alias("profit"),
             *EDIT_ORDER,
         )
-        with staging(edits.sparkSession) as stage:
+        with self.store.step(), staging(edits.sparkSession) as stage:
             offered = stage(last_edits(offers))
-            stored = stage(self.contributions.read_keys(offered, before=version))
+            stored = stage(self.contributions.read_keys(offered))
             accepted = stage(later_than(offered, stored, "trade_id", EDIT_ORDER))
-            replaced = stored.join(accepted, "trade_id", "left_semi")
+            replaced = join_dimension(stored, accepted.select("trade_id"), ["trade_id"], "left_semi")
             changes = stage(_add_up(self._signed(accepted, 1).unionByName(self._signed(replaced, -1)), self.keys))
-            totals = _add_up(changes.unionByName(self.totals.read_keys(changes, before=version)), self.keys)
-            self.contributions.upsert(accepted, version)
-            self.totals.upsert(totals, version, deleted=F.col("trades") == 0)
+            totals = _add_up(changes.unionByName(self.totals.read_keys(changes)), self.keys)
+            self.contributions.upsert(accepted)
+            self.totals.upsert(totals, deleted=F.col("trades") == 0)
 
     def _signed(self, contributions: DataFrame, sign: int) -> DataFrame:
         counted = contributions.where(F.isnotnull("profit"))
@@ -88,6 +90,6 @@ def monthly_return_restatement(monthly: MonthlyTotals, edits: DataFrame) -> Data
 
 def run_monthly_return_restatement(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Update the stored monthly return from edits, and show the months that changed."""
-    monthly = MonthlyTotals(spark, store or work_folder(spark, "monthly-totals"))
+    monthly = MonthlyTotals(Store(spark, store or work_folder(spark, "monthly-totals")))
     monthly.create_if_missing(read_trades(spark, data_dir))
     return monthly_return_restatement(monthly, read_table(spark, data_dir, "trade_edits"))

@@ -13,6 +13,7 @@ from lotbook.plans.sheets.records import ROW_KEY, sheet_records, typed_trades
 from lotbook.schema import NUMERIC_CELLS, SHEET_CELLS, TEXT, TRADE_COLUMNS, TRADES, extend
 from lotbook.session import staging, work_folder
 from lotbook.sources.datasets import overwrite_parquet, read_table, read_trades
+from lotbook.sources.store import Store
 from lotbook.sources.versioned import VersionedTable
 
 # The cells without which a row describes no purchase, in sheet order.
@@ -62,9 +63,10 @@ def sheet_rows_quarantine(sheet_rows: DataFrame, output: str) -> DataFrame:
 class UniqueTrades:
     """A trade table in which trade_id is a true key, and the quarantine of rows that stood in the way."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.clean = VersionedTable(spark, f"{path}/clean", TRADES, keys=["trade_id"])
-        self.quarantine = VersionedTable(spark, f"{path}/quarantine", extend(TRADES, reason=TEXT), TRADE_COLUMNS)
+    def __init__(self, store: Store):
+        self.store = store
+        self.clean = VersionedTable(store, "clean", TRADES)
+        self.quarantine = VersionedTable(store, "quarantine", extend(TRADES, reason=TEXT), TRADE_COLUMNS)
 
     def rewrite(self, trades: DataFrame) -> DataFrame:
         """Collapse exact copies, and set aside rows without an id and all rows of an id that still has several.
@@ -72,7 +74,7 @@ class UniqueTrades:
         The quarantine only grows, so the clean table may itself be the input.
         """
         unique, doubtful = split_by_id(trades)
-        with staging(trades.sparkSession) as stage:
+        with self.store.step(), staging(trades.sparkSession) as stage:
             mere_copies, undecided = split_by_id(stage(doubtful.distinct()))
             reason = F.when(F.isnull("trade_id"), "missing_id").otherwise("conflicting_id")
             self.quarantine.upsert(undecided.withColumn("reason", reason))
@@ -87,4 +89,5 @@ def run_sheet_rows_quarantine(spark: SparkSession, data_dir: str, store: str | N
 
 def run_trade_table_deduplicate(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rewrite the log so that the trade id is a key, quarantining what is undecided."""
-    return UniqueTrades(spark, store or work_folder(spark, "unique-trades")).rewrite(read_trades(spark, data_dir))
+    table = UniqueTrades(Store(spark, store or work_folder(spark, "unique-trades")))
+    return table.rewrite(read_trades(spark, data_dir))

@@ -12,6 +12,7 @@ from lotbook.plans.sectors.lookup import SUBMISSION_ORDER
 from lotbook.schema import ID, SECTOR_SUBMISSIONS, STOCK_SECTORS, TEXT, TIME, extend
 from lotbook.session import checkpointed, work_folder
 from lotbook.sources.datasets import read_sectors, read_table
+from lotbook.sources.store import Store
 from lotbook.sources.versioned import VersionedTable
 
 
@@ -22,11 +23,11 @@ class ConstraintViolation(ValueError):
 class SectorTable:
     """Each stock remembers the submission that it comes from. Keys are never changed or used again."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, store: Store):
         stocks = extend(STOCK_SECTORS, submission_id=ID, submitted_at=TIME)
-        self.stocks = VersionedTable(spark, f"{path}/stocks", stocks, keys=["ticker"])
+        self.stocks = VersionedTable(store, "stocks", stocks)
         rejected = extend(SECTOR_SUBMISSIONS, reason=TEXT)
-        self.rejected = VersionedTable(spark, f"{path}/rejected", rejected, keys=["submission_id"])
+        self.rejected = VersionedTable(store, "rejected", rejected, keys=["submission_id"])
 
     def create_if_missing(self, sectors: DataFrame) -> None:
         if not self.stocks.exists():
@@ -91,7 +92,7 @@ def _with_new_keys(submissions: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _started_table(spark: SparkSession, data_dir: str, store: str | None) -> SectorTable:
-    table = SectorTable(spark, store or work_folder(spark, "sector-table"))
+    table = SectorTable(Store(spark, store or work_folder(spark, "sector-table")))
     table.create_if_missing(read_sectors(spark, data_dir))
     return table
 

@@ -9,7 +9,15 @@ from lotbook.plans.sheets.records import typed_trades
 from lotbook.schema import ID, TIME, TRADE_COLUMNS, TRADES, extend
 from lotbook.session import staging, work_folder
 from lotbook.sources.datasets import read_table
-from lotbook.sources.responses import PULL_SUMMARIES, is_usable, newest_per_sheet, pull_records, pull_summaries
+from lotbook.sources.responses import (
+    PULL_SUMMARIES,
+    is_usable,
+    newest_per_sheet,
+    pull_records,
+    pull_summaries,
+    without_pulls,
+)
+from lotbook.sources.store import Store
 from lotbook.sources.versioned import VersionedTable
 
 _KEY = ["sheet_id", "trade_id"]
@@ -19,32 +27,31 @@ _VALUES = [name for name in TRADE_COLUMNS if name not in _KEY]
 class SheetTrades:
     """One row per sheet and trade id ever seen, with its latest values and when it was first and last seen."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, store: Store):
         schema = extend(TRADES, sheet_id=ID, pull_id=ID, first_seen_at=TIME, last_seen_at=TIME, removed=BooleanType())
-        self.trades = VersionedTable(spark, f"{path}/trades", schema, _KEY)
-        # Written last, so its version tells which loads are complete.
-        self.loaded_pulls = VersionedTable(spark, f"{path}/loaded_pulls", PULL_SUMMARIES, keys=["pull_id"])
+        self.store = store
+        self.trades = VersionedTable(store, "trades", schema, _KEY)
+        self.loaded_pulls = VersionedTable(store, "loaded_pulls", PULL_SUMMARIES, keys=["sheet_id"])
 
     def load(self, pulls: DataFrame) -> None:
         """Take in the pulls that are not loaded yet, in any order: a late one never overwrites newer values."""
-        version = self.loaded_pulls.next_version()
-        loaded = self.loaded_pulls.read()
-        with staging(pulls.sparkSession) as stage:
-            fresh = stage(pull_summaries(pulls.join(loaded, "pull_id", "left_anti")))
+        with self.store.step(), staging(pulls.sparkSession) as stage:
+            fresh = stage(pull_summaries(without_pulls(pulls, self.loaded_pulls.read())))
             if fresh.isEmpty():
                 return
             usable = fresh.where(is_usable())
-            of_these_sheets = loaded.where(is_usable()).join(usable, "sheet_id", "left_semi").unionByName(usable)
+            of_these_sheets = self.loaded_pulls.read_keys(usable).where(is_usable()).unionByName(usable)
             newest = stage(newest_per_sheet(of_these_sheets).select("sheet_id", F.col("pull_id").alias("newest_id")))
-            stored = join_dimension(self.trades.read(before=version), newest, ["sheet_id"], "inner")
-            records = pull_records(pulls, usable.join(newest, "sheet_id"))
-            self.trades.upsert(_merge_sightings(stored, records), version)
-            self.loaded_pulls.append(fresh, version)
+            records = pull_records(pulls, stage(join_dimension(usable, newest, ["sheet_id"], "inner")))
+            self.trades.upsert(_merge_sightings(self._stored_rows(newest), records))
+            self.loaded_pulls.append(fresh)
 
     def read(self) -> DataFrame:
         """``removed`` says that the sheet's newest usable pull lacks the trade."""
-        complete = self.trades.read(before=self.loaded_pulls.next_version())
-        return complete.select(*_KEY, *_VALUES, "first_seen_at", "last_seen_at", "removed")
+        return self.trades.read().select(*_KEY, *_VALUES, "first_seen_at", "last_seen_at", "removed")
+
+    def _stored_rows(self, sheets: DataFrame) -> DataFrame:
+        return join_dimension(self.trades.read_keys(sheets), sheets, ["sheet_id"], "inner")
 
 
 def _merge_sightings(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -65,8 +72,9 @@ def _merge_sightings(stored: DataFrame, records: DataFrame) -> DataFrame:
 def run_sheet_pull_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load responses incrementally, keeping trades that have left their sheet."""
     pulls = read_table(spark, data_dir, "sheet_pulls")
-    table = SheetTrades(spark, store or work_folder(spark, "sheet-trades"))
-    # The latest year goes first, so that current trades are there while the backlog is still loading.
-    table.load(pulls.where(F.year("fetched_at") == pulls.agg(F.max(F.year("fetched_at"))).scalar()))
+    table = SheetTrades(Store(spark, store or work_folder(spark, "sheet-trades")))
+    # The later half goes first, so that current trades are there while the backlog is still loading.
+    (middle,) = pulls.select("pull_id").distinct().agg(F.avg(F.col("pull_id").cast("decimal(20,0)"))).first()
+    table.load(pulls.where(F.col("pull_id") > F.lit(middle)))
     table.load(pulls)
     return table.read()

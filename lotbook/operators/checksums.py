@@ -1,30 +1,36 @@
 """Comparing a table with its copy by checksums, in one scan of each and without shuffling any row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Only the top bits of each hash are added up, so that trillions of them fit in 64 bits.
 _SUMMED_BITS = 20
 
+WHOLE_ROW = "*"
+
 
-def _checksum(name: str, key: str) -> Column:
+def _checksum(names: Sequence[str], counted: str) -> Column:
     """The XOR notices a change to any one value. The sum notices equal changes to two, which cancel out in the XOR."""
-    # Spark's hashes skip nulls, so whether the value is there is hashed as well.
-    hashed = f"xxhash64(`{key}`, `{name}`, `{name}` IS NULL)"
-    top_bits = f"shiftright({hashed}, {64 - _SUMMED_BITS})"
-    return F.expr(f"array(count(`{name}`), count(*), bit_xor({hashed}), sum({top_bits}))")
+    # Spark's hashes skip nulls, so whether each value is there is hashed as well.
+    hashed = F.xxhash64(*names, *map(F.isnull, names))
+    return F.array(F.count(counted), F.count("*"), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 64 - _SUMMED_BITS)))
 
 
 def compare_columns(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """Per column of two frames of one schema: column_name, source_values, copied_values and whether it ``matches``.
 
-    Each value is hashed along with its row's key, so values that moved to another key are noticed. Row order
-    does not matter, and the key need not be unique.
+    Each value is hashed along with its row's key, so values that moved to another key are noticed. One more row,
+    named '*', compares whole rows, and so notices moves between rows whose keys are equal or null. Row order does
+    not matter.
     """
 
     def checksums(rows: DataFrame, side: str) -> DataFrame:
-        totals = rows.agg(*(_checksum(name, key).alias(name) for name in source.columns))
-        return totals.unpivot([], source.columns, "column_name", side)
+        parts = {name: _checksum([key, name], name) for name in source.columns}
+        parts[WHOLE_ROW] = _checksum(source.columns, "*")
+        totals = F.array(*(F.struct(F.lit(name).alias("column_name"), part.alias(side)) for name, part in parts.items()))
+        return rows.agg(totals.alias("totals")).select(F.inline("totals"))
 
     ours, theirs = F.max("source"), F.max("copy")
     return (

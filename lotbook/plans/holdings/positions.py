@@ -19,9 +19,9 @@ from lotbook.functions.trades import (
     is_open,
     profit,
     shares_sold,
+    shares_sold_by,
     symbol,
 )
-from lotbook.schema import LEGS
 from lotbook.sources.datasets import read_trades
 
 
@@ -90,9 +90,7 @@ def holdings_at_date(trades: DataFrame, day: dt.date | str) -> DataFrame:
     """``open_position_exposure`` as it was at the end of a day. Sales count from their own date, if they have one."""
     then = day_literal(day)
     is_held = (F.col("entry_date") <= then) & (F.isnull("exit_date") | (F.col("exit_date") > then))
-    sales = (F.when(real_day(f"sell_shares_date_{leg}") <= then, F.col(f"sell_shares_amount_{leg}")) for leg in LEGS)
-    sold = sum(F.coalesce(amount.cast("bigint"), F.lit(0)) for amount in sales)
-    return _exposure(dated_positions(trades).where(is_held), sold)
+    return _exposure(dated_positions(trades).where(is_held), shares_sold_by(then))
 
 
 def _exposure(positions: DataFrame, sold: Column) -> DataFrame:

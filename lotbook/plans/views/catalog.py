@@ -1,5 +1,6 @@
 """The standard views under their names in the session's catalog, for analysts who work in SQL."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,31 @@ METRIC_VIEWS = {
 }
 VIEW_NAMES = (BASE_VIEW, *METRIC_VIEWS)
 
+# The columns by which each of the small views ascends, with nulls last.
+VIEW_ORDER = {
+    "monthly_return": ("month_of_date",),
+    "win_rate_cumulative": ("sell_datetime", "sell_shares_date_3"),
+    "win_rate_by_entry_weekday": ("day_of_week_num",),
+}
+
+
+def standard_views(trades: DataFrame, names: Iterable[str] = VIEW_NAMES) -> dict[str, DataFrame]:
+    """The rows of views by name, in no order and without touching the catalog."""
+    enriched = enriched_trades(trades)
+    return {name: enriched if name == BASE_VIEW else METRIC_VIEWS[name](enriched) for name in names}
+
+
+def in_own_order(name: str, rows: DataFrame) -> DataFrame:
+    """The rows in the order of the view of that name, if it has one."""
+    return rows.orderBy(*map(F.asc_nulls_last, VIEW_ORDER[name])) if name in VIEW_ORDER else rows
+
 
 def create_views(trades: DataFrame) -> None:
-    """Create or replace the views. They store no rows of their own."""
+    """Create or replace the views for this session. They store no rows of their own."""
     enriched_trades(trades).createOrReplaceTempView(BASE_VIEW)
     enriched = trades.sparkSession.table(BASE_VIEW)
     for name, define in METRIC_VIEWS.items():
-        define(enriched).createOrReplaceTempView(name)
+        in_own_order(name, define(enriched)).createOrReplaceTempView(name)
 
 
 def drop_views(spark: SparkSession) -> None:

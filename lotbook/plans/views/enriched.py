@@ -1,56 +1,57 @@
 """The main view, on which the other standard views are built."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lotbook.functions import trades as figures
+from lotbook.functions.trades import FIGURE_SQL
 from lotbook.schema import FIGURE, LEGS
 from lotbook.sources.datasets import read_trades
 
+_PROFIT = " + ".join(f"partial_profit_{leg}" for leg in LEGS)
 
-def enriched_trades(trades: DataFrame) -> DataFrame:
-    """Every trade with its status, cost, stop distance, size group, profits and risk-reward ratio.
-
-    Missing sell prices and amounts show as 0, but earn nothing. This is a projection without any shuffle.
-    """
-    totals = {f"partial_profit_{leg}": figures.leg_profit(leg) for leg in LEGS}
-    derived = trades.withColumns({**totals, "money_at_risk": figures.money_at_risk()})
-    profit_total = F.expr(" + ".join(totals))
-    sales = (
+# The view's two projections: the figures of a trade, and then its columns, some of which build on the figures.
+FIGURES = tuple(f"{sql} AS {name}" for name, sql in FIGURE_SQL.items())
+COLUMNS = (
+    "trade_id",
+    "account_id",
+    "ticker",
+    "position_open",
+    "share_amount",
+    "purchase_price_total",
+    "entry_date",
+    "entry_price",
+    "initial_stop_loss",
+    "stop_loss_distance",
+    "adr_percent",
+    "sl_dist_adr_ratio",
+    "market_cap",
+    "cap_group",
+    "portfolio_risk",
+    *(
         column
         for leg in LEGS
         for column in (
-            F.coalesce(f"sell_shares_price_{leg}", F.lit(0).cast(FIGURE)).alias(f"sell_shares_price_{leg}"),
-            F.coalesce(f"sell_shares_amount_{leg}", F.lit(0)).alias(f"sell_shares_amount_{leg}"),
+            f"coalesce(sell_shares_price_{leg}, CAST(0 AS {FIGURE.simpleString()})) AS sell_shares_price_{leg}",
+            f"coalesce(sell_shares_amount_{leg}, 0) AS sell_shares_amount_{leg}",
             f"sell_shares_date_{leg}",
             f"partial_profit_{leg}",
         )
-    )
-    return derived.select(
-        "trade_id",
-        "account_id",
-        "ticker",
-        figures.is_open().alias("position_open"),
-        "share_amount",
-        figures.purchase_total().alias("purchase_price_total"),
-        "entry_date",
-        "entry_price",
-        "initial_stop_loss",
-        figures.stop_distance().alias("stop_loss_distance"),
-        "adr_percent",
-        figures.stop_width().alias("sl_dist_adr_ratio"),
-        "market_cap",
-        figures.cap_group().alias("cap_group"),
-        "portfolio_risk",
-        *sales,
-        "money_at_risk",
-        F.try_divide(profit_total, "money_at_risk").alias("risk_reward_ratio"),
-        profit_total.alias("profit_total"),
-        "trello_trade_review",
-        "setup_rating",
-        "setup_chart",
-        "sell_datetime",
-    )
+    ),
+    "money_at_risk",
+    f"try_divide({_PROFIT}, money_at_risk) AS risk_reward_ratio",
+    f"{_PROFIT} AS profit_total",
+    "trello_trade_review",
+    "setup_rating",
+    "setup_chart",
+    "sell_datetime",
+)
+
+
+def enriched_trades(trades: DataFrame) -> DataFrame:
+    """Every trade with its status, cost, stop distance, size group, profits and risk-reward ratio.
+
+    Missing sell prices and amounts show as 0, but earn nothing. This is a projection without any shuffle.
+    """
+    return trades.selectExpr("*", *FIGURES).selectExpr(*COLUMNS)
 
 
 def run_enriched_trades(spark: SparkSession, data_dir: str) -> DataFrame:

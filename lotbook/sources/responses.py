@@ -4,12 +4,14 @@ A pull is one fetch of a whole sheet. Its body is JSON whose member ``values`` h
 Fetches fail in many ways, so a body is parsed strictly, and one that is not usable yields no records.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from lotbook.operators.joins import join_dimension
 from lotbook.operators.ranking import last_per_key
 from lotbook.schema import SHEET_CELLS, SHEET_PULLS, TEXT
 
@@ -23,8 +25,12 @@ PULL_SUMMARIES = StructType(
     [*(field for field in SHEET_PULLS if field.name != "body"), StructField("status", TEXT), *_COUNTS]
 )
 
+_TEXT_ROWS = "values array<array<string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A member name that no stored body can know.
+_MARK = f"mark_{uuid.uuid4().hex}"
+
 # Everything up to the next number outside a string, and then that number.
 _NEXT_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -35,30 +41,31 @@ _NEXT_NUMBER = (
 def _parse(body: Column, members: str, pick: Callable[[Column], Column]) -> Column:
     """An array with one element: ``pick`` of the body, or null unless that is a JSON object of this shape.
 
-    from_json ignores whatever follows a first value. As an item of a list, the body must end where it should.
+    from_json ignores whatever follows a first value. So the body is made the first item of a list, and must end
+    just before the second, which it cannot forge.
     """
-    listed = F.concat(F.lit('{"items":['), body, F.lit(",null]}"))
-    parsed = F.from_json(listed, f"items array<struct<{members}>>, _corrupt_record string", _STRICT_JSON)
+    listed = F.concat(F.lit(f'{{"{_MARK}":['), body, F.lit(f',{{"{_MARK}":true}}]}}'))
+    shape = f"{_MARK} array<struct<{members}, {_MARK} boolean>>, _corrupt_record string"
+    parsed = F.from_json(listed, shape, _STRICT_JSON)
 
     def picked(result: Column) -> Column:
-        response = F.get(result["items"], 0)
-        is_sound = result["_corrupt_record"].isNull() & (F.size(result["items"]) == 2) & response.isNotNull()
-        return F.when(is_sound, pick(response))
+        response, end = F.get(result[_MARK], 0), F.get(result[_MARK], 1)
+        return F.when(result["_corrupt_record"].isNull() & end[_MARK] & response.isNotNull(), pick(response))
 
     return F.transform(F.array(parsed), picked)
 
 
-def _with_values(pulls: DataFrame) -> DataFrame:
-    """Add ``values``, the rows of text cells, which is null for a pull that is not usable."""
+def _usable_values(response: Column) -> Column:
+    values = response["values"]
+    return F.when((F.size(values) > 0) & ~F.exists(values, F.isnull), values)
 
-    def usable_values(response: Column) -> Column:
-        values = response["values"]
-        return F.when((F.size(values) > 0) & ~F.exists(values, F.isnull), values)
 
+def _with_values(pulls: DataFrame) -> DataFrame:
+    """Add ``values``, the rows of text cells, which is null for a pull that is not usable."""
     # Numbers are quoted to keep their text, which Spark would print anew (0.0004 as 4.0E-4).
     body = F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"')
     # Filters are not pushed through explode, so each body is parsed once.
-    return pulls.withColumn("values", F.explode(_parse(body, "values array<array<string>>", usable_values)))
+    return pulls.withColumn("values", F.explode(_parse(body, _TEXT_ROWS, _usable_values)))
 
 
 def _record_counts(response: Column) -> Column:
@@ -73,13 +80,22 @@ def _record_counts(response: Column) -> Column:
     return F.when((F.size(rows) > 0) & are_arrays, F.struct(F.size(rows) - 1, F.size(short)).cast(_COUNTS))
 
 
+def _text_record_counts(response: Column) -> Column:
+    """``_record_counts`` for rows of text."""
+    rows = response["values"]
+    short = F.filter(rows, lambda row, index: (index > 0) & (F.size(row) < len(SHEET_CELLS)))
+    return F.when(_usable_values(response).isNotNull(), F.struct(F.size(rows) - 1, F.size(short)).cast(_COUNTS))
+
+
 def pull_summaries(pulls: DataFrame) -> DataFrame:
     """One row per pull with its status and, if it is usable, its numbers of records and of short records.
 
     The status is ok, header_only, error (the service reported one), no_values or unreadable. No cell is turned
     into text here, so this costs a fraction of unpacking the records.
     """
-    counts = _parse(F.col("body"), "values array<variant>", _record_counts)
+    # A variant cannot hold all valid JSON, such as a repeated member name. What it refuses is judged as it is unpacked.
+    quickly = _parse(F.col("body"), "values array<variant>", _record_counts)
+    counts = F.array(F.coalesce(quickly[0], _parse(F.col("body"), _TEXT_ROWS, _text_record_counts)[0]))
     failure = _parse(
         F.col("body"),
         "error string",
@@ -98,6 +114,11 @@ def is_usable() -> Column:
     return F.col("records").isNotNull()
 
 
+def without_pulls(pulls: DataFrame, known: DataFrame) -> DataFrame:
+    """The pulls whose ids a stored table does not list."""
+    return join_dimension(pulls, known.select("pull_id"), ["pull_id"], "left_anti")
+
+
 def newest_per_sheet(pulls: DataFrame) -> DataFrame:
     return last_per_key(pulls, ["sheet_id"], FETCH_ORDER)
 
@@ -106,11 +127,12 @@ def pull_records(pulls: DataFrame, chosen: DataFrame | None = None) -> DataFrame
     """One row per record of each distinct usable pull, with row_no, cell_count and the 35 text cells.
 
     The header is skipped whatever it holds; short rows are padded with nulls. With ``chosen``, only the
-    pulls that it lists are unpacked, and their records carry its columns.
+    pulls that it lists are unpacked, and their records carry its columns. It should be stored. The others are
+    dropped at the scan, before any body is shuffled to remove repeats.
     """
-    distinct = pulls.dropDuplicates(["pull_id"])
     if chosen is not None:
-        distinct = distinct.select("pull_id", "body").join(chosen, "pull_id")
+        pulls = join_dimension(pulls.select("pull_id", "body"), chosen, ["pull_id"], "inner")
+    distinct = pulls.dropDuplicates(["pull_id"])
     described = [name for name in distinct.columns if name != "body"]
     rows = _with_values(distinct).select(*described, F.posexplode("values").alias("row_no", "cells"))
     return rows.where(F.col("row_no") > 0).selectExpr(

@@ -1,105 +1,108 @@
-"""Parquet tables that change in numbered, all-or-nothing steps.
+"""Parquet tables in a ``Store`` whose rows are replaced by key, at a cost that follows the size of the change.
 
-Each step writes one new folder and then marks it as committed; readers see committed folders only. A
-*snapshot* folder holds the whole table. A *changes* folder holds only the keys that a step touched, so the
-cost of writing follows the size of the change, not of the table. Changes that have piled up are gathered in a
-*digest* folder, and go into a new snapshot only once they are large enough to be worth rewriting the table.
-
-A table has one writer at a time. A step that is repeated after a stop reads the table ``before`` its own
-version and writes the same version again, which makes it safe to repeat even if it adds to totals.
+A *snapshot* folder holds the whole table, and a *changes* folder only the keys that one step touched. Changes that
+have piled up are folded into one folder, and go into a new snapshot only once they are worth rewriting the table.
+Both are sorted by the first key, so that a lookup skips the files and row groups outside its keys' ranges.
 """
 
-import re
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import BooleanType, IntegralType, LongType, StructType
 
 from lotbook import folders
+from lotbook.operators.joins import join_dimension
+from lotbook.operators.ranges import within_ranges_of
 from lotbook.schema import extend
+from lotbook.sources.store import Store
 
-_FOLDER_NAME = re.compile(r"(\d{12})-(changes|digest|snapshot)")
-_COMMITTED = "_COMMITTED"
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 # The table is rewritten once changes take up this share of its bytes.
 _REWRITE_SHARE = 0.2
 
 
-class _Folder(NamedTuple):
-    """Folders sort by version, and a digest or snapshot after the changes that it includes."""
-
-    version: int
-    kind: str
-
-
 class VersionedTable:
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 64
-    ):
-        """Once ``compact_after`` change folders have piled up, the next step folds them into one."""
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, store: Store, name: str, schema: StructType, keys: Sequence[str] = (), compact_after: int = 64):
+        """A table without keys can only be replaced. Null is a key like any other.
+
+        Once ``compact_after`` change folders have piled up, the next change folds them into one.
+        """
+        self.store = store
+        self.spark = store.spark
+        self.name = name
         self.schema = schema.toNullable()
         self.keys = list(keys)
         self.compact_after = compact_after
         self._flagged = extend(self.schema, _version=LongType(), _replaces=BooleanType(), _is_row=BooleanType())
 
     def exists(self) -> bool:
-        return bool(self._current_folders())
-
-    def next_version(self) -> int:
-        return max((folder.version + 1 for folder in self._current_folders()), default=0)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version. A table never written is empty."""
-        return self._live_rows(before, narrow=lambda rows: rows)
-
-    def read_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows of the wanted keys. If those are staged and few, no other row is shuffled."""
-        keys, is_wanted = wanted.select(*self.keys).alias("wanted"), self._same_key("scanned", "wanted")
-        return self._live_rows(before, narrow=lambda rows: rows.alias("scanned").join(keys, is_wanted, "left_semi"))
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make the rows the whole table."""
-        self._commit(_Folder(self._checked(version), "snapshot"), self._conformed(rows))
-
-    def upsert(self, rows: DataFrame, version: int | None = None, deleted: Column | None = None) -> None:
+        return self.name in self.store.commit().tables
+
+    def locations(self, version: int | None = None) -> list[str]:
+        """The folders that make up the table."""
+        return [self._location(folder) for folder in self.store.commit(version).tables.get(self.name, [])]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was at a version of its store. A table never written is empty."""
+        return self._live_rows(self._scan(locations := self.locations(version)), locations)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a wanted row in all keys that it has. ``wanted`` should be stored."""
+        if not (locations := self.locations()):
+            return self.read()
+        keys, rows = [key for key in self.keys if key in wanted.columns], self._scan(locations)
+        if isinstance(self.schema[keys[0]].dataType, IntegralType):
+            rows = rows.where(within_ranges_of(wanted, keys[0]))
+        wanted_keys = _keyed(wanted, keys).select("_key")
+        return self._live_rows(join_dimension(_keyed(rows, keys), wanted_keys, ["_key"], "left_semi"), locations)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole table. If it has keys, sorting reads the rows twice."""
+        with self.store.step() as commit:
+            commit.tables[self.name] = [self._write(self._in_key_ranges(self._conformed(rows)), _SNAPSHOT)]
+
+    def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Let each row replace all stored rows of its key, or merely remove them where ``deleted`` holds."""
         is_row = F.lit(True) if deleted is None else ~deleted
-        self._change(self._conformed(rows, F.lit(True).alias("_replaces"), is_row.alias("_is_row")), version)
+        self._change(self._conformed(rows, F.lit(True).alias("_replaces"), is_row.alias("_is_row")))
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        self._change(self._added(rows), version)
+    def append(self, rows: DataFrame) -> None:
+        self._change(self._added(rows))
 
-    def replace_groups(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
+    def replace_groups(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove all stored rows of the given keys and add the rows, any number per key."""
         removals = keys.select(*self.keys, F.lit(True).alias("_replaces"), F.lit(False).alias("_is_row"))
-        self._change(self._added(rows).unionByName(removals, allowMissingColumns=True), version)
+        self._change(self._added(rows).unionByName(removals, allowMissingColumns=True))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions need. They stay until the table's owner expires them."""
-        current = self._current_folders()
-        earlier = (folder for folder in self._listed() if current and folder < current[-1])
-        return [self._location(folder) for folder in earlier if folder not in current]
-
-    def _live_rows(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that no later step has replaced. ``narrow`` picks keys before the steps are compared."""
-        current = self._current_folders(before)
-        snapshot = self._scan([folder for folder in current if folder.kind == "snapshot"], self.schema)
-        change_folders = [folder for folder in current if folder.kind != "snapshot"]
-        if not change_folders:
-            return narrow(snapshot)
-        changes = self._scan(change_folders, self._flagged)
-        changed_rows = changes.where("_is_row").drop("_replaces", "_is_row")
-        if len(current) == 1:
-            return narrow(changed_rows.drop("_version"))
-        rows = narrow(snapshot.withColumn("_version", F.lit(-1)).unionByName(changed_rows))
-        # Neither side of this join is aggregated first, so adaptive execution can split a hot key.
-        replaced = narrow(changes.where("_replaces").select(*self.keys, "_version")).alias("later")
-        superseded = self._same_key("stored", "later") & F.expr("later._version > stored._version")
-        return rows.alias("stored").join(replaced, superseded, "left_anti").select(*self.schema.names)
+        """Folders that only earlier versions need, or that stopped steps left. Their owner may expire them."""
+        commit = self.store.commit()
+        unused = set(folders.entry_names(self.spark, self._location(""))) - set(commit.tables.get(self.name, []))
+        return [self._location(folder) for folder in sorted(unused) if folder[:12] <= f"{commit.version:012d}"]
+
+    def _live_rows(self, rows: DataFrame, locations: list[str]) -> DataFrame:
+        current = self._unreplaced(rows) if len(locations) > 1 else rows
+        return current.where("_is_row").select(*self.schema.names)
+
+    def _unreplaced(self, rows: DataFrame) -> DataFrame:
+        """The rows and removals that no later step has replaced."""
+        keyed = _keyed(rows, self.keys)
+        replacements = keyed.where("_replaces").groupBy("_key").agg(F.max("_version").alias("_replaced_at"))
+        joined = join_dimension(keyed, replacements, ["_key"])
+        return joined.where("_replaced_at IS NULL OR _version >= _replaced_at").select(*self._flagged.names)
+
+    def _scan(self, locations: list[str]) -> DataFrame:
+        def of_kind(kind: str, schema: StructType) -> DataFrame:
+            if chosen := [location for location in locations if location.endswith(kind)]:
+                return self.spark.read.schema(schema).parquet(*chosen)
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+        snapshot = of_kind(_SNAPSHOT, self.schema).selectExpr("*", "0L", "false", "true")
+        return of_kind(_CHANGES, self._flagged).union(snapshot)
 
     def _conformed(self, rows: DataFrame, *flags: Column) -> DataFrame:
         casts = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
@@ -108,56 +111,39 @@ class VersionedTable:
     def _added(self, rows: DataFrame) -> DataFrame:
         return self._conformed(rows, F.lit(False).alias("_replaces"), F.lit(True).alias("_is_row"))
 
-    def _change(self, changes: DataFrame, version: int | None) -> None:
-        version = self._checked(version)
-        earlier = self._current_folders(version)
-        if sum(folder.kind == "changes" for folder in earlier) >= self.compact_after:
-            self._compact(earlier)
-        self._commit(_Folder(version, "changes"), changes.withColumn("_version", F.lit(version).cast("bigint")))
-
-    def _compact(self, current: list[_Folder]) -> None:
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
+        # The source partition spreads the rows of a hot key over several files.
+        return rows.withColumn("_source", F.spark_partition_id()).orderBy(self.keys[0], "_source").drop("_source")
+
+    def _change(self, changes: DataFrame) -> None:
+        with self.store.step() as commit:
+            earlier = self.store.commit().tables.get(self.name, [])
+            if commit.tables.get(self.name, []) != earlier:
+                raise ValueError(f"{self.name} can change only once in a step.")
+            if sum(folder.endswith(_CHANGES) for folder in earlier) >= self.compact_after:
+                earlier = self._compacted(earlier)
+            stamped = changes.withColumn("_version", F.lit(commit.version).cast("bigint"))
+            commit.tables[self.name] = [*earlier, self._write(stamped.sortWithinPartitions(self.keys[0]), _CHANGES)]
+
+    def _compacted(self, current: list[str]) -> list[str]:
         sizes = {folder: folders.size(self.spark, self._location(folder)) for folder in current}
-        changes, version = [folder for folder in current if folder.kind != "snapshot"], current[-1].version
+        changes = [folder for folder in current if folder.endswith(_CHANGES)]
         if sum(map(sizes.get, changes)) >= _REWRITE_SHARE * sum(sizes.values()):
-            self._commit(_Folder(version, "snapshot"), self.read(before=version + 1))
-        else:
-            self._commit(_Folder(version, "digest"), self._scan(changes, self._flagged))
-
-    def _checked(self, version: int | None) -> int:
-        following = self.next_version()
-        if version is not None and version < following - 1:
-            raise ValueError(f"{self.path} is at version {following - 1}; version {version} can no longer change.")
-        return following if version is None else version
-
-    def _commit(self, folder: _Folder, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._location(folder))
-        folders.touch(self.spark, f"{self._location(folder)}/{_COMMITTED}")
-
-    def _scan(self, parts: list[_Folder], schema: StructType) -> DataFrame:
-        if not parts:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(self._location, parts))
-
-    def _same_key(self, one: str, other: str) -> Column:
-        return F.expr(" AND ".join(f"{one}.{key} <=> {other}.{key}" for key in self.keys))
-
-    def _current_folders(self, before: int | None = None) -> list[_Folder]:
-        """Of the committed folders, the newest snapshot, the newest digest since, and the changes since that."""
-        current, wanted_kinds = [], {"changes", "digest", "snapshot"}
-        for folder in reversed(self._listed()):
-            is_wanted = folder.kind in wanted_kinds and (before is None or folder.version < before)
-            if is_wanted and folders.exists(self.spark, f"{self._location(folder)}/{_COMMITTED}"):
-                current.append(folder)
-                if folder.kind == "snapshot":
-                    break
-                if folder.kind == "digest":
-                    wanted_kinds = {"snapshot"}
-        return current[::-1]
-
-    def _listed(self) -> list[_Folder]:
-        matches = map(_FOLDER_NAME.fullmatch, folders.entry_names(self.spark, self.path))
-        return sorted(_Folder(int(match[1]), match[2]) for match in matches if match)
-
-    def _location(self, folder: _Folder) -> str:
-        return f"{self.path}/{folder.version:012d}-{folder.kind}"
+            return [self._write(self._in_key_ranges(self.read()), _SNAPSHOT)]
+        folded = self._unreplaced(self._scan([self._location(folder) for folder in changes]))
+        return [*current[: -len(changes)], self._write(self._in_key_ranges(folded), _CHANGES)]
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        folder = f"{self.store.commit().version + 1:012d}-{uuid.uuid4().hex}-{kind}"
+        rows.write.parquet(self._location(folder))
+        return folder
+
+    def _location(self, folder: str) -> str:
+        return f"{self.store.path}/{self.name}/{folder}"
+
+
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As fields of a struct, nulls are equal in a join."""
+    return rows.withColumn("_key", F.struct(*keys))

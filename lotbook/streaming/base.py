@@ -1,58 +1,59 @@
 """What all streaming jobs share."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lotbook import folders
+from lotbook.sources.store import Store
+
+
+class LostCheckpoint(RuntimeError):
+    """The stream's checkpoint does not match its tables, so going on could count rows twice or not at all."""
+
 
 class StreamJob(ABC):
-    """A job that folds each batch of a stream into tables under ``path``, where it also keeps its checkpoint.
+    """A job that folds each batch of a stream into a store under ``path``, where it also keeps its checkpoint.
 
-    After a stop, Spark offers the unfinished batch again under the same number. That number is the version
-    under which the job writes its tables, and it reads them as they were before that version. So a batch
-    counts exactly once, even if the stop came between two of its tables.
+    A batch is one step of the store, whose commit names the stream and the batch. After a stop, Spark offers the
+    unfinished batch again under the same number, and it is skipped if it was committed. So a batch counts exactly
+    once, and other jobs may change the same tables between batches.
     """
 
+    # Whether taking in all rows a second time changes nothing. Only then can the job go on with a new checkpoint.
+    is_idempotent = True
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself, before batches are handed to ``apply``."""
-        return stream
+        self.store = Store(spark, path)
+        self.checkpoint = f"{self.store.path}/checkpoint"
 
     @abstractmethod
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Fold one batch into the tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(folders.read(self.spark, f"{self.checkpoint}/metadata"))["id"]
+        with self.store.step() as commit:
+            last_batch = commit.last_batches.get(stream_id, -1)
+            starts_anew = bool(commit.last_batches) and stream_id not in commit.last_batches
+            if batch_id not in (last_batch, last_batch + 1) or (starts_anew and not self.is_idempotent):
+                raise LostCheckpoint(f"{self.checkpoint} is not the checkpoint with which its tables were written.")
+            if batch_id != last_batch:
+                self.apply(batch)
+                commit.last_batches[stream_id] = batch_id
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '1 minute' or, without one, until what has arrived so far is worked off."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            # Version 0 is left free for an initial load.
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
-        )
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(self.take_in)
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         self.start(stream).awaitTermination()
         return self.read()
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
-
-    Unlike dropDuplicates, an aggregation merges copies before the shuffle, so a flood of one row does not
-    land in one task. All rows of a batch share one current_timestamp, so a row is new if it has only one.
-    There is no watermark, since a copy may come at any time; the state holds one entry per distinct row.
-    """
-    arrivals = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return arrivals.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")

@@ -7,12 +7,12 @@ from pyspark.sql.types import StructType
 from lotbook.functions.dates import hour_start
 from lotbook.functions.edits import has_trade_id, is_delete
 from lotbook.functions.trades import REVIEW, REVIEWED, is_closed, legs, symbol
-from lotbook.operators.joins import join_lookup
+from lotbook.operators.joins import join_dimension
 from lotbook.plans.sectors.lookup import listed_symbols
 from lotbook.session import staging, work_folder
 from lotbook.sources.datasets import read_sectors, stream_table
 from lotbook.sources.versioned import VersionedTable
-from lotbook.streaming.base import StreamJob, first_arrivals
+from lotbook.streaming.base import StreamJob
 
 _BREACH = ("trade_id", "account_id", "symbol", "leg", "sell_price", "initial_stop_loss")
 _ALERTS = """
@@ -35,16 +35,15 @@ class StopBreachAlerts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, sectors: DataFrame):
         super().__init__(spark, path)
         self.sectors = sectors
-        self.alerts = VersionedTable(spark, f"{path}/alerts", StructType.fromDDL(_ALERTS), _BREACH)
+        self.alerts = VersionedTable(self.store, "alerts", StructType.fromDDL(_ALERTS), _BREACH)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        sales = legs(stream.where(has_trade_id() & ~is_delete()))
+    def apply(self, batch: DataFrame) -> None:
+        sales = legs(batch.where(has_trade_id() & ~is_delete()))
         breaches = sales.where("sell_amount > 0 AND sell_price < initial_stop_loss AND initial_stop_loss < entry_price")
-        return first_arrivals(breaches.withColumn("symbol", symbol()).select(*_BREACH))
-
-    def apply(self, batch: DataFrame, version: int) -> None:
         with staging(self.spark) as stage:
-            self.alerts.append(join_lookup(stage(batch), listed_symbols(self.sectors), ["symbol"]), version)
+            shown = stage(breaches.withColumn("symbol", symbol()).select(*_BREACH).distinct())
+            new = shown.subtract(self.alerts.read_keys(shown).select(*_BREACH))
+            self.alerts.append(join_dimension(new, listed_symbols(self.sectors), ["symbol"]))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -56,16 +55,18 @@ class ReviewDeadlines(StreamJob):
     def __init__(self, spark: SparkSession, path: str, days_allowed: int = 7):
         super().__init__(spark, path)
         self.days_allowed = days_allowed
-        self.reviews = VersionedTable(spark, f"{path}/reviews", StructType.fromDDL(_REVIEWS), ["trade_id"])
+        self.reviews = VersionedTable(self.store, "reviews", StructType.fromDDL(_REVIEWS), ["trade_id"])
         # A mark on an open trade counts only if a close from before it turns up, which may happen at any time.
-        self.early_marks = VersionedTable(spark, f"{path}/early_marks", StructType.fromDDL(_EARLY_MARKS), ["trade_id"])
-        self.clock = VersionedTable(spark, f"{path}/clock", StructType.fromDDL("edited_at timestamp_ntz"), [])
+        self.early_marks = VersionedTable(self.store, "early_marks", StructType.fromDDL(_EARLY_MARKS), ["trade_id"])
+        self.clock = VersionedTable(self.store, "clock", StructType.fromDDL("edited_at timestamp_ntz"))
+        # The reviews that the clock alone can change: those of the last few days, however long the feed has run.
+        self.pending = VersionedTable(self.store, "pending", self.reviews.schema)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         edits = batch.where(has_trade_id() & ~is_delete())
         is_marked, at = F.col(REVIEW) == REVIEWED, F.col("edited_at")
-        self.early_marks.append(edits.where(is_marked & ~is_closed()).select("trade_id", at).distinct(), version)
         with staging(self.spark) as stage:
+            new_marks = stage(edits.where(is_marked & ~is_closed()).select("trade_id", at).distinct())
             touched = stage(
                 edits.groupBy("trade_id").agg(
                     F.min(F.when(is_closed(), at)).alias("closed_at"),
@@ -73,17 +74,20 @@ class ReviewDeadlines(StreamJob):
                     F.max(at).alias("edited_at"),
                 )
             )
-            times = touched.select(at).union(self.clock.read(before=version))
-            self.clock.replace(times.agg(F.max(at).alias("edited_at")), version)
-            now = self.clock.read().agg(F.max(at)).scalar()
-
-            stored = self.reviews.read_keys(touched, before=version)
-            closed = stage(_earliest(touched, stored).dropna(subset="closed_at"))
-            marks = self.early_marks.read().join(closed, "trade_id").where(at >= F.col("closed_at"))
-            pending = self.reviews.read(before=version).where(F.col("status") == "pending")
+            clock = touched.select(at).union(self.clock.read()).agg(F.max(at).alias("edited_at"))
+            now = clock.scalar()
+
+            closed = stage(_earliest(touched, self.reviews.read_keys(touched)).dropna(subset="closed_at"))
+            marks = join_dimension(self.early_marks.read_keys(closed).union(new_marks), closed, ["trade_id"], "inner")
+            marked = marks.where(at >= F.col("closed_at")).withColumn("reviewed_at", at)
+            pending = self.pending.read()
             running_out = pending.where(self._deadline() < now)
-            changed = _earliest(closed, marks.withColumn("reviewed_at", at), running_out)
-            self.reviews.upsert(changed.withColumn("status", self._status(now)), version)
+            changed = stage(_earliest(closed, marked, running_out).withColumn("status", self._status(now)))
+
+            self.early_marks.append(new_marks)
+            self.clock.replace(clock)
+            self.pending.replace(pending.join(changed, "trade_id", "left_anti").union(changed.where("status = 'pending'")))
+            self.reviews.upsert(changed)
 
     def read(self) -> DataFrame:
         return self.reviews.read()
@@ -112,27 +116,30 @@ def _earliest(first: DataFrame, *others: DataFrame) -> DataFrame:
 class EditLateness(StreamJob):
     """Volume, repeated deliveries and lateness of the feed, per hour in which the edits were made."""
 
+    is_idempotent = False
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.hours = VersionedTable(spark, f"{path}/hours", StructType.fromDDL(_HOURS), ["hour_start"])
+        self.hours = VersionedTable(self.store, "hours", StructType.fromDDL(_HOURS), ["hour_start"])
+        self.seen = VersionedTable(self.store, "seen_edits", StructType.fromDDL("edit_id bigint"), ["edit_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = hour_start("edited_at").alias("hour_start")
+    def apply(self, batch: DataFrame) -> None:
         delay = (F.col("received_at") - F.col("edited_at")).cast("decimal(20,6)")
-        edits = first_arrivals(stream.select("edit_id", "edited_at", "received_at", is_delete().alias("is_delete")))
-        once_per_edit = edits.select(
-            hour,
-            F.lit(1).alias("edits"),
-            F.col("is_delete").cast("int").alias("deletes"),
-            (delay > LATE_AFTER_SECONDS).cast("int").alias("late_edits"),
-            F.floor(delay).cast("bigint").alias("max_delay_seconds"),
-        )
-        return stream.select(hour, F.lit(1).alias("deliveries")).unionByName(once_per_edit, allowMissingColumns=True)
-
-    def apply(self, batch: DataFrame, version: int) -> None:
+        described = hour_start("edited_at").alias("hour_start"), is_delete().alias("is_delete"), delay.alias("delay")
         with staging(self.spark) as stage:
-            changes = stage(_per_hour(batch))
-            self.hours.upsert(_per_hour(changes.unionByName(self.hours.read_keys(changes, before=version))), version)
+            delivered = stage(batch.groupBy("edit_id", *described).agg(F.count("*").alias("deliveries")))
+            new = stage(delivered.join(self.seen.read_keys(delivered), "edit_id", "left_anti"))
+            once_per_edit = new.select(
+                "hour_start",
+                F.lit(1).alias("edits"),
+                F.col("is_delete").cast("int").alias("deletes"),
+                (F.col("delay") > LATE_AFTER_SECONDS).cast("int").alias("late_edits"),
+                F.floor("delay").cast("bigint").alias("max_delay_seconds"),
+            )
+            counts = delivered.select("hour_start", "deliveries").unionByName(once_per_edit, allowMissingColumns=True)
+            changes = stage(_per_hour(counts))
+            self.seen.append(new)
+            self.hours.upsert(_per_hour(changes.unionByName(self.hours.read_keys(changes))))
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -26,18 +26,18 @@ class SheetLoad(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.origin = StructType.fromDDL("sheet_id bigint, row_no int, pull_id bigint")
-        self.trades = VersionedTable(spark, f"{path}/trades", StructType([*self.origin, *TRADES]), ["sheet_id"])
-        self.loaded_pulls = VersionedTable(spark, f"{path}/loaded_pulls", PULL_SUMMARIES, ["sheet_id"])
-        self.unusable_pulls = VersionedTable(spark, f"{path}/unusable_pulls", PULL_SUMMARIES, ["pull_id"])
+        self.trades = VersionedTable(self.store, "trades", StructType([*self.origin, *TRADES]), ["sheet_id"])
+        self.loaded_pulls = VersionedTable(self.store, "loaded_pulls", PULL_SUMMARIES, ["sheet_id"])
+        self.unusable_pulls = VersionedTable(self.store, "unusable_pulls", PULL_SUMMARIES, ["pull_id"])
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         with staging(self.spark) as stage:
             summaries = stage(pull_summaries(batch))
-            loaded = self.loaded_pulls.read_keys(summaries, before=version)
+            loaded = self.loaded_pulls.read_keys(summaries)
             newer = stage(later_than(newest_per_sheet(summaries.where(is_usable())), loaded, "sheet_id", FETCH_ORDER))
-            self.unusable_pulls.upsert(summaries.where(~is_usable()), version)
-            self.trades.replace_groups(newer, typed_trades(pull_records(batch, newer), *self.origin.names), version)
-            self.loaded_pulls.upsert(newer, version)
+            self.unusable_pulls.upsert(summaries.where(~is_usable()))
+            self.trades.replace_groups(newer, typed_trades(pull_records(batch, newer), *self.origin.names))
+            self.loaded_pulls.upsert(newer)
 
     def read(self) -> DataFrame:
         return self.trades.read()

@@ -24,10 +24,10 @@ class TradeUpserts(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = TradeTable(spark, path)
+        self.table = TradeTable(self.store)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self.table.merge(batch, version)
+    def apply(self, batch: DataFrame) -> None:
+        self.table.merge(batch)
 
     def read(self) -> DataFrame:
         return self.table.read("edit_id", "edited_at")
@@ -38,10 +38,10 @@ class MonthlyReturn(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.monthly = MonthlyTotals(spark, path, per_account=True)
+        self.monthly = MonthlyTotals(self.store, per_account=True)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self.monthly.apply(batch, version)
+    def apply(self, batch: DataFrame) -> None:
+        self.monthly.apply(batch)
 
     def read(self) -> DataFrame:
         return self.monthly.totals.read().withColumnRenamed("profit", "sum_profit_per_month")
@@ -54,15 +54,17 @@ class AccountWinRate(StreamJob):
     of those ten days, and those of all earlier days in one more entry without a date.
     """
 
+    is_idempotent = False
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.accounts = VersionedTable(spark, f"{path}/accounts", StructType.fromDDL(_ACCOUNT_RATES), ["account_id"])
+        self.accounts = VersionedTable(self.store, "accounts", StructType.fromDDL(_ACCOUNT_RATES), ["account_id"])
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         with staging(self.spark) as stage:
             new_days = stage(daily_outcomes(batch))
-            stored_days = self.accounts.read_keys(new_days, before=version).select("account_id", F.inline("days"))
-            self.accounts.upsert(_account_rates(new_days.unionByName(stored_days)), version)
+            stored_days = self.accounts.read_keys(new_days).select("account_id", F.inline("days"))
+            self.accounts.upsert(_account_rates(new_days.unionByName(stored_days)))
 
     def read(self) -> DataFrame:
         return self.accounts.read().drop("days")

@@ -111,17 +111,17 @@ class Stop(Exception):
     """Stands for the loss of the whole job."""
 
 
-def stop_before_commit(monkeypatch, table: str, version: int) -> None:
-    """Make the next attempt to commit this version of a table stop, with its files written but not marked."""
-    touch = folders.touch
+def stop_before_commit(monkeypatch, version: int) -> None:
+    """Make the next attempt to commit this version of a store stop, with all its rows written."""
+    write_new = folders.write_new
 
-    def touch_or_stop(spark, location):
-        if f"/{table}/{version:012d}-" in location:
-            monkeypatch.setattr(folders, "touch", touch)
+    def write_or_stop(spark, location, content):
+        if location.endswith(f"/_commits/{version:012d}.json"):
+            monkeypatch.setattr(folders, "write_new", write_new)
             raise Stop(location)
-        touch(spark, location)
+        write_new(spark, location, content)
 
-    monkeypatch.setattr(folders, "touch", touch_or_stop)
+    monkeypatch.setattr(folders, "write_new", write_or_stop)
 
 
 # Makes small inputs run as large ones do: many partitions, and no join that Spark broadcasts by itself.

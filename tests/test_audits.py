@@ -52,18 +52,19 @@ def test_a_stop_moved_after_the_close_is_reported_but_not_one_moved_before(spark
 @pytest.mark.parametrize(
     "exported_tickers, mismatches",
     [
-        ("AABC", set()),
-        ("AABX", {"ticker"}),
-        ("AACB", {"ticker"}),
-        ("XXBC", {"ticker"}),
-        ("AAB", set(schema.TRADE_COLUMNS)),
+        ("AABCD", set()),
+        ("AABDC", {"*"}),
+        ("AABXD", {"*", "ticker"}),
+        ("AACBD", {"*", "ticker"}),
+        ("XXBCD", {"*", "ticker"}),
+        ("AABC", {"*", *schema.TRADE_COLUMNS}),
     ],
 )
 def test_changed_moved_and_lost_values_of_an_export_are_noticed(spark, tmp_path, exported_tickers, mismatches):
     def trades(tickers: str):
-        rows = [{"trade_id": key, "ticker": ticker, "setup_chart": ""} for key, ticker in zip((1, 1, 2, None), tickers)]
-        return frame(spark, rows)
+        others = ({"trade_id": 1}, {"trade_id": 1}, {"trade_id": 2}, {"share_amount": 5}, {"share_amount": 6})
+        return frame(spark, [{**row, "ticker": ticker, "setup_chart": ""} for row, ticker in zip(others, tickers)])
 
     write_csv(trades(exported_tickers), str(tmp_path))
-    compared = csv_export_reconciliation(trades("AABC"), str(tmp_path))
+    compared = csv_export_reconciliation(trades("AABCD"), str(tmp_path))
     assert {name for name, *_, matches in tuples(compared) if not matches} == mismatches

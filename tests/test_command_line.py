@@ -6,6 +6,7 @@ from lotbook import schema
 from lotbook.__main__ import main
 from lotbook.jobs.edits import TradeTable
 from lotbook.sources.database import embedded_database
+from lotbook.sources.store import Store
 from lotbook.streaming.trades import AccountWinRate
 from tests.support import arrow_table, assert_same, sql_result, tuples, write_part
 
@@ -22,11 +23,16 @@ def test_run_takes_parameters_and_writes_the_result(spark, odd_dir, tmp_path):
         main(["run", "tickers_at_date", odd_dir, "--set", "date=2021-01-01"])
 
 
-def test_load_writes_the_exports(spark, tmp_path):
+def test_load_writes_the_exports_and_publishes_the_views(spark, tmp_path, capsys):
     body = json.dumps({"values": [[], [4]]})
     pull = {"pull_id": 1, "sheet_id": 1, "account_id": 9, "fetched_at": "2022-01-01", "body": body}
     write_part(tmp_path, "sheet_pulls", arrow_table([pull], schema.SHEET_PULLS))
-    main(["load", f"{tmp_path}/sheet_pulls.parquet", f"{tmp_path}/output"])
+    with embedded_database(spark) as database:
+        connection = ["--jdbc-url", database.url, "--jdbc-driver", database.driver, "--jdbc-property", "user=APP"]
+        main(["load", f"{tmp_path}/sheet_pulls.parquet", f"{tmp_path}/output", *connection])
+        assert database.read(spark, "monthly_return").columns == ["month_of_date", "sum_profit_per_month"]
+    main(["sql", f"{tmp_path}/output", "SELECT trade_id * 111 FROM enriched_trades"])
+    assert "444" in capsys.readouterr().out
     (exported,) = (tmp_path / "output" / "csv" / "trade_log").glob("*.csv")
     assert exported.read_text().splitlines()[1].startswith("4;9;")
 
@@ -43,7 +49,8 @@ def test_a_named_store_carries_over_from_run_to_run(spark, tmp_path):
         write_part(data_dir, "trades", arrow_table([{"trade_id": 1}], schema.TRADES))
         write_part(data_dir, "trade_edits", arrow_table([edit], schema.TRADE_EDITS))
         main(["run", "trade_edits_merge", str(data_dir), "--set", f"store={tmp_path}/store"])
-    assert sorted(tuples(TradeTable(spark, f"{tmp_path}/store").read().select("trade_id"))) == [(1,), (2,), (3,)]
+    stored = TradeTable(Store(spark, f"{tmp_path}/store")).read()
+    assert sorted(tuples(stored.select("trade_id"))) == [(1,), (2,), (3,)]
 
 
 def test_a_named_database_is_reloaded_and_its_view_exported(spark, tmp_path):

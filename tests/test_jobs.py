@@ -14,9 +14,10 @@ from lotbook.jobs.load import sheet_load_and_export
 from lotbook.jobs.monthly_totals import MonthlyTotals, monthly_return_restatement
 from lotbook.jobs.quarantine import UniqueTrades, sheet_rows_quarantine
 from lotbook.jobs.sectors import ConstraintViolation, SectorTable
-from lotbook.jobs.sheet_upsert import SheetTrades
+from lotbook.jobs.sheet_upsert import SheetTrades, run_sheet_pull_upsert
 from lotbook.sources.database import embedded_database
 from lotbook.sources.datasets import read_sectors, read_table, read_trades, table_path
+from lotbook.sources.store import Store
 from tests.support import Stop, arrow_table, assert_same, frame, sql_result, stop_before_commit, tuples, write_part
 
 
@@ -34,7 +35,7 @@ def test_a_reload_keeps_views_usable_and_survives_a_stop(cluster, tmp_path, monk
 
     _add_pull(tmp_path, 2, json.dumps({"values": [["No."], [3]]}))
     _add_pull(tmp_path, 3, "<html>")
-    stop_before_commit(monkeypatch, "trade_log", 1)
+    stop_before_commit(monkeypatch, 3)
     with pytest.raises(Stop):
         sheet_load_and_export(cluster, pulls, str(output))
     assert sorted(tuples(cluster.table("own_view"))) == [(1,), (2,)]
@@ -48,6 +49,9 @@ def test_a_reload_keeps_views_usable_and_survives_a_stop(cluster, tmp_path, monk
         exported = cluster.read.csv(f"{output}/csv/{name}", sep=";", header=True)
         assert (exported.columns, exported.count()) == (cluster.table(name).columns, cluster.table(name).count())
     assert all(f"'stage': '{stage}'" in caplog.text for stage in ("raw", "trimmed", "typed"))
+    assert sorted(tuples(cluster.read.parquet(f"{output}/preview").select("stage"))) == [("raw",), ("trimmed",), ("typed",)]
+    judged = Store(cluster, str(output)).commit().tables["judged_pulls"]
+    assert [cluster.read.parquet(f"{output}/judged_pulls/{folder}").count() for folder in judged] == [1, 2]
 
 
 def test_a_strict_load_keeps_raw_cells_and_replaces_its_outputs(spark, tmp_path):
@@ -65,7 +69,7 @@ def test_a_strict_load_keeps_raw_cells_and_replaces_its_outputs(spark, tmp_path)
 
 
 def test_deduplication_loses_no_row_and_can_run_on_its_own_result(spark, odd_dir, tmp_path):
-    trades, table = read_trades(spark, odd_dir), UniqueTrades(spark, str(tmp_path))
+    trades, table = read_trades(spark, odd_dir), UniqueTrades(Store(spark, str(tmp_path)))
     clean = table.rewrite(table.rewrite(trades))
     assert_same(clean, sql_result("trade_table_deduplicate", odd_dir))
     assert_same(clean.union(table.quarantine.read().drop("reason")), trades.distinct())
@@ -75,9 +79,9 @@ def test_deduplication_loses_no_row_and_can_run_on_its_own_result(spark, odd_dir
 
 def test_edits_merge_in_any_order_and_all_or_nothing(spark, odd_dir, tmp_path, monkeypatch):
     trades, edits = read_trades(spark, odd_dir), read_table(spark, odd_dir, "trade_edits")
-    table = TradeTable(spark, str(tmp_path))
+    table = TradeTable(Store(spark, str(tmp_path)))
     table.create_if_missing(trades)
-    stop_before_commit(monkeypatch, "trades", 1)
+    stop_before_commit(monkeypatch, 2)
     with pytest.raises(Stop):
         table.merge(edits)
     assert_same(table.read(), trades)
@@ -90,9 +94,9 @@ def test_edits_merge_in_any_order_and_all_or_nothing(spark, odd_dir, tmp_path, m
 
 
 def test_monthly_totals_take_edits_once_even_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
-    edits, monthly = read_table(spark, odd_dir, "trade_edits"), MonthlyTotals(spark, str(tmp_path))
+    edits, monthly = read_table(spark, odd_dir, "trade_edits"), MonthlyTotals(Store(spark, str(tmp_path)))
     monthly.create_if_missing(read_trades(spark, odd_dir))
-    stop_before_commit(monkeypatch, "totals", 1)
+    stop_before_commit(monkeypatch, 2)
     with pytest.raises(Stop):
         monthly.apply(edits)
     assert_same(monthly_return_restatement(monthly, edits), sql_result("monthly_return_restatement", odd_dir))
@@ -100,8 +104,8 @@ def test_monthly_totals_take_edits_once_even_after_a_stop(spark, odd_dir, tmp_pa
 
 
 def test_pulls_load_once_whatever_a_stopped_run_left(spark, odd_dir, tmp_path, monkeypatch):
-    pulls, table = read_table(spark, odd_dir, "sheet_pulls"), SheetTrades(spark, str(tmp_path))
-    stop_before_commit(monkeypatch, "loaded_pulls", 0)
+    pulls, table = read_table(spark, odd_dir, "sheet_pulls"), SheetTrades(Store(spark, str(tmp_path)))
+    stop_before_commit(monkeypatch, 1)
     with pytest.raises(Stop):
         table.load(pulls)
     assert table.read().isEmpty()
@@ -109,13 +113,21 @@ def test_pulls_load_once_whatever_a_stopped_run_left(spark, odd_dir, tmp_path, m
     for batch in (pulls.where("month(fetched_at) = 2"), pulls, pulls):
         table.load(batch)
     assert_same(table.read(), sql_result("sheet_pull_upsert", odd_dir))
-    assert table.loaded_pulls.next_version() == 2
+    assert table.store.commit().version == 2
     assert table.loaded_pulls.read().count() == pulls.distinct().count()
 
 
+def test_the_pulls_of_a_single_day_are_loaded_in_two_runs(spark, tmp_path):
+    for pull_id in (1, 2):
+        _add_pull(tmp_path, pull_id, json.dumps({"values": [["No."], [pull_id]]}))
+    loaded = run_sheet_pull_upsert(spark, str(tmp_path), f"{tmp_path}/store")
+    assert sorted(tuples(loaded.select("trade_id", "removed"))) == [(1, True), (2, False)]
+    assert Store(spark, f"{tmp_path}/store").commit().version == 2
+
+
 @pytest.fixture
 def sector_table(spark, odd_dir, tmp_path):
-    table = SectorTable(spark, str(tmp_path))
+    table = SectorTable(Store(spark, str(tmp_path)))
     table.create_if_missing(read_sectors(spark, odd_dir))
     return table
 
@@ -147,7 +159,7 @@ def test_the_sector_table_refuses_rows_that_break_it(spark, tmp_path):
     rows = [
         {"stock_id": 1, "ticker": "A", "sector": "S"}, {"stock_id": 2, "ticker": "A", "sector": "S", "industry": "I"}
     ]
-    table = SectorTable(spark, str(tmp_path))
+    table = SectorTable(Store(spark, str(tmp_path)))
     with pytest.raises(ConstraintViolation, match="industry is not null and ticker is unique"):
         table.create_if_missing(frame(spark, rows, schema.STOCK_SECTORS))
     assert not table.stocks.exists()

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from lotbook.jobs.archive import trades_of_folder
+from lotbook.jobs.edits import trade_version_history
 from lotbook.registry import named_jobs
+from lotbook.sources.datasets import read_table, read_trades
+from lotbook.sources.responses import pull_records
 
 
 @pytest.fixture
@@ -48,5 +52,23 @@ def test_summaries_do_not_read_the_long_notes(plan_of, job):
     assert "setup_chart" not in columns_read
 
 
+def test_pulls_are_chosen_before_any_body_is_shuffled(cluster, odd_dir, capsys):
+    pulls = read_table(cluster, odd_dir, "sheet_pulls")
+    pull_records(pulls, pulls.where("pull_id < 3").select("pull_id")).explain("formatted")
+    steps = re.findall(r"^\(\d+\) (\w+)", capsys.readouterr().out, re.MULTILINE)
+    assert steps.count("Exchange") == 1 and steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+def test_a_backfill_reads_only_its_month(cluster, odd_dir, capsys):
+    trades_of_folder(read_trades(cluster, odd_dir), "2021-12").explain("formatted")
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(sell_datetime,2021-12-01.*LessThan\(sell_datetime,2022-01-01"
+    assert re.search(pushed, capsys.readouterr().out)
+
+
+def test_the_version_history_shuffles_the_long_notes_once(cluster, odd_dir, capsys):
+    trade_version_history(read_table(cluster, odd_dir, "trade_edits")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*setup_chart", capsys.readouterr().out)) == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of("best_and_worst_trades"))

@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from lotbook import schema
@@ -15,12 +16,13 @@ from lotbook.sources.csv_files import write_csv, write_sorted_csv
 from lotbook.sources.database import Database, embedded_database
 from lotbook.sources.responses import pull_records, pull_summaries
 from tests.odd_tables import NOTES
-from tests.support import assert_same, dicts, frame, tuples
+from tests.support import Stop, assert_same, dicts, frame, tuples
 
 STATUSES = {
     '{"values": [["No."], []]}': "ok",
     ' {"error": {"code": 1}, "values": [[], [1]]}\n': "ok",
     '{"values": [[null], [[1, [2]], {"a": []}]]}': "ok",
+    '{"values": [["No."], [{"a": 1, "a": 2}]]}': "ok",
     '{"values": [["No."]]}': "header_only",
     '{"values": [["No."], "[]"]}': "no_values",
     '{"error": {"code": 429}}': "error",
@@ -34,6 +36,8 @@ STATUSES = {
     '{"values": [["No."], [1': "unreadable",
     '{"values": [["No."], [1]]} and more': "unreadable",
     '{"values": [["No."], [1]]}, {}': "unreadable",
+    '{"values": [["No."], [1]]},null]} junk': "unreadable",
+    '{}], "items": [{"values": [["No."], [1]]}': "unreadable",
     '{"values": [["No."], [1]],}': "unreadable",
     '{"values": [["No."], [01]]}': "unreadable",
     '{"values": [["No."], [NaN]]}': "unreadable",
@@ -158,5 +162,23 @@ def test_rows_that_a_repeated_task_doubled_are_loaded_again(spark, monkeypatch):
         assert_same(database.read(spark, "log"), trades)
 
 
+def test_a_reload_that_stops_or_is_refused_leaves_the_old_rows(spark, monkeypatch):
+    old, append = frame(spark, [{"trade_id": 1}]), Database._append
+
+    def append_half_and_stop(database, rows, table):
+        append(database, rows.limit(1), table)
+        raise Stop
+
+    with embedded_database(spark) as database:
+        database.overwrite(old, "log")
+        database.execute(spark, 'ALTER TABLE log ADD CHECK ("trade_id" < 9)')
+        with pytest.raises(Py4JJavaError, match="constraint"):
+            database.overwrite(frame(spark, [{"trade_id": 2}, {"trade_id": 10}]), "log")
+        monkeypatch.setattr(Database, "_append", append_half_and_stop)
+        with pytest.raises(Stop):
+            database.overwrite(frame(spark, [{"trade_id": 2}, {"trade_id": 3}]), "log")
+        assert_same(database.read(spark, "log"), old)
+
+
 def test_the_login_stays_out_of_logs():
     assert "made-up" not in repr(Database("jdbc:derby:memory:none", {"password": "made-up"}))

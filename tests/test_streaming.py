@@ -11,49 +11,54 @@ from lotbook.sources.datasets import read_sectors, read_trades, stream_table
 from lotbook.streaming.monitors import EditLateness, ReviewDeadlines, StopBreachAlerts
 from lotbook.streaming.sheets import SheetLoad
 from lotbook.streaming.trades import AccountWinRate, MonthlyReturn, TradeUpserts
-from tests.support import OPEN, arrow_table, assert_same, sql_result, stop_before_commit, tuples, write_part
+from tests.support import OPEN, arrow_table, assert_same, frame, sql_result, stop_before_commit, tuples, write_part
 
 
 class Unacknowledged(Exception):
     """The job is lost after writing a batch, but before Spark has noted that."""
 
 
-# The job, the table that it follows, and the table that it writes last in a batch.
+# The job and the table that it follows.
 STREAMS = {
-    "stream_sheet_load": (SheetLoad, "sheet_pulls", "loaded_pulls"),
-    "stream_trade_upserts": (TradeUpserts, "trade_edits", "trades"),
-    "stream_monthly_return": (MonthlyReturn, "trade_edits", "totals"),
-    "stream_account_win_rate": (AccountWinRate, "trades", "accounts"),
-    "stream_stop_breach_alerts": (StopBreachAlerts, "trade_edits", "alerts"),
-    "stream_review_deadlines": (ReviewDeadlines, "trade_edits", "reviews"),
-    "stream_edit_lateness": (EditLateness, "trade_edits", "hours"),
+    "stream_sheet_load": (SheetLoad, "sheet_pulls"),
+    "stream_trade_upserts": (TradeUpserts, "trade_edits"),
+    "stream_monthly_return": (MonthlyReturn, "trade_edits"),
+    "stream_account_win_rate": (AccountWinRate, "trades"),
+    "stream_stop_breach_alerts": (StopBreachAlerts, "trade_edits"),
+    "stream_review_deadlines": (ReviewDeadlines, "trade_edits"),
+    "stream_edit_lateness": (EditLateness, "trade_edits"),
 }
 
 
-def _lose_job_after(job, lost_version: int):
-    apply = job.apply
+def _lose_job_after(job, lost_batch: int):
+    take_in = job.take_in
 
-    def apply_and_get_lost(batch, version):
-        apply(batch, version)
-        if version == lost_version:
+    def take_in_and_get_lost(batch, batch_id):
+        take_in(batch, batch_id)
+        if batch_id == lost_batch:
             raise Unacknowledged
 
-    job.apply = apply_and_get_lost
+    job.take_in = take_in_and_get_lost
     return job
 
 
+def _edit(edit_id: int, trade_id: int, ticker: str) -> dict:
+    times = dict.fromkeys(["edited_at", "received_at"], dt.datetime(2023, 1, edit_id))
+    return {"edit_id": edit_id, **times, "edit_kind": "update", "trade_id": trade_id, "account_id": 1, "ticker": ticker}
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_resumes_without_loss_or_doubling(spark, odd_dir, tmp_path, monkeypatch, name):
-    job_class, table, written_last = STREAMS[name]
+    job_class, table = STREAMS[name]
     lookups = [read_sectors(spark, odd_dir)] if job_class is StopBreachAlerts else []
     new_job = partial(job_class, spark, str(tmp_path), *lookups)
     stream = stream_table(spark, odd_dir, table, files_per_batch=1)
 
-    stop_before_commit(monkeypatch, written_last, 2)
+    stop_before_commit(monkeypatch, 2)
     with pytest.raises(StreamingQueryException, match="Stop"):
         new_job().catch_up(stream)
     with pytest.raises(StreamingQueryException, match="Unacknowledged"):
-        _lose_job_after(new_job(), 2).catch_up(stream)
+        _lose_job_after(new_job(), 1).catch_up(stream)
     assert_same(new_job().catch_up(stream), sql_result(name, odd_dir))
 
 
@@ -64,6 +69,35 @@ def test_edits_can_follow_an_initial_load(spark, odd_dir, tmp_path):
     assert_same(job.table.read(), sql_result("trade_edits_merge", odd_dir))
 
 
+def test_merges_and_streams_take_turns_without_losing_an_edit(spark, tmp_path):
+    job = TradeUpserts(spark, f"{tmp_path}/job")
+
+    def merge(*edits: dict) -> None:
+        job.table.merge(frame(spark, list(edits), schema.TRADE_EDITS))
+
+    def stream(*edits: dict) -> list[tuple]:
+        write_part(tmp_path, "trade_edits", arrow_table(list(edits), schema.TRADE_EDITS))
+        return sorted(tuples(job.catch_up(stream_table(spark, str(tmp_path), "trade_edits")).select("trade_id", "ticker")))
+
+    job.table.create_if_missing(frame(spark, [{"trade_id": 1, "ticker": "OLD"}]))
+    merge(_edit(1, 1, "NEW"), _edit(2, 2, "INSERTED"))
+    assert stream(_edit(3, 3, "STREAMED")) == [(1, "NEW"), (2, "INSERTED"), (3, "STREAMED")]
+    merge(_edit(4, 3, "MERGED"))
+    assert stream(_edit(5, 2, "STREAMED")) == [(1, "NEW"), (2, "STREAMED"), (3, "MERGED")]
+    job.checkpoint += "-after-a-loss"
+    assert stream(_edit(6, 1, "LAST")) == [(1, "LAST"), (2, "STREAMED"), (3, "MERGED")]
+
+
+def test_a_job_that_counts_refuses_to_go_on_without_its_checkpoint(spark, tmp_path):
+    write_part(tmp_path, "trade_edits", arrow_table([_edit(1, 1, "A")], schema.TRADE_EDITS))
+    job, stream = EditLateness(spark, f"{tmp_path}/job"), stream_table(spark, str(tmp_path), "trade_edits")
+    job.catch_up(stream)
+    job.checkpoint += "-after-a-loss"
+    with pytest.raises(StreamingQueryException, match="LostCheckpoint"):
+        job.catch_up(stream)
+    assert tuples(job.read().select("deliveries")) == [(1,)]
+
+
 def test_reviews_follow_the_clock_and_late_closes(spark, tmp_path):
     def arrive(trade_id: int, day: int, **columns) -> dict[int, str]:
         made = dt.datetime(2023, 1, day)

@@ -2,13 +2,16 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotbook.sources.store import ConcurrentWrite, Store
 from lotbook.sources.versioned import VersionedTable
 from tests.support import Stop, frame, stop_before_commit, tuples
 
+COLUMNS = StructType().add("k", "string").add("v", "integer")
+
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, f"{tmp_path}/table", StructType.fromDDL("k string, v int"), ["k"], compact_after=2)
+    return VersionedTable(Store(spark, str(tmp_path)), "table", COLUMNS, ["k"], compact_after=2)
 
 
 def rows(table, *pairs):
@@ -19,9 +22,14 @@ def contents(stored):
     return sorted(tuples(stored), key=repr)
 
 
+def steps(locations):
+    names = (location.rpartition("/")[2].split("-") for location in locations)
+    return [(int(version), kind) for version, _, kind in names]
+
+
 def test_a_table_never_written_is_empty(table):
     assert not table.exists()
-    assert (table.read().columns, table.read().count(), table.next_version()) == (["k", "v"], 0, 0)
+    assert (table.read().columns, table.read().count(), table.store.commit().version) == (["k", "v"], 0, 0)
 
 
 def test_changes_replace_delete_and_add_by_key(table):
@@ -32,7 +40,7 @@ def test_changes_replace_delete_and_add_by_key(table):
 
     table.replace_groups(rows(table, ("a", 0), ("c", 0)), rows(table, ("a", 9), ("a", 9)))
     assert contents(table.read()) == [("a", 9), ("a", 9), (None, 7)]
-    assert contents(table.read(before=2)) == [("a", 6), ("c", 4), (None, 7)]
+    assert contents(table.read(version=2)) == [("a", 6), ("c", 4), (None, 7)]
     assert contents(table.read_keys(rows(table, (None, 0), ("z", 0)))) == [(None, 7)]
 
 
@@ -40,7 +48,7 @@ def test_piled_up_changes_are_folded_into_a_snapshot(table):
     for value in range(3):
         table.upsert(rows(table, ("a", value), (str(value), value)))
     assert contents(table.read()) == [("0", 0), ("1", 1), ("2", 2), ("a", 2)]
-    assert [path[-9:] for path in table.superseded_folders()] == ["0-changes", "1-changes"]
+    assert steps(table.superseded_folders()) == [(1, "changes"), (2, "changes")]
     assert not any(
         file.startswith(f"file://{path}") for file in table.read().inputFiles() for path in table.superseded_folders()
     )
@@ -55,20 +63,44 @@ def test_small_changes_pile_up_without_rewriting_a_large_table(spark, table):
 
     assert large_files < set(table.read().inputFiles())
     assert contents(table.read().where("length(k) < 3")) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("a1", 3)]
-    assert contents(table.read(before=4).where("length(k) < 3")) == [("0", 0), ("1", 1), ("a1", 1)]
-    superseded = [path.rsplit("/")[-1].lstrip("0") for path in table.superseded_folders()]
-    assert superseded == ["1-changes", "2-changes", "2-digest", "3-changes", "4-changes"]
+    assert contents(table.read(version=4).where("length(k) < 3")) == [("0", 0), ("1", 1), ("a1", 1)]
+    assert steps(table.locations()) == [(1, "snapshot"), (6, "changes"), (6, "changes")]
+    assert spark.read.parquet(table.locations()[1]).count() == 5
 
 
 def test_a_stopped_step_is_not_seen_and_can_be_repeated(table, monkeypatch):
+    other = VersionedTable(table.store, "other", COLUMNS)
+
+    def step() -> None:
+        with table.store.step():
+            table.append(rows(table, ("b", 2)))
+            other.replace(table.read())
+
     table.replace(rows(table, ("a", 1)))
-    stop_before_commit(monkeypatch, "table", 1)
+    stop_before_commit(monkeypatch, 2)
     with pytest.raises(Stop):
-        table.append(rows(table, ("b", 2)))
-    assert contents(table.read()) == [("a", 1)]
-
-    for _ in range(2):
-        table.append(rows(table, ("b", 2)), version=1)
-    assert contents(table.read()) == [("a", 1), ("b", 2)]
-    with pytest.raises(ValueError, match="can no longer change"):
-        table.append(rows(table, ("c", 3)), version=0)
+        step()
+    assert contents(table.read()) == [("a", 1)] and not other.exists()
+
+    step()
+    assert (contents(table.read()), contents(other.read())) == ([("a", 1), ("b", 2)], [("a", 1)])
+    assert steps(table.superseded_folders()) == [(2, "changes")]
+
+
+def test_of_two_writers_the_second_fails_and_harms_nothing(spark, table):
+    rival = VersionedTable(Store(spark, table.store.path), "table", COLUMNS, ["k"])
+    with pytest.raises(ConcurrentWrite), table.store.step():
+        table.append(rows(table, ("a", 1)))
+        rival.append(rows(table, ("b", 2)))
+    assert contents(table.read()) == [("b", 2)]
+
+
+def test_a_lookup_scans_a_small_part_of_a_large_table(cluster, tmp_path):
+    cluster.conf.set("spark.sql.shuffle.partitions", "40")
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    table = VersionedTable(Store(cluster, str(tmp_path)), "table", StructType().add("k", "long"), ["k"])
+    table.replace(cluster.range(200_000).selectExpr("id * 7919 % 200000 AS k"))
+    found = table.read_keys(cluster.createDataFrame([(3,), (4,), (120_000,), (199_999,)], "k long"))
+    assert sorted(found.collect()) == [(3,), (4,), (120_000,), (199_999,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 4 <= scan.metrics().apply("numOutputRows").value() < 200_000 / 8 and "parquet" in scan.nodeName()
