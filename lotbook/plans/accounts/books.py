@@ -1,15 +1,17 @@
 """Each account as its broker books it: shares and money that move on a day, whichever trade they belong to.
 
-Only trades whose sales add up can be booked; ``trade_rule_violations`` helps to mend the others. Movements are
-summed up per day first, so no window holds more rows than the calendar allows.
+Every valid purchase and sale is booked, and shares that do not add up are shown as such. Movements are summed up
+per day first, so no window holds more rows than the calendar allows.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotbook.functions.dates import is_real_day, month_label, month_start
+from lotbook.functions.dates import day_literal, is_real_day, month_label, month_number, month_start, real_day
 from lotbook.functions.rates import percent
-from lotbook.functions.trades import MONEY, has_symbol, is_open, symbol
+from lotbook.functions.trades import LOG_DAY, MONEY, has_symbol, is_closed, symbol
 from lotbook.schema import FIGURE, LEGS
 from lotbook.sources.datasets import read_trades
 
@@ -17,30 +19,38 @@ from lotbook.sources.datasets import read_trades
 LONG_TERM_MONTHS = 12
 
 
-def _sale(leg: int) -> Column:
-    """Null unless the leg has a price, an amount, and a date that is not before the entry."""
-    day, price, amount = (F.col(f"sell_shares_{part}_{leg}") for part in ("date", "price", "amount"))
-    return F.when((day >= F.col("entry_date")) & (price > 0) & (amount > 0), _movement(day, price, F.lit(0), amount))
+def _valid_shares(day: str, price: str, shares: str) -> Column:
+    """The shares of a purchase or sale that has a date, a price and an amount; else 0."""
+    is_valid = is_real_day(day) & (F.col(price) > 0) & (F.col(shares) > 0)
+    return F.when(is_valid, F.col(shares).cast("bigint")).otherwise(0)
 
 
-def _movement(day: Column, price: Column, bought: Column, sold: Column) -> Column:
-    return F.struct(day.alias("day"), price.alias("price"), bought.alias("bought"), sold.alias("sold"))
+def _movement(day: Column, price: str, **shares: Column) -> Column:
+    amounts = (shares.get(name, F.lit(0)).cast("bigint").alias(name) for name in ("bought", "sold", "own", "unsold"))
+    return F.struct(day.alias("day"), F.col(price).alias("price"), *amounts)
 
 
 def share_movements(trades: DataFrame) -> DataFrame:
-    """One row per purchase and sale: account_id, symbol, entry_price, day, price and the shares bought and sold.
+    """One row per valid purchase and sale: account_id, symbol, entry_price, day, price, and shares bought and sold.
 
-    A closed trade must be sold in full, and an open one must not be oversold.
+    ``own`` are those of the sold shares that the trade itself had bought by then and earlier legs had left. A
+    closed trade with shares left has one more row, on its last day, with those as ``unsold``.
     """
-    shares, sales = F.col("share_amount"), [_sale(leg) for leg in LEGS]
-    sold = sum(F.coalesce(sale["sold"].cast("bigint"), F.lit(0)) for sale in sales)
-    is_purchase = has_symbol() & is_real_day("entry_date") & (F.col("entry_price") > 0) & (shares > 0)
-    purchase = _movement(F.col("entry_date"), F.col("entry_price"), shares, F.lit(0))
+    entry_date = F.col("entry_date")
+    left = bought = _valid_shares("entry_date", "entry_price", "share_amount")
+    movements, last_day = [_movement(entry_date, "entry_price", bought=bought)], entry_date
+    for leg in LEGS:
+        day, price, amount = (f"sell_shares_{part}_{leg}" for part in ("date", "price", "amount"))
+        sold = _valid_shares(day, price, amount)
+        in_time = F.when(F.col(day) >= entry_date, sold).otherwise(0)
+        movements.append(_movement(F.col(day), price, sold=sold, own=F.least(in_time, left)))
+        left, last_day = F.greatest(left - in_time, F.lit(0)), F.greatest(last_day, real_day(day))
+    movements.append(_movement(last_day, "entry_price", unsold=F.when(is_closed(), left).otherwise(0)))
     return (
-        trades.where(is_purchase & F.when(is_open(), sold <= shares).otherwise(sold == shares))
+        trades.where(has_symbol())
         .withColumn("symbol", symbol())
-        .select("account_id", "symbol", "entry_price", F.inline(F.array(purchase, *sales)))
-        .dropna(subset="day")
+        .select("account_id", "symbol", "entry_price", F.inline(F.array(*movements)))
+        .where("bought + sold + unsold > 0")
     )
 
 
@@ -48,7 +58,8 @@ def fifo_lot_matches(trades: DataFrame) -> DataFrame:
     """Each sale matched to the account's oldest shares of that stock, as tax reports need it.
 
     The log credits a sale to its own purchase instead, so the two differ wherever trades overlap. A day's
-    purchases form one lot at their mean price, and so do its sales.
+    purchases form one lot at their mean price, and so do its sales. The status is matched; held, for shares
+    that were never sold; or uncovered, for shares sold beyond what the account held that day.
 
     Number the shares in the order in which they were bought: they are sold in that order too. Cutting that
     sequence wherever a day's purchases or sales end gives the matches, without pairing any rows.
@@ -60,23 +71,32 @@ def fifo_lot_matches(trades: DataFrame) -> DataFrame:
         mean_price = (F.sum(F.col(side) * F.col("price")) / F.sum(side)).cast(FIGURE)
         return F.when(F.sum(side) > 0, F.struct("day", mean_price.alias("price")))
 
+    by_day = holding.orderBy("day")
     days = (
         share_movements(trades)
         .groupBy("account_id", "symbol", "day")
         .agg(*(F.sum(side).alias(side) for side in sides), *(lot(side).alias(f"{side}_lot") for side in sides))
-        .withColumns({side: F.sum(side).over(holding.orderBy("day")) for side in sides})
+        .withColumns({side: F.sum(side).over(by_day) for side in sides})
+        # The sales that found no shares so far are the most by which sales have ever exceeded purchases.
+        .withColumn("short", F.greatest(F.max(F.col("sold") - F.col("bought")).over(by_day), F.lit(0)))
+        .withColumn("uncovered", F.col("short") - F.lag("short", 1, 0).over(by_day))
     )
-    ends = (F.expr(f"named_struct('side', '{side}', 'last_share', {side}, 'lot', {side}_lot)") for side in sides)
-    cuts = days.select("account_id", "symbol", F.inline(F.array(*ends))).dropna(subset="lot")
-
-    downwards = holding.orderBy(F.desc("last_share"))
+    ends = """stack(3, 'bought', bought, NULL, bought_lot, 'sold', sold - short, NULL, sold_lot,
+        'uncovered', NULL, uncovered, IF(uncovered > 0, sold_lot, NULL)) AS (side, last_share, uncovered, lot)"""
+    cuts = days.selectExpr("account_id", "symbol", ends).dropna(subset="lot")
+
+    # Of several days whose sales end at one share, the first sold it, and the others found none.
+    downwards = holding.orderBy(F.desc_nulls_last("last_share"), F.desc("lot.day"))
+    lots = {side: F.last(F.when(F.col("side") == side, F.col("lot")), True).over(downwards) for side in sides}
+    is_covered = F.isnull("uncovered")
     pieces = cuts.select(
         "account_id",
         "symbol",
-        (F.col("last_share") - F.lead("last_share", 1, 0).over(downwards)).alias("shares"),
-        *(F.last(F.when(F.col("side") == side, F.col("lot")), True).over(downwards).alias(side) for side in sides),
-    )
-    return pieces.where((F.col("shares") > 0) & F.isnotnull("sold")).select(
+        F.coalesce("uncovered", F.col("last_share") - F.coalesce(F.lead("last_share").over(downwards), F.lit(0))),
+        F.when(is_covered, lots["bought"]),
+        F.when(is_covered, lots["sold"]).otherwise(F.col("lot")),
+    ).toDF("account_id", "symbol", "shares", *sides)
+    return pieces.where(F.col("shares") > 0).select(
         "account_id",
         "symbol",
         F.col("bought.day").alias("buy_date"),
@@ -86,35 +106,57 @@ def fifo_lot_matches(trades: DataFrame) -> DataFrame:
         F.col("sold.price").alias("sell_price"),
         F.expr("(sold.price - bought.price) * shares").cast(MONEY).alias("gain"),
         (F.col("sold.day") > F.add_months("bought.day", LONG_TERM_MONTHS)).alias("long_term"),
+        F.when(F.isnull("sold"), "held").when(F.isnull("bought"), "uncovered").otherwise("matched").alias("status"),
     )
 
 
-def monthly_return_on_capital(trades: DataFrame) -> DataFrame:
+def monthly_return_on_capital(trades: DataFrame, day: dt.date | str = LOG_DAY) -> DataFrame:
     """Each month's realized profit in percent of the most that the account had invested during it, at cost.
 
-    Unlike a dollar return, this compares accounts of any size. A day's purchases count before its sales.
+    Unlike a dollar return, this compares accounts of any size. A day's purchases count before its sales. Months
+    in which capital was merely held have a row too, after the last movement up to the log's day.
+    ``unmatched_shares`` were sold without a purchase in their trade, or left in a closed one; they earn nothing.
     """
-    entry_price = F.col("entry_price")
+    entry_price = F.coalesce("entry_price", F.lit(0))
     days = (
         share_movements(trades)
         .groupBy("account_id", "day")
         .agg(
-            F.sum(F.col("bought") * entry_price).alias("invested"),
-            F.sum(F.col("sold") * entry_price).alias("released"),
-            F.sum(F.col("sold") * (F.col("price") - entry_price)).alias("profit"),
+            F.sum(F.col("bought") * entry_price).cast(MONEY).alias("invested"),
+            F.sum((F.col("own") + F.col("unsold")) * entry_price).cast(MONEY).alias("released"),
+            F.sum(F.col("own") * (F.col("price") - entry_price)).cast(MONEY).alias("profit"),
+            F.expr("sum(sold - own + unsold)").alias("unmatched"),
         )
     )
-    overnight = F.sum(F.col("invested") - F.col("released")).over(Window.partitionBy("account_id").orderBy("day"))
-    peak, profit = F.max("capital").cast(MONEY), F.sum("profit").cast(MONEY)
-    return (
-        days.withColumn("capital", overnight.cast(MONEY) + F.col("released"))
-        .groupBy("account_id", month_start("day").alias("month_of_date"))
+    account = Window.partitionBy("account_id")
+    overnight = F.sum(F.col("invested") - F.col("released")).over(account.orderBy("day")).cast(MONEY)
+    active = (
+        days.withColumn("overnight", overnight)
+        .groupBy("account_id", month_start("day").alias("month"))
         .agg(
-            peak.alias("peak_capital"),
-            profit.alias("realized_profit"),
-            percent(profit, peak).alias("return_percent"),
+            F.max(F.col("overnight") + F.col("released")).alias("peak"),
+            F.max_by("overnight", "day").alias("carried"),
+            F.sum("profit").alias("profit"),
+            F.sum("unmatched").alias("unmatched"),
         )
-        .withColumn("month_of_date", month_label("month_of_date"))
+    )
+    idle_until = F.coalesce(F.add_months(F.lead("month").over(account.orderBy("month")), -1), day_literal(day))
+    idle_months = F.when(F.col("carried") > 0, month_number(idle_until) - month_number(F.col("month")))
+    months = active.withColumn("idle", F.greatest(idle_months, F.lit(0))).select(
+        "*", F.explode(F.sequence(F.lit(0), "idle")).alias("later")
+    )
+
+    def figure(name: str, while_idle: Column | int) -> Column:
+        return F.when(F.col("later") == 0, F.col(name)).otherwise(while_idle)
+
+    peak, profit = figure("peak", F.col("carried")).cast(MONEY), figure("profit", 0).cast(MONEY)
+    return months.withColumn("month", F.add_months("month", "later")).select(
+        "account_id",
+        month_label("month").alias("month_of_date"),
+        peak.alias("peak_capital"),
+        profit.alias("realized_profit"),
+        percent(profit, peak).alias("return_percent"),
+        figure("unmatched", 0).alias("unmatched_shares"),
     )
 
 
@@ -123,6 +165,6 @@ def run_fifo_lot_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fifo_lot_matches(read_trades(spark, data_dir))
 
 
-def run_monthly_return_on_capital(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_monthly_return_on_capital(spark: SparkSession, data_dir: str, day: str = LOG_DAY) -> DataFrame:
     """Give each account's monthly profit in percent of the capital that it used."""
-    return monthly_return_on_capital(read_trades(spark, data_dir))
+    return monthly_return_on_capital(read_trades(spark, data_dir), day)

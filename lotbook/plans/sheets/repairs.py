@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from lotbook.functions.cells import SERIAL_EPOCH, fits_column, is_blank
+from lotbook.functions.cells import SERIAL_EPOCH, fits_column, is_blank, serial_to_timestamp
+from lotbook.functions.dates import is_real_day
+from lotbook.functions.trades import EXIT_DATE, OPEN_MARK
 from lotbook.operators.joins import join_lookup
 from lotbook.plans.sheets.audits import sheet_header_drift
 from lotbook.plans.sheets.records import ROW_KEY, sheet_records, typed_trades
@@ -15,6 +17,9 @@ from lotbook.sources.datasets import read_table
 
 SECONDS_PER_DAY = 86_400
 
+# The serials that say that a trade is open: 0, and the open mark itself.
+OPEN_SERIALS = 0, 25_569
+
 
 class Slip(NamedTuple):
     """A way to mistype a cell of certain column types, and how to rewrite it as a number or an ISO time."""
@@ -33,13 +38,15 @@ SLIPS = (
     Slip("thousands_separator", (SHARES,), r"(\d{1,3}),(\d{3})(?:,(\d{3}))?", "$1$2$3"),
     Slip("unit", (SHARES,), r"(\d{1,9}) ?sh(?:ares?)?", "$1"),
     Slip("date_as_text", (DAY, TIME), r"([12]\d{3})-?(\d\d)-?(\d\d)( \d\d:\d\d(?::\d\d)?)?", "$1-$2-$3$4"),
+    Slip("padding", (TIME,), r"\s*\+?(\d{1,6}(?:\.\d+)?)\s*", "$1"),
 )
 
 
 def realigned_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
     """The typed trade log, with the cells of shifted sheets found by their header label instead of by position.
 
-    ``lost_cells`` names the columns that a shift pushed out of the fetched range; they are typed as blank.
+    ``lost_cells`` names the columns that a shift pushed out of the fetched range; they are typed as blank. A
+    trade that lost its close time but has an exit date is closed all the same, at an unknown time.
     """
     is_shifted = F.isnotnull("sources")
     by_label = F.transform("sources", lambda source: F.element_at("cells", source))
@@ -52,7 +59,9 @@ def realigned_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
     )
     records = sheet_records(aligned, "account_id", "lost_cells", "cells")
     unpacked = records.withColumns({name: F.get("cells", index) for index, name in enumerate(KEPT_CELLS)})
-    return typed_trades(unpacked, *ROW_KEY, "lost_cells")
+    has_exited = F.col("lost_cells").contains("sell_datetime") & is_real_day(EXIT_DATE)
+    close = F.when(has_exited, None).otherwise(F.col("sell_datetime"))
+    return typed_trades(unpacked, *ROW_KEY, "lost_cells").withColumn("sell_datetime", close)
 
 
 def _shifted_layouts(sheet_rows: DataFrame) -> DataFrame:
@@ -72,16 +81,24 @@ def _shifted_layouts(sheet_rows: DataFrame) -> DataFrame:
     return shifted.select("sheet_id", F.transform(positions, source).alias("sources"))
 
 
+def _is_lost(name: str) -> Column:
+    """A close time is also lost if its text sorts before '0', as with a leading space: the trade then reads as open."""
+    if TRADES[name].dataType != TIME:
+        return ~is_blank(name) & ~fits_column(name)
+    reads_as_open = serial_to_timestamp(name) == F.expr(OPEN_MARK)
+    return ~is_blank(name) & reads_as_open & ~(fits_column(name) & F.col(name).try_cast("double").isin(*OPEN_SERIALS))
+
+
 def cell_repair_suggestions(sheet_rows: DataFrame) -> DataFrame:
     """Every filled cell that typing would lose and, for a known slip, the number or serial that it should hold."""
-    lost = F.array(*(F.when(~is_blank(name) & ~fits_column(name), F.col(name)) for name in NUMERIC_CELLS))
+    lost = F.array(*(F.when(_is_lost(name), F.col(name)) for name in NUMERIC_CELLS))
     cells = sheet_rows.select(*ROW_KEY, F.posexplode(lost).alias("position", "cell")).dropna(subset="cell")
     column, text = F.col("column_name"), F.trim("cell")
 
     def repair(slip: Slip) -> Column:
         whole_cell = rf"^{slip.pattern}\z"
         meant = F.regexp_replace(text, whole_cell, slip.meant)
-        value = _serial_of(meant) if TIME in slip.types else meant.cast("double")
+        value = _serial_of(meant) if DAY in slip.types else meant.cast("double")
         is_of_type = column.isin([name for name in NUMERIC_CELLS if TRADES[name].dataType in slip.types])
         found = F.struct(F.lit(slip.name).alias("slip"), value.alias("suggestion"))
         return F.when(is_of_type & text.rlike(whole_cell), found)

@@ -4,7 +4,7 @@ import datetime as dt
 
 from lotbook import schema
 from lotbook.plans.sheets.repairs import cell_repair_suggestions, realigned_sheet_rows
-from tests.support import frame, tuples
+from tests.support import OPEN, frame, tuples
 
 LABELS = [f"Label {position}" for position in range(len(schema.SHEET_CELLS))]
 RECORD = ["7", "", "AAA", "10", "", "44508", "12.5"]
@@ -20,6 +20,8 @@ MISTYPED = {
     ("entry_date", "20211108"): ("date_as_text", 44508),
     ("entry_date", "2021-02-30"): ("date_as_text", None),
     ("sell_datetime", "2021-11-08 18:00"): ("date_as_text", 44508.75),
+    ("sell_datetime", " 43676.43920"): ("padding", 43676.4392),
+    ("sell_datetime", "-3"): (None, None),
     ("trade_id", "12b"): (None, None),
 }
 
@@ -45,6 +47,13 @@ def test_cells_follow_their_labels(spark):
     assert found == [(None, *trade)] * 5 + [("sell_datetime", *trade)]
 
 
+def test_a_trade_that_lost_its_close_time_is_closed_if_it_has_an_exit_date(spark):
+    exited = [dict(zip(schema.SHEET_CELLS, RECORD), sell_shares_date_3="44510").get(name) for name in schema.SHEET_CELLS]
+    rows = [*_sheet(1, LABELS), *_sheet(2, LABELS), *_sheet(3, ["Inserted", *LABELS], ["x", *RECORD], ["x", *exited])]
+    typed = realigned_sheet_rows(frame(spark, rows, schema.SHEET_ROWS)).orderBy("row_no")
+    assert tuples(typed.select("sell_shares_date_3", "sell_datetime")) == [(None, OPEN), (dt.date(2021, 11, 10), None)]
+
+
 def test_only_unambiguous_slips_get_a_suggestion(spark):
     rows = [{"sheet_id": 1, "row_no": at, "market_cap": "2", name: cell} for at, (name, cell) in enumerate(MISTYPED, 1)]
     found = tuples(cell_repair_suggestions(frame(spark, rows * 2, schema.SHEET_ROWS)).orderBy("row_no"))
