@@ -1,10 +1,5 @@
--- uses: trade_figures, trade_legs
+-- uses: fills
 SELECT symbol, price_date, count(*) AS fills, sum(amount)::BIGINT AS shares, min(price)::DECIMAL(8, 4) AS lowest_price,
     median(price::DECIMAL(9, 5)) AS median_price, max(price)::DECIMAL(8, 4) AS highest_price
-FROM (
-    SELECT symbol, entry_date AS price_date, entry_price AS price, share_amount AS amount FROM trade_figures
-    UNION ALL
-    SELECT symbol, sell_date, sell_price, sell_amount FROM trade_legs
-)
-WHERE symbol IS NOT NULL AND year(price_date) >= 1900 AND price > 0 AND amount > 0
+FROM fills
 GROUP BY symbol, price_date

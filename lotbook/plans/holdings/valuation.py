@@ -1,19 +1,25 @@
 """What open positions are worth.
 
-The logs hold no quotes, but every purchase and sale of any account shows a price. The median of a day's fills
-stands in for the market's price, since slipped decimal points would drag a mean along.
+Where the market feed lacks a stock, every purchase and sale of any account still shows a price. The median of such
+fills stands in for the market's price, since slipped decimal points would drag a mean along.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.functions.dates import is_real_day
-from lotbook.functions.trades import has_symbol, is_open, shares_sold, symbol
+from lotbook.functions.dates import day_literal, is_real_day
+from lotbook.functions.trades import LOG_DAY, MONEY, has_symbol, is_open, shares_sold, symbol
 from lotbook.operators.joins import join_lookup
 from lotbook.operators.quantiles import median, value_ranks
+from lotbook.operators.ranking import last_per_key, top_per_key
+from lotbook.plans.market.quotes import MAX_QUOTE_AGE_DAYS, read_quotes
 from lotbook.schema import LEGS
 from lotbook.sources.datasets import read_trades
 
+LAST_FILLS = 5
+
 # The day, price and number of shares of a trade's purchase and of each of its sales.
 _FILL_COLUMNS = (
     ("entry_date", "entry_price", "share_amount"),
@@ -34,10 +40,11 @@ def _fills(trades: DataFrame) -> DataFrame:
     )
 
 
-def _day_prices(fills: DataFrame) -> DataFrame:
+def daily_fill_prices(trades: DataFrame) -> DataFrame:
+    """Per stock and day, how much all accounts bought and sold, and at which prices."""
     stock_day = ["symbol", "price_date"]
     return (
-        value_ranks(fills, stock_day, "price", F.sum("shares").alias("shares"))
+        value_ranks(_fills(trades), stock_day, "price", F.sum("shares").alias("shares"))
         .groupBy(*stock_day)
         .agg(
             F.sum("rows_at").alias("fills"),
@@ -49,19 +56,23 @@ def _day_prices(fills: DataFrame) -> DataFrame:
     )
 
 
-def daily_fill_prices(trades: DataFrame) -> DataFrame:
-    """Per stock and day, how much all accounts bought and sold, and at which prices."""
-    return _day_prices(_fills(trades))
+def _last_prices(trades: DataFrame, quotes: DataFrame, day: dt.date | str) -> DataFrame:
+    """Per symbol, its last close if that is recent, and the prices of its last few fills in ascending order."""
+    then = day_literal(day)
+    recent = quotes.where(F.col("quote_date").between(then - MAX_QUOTE_AGE_DAYS, then))
+    closes = last_per_key(recent, ["symbol"], ["quote_date"]).select("symbol", "quote_date", "close_price")
+    earlier = _fills(trades).where(F.col("price_date") <= then)
+    fills = top_per_key(earlier, ["symbol"], [F.desc("price_date"), F.desc("shares"), "price"], LAST_FILLS)
+    prices = F.sort_array(F.collect_list("price")).alias("fill_prices"), F.max("price_date").alias("fill_date")
+    return fills.groupBy("symbol").agg(*prices).join(closes, "symbol", "full")
 
 
-def open_position_valuation(trades: DataFrame) -> DataFrame:
-    """Each open trade with shares left, valued at its stock's median price on the last day with any fill.
+def open_position_valuation(trades: DataFrame, quotes: DataFrame, day: dt.date | str = LOG_DAY) -> DataFrame:
+    """Each open trade with shares left, valued on a day at its stock's recent close, or else by its last fills.
 
-    ``below_stop`` marks positions that should have been sold by now.
+    Of those, ``fills`` in number, the median counts. An even number leaves a range between the middle two, and
+    the price in it that is nearest to the entry is taken. ``below_stop`` marks what should have been sold by now.
     """
-    fills = _fills(trades)
-    last_days = fills.groupBy("symbol").agg(F.max("price_date").alias("price_date"))
-    last_prices = _day_prices(join_lookup(fills, last_days, last_days.columns, "left_semi"))
     positions = trades.where(is_open()).select(
         "trade_id",
         "account_id",
@@ -70,13 +81,18 @@ def open_position_valuation(trades: DataFrame) -> DataFrame:
         "entry_price",
         "initial_stop_loss",
     )
-    left, price = F.col("shares_left"), F.col("last_price")
-    quotes = last_prices.select("symbol", "price_date", F.col("median_price").alias("last_price"))
-    return join_lookup(positions.where(left > 0), quotes, ["symbol"]).withColumns(
-        {
-            "unrealized_profit": ((price - F.col("entry_price")) * left).cast("decimal(28,5)"),
-            "below_stop": price < F.col("initial_stop_loss"),
-        }
+    left, is_quoted, price_date = F.col("shares_left"), F.isnotnull("close_price"), F.coalesce("quote_date", "fill_date")
+    lower, upper = (F.expr(f"fill_prices[int((size(fill_prices) - {back}) DIV 2)]") for back in (1, 0))
+    price = F.coalesce("close_price", F.when(lower.isNotNull(), F.greatest(lower, F.least(upper, "entry_price"))))
+    return join_lookup(positions.where(left > 0), _last_prices(trades, quotes, day), ["symbol"]).select(
+        *positions.columns,
+        price_date.alias("price_date"),
+        price.alias("last_price"),
+        ((price - F.col("entry_price")) * left).cast(MONEY).alias("unrealized_profit"),
+        (price < F.col("initial_stop_loss")).alias("below_stop"),
+        F.when(is_quoted, "quote").when(lower.isNotNull(), "fills").alias("price_source"),
+        F.when(~is_quoted, F.array_size("fill_prices")).alias("fills"),
+        F.datediff(day_literal(day), price_date).alias("price_age_days"),
     )
 
 
@@ -85,6 +101,6 @@ def run_daily_fill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_fill_prices(read_trades(spark, data_dir))
 
 
-def run_open_position_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_open_position_valuation(spark: SparkSession, data_dir: str, day: str = LOG_DAY) -> DataFrame:
     """Value open trades at the last known price, and flag those below their stop."""
-    return open_position_valuation(read_trades(spark, data_dir))
+    return open_position_valuation(read_trades(spark, data_dir), read_quotes(spark, data_dir), day)

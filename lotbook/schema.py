@@ -74,6 +74,9 @@ TRADE_EDITS = StructType(
 )
 STOCK_SECTORS = _struct(stock_id=ID, ticker=TEXT, sector=TEXT, industry=TEXT)
 SECTOR_SUBMISSIONS = _struct(submission_id=ID, submitted_at=TIME, ticker=TEXT, sector=TEXT, industry=TEXT)
+STOCK_QUOTES = _struct(
+    quote_id=ID, ticker=TEXT, quote_date=DAY, low_price=FIGURE, high_price=FIGURE, close_price=FIGURE
+)
 
 TABLES = {
     "trades": TRADES,
@@ -82,6 +85,7 @@ TABLES = {
     "trade_edits": TRADE_EDITS,
     "stock_sectors": STOCK_SECTORS,
     "sector_submissions": SECTOR_SUBMISSIONS,
+    "stock_quotes": STOCK_QUOTES,
 }
 
 

@@ -138,8 +138,26 @@ def _sector_submissions(draw: random.Random) -> list[dict]:
     ]
 
 
+def _stock_quotes(draw: random.Random) -> list[dict]:
+    """Days with several rows and long gaps, around the trades and around the log's day."""
+
+    def quote(quote_id: int) -> dict:
+        first, days = draw.choice([(dt.date(2021, 9, 25), 170)] * 9 + [(dt.date(2022, 12, 10), 30)])
+        close = Decimal(draw.choice(["8", "9", "9.5", "9.75", "10", "10", "10.5", "11", "20"]))
+        return {
+            "quote_id": quote_id,
+            "ticker": draw.choice(["AAA", draw.choice(LISTED[:-2]), draw.choice(TICKERS)]),
+            "quote_date": _mostly(draw, first + dt.timedelta(draw.randrange(days)), [None, dt.date(1899, 12, 30)], 0.04),
+            "low_price": _mostly(draw, close - Decimal(draw.choice(["0", "0.25"])), [None, 0, close + 1], 0.08),
+            "high_price": _mostly(draw, close + Decimal(draw.choice(["0", "0.5"])), [None, close - 1], 0.05),
+            "close_price": _mostly(draw, close, [None, 0, close * 10], 0.05),
+        }
+
+    return list(map(quote, draw.sample(range(800), 800)))
+
+
 def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
-    """Rows come in random order. In every table but the sector table some are repeated, and one very often."""
+    """Rows come in random order. In every table without a unique id some are repeated, and one very often."""
     draw = random.Random(seed)
     trades = [odd_trade(draw) for _ in range(600)]
     tables = {
@@ -157,6 +175,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         {"stock_id": 3 * at, "ticker": ticker, "sector": sectors[at % 4], "industry": ["Tools", "Toys", "Tea"][at % 3]}
         for at, ticker in enumerate(LISTED)
     ]
+    tables["stock_quotes"] = _stock_quotes(draw)
     return tables
 
 

@@ -4,9 +4,11 @@ import datetime as dt
 import random
 from collections import Counter, deque
 
+from lotbook import schema
 from lotbook.plans.accounts.books import fifo_lot_matches, monthly_return_on_capital
 from lotbook.plans.accounts.consistency import performance_persistence, results_after_losing_days
 from lotbook.plans.holdings.valuation import open_position_valuation
+from lotbook.plans.market.quotes import daily_quotes
 from tests.support import OPEN, frame, tuples
 
 
@@ -23,34 +25,68 @@ def sold(trade: dict, price, day) -> dict:
 def test_a_sale_takes_the_oldest_shares_even_from_another_trade(spark):
     held = bought(10, 5, "2020-03-01")
     turned = sold(bought(15, 8, "2021-02-01", ticker=" a"), 9, "2021-03-02")
-    oversold = {**sold(bought(1, 1, "2019-01-01"), 2, "2019-01-02"), "sell_shares_amount_3": 2}
-    matches = fifo_lot_matches(frame(spark, [held, turned, oversold])).orderBy("buy_date")
-    assert tuples(matches.select("shares", "buy_price", "gain", "long_term")) == [(10, 5, 40, True), (5, 8, 5, False)]
+    matches = fifo_lot_matches(frame(spark, [held, turned])).orderBy("buy_date", "shares")
+    assert tuples(matches.select("shares", "buy_price", "gain", "long_term", "status")) == [
+        (10, 5, 40, True, "matched"),
+        (5, 8, 5, False, "matched"),
+        (10, 8, None, None, "held"),
+    ]
 
 
 def test_lot_matches_equal_those_of_a_queue_of_single_shares(cluster):
+    """Most of these trades sell more or fewer shares than they bought, and some before they bought any."""
     draw, start = random.Random(0), dt.date(2021, 1, 1)
-    entries = [bought(draw.choice([1, 2, 5]), 10, start + dt.timedelta(draw.randrange(30))) for _ in range(80)]
-    trades = [sold(entry, 11, entry["entry_date"] + dt.timedelta(draw.randrange(9))) for entry in entries]
-    queue = deque(sorted(trade["entry_date"] for trade in trades for _ in range(trade["share_amount"])))
-    sales = sorted(trade["sell_shares_date_3"] for trade in trades for _ in range(trade["share_amount"]))
-    expected = Counter((queue.popleft(), day) for day in sales)
+    entries = [bought(draw.choice([1, 2, 5]), 10, start + dt.timedelta(draw.randrange(60))) for _ in range(80)]
+    trades = [
+        sold(entry, 11, entry["entry_date"] + dt.timedelta(draw.randrange(-4, 5)))
+        | {"sell_shares_amount_3": draw.choice([1, 2, 5])}
+        for entry in entries
+    ]
+    purchases = [(trade["entry_date"], False) for trade in trades for _ in range(trade["share_amount"])]
+    sales = [(trade["sell_shares_date_3"], True) for trade in trades for _ in range(trade["sell_shares_amount_3"])]
+    queue, expected = deque(), Counter()
+    for day, is_sale in sorted(purchases + sales):
+        if is_sale:
+            expected[queue.popleft() if queue else None, day] += 1
+        else:
+            queue.append(day)
+    expected.update((day, None) for day in queue)
     found = fifo_lot_matches(frame(cluster, trades)).select("buy_date", "sell_date", "shares")
-    assert sorted(tuples(found)) == sorted((*days, shares) for days, shares in expected.items())
+    assert Counter(tuples(found)) == Counter((*days, shares) for days, shares in expected.items())
+    assert any(buy is None for buy, _ in expected)
+
+
+def test_idle_months_and_shares_that_do_not_add_up_are_shown(spark):
+    short = {**sold(bought(100, 10, "2021-01-20"), 12, "2021-04-03"), "sell_shares_amount_3": 99}
+    months = monthly_return_on_capital(frame(spark, [short, bought(1, 7, "2021-07-31")]), "2021-08-01")
+    assert sorted(tuples(months.select("month_of_date", "peak_capital", "realized_profit", "unmatched_shares"))) == [
+        *((f"2021-0{month}", 1000, 0, 0) for month in (1, 2, 3)),
+        ("2021-04", 1000, 198, 1),
+        *((f"2021-0{month}", 7, 0, 0) for month in (7, 8)),
+    ]
 
 
 def test_capital_carried_into_a_month_and_used_within_a_day_counts(spark):
     carried = sold(bought(10, 10, "2021-01-20"), 12, "2021-02-03")
     day_trade = sold(bought(30, 10, "2021-02-03"), 11, "2021-02-03")
     months = monthly_return_on_capital(frame(spark, [carried, day_trade])).drop("account_id")
-    assert sorted(tuples(months)) == [("2021-01", 100, 0, 0), ("2021-02", 400, 50, 12.5)]
+    assert sorted(tuples(months)) == [("2021-01", 100, 0, 0, 0), ("2021-02", 400, 50, 12.5, 0)]
 
 
-def test_a_slipped_decimal_point_does_not_move_the_valuation(spark):
+def test_a_slipped_last_fill_does_not_move_the_valuation(spark):
     position = bought(10, 10, "2021-01-04", initial_stop_loss="9.5", sell_shares_amount_1=4)
-    others = [sold(bought(1, 12, "2021-01-05", account_id=2), price, "2021-01-08") for price in ("8.9", 9, 91)]
-    valued = open_position_valuation(frame(spark, [position, *others]))
-    assert tuples(valued.select("shares_left", "last_price", "unrealized_profit", "below_stop")) == [(6, 9, -6, True)]
+    others = [sold(bought(1, 9, "2021-01-05", account_id=2), *sale) for sale in (("8.9", "2021-01-07"), (91, "2021-01-08"))]
+    lone = [bought(1, 10, "2021-01-04", ticker="B"), bought(1, 100, "2021-01-09", ticker="B", sell_datetime=None)]
+    prices = dict.fromkeys(["low_price", "high_price", "close_price"], 12)
+    feed = [{"quote_id": at, "ticker": "AC"[at], "quote_date": f"2021-01-0{2 + at}", **prices} for at in (0, 1)]
+    trades = frame(spark, [position, *others, *lone, bought(1, 10, "2021-01-04", ticker="C")])
+    valued = open_position_valuation(trades, daily_quotes(frame(spark, feed, schema.STOCK_QUOTES)), "2021-01-10")
+    shown = "last_price", "unrealized_profit", "below_stop", "price_source", "fills", "price_age_days"
+    assert tuples(valued.orderBy("symbol").select(*shown)) == [
+        (9, -6, True, "fills", 5, 2),
+        (10, 0, None, "fills", 2, 1),
+        (12, 2, None, "quote", None, 7),
+    ]
 
 
 def test_only_losses_before_the_day_of_entry_count(spark):
