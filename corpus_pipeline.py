@@ -12,7 +12,7 @@ from lotbook.llm import packing
 from lotbook.llm.decontamination import drop_contaminated
 from lotbook.llm.near_duplicates import drop_near_duplicates
 from lotbook.llm.quality import fit_on_labels, keep_good
-from lotbook.llm.secrets import mask_secrets
+from lotbook.llm.secret_scan import mask_secrets
 from lotbook.llm.tables import read_benchmark, read_documents, read_labels
 from lotbook.llm.tokens import tokenizer_file
 from lotbook.session import staged

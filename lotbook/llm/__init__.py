@@ -1,5 +1,5 @@
 """Operators that turn a raw text corpus into training data: filtering, deduplication, scanning and packing.
 
 An operator takes a DataFrame with ``doc_id`` and ``text`` and leaves the choice of tables to its caller. The job
-``run_NAME(spark, data_dir)`` beside it applies it to a data folder. Nothing else in the library depends on this package.
+``run_NAME(spark, data_dir)`` beside it applies it to a data folder. Nothing else in the library needs this package.
 """

@@ -5,11 +5,10 @@ benchmark too large for one broadcast is searched block by block, each pass addi
 """
 
 from collections import defaultdict
-from collections.abc import Callable
 from functools import partial
 
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.llm.batches import per_text
@@ -74,10 +73,8 @@ def _search(tables: Broadcast, text: bytes, earlier: dict | None = None) -> tupl
     return len(words), sum(end - start for start, end in hits), hits, sorted(item_ids), bool(hits)
 
 
-def _searched(
-    docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, use: Callable[[DataFrame, Column], DataFrame]
-) -> DataFrame:
-    """What ``use`` makes of the rows and the struct of their finds."""
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> tuple[DataFrame, str]:
+    """The rows with one more column, a struct of their finds, and its name."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
     spark, name = docs.sparkSession, unused_name(docs, "finds")
@@ -87,7 +84,7 @@ def _searched(
         # Storing the rows between passes keeps one block at a time in an executor's memory.
         rows, finds = (staged(docs), search(text, F.col(name))) if number else (docs, search(text))
         docs = with_fields(rows, F.struct(finds.alias(name)))
-    return use(docs, F.col(name)).drop(name)
+    return docs, name
 
 
 def find_contamination(
@@ -103,14 +100,16 @@ def find_contamination(
     item_id is listed as '', and items with one id count once. Texts of any length are read whole, and repeated
     rows get equal results.
     """
-    return _searched(docs, benchmark, window, block_bytes, with_fields)
+    rows, finds = _searched(docs, benchmark, window, block_bytes)
+    return with_fields(rows, F.col(finds)).drop(finds)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with their own columns."""
-    return _searched(docs, benchmark, window, block_bytes, lambda rows, finds: rows.where(~finds["contaminated"]))
+    rows, finds = _searched(docs, benchmark, window, block_bytes)
+    return rows.where(~F.col(finds)["contaminated"]).drop(finds)
 
 
 def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

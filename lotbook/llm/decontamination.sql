@@ -17,7 +17,8 @@ WITH texts AS (
     SELECT item_id, len(ahead) AS width, ahead AS passage
     FROM passages WHERE item_id IS NOT NULL AND len(ahead) = least(n_words, 10)
 ), tried AS (
-    SELECT doc_id, start, ahead[:width] AS passage FROM passages, (SELECT DISTINCT width FROM windows) WHERE item_id IS NULL
+    SELECT doc_id, start, ahead[:width] AS passage
+    FROM passages, (SELECT DISTINCT width FROM windows) WHERE item_id IS NULL
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
     FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM tried JOIN windows USING (passage))

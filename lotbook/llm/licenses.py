@@ -68,10 +68,10 @@ def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     digests = known.select(canonical_digest(text_or_empty()).alias("digest"), "license").dropna().distinct()
     lines = F.col("lines")
     by_scope = {"text": F.array(lines), "paragraph": F.split(lines, r"\n{2,}"), "line": F.split(lines, "\n")}
-    scopes = F.array(*(F.struct(F.lit(scope).alias("scope"), units.alias("units")) for scope, units in by_scope.items()))
+    scopes = (F.struct(F.lit(scope).alias("scope"), units.alias("units")) for scope, units in by_scope.items())
     units = (
         docs.select("doc_id", _canonical_lines(text_or_empty()).alias("lines"))
-        .select("doc_id", F.inline(scopes))
+        .select("doc_id", F.inline(F.array(*scopes)))
         .select("doc_id", "scope", F.posexplode(F.transform("units", _digest)).alias("position", "digest"))
     )
     return join_lookup(units, digests, ["digest"], "inner")

@@ -11,6 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from itertools import zip_longest
 from operator import add
 
 import numpy as np
@@ -96,7 +97,8 @@ def _sample_words(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFra
 
     def described(text: str) -> tuple:
         words = _distinct_words(text)
-        family = min(map(xxhash.xxh3_64_digest, map(b" ".join, zip(words, words[1:], words[2:]))), default=text.encode())
+        shingles = map(b" ".join, zip_longest(words, words[1:], words[2:], fillvalue=b""))
+        family = min(map(xxhash.xxh3_64_digest, shingles), default=b"")
         return family, [word for word in map(bytes.decode, words) if len(word) <= _MAX_WORD_CHARS]
 
     verdicts = _verdicts(labels)

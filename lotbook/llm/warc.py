@@ -44,11 +44,11 @@ _BYTES_PER_ROW = 500
 
 def _with_originals(pages: DataFrame, stage: Stage, min_revisit_bytes: int) -> DataFrame:
     """Each page with the one that it revisits, if any. Only the digests of payloads are grouped."""
-    payload = text_or_empty("html").cast("binary")
-    digest = F.when(F.octet_length(payload) >= min_revisit_bytes, F.sha2(payload, 256))
-    keyed = pages.select(long_id("page_id"), F.col("url").cast("string"), payload.alias("payload"), digest.alias("digest"))
+    payloads = pages.select(long_id("page_id"), "url", text_or_empty("html").cast("binary").alias("payload"))
+    digest = F.when(F.octet_length("payload") >= min_revisit_bytes, F.sha2("payload", 256))
+    keyed = payloads.withColumn("digest", digest)
     page = F.struct(F.col("page_id").isNull().alias("comes_last"), "page_id", "url")
-    groups = keyed.dropna(subset="digest").groupBy("digest").agg(F.min(page).alias("first"), F.count("*").alias("pages"))
+    groups = keyed.groupBy("digest").agg(F.min(page).alias("first"), F.count("digest").alias("pages"))
     joined = join_dimension(keyed, stage(groups.where(F.col("pages") > 1).select("digest", "first")), ["digest"])
     return joined.select("page_id", "url", "payload", F.when(F.col("first") != page, F.col("first")).alias("original"))
 

@@ -57,7 +57,8 @@ class WindowSearch:
             shift = shifts[_hash(words, end, block) % slots]
             if not shift:
                 for number, width, first_byte, last_byte in self._bucket(_hash(words, end, self._shortest)):
-                    if width <= end and b" ".join(words[end - width : end]) == self._items[number][first_byte:last_byte]:
+                    window = self._items[number][first_byte:last_byte]
+                    if width <= end and b" ".join(words[end - width : end]) == window:
                         yield number, end - width, end
             end += shift or 1
 

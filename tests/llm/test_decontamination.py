@@ -7,7 +7,7 @@ import pytest
 from lotbook.llm import wu_manber
 from lotbook.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination, run_decontamination
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, corpus_sql, documents, prose
-from tests.support import assert_same, dicts, tuples
+from tests.support import assert_same, dicts
 
 
 def benchmark(spark, items):
@@ -31,7 +31,9 @@ def test_the_search_finds_exactly_the_occurrences(window, shortest):
         items = [draw.choices(alphabet, k=draw.randint(shortest, 14)) for _ in range(draw.randint(1, 4))]
         words = [word for item in items for word in [*draw.choices(alphabet, k=draw.randrange(12)), *item]]
         search = wu_manber.WindowSearch(dict(enumerate(map(b" ".join, items))), window)
-        expected = [(at, *span) for at, item in enumerate(items) for span in occurrences_by_brute_force(words, item, window)]
+        expected = [
+            (at, *span) for at, item in enumerate(items) for span in occurrences_by_brute_force(words, item, window)
+        ]
         assert sorted(search.occurrences(words)) == sorted(expected)
 
 
@@ -48,17 +50,23 @@ def test_finds_equal_those_of_brute_force_in_any_number_of_blocks(spark, block_b
     question = prose(1, 30).split()
     items = [(10, " ".join(question)), (9, " ".join(question[5:20])), (9, "Two, words"), (None, "WORD"), (3, None)]
     items += [(4, "?!"), (5, LONG_TEXT[-200:]), (6, "ΟΔΟΣ"), (7, "οδος"), (7, "οδος")]
-    texts = [" ".join(question[:9]), "\n--".join(question[3:16]), "so two...WORDS!", "two swords", "two words two words"]
+    texts = [
+        " ".join(question[:9]), "\n--".join(question[3:16]), "so two...WORDS!", "two swords", "two words two words"
+    ]
     rows = [*enumerate(texts), *ODD_ROWS]
 
     def by_brute_force(text: str | None) -> tuple:
         words = words_of(text)
-        spans = [(item_id, span) for item_id, item in items for span in occurrences_by_brute_force(words, words_of(item), 10)]
+        spans = [
+            (item_id, span) for item_id, item in items for span in occurrences_by_brute_force(words, words_of(item), 10)
+        ]
         names = sorted({"" if item_id is None else str(item_id) for item_id, _ in spans})
         return len(words), len({at for _, span in spans for at in range(*span)}), tuple(names), bool(spans)
 
     found = dicts(find_contamination(documents(spark, rows), benchmark(spark, items), block_bytes=block_bytes))
-    results = ((row["doc_id"], row["n_words"], row["n_hit"], tuple(row["item_ids"]), row["contaminated"]) for row in found)
+    results = (
+        (row["doc_id"], row["n_words"], row["n_hit"], tuple(row["item_ids"]), row["contaminated"]) for row in found
+    )
     assert Counter(results) == Counter((doc_id, *by_brute_force(text)) for doc_id, text in rows)
 
 

@@ -68,7 +68,7 @@ def test_the_job_agrees_with_sql(spark, sample_dir):
 
 def test_tiles_hold_each_open_pair_once_and_stay_small(cluster):
     members = cluster.range(330).selectExpr(
-        "IF(id < 325, 1L, 2L) AS group", "id AS doc_id", "0 AS variant", "9L AS n_shingles", "IF(id < 300, 0, id) AS label"
+        "id DIV 325 AS group", "id AS doc_id", "0 AS variant", "9L AS n_shingles", "IF(id < 300, 0, id) AS label"
     )
     tiled = tiles.in_tiles(members, staged, block_texts=20)
 

@@ -11,10 +11,13 @@ from tests.support import dicts, tuples
 
 
 def write_tables(spark, folder, rows) -> None:
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
-    labels = [(doc_id, 1) for doc_id, _ in rows if doc_id != 104]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, prose(500, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
+        "labels": documents(spark, rows).where("doc_id <> 104").selectExpr("doc_id", "1 AS quality"),
+        "benchmark": documents(spark, [(1, prose(500, 30))]).withColumnRenamed("doc_id", "item_id"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):

@@ -27,7 +27,9 @@ def figures_by_hand(text: str | None) -> tuple:
 def test_base_figures_equal_those_counted_by_hand(spark):
     distinct = [f"w{at}" for at in range(60)]
     texts = ["a a a", "a a a a", "a b\nc a b c", "x\n\nx\n \n \nx \nx\r\n", "<#*$%&|> !", "a b c A b c"]
-    texts += [" ".join(words) for words in (distinct[:49], distinct[:50], distinct + distinct[:20], distinct + distinct[:21])]
+    texts += [
+        " ".join(words) for words in (distinct[:49], distinct[:50], distinct + distinct[:20], distinct + distinct[:21])
+    ]
     rows = [*enumerate(texts), *ODD_ROWS]
     judged = judge_quality(documents(spark, rows), [0.0]).select("doc_id", *FIGURES, "kept")
     expected = ((doc_id, figures_by_hand(text)) for doc_id, text in rows)
@@ -45,7 +47,9 @@ def test_junk_goes_and_unlabelled_prose_stays(spark):
     clean = [(at, prose(at, 150)) for at in range(120)]
     junk = [(200 + at, prose(200 + at, 150).upper().replace(" ", "!! ")) for at in range(20)]
     docs = documents(spark, [*clean, *junk, (300, None), (301, "")])
-    labels = spark.createDataFrame([*((at, 1) for at in range(60)), (0, 1), (200, 0), (201, None), (None, 1)], "doc_id long, quality int")
+    labels = spark.createDataFrame(
+        [*((at, 1) for at in range(60)), (0, 1), (200, 0), (201, None), (None, 1)], "doc_id long, quality int"
+    )
     kept = keep_good(docs, fit_on_labels(docs, labels))
     assert kept.columns == docs.columns
     assert sorted(tuples(kept.select("doc_id", "text"))) == clean
@@ -56,7 +60,9 @@ def test_the_sample_is_judged_as_its_labels_say_without_python(spark, sample_dir
     judged = {row["doc_id"]: row for row in dicts(result)}
     for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
         assert tuple(judged[doc_id][name] for name in FIGURES) == figures_by_hand(text)
-    labels = [label for label in sample_rows(sample_dir, "labels", "doc_id", "quality") if not judged[label[0]]["base_failed"]]
+    labels = [
+        label for label in sample_rows(sample_dir, "labels", "doc_id", "quality") if not judged[label[0]]["base_failed"]
+    ]
     assert sum(judged[doc_id]["kept"] == quality for doc_id, quality in labels) >= 0.98 * len(labels)
     assert not re.search("Python|Exchange", result._jdf.queryExecution().executedPlan().toString())
 

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from lotbook.llm import randomness
-from lotbook.llm.secrets import find_secrets, mask_secrets, run_secret_scan
+from lotbook.llm.secret_scan import find_secrets, mask_secrets, run_secret_scan
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
 from tests.support import dicts, tuples
 

@@ -44,7 +44,7 @@ def test_held_out_labels_are_predicted_and_never_read(spark, tmp_path):
 
     def scores(lie: bool) -> list[tuple]:
         folder = tmp_path / str(lie)
-        documents(spark, [(doc_id, text_of(doc_id)) for doc_id in range(500)]).write.parquet(f"{folder}/documents.parquet")
+        documents(spark, enumerate(map(text_of, range(500)))).write.parquet(f"{folder}/documents.parquet")
         verdicts = [(doc_id, int((doc_id % 5 == 0) != (lie and is_held_out(doc_id)))) for doc_id in range(500)]
         labels(spark, verdicts).write.parquet(f"{folder}/labels.parquet")
         return sorted(tuples(run_toxicity(spark, str(folder))))
