@@ -57,7 +57,8 @@ def _resampled_sums(values: DataFrame, resamples: int, seed: int) -> DataFrame:
         sums = np.concatenate([(generator.multinomial(counts, rows / rows.sum()) * worth).sum(1) for counts in draws])
         return pa.table({"rating": np.full(resamples, grade, np.int32), "resample": np.arange(resamples), "sum": sums})
 
-    slices = values.groupBy("rating", "slice").cogroup(_draws_per_slice(values, resamples, seed).groupBy("rating", "slice"))
+    draws = _draws_per_slice(values, resamples, seed)
+    slices = values.groupBy("rating", "slice").cogroup(draws.groupBy("rating", "slice"))
     parts = slices.applyInArrow(redraw, "rating int, resample long, sum double")
     return parts.groupBy("rating", "resample").agg(F.sum(F.col("sum").cast(_EXACT)).cast("double").alias("sum"))
 
@@ -72,7 +73,9 @@ def expectancy_confidence_interval(
     """The mean risk-reward per rating with its bootstrap percentile interval. Equal seeds give equal bounds."""
     values = _sliced_values(trades, values_per_slice)
     tails = {"lower_bound": (1 - confidence) / 2, "upper_bound": (1 + confidence) / 2}
-    bounds = (F.expr(f"percentile_disc({tail}D) WITHIN GROUP (ORDER BY sum)").alias(name) for name, tail in tails.items())
+    bounds = (
+        F.expr(f"percentile_disc({tail}D) WITHIN GROUP (ORDER BY sum)").alias(name) for name, tail in tails.items()
+    )
     observed = F.sum((F.col("value") * F.col("rows")).cast(_EXACT)).cast("double")
     ratings = values.groupBy("rating").agg(F.sum("rows").alias("trades"), observed.alias("expectancy"))
     sums = ratings.join(_resampled_sums(values, resamples, seed).groupBy("rating").agg(*bounds), "rating")

@@ -29,8 +29,8 @@ def compare_columns(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     def checksums(rows: DataFrame, side: str) -> DataFrame:
         parts = {name: _checksum([key, name], name) for name in source.columns}
         parts[WHOLE_ROW] = _checksum(source.columns, "*")
-        totals = F.array(*(F.struct(F.lit(name).alias("column_name"), part.alias(side)) for name, part in parts.items()))
-        return rows.agg(totals.alias("totals")).select(F.inline("totals"))
+        totals = (F.struct(F.lit(name).alias("column_name"), part.alias(side)) for name, part in parts.items())
+        return rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
     ours, theirs = F.max("source"), F.max("copy")
     return (

@@ -99,7 +99,7 @@ def _descend(rows: DataFrame, level: DataFrame, axes: list[str], reach: Column)
 
 
 def _farthest_corner(axes: list[str]) -> Column:
-    sides = (F.greatest(F.col(axis) - F.col("lows")[at], F.col("highs")[at] - F.col(axis)) for at, axis in enumerate(axes))
+    sides = (F.expr(f"greatest({axis} - lows[{at}], highs[{at}] - {axis})") for at, axis in enumerate(axes))
     return F.sqrt(reduce(add, (side * side for side in sides)))
 
 

@@ -81,7 +81,8 @@ def open_position_valuation(trades: DataFrame, quotes: DataFrame, day: dt.date |
         "entry_price",
         "initial_stop_loss",
     )
-    left, is_quoted, price_date = F.col("shares_left"), F.isnotnull("close_price"), F.coalesce("quote_date", "fill_date")
+    left, is_quoted = F.col("shares_left"), F.isnotnull("close_price")
+    price_date = F.coalesce("quote_date", "fill_date")
     lower, upper = (F.expr(f"fill_prices[int((size(fill_prices) - {back}) DIV 2)]") for back in (1, 0))
     price = F.coalesce("close_price", F.when(lower.isNotNull(), F.greatest(lower, F.least(upper, "entry_price"))))
     return join_lookup(positions.where(left > 0), _last_prices(trades, quotes, day), ["symbol"]).select(

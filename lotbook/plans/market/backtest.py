@@ -80,8 +80,8 @@ def trailing_stop_backtest(
     sell at the first close below the initial stop or more than the trail below the highest of the entry price and
     the closes before; failing that, at the last close.
     """
-    is_replayable = is_closed() & has_symbol() & has_sound_stop() & F.expr("share_amount > 0 AND entry_date IS NOT NULL")
-    replayed = trades.where(is_replayable).select(
+    is_replayable = is_closed() & has_symbol() & has_sound_stop() & (F.col("share_amount") > 0)
+    replayed = trades.where(is_replayable & F.isnotnull("entry_date")).select(
         symbol().alias("symbol"),
         "account_id",
         F.col("share_amount").alias("shares"),

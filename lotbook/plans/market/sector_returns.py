@@ -61,4 +61,5 @@ def profit_against_sector(trades: DataFrame, quotes: DataFrame, sectors: DataFra
 
 def run_profit_against_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each account's profit with what the stocks' sectors made over the same days."""
-    return profit_against_sector(read_trades(spark, data_dir), read_quotes(spark, data_dir), read_sectors(spark, data_dir))
+    quotes, sectors = read_quotes(spark, data_dir), read_sectors(spark, data_dir)
+    return profit_against_sector(read_trades(spark, data_dir), quotes, sectors)

@@ -35,8 +35,7 @@ GROUP BY ALL
 """,
     "win_rate_cumulative": f"""
 SELECT last.trade_id, sell_shares_date_3, last.sell_datetime, trades_won, trades_total,
-    round(round(avg(rate) OVER (ORDER BY sell_shares_date_3 NULLS LAST ROWS {MOVING_AVERAGE_ROWS - 1} PRECEDING), 10), 1)
-        AS win_rate_10_sma,
+    round(round(avg(rate) OVER last_days, 10), 1) AS win_rate_10_sma,
     round(rate, 1) AS win_rate_cumulative, 1L AS row_num_in_window
 FROM (
     SELECT *, sum(won) OVER so_far AS trades_won, sum(total) OVER so_far AS trades_total,
@@ -50,6 +49,7 @@ FROM (
     )
     WINDOW so_far AS (ORDER BY sell_shares_date_3 NULLS LAST)
 )
+WINDOW last_days AS (ORDER BY sell_shares_date_3 NULLS LAST ROWS {MOVING_AVERAGE_ROWS - 1} PRECEDING)
 """,
     "win_rate_by_entry_weekday": f"""
 SELECT trades_won, trades_total, round(try_divide(100D * trades_won, trades_total), 1) AS win_rate_by_entry_day,
@@ -94,7 +94,8 @@ def open_views(spark: SparkSession, path: str, database: str | None = None) -> N
         raise FileNotFoundError(f"No views are published in {path}.")
     (edition,), (rows,) = store.commit().tables[_VIEWS], trade_log(store).locations()
     queries = {TABLE_NAME: f"SELECT * FROM parquet.`{folders.qualified(spark, rows)}`"}
-    queries |= {name: folders.read(spark, f"{store.path}/{_VIEWS}/{edition}/{name}.sql").decode() for name in VIEW_NAMES}
+    for name in VIEW_NAMES:
+        queries[name] = folders.read(spark, f"{store.path}/{_VIEWS}/{edition}/{name}.sql").decode()
     if database:
         # A session of its own has no temporary views that would hide those of the database.
         spark = spark.newSession()

@@ -86,7 +86,8 @@ class ReviewDeadlines(StreamJob):
 
             self.early_marks.append(new_marks)
             self.clock.replace(clock)
-            self.pending.replace(pending.join(changed, "trade_id", "left_anti").union(changed.where("status = 'pending'")))
+            unchanged = pending.join(changed, "trade_id", "left_anti")
+            self.pending.replace(unchanged.union(changed.where("status = 'pending'")))
             self.reviews.upsert(changed)
 
     def read(self) -> DataFrame:

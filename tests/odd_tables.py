@@ -147,7 +147,9 @@ def _stock_quotes(draw: random.Random) -> list[dict]:
         return {
             "quote_id": quote_id,
             "ticker": draw.choice(["AAA", draw.choice(LISTED[:-2]), draw.choice(TICKERS)]),
-            "quote_date": _mostly(draw, first + dt.timedelta(draw.randrange(days)), [None, dt.date(1899, 12, 30)], 0.04),
+            "quote_date": _mostly(
+                draw, first + dt.timedelta(draw.randrange(days)), [None, dt.date(1899, 12, 30)], 0.04
+            ),
             "low_price": _mostly(draw, close - Decimal(draw.choice(["0", "0.25"])), [None, 0, close + 1], 0.08),
             "high_price": _mostly(draw, close + Decimal(draw.choice(["0", "0.5"])), [None, close - 1], 0.05),
             "close_price": _mostly(draw, close, [None, 0, close * 10], 0.05),

@@ -75,7 +75,9 @@ def test_capital_carried_into_a_month_and_used_within_a_day_counts(spark):
 
 def test_a_slipped_last_fill_does_not_move_the_valuation(spark):
     position = bought(10, 10, "2021-01-04", initial_stop_loss="9.5", sell_shares_amount_1=4)
-    others = [sold(bought(1, 9, "2021-01-05", account_id=2), *sale) for sale in (("8.9", "2021-01-07"), (91, "2021-01-08"))]
+    others = [
+        sold(bought(1, 9, "2021-01-05", account_id=2), *sale) for sale in (("8.9", "2021-01-07"), (91, "2021-01-08"))
+    ]
     lone = [bought(1, 10, "2021-01-04", ticker="B"), bought(1, 100, "2021-01-09", ticker="B", sell_datetime=None)]
     prices = dict.fromkeys(["low_price", "high_price", "close_price"], 12)
     feed = [{"quote_id": at, "ticker": "AC"[at], "quote_date": f"2021-01-0{2 + at}", **prices} for at in (0, 1)]

@@ -49,7 +49,9 @@ def test_a_reload_keeps_views_usable_and_survives_a_stop(cluster, tmp_path, monk
         exported = cluster.read.csv(f"{output}/csv/{name}", sep=";", header=True)
         assert (exported.columns, exported.count()) == (cluster.table(name).columns, cluster.table(name).count())
     assert all(f"'stage': '{stage}'" in caplog.text for stage in ("raw", "trimmed", "typed"))
-    assert sorted(tuples(cluster.read.parquet(f"{output}/preview").select("stage"))) == [("raw",), ("trimmed",), ("typed",)]
+    assert sorted(
+        tuples(cluster.read.parquet(f"{output}/preview").select("stage"))
+    ) == [("raw",), ("trimmed",), ("typed",)]
     judged = Store(cluster, str(output)).commit().tables["judged_pulls"]
     assert [cluster.read.parquet(f"{output}/judged_pulls/{folder}").count() for folder in judged] == [1, 2]
 

@@ -9,7 +9,7 @@ from lotbook import schema
 from lotbook.plans.market.backtest import trailing_stop_backtest
 from lotbook.plans.market.daily_valuation import store_daily_valuation
 from lotbook.plans.market.excursions import trade_excursions
-from lotbook.plans.market.quotes import daily_quotes
+from lotbook.plans.market.quotes import PRICES, daily_quotes
 from lotbook.plans.market.sector_returns import profit_against_sector
 from lotbook.sources.store import Store
 from tests.support import OPEN, frame, tuples
@@ -22,7 +22,7 @@ def day(number: int) -> dt.date:
 def quotes(spark, **closes: dict[int, float]):
     """Each close lies in a range of one dollar either way."""
     rows = [
-        {"ticker": ticker, "quote_date": day(number), "low_price": close - 1, "high_price": close + 1, "close_price": close}
+        {"ticker": ticker, "quote_date": day(number), **dict(zip(PRICES, (close - 1, close + 1, close)))}
         for ticker, by_day in closes.items()
         for number, close in by_day.items()
     ]
@@ -36,12 +36,12 @@ def trade(entered: int, exited: int | None = None, **columns) -> dict:
 
 
 def test_the_last_sound_row_stands_for_a_day(spark):
-    prices = [(1, 3, 2), (4, 4, 4), (6, 5, 5), (0, 9, 5), (4, 6, 50), (4, None, 5)]
+    delivered = [("A", 1, 3, 2), (" a", 4, 4, 4), ("A", 6, 5, 5), ("A", 0, 9, 5), ("A", 4, 6, 50), ("A", 4, None, 5)]
     rows = [
-        {"quote_id": at, "ticker": " aA"[at % 2 :], "quote_date": day(1), "low_price": low, "high_price": high, "close_price": close}
-        for at, (low, high, close) in enumerate(prices)
+        {"quote_id": at, "quote_date": day(1), **dict(zip(["ticker", *PRICES], row))}
+        for at, row in enumerate(delivered)
     ]
-    assert tuples(daily_quotes(frame(spark, rows, schema.STOCK_QUOTES))) == [("AA", day(1), 4, 4, 4)]
+    assert tuples(daily_quotes(frame(spark, rows, schema.STOCK_QUOTES))) == [("A", day(1), 4, 4, 4)]
 
 
 def test_excursions_take_in_both_ends_and_the_earliest_of_ties(spark):
@@ -49,7 +49,9 @@ def test_excursions_take_in_both_ends_and_the_earliest_of_ties(spark):
     trades = frame(spark, [trade(2, 5), trade(2, 5), trade(4), trade(5, 4)])
     found = trade_excursions(trades, prices, day(4)).orderBy("entry_date").drop("trade_id", "account_id", "symbol")
     closed = (day(2), 4, 13, day(2), 6, day(5), 1.5, 2.0, day(3))
-    assert tuples(found) == [closed, closed, (day(4), 1, 13, day(4), 11, day(4), 1.5, -0.5, None), (day(5), 0, *[None] * 7)]
+    assert tuples(found) == [
+        closed, closed, (day(4), 1, 13, day(4), 11, day(4), 1.5, -0.5, None), (day(5), 0, *[None] * 7)
+    ]
 
 
 def test_a_trailing_stop_needs_a_close_strictly_below_it(spark):
@@ -75,4 +77,6 @@ def test_a_rerun_replaces_only_its_days_of_the_valuation(spark, tmp_path):
     expected = [(1, day(number), 1, 0, 105, 5, 0, 5) for number in (1, 2)] + [(1, day(8), 1, 0, 63, 3, 20, 23)]
     assert sorted(tuples(first)) == [*expected, (1, day(9), 1, 1, 0, 0, 20, 20)]
     again = store_daily_valuation(trades, quotes(spark, A={1: 10.5, 2: 9.25}, B=others), store, day(10), since=day(9))
-    assert sorted(tuples(again)) == [*expected, (1, day(9), 1, 0, Decimal("55.5"), Decimal("-4.5"), 20, Decimal("15.5"))]
+    assert sorted(tuples(again)) == [
+        *expected, (1, day(9), 1, 0, Decimal("55.5"), Decimal("-4.5"), 20, Decimal("15.5"))
+    ]

@@ -216,7 +216,9 @@ def test_unusual_scores_leave_each_trade_out(spark):
 
 def test_solvers_that_have_not_converged_say_so(spark, odd_dir, tmp_path, monkeypatch):
     trades = read_trades(spark, odd_dir)
-    for limit in ("internal_return.MAX_STEPS", "win_probability.MAX_ITERATIONS", "styles.MAX_ITERATIONS", "styles.FIT_ATTEMPTS"):
+    for limit in (
+        "internal_return.MAX_STEPS", "win_probability.MAX_ITERATIONS", "styles.MAX_ITERATIONS", "styles.FIT_ATTEMPTS"
+    ):
         monkeypatch.setattr(f"lotbook.models.{limit}", 1)
     for solve in (account_internal_return, account_style_clusters):
         with pytest.raises(Exception, match="did not converge"):

@@ -48,7 +48,9 @@ def test_cells_follow_their_labels(spark):
 
 
 def test_a_trade_that_lost_its_close_time_is_closed_if_it_has_an_exit_date(spark):
-    exited = [dict(zip(schema.SHEET_CELLS, RECORD), sell_shares_date_3="44510").get(name) for name in schema.SHEET_CELLS]
+    exited = [
+        dict(zip(schema.SHEET_CELLS, RECORD), sell_shares_date_3="44510").get(name) for name in schema.SHEET_CELLS
+    ]
     rows = [*_sheet(1, LABELS), *_sheet(2, LABELS), *_sheet(3, ["Inserted", *LABELS], ["x", *RECORD], ["x", *exited])]
     typed = realigned_sheet_rows(frame(spark, rows, schema.SHEET_ROWS)).orderBy("row_no")
     assert tuples(typed.select("sell_shares_date_3", "sell_datetime")) == [(None, OPEN), (dt.date(2021, 11, 10), None)]

@@ -77,7 +77,9 @@ def test_merges_and_streams_take_turns_without_losing_an_edit(spark, tmp_path):
 
     def stream(*edits: dict) -> list[tuple]:
         write_part(tmp_path, "trade_edits", arrow_table(list(edits), schema.TRADE_EDITS))
-        return sorted(tuples(job.catch_up(stream_table(spark, str(tmp_path), "trade_edits")).select("trade_id", "ticker")))
+        return sorted(
+            tuples(job.catch_up(stream_table(spark, str(tmp_path), "trade_edits")).select("trade_id", "ticker"))
+        )
 
     job.table.create_if_missing(frame(spark, [{"trade_id": 1, "ticker": "OLD"}]))
     merge(_edit(1, 1, "NEW"), _edit(2, 2, "INSERTED"))

@@ -46,13 +46,21 @@ def result(cluster, tmp_path):
 def test_trades_of_a_day_share_its_rate_and_run_from_the_last_close(result):
     trades = [trade(None, 1, 1, 5), trade(3, 1, 2, 5), trade(2, 1, 2), trade(9, 1, 2, -1, sell_datetime=None)]
     trades.append(trade(4, 1, 3, 5, sell_shares_date_3=None))
-    found = result("win_rate_per_trade", "trade_id row_num_in_window win_rate_cumulative win_rate_10_sma", trades=trades)
-    assert found == Counter([(None, 1, None, None), (9, 1, 33.3, 33.3), (2, 2, 33.3, 33.3), (3, 3, 33.3, 33.3), (4, 1, 50, 37.5)])
+    found = result(
+        "win_rate_per_trade", "trade_id row_num_in_window win_rate_cumulative win_rate_10_sma", trades=trades
+    )
+    assert found == Counter(
+        [(None, 1, None, None), (9, 1, 33.3, 33.3), (2, 2, 33.3, 33.3), (3, 3, 33.3, 33.3), (4, 1, 50, 37.5)]
+    )
 
 
 def test_versions_start_with_changes_and_end_with_changes_or_deletes(result):
-    edits = [edit(2, 1), edit(1, 2), edit(3, 3, ticker=""), edit(4, 3, "delete"), edit(5, 4, "delete"), edit(6, 5, ticker="")]
-    found = result("trade_version_history", "edit_id version_no day(valid_from) day(valid_to) is_current", trade_edits=edits * 2)
+    edits = [
+        edit(2, 1), edit(1, 2), edit(3, 3, ticker=""), edit(4, 3, "delete"), edit(5, 4, "delete"), edit(6, 5, ticker="")
+    ]
+    found = result(
+        "trade_version_history", "edit_id version_no day(valid_from) day(valid_to) is_current", trade_edits=edits * 2
+    )
     assert found == Counter([(2, 1, 1, 3, False), (3, 2, 3, 3, False), (6, 3, 5, None, True)])
 
 
@@ -63,14 +71,22 @@ def test_pulls_are_compared_in_order_of_fetching_by_typed_values(result):
 
     first = pull(5, 1, [1, "x", "A", 10], [2], [3, "", "A"], ["", "", "no id"])
     second = pull(4, 3, [4], [2, "", "", 7], [1, "", "B"], ["1.0", "y", "A", "10.9"])
-    found = result("sheet_snapshot_diff", "trade_id previous_pull_id change_kind changed_columns", sheet_pulls=[first, pull(6, 2), second])
+    found = result("sheet_snapshot_diff", "trade_id previous_pull_id change_kind changed_columns", sheet_pulls=[
+        first, pull(6, 2), second
+    ])
     added = [(trade_id, None, "added", None) for trade_id in (1, 2, 3)]
-    assert found == Counter([*added, (4, 5, "added", None), (3, 5, "removed", None), (2, 5, "changed", "ticker,share_amount")])
+    assert found == Counter(
+        [*added, (4, 5, "added", None), (3, 5, "removed", None), (2, 5, "changed", "ticker,share_amount")]
+    )
 
 
 def test_double_entries_chain_at_exactly_one_day_and_half_a_percent(result):
-    chain = [trade(7, 1, None), trade(5, 2, None, entry_price="100.5", ticker=" a"), trade(6, 3, None, entry_price="101")]
-    apart = [trade(8, 5, None, entry_price="101"), trade(9, 1, None, entry_price="99.5"), trade(4, 1, None, account_id=2)]
+    chain = [
+        trade(7, 1, None), trade(5, 2, None, entry_price="100.5", ticker=" a"), trade(6, 3, None, entry_price="101")
+    ]
+    apart = [
+        trade(8, 5, None, entry_price="101"), trade(9, 1, None, entry_price="99.5"), trade(4, 1, None, account_id=2)
+    ]
     unnamed = [trade(None, 4, None, entry_price="101"), trade(2, 1, None, ticker=""), trade(3, 1, None, ticker="")]
     found = result("double_entry_clusters", "*", trades=chain + apart * 2 + unnamed)
     assert found == Counter([(5, 5, 3), (6, 5, 3), (7, 5, 3)])
@@ -85,11 +101,15 @@ def test_a_drawdown_ends_on_reaching_the_peak_and_has_its_earliest_trough(result
 def test_streaks_put_losses_first_among_ties_and_null_ids_last(result):
     tied = [trade(2, 1, 2, 5), trade(2, 1, 2, 0), trade(None, 1, 2, -1), trade(3, 1, 2, 1)]
     ignored = [trade(7, 1, None), trade(8, 1, 9, 5, sell_datetime=None), trade(9, 1, 9, 5, sell_datetime=str(UNFILLED))]
-    assert result("win_loss_streaks", "*", trades=[trade(5, 1, 1, 1), *tied, *ignored]) == Counter([(1, 5, 4, 2, 1, -1)])
+    assert result(
+        "win_loss_streaks", "*", trades=[trade(5, 1, 1, 1), *tied, *ignored]
+    ) == Counter([(1, 5, 4, 2, 1, -1)])
 
 
 def test_statements_fill_gaps_restart_with_the_year_and_share_ranks(result):
-    trades = [trade(1, -9, 0, 4), trade(2, 1, 32, -1), trade(3, 1, 31, 0, account_id=2), trade(4, 1, 1, -2, account_id=3)]
+    trades = [
+        trade(1, -9, 0, 4), trade(2, 1, 32, -1), trade(3, 1, 31, 0, account_id=2), trade(4, 1, 1, -2, account_id=3)
+    ]
     assert result("account_monthly_return", "*", trades=trades) == Counter(
         [
             (1, "2020-12", 1, 4, 4, 4, 1),
@@ -109,7 +129,9 @@ def test_a_submission_counts_from_the_start_of_its_day(result):
     ]
     trades = [trade(at, at, None) for at in (1, 2, 2, 4, 6)] + [trade(0, 9, None, entry_date=None)]
     found = result("sector_at_entry", "trade_id submission_id sector", trades=trades, sector_submissions=submissions)
-    assert found == Counter([(0, None, None), (1, None, None), *[(2, 1, "mines")] * 2, (4, 3, "Shops"), (6, 3, "Shops")])
+    assert found == Counter(
+        [(0, None, None), (1, None, None), *[(2, 1, "mines")] * 2, (4, 3, "Shops"), (6, 3, "Shops")]
+    )
 
 
 def test_a_position_is_held_through_its_exit_at_a_month_end(result):
@@ -120,15 +142,21 @@ def test_a_position_is_held_through_its_exit_at_a_month_end(result):
 
 
 def test_spells_join_through_a_shared_day_but_not_an_adjacent_one(result):
-    trades = [trade(1, 1, 9, 1), trade(2, 2, 3, 2), trade(3, 9, 10, 4), trade(4, 11, 11, 8), trade(5, 1, None), trade(6, 11, 10)]
+    trades = [trade(1, 1, 9, 1), trade(2, 2, 3, 2), trade(3, 9, 10, 4), trade(
+        4, 11, 11, 8
+    ), trade(5, 1, None), trade(6, 11, 10)]
     found = result("holding_spells", "start_date end_date trades profit", trades=trades)
     assert found == Counter([(day(1), day(10), 3, 7), (day(11), day(11), 1, 8)])
 
 
 def test_rebuys_lie_one_to_thirty_days_after_the_loss(result):
     loss = trade(1, 1, 2, -5)
-    later = [trade(2, 2, 2, 1), trade(3, 3, None), trade(4, 32, 32, 4), trade(5, 33, 33, -8), trade(6, 4, 4, 16, ticker="B")]
-    found = result("rebuys_after_loss", "trade_id loss rebuys first_rebuy_date rebuy_profit", trades=[loss, loss, *later])
+    later = [
+        trade(2, 2, 2, 1), trade(3, 3, None), trade(4, 32, 32, 4), trade(5, 33, 33, -8), trade(6, 4, 4, 16, ticker="B")
+    ]
+    found = result(
+        "rebuys_after_loss", "trade_id loss rebuys first_rebuy_date rebuy_profit", trades=[loss, loss, *later]
+    )
     assert found == Counter([(1, -5, 2, day(3), 4)] * 2)
 
 
@@ -159,7 +187,9 @@ def test_rules_break_at_their_limits_and_never_on_nulls(result):
 
 
 def test_holdings_are_those_at_the_end_of_the_day(result):
-    sales = {"sell_shares_amount_1": 2, "sell_shares_date_1": day(5), "sell_shares_amount_2": 4, "sell_shares_date_2": UNFILLED}
+    sales = {"sell_shares_amount_1": 2, "sell_shares_date_1": day(
+        5
+    ), "sell_shares_amount_2": 4, "sell_shares_date_2": UNFILLED}
     trades = [trade(1, 1, 5), trade(2, 5, 6, share_amount=10, **sales), trade(3, 6, None), trade(4, 2, None)]
     found = result("holdings_at_date", "open_trades shares_left cost oldest_entry", "2021-01-05", trades=trades)
     assert found == Counter([(2, 9, 900, day(2))])
@@ -167,6 +197,8 @@ def test_holdings_are_those_at_the_end_of_the_day(result):
 
 def test_an_earlier_log_has_the_edits_that_had_arrived_by_then(result):
     trades = [trade(1, 1, None), trade(1, 2, None), trade(2, 1, None), trade(None, 1, None)]
-    edits = [edit(3, 3, ticker="LATER"), edit(4, 1, ticker="EARLIER"), edit(5, 2, "delete", trade_id=2), edit(6, 4, "delete")]
+    edits = [
+        edit(3, 3, ticker="LATER"), edit(4, 1, ticker="EARLIER"), edit(5, 2, "delete", trade_id=2), edit(6, 4, "delete")
+    ]
     found = result("trades_as_of", "trade_id ticker", "2021-01-05", trades=trades, trade_edits=edits)
     assert found == Counter([(1, "LATER"), (None, "A")])
