@@ -17,6 +17,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Writes rows to the shared folder and returns them as read from there.
 Stage = Callable[..., DataFrame]
 
+# A writer or reader holds a whole row group, which Parquet would weigh only every hundred rows, however long.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 4}
+
 # No result depends on these settings; they only make jobs faster or leaner.
 TUNING = {
     "spark.ui.enabled": "false",
@@ -109,7 +112,7 @@ def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
 def _stage_in(folder: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

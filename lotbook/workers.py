@@ -16,12 +16,19 @@ from lotbook.session import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = WeakSet()
 _supplying = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Hand the library's code to all present and future executors, once per application."""
+    """Hand the library's code to all present and future executors, once per application.
+
+    Unless the session has chosen a size for Arrow batches, they are kept small, as each is held several times over.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     with _supplying:
         if spark.sparkContext not in _supplied_contexts:
             location = f"{scratch_folder(spark, 'code')}/lotbook-{uuid.uuid4().hex}.zip"
