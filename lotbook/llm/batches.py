@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from lotbook.workers import Batches, ship_library
 
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 2 << 20
 
 
 def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

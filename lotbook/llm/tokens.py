@@ -24,9 +24,8 @@ from lotbook.workers import Batches
 
 END_ID = 1
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 24 << 20
 _BYTES_PER_CALL = 100_000
-_IDS = pa.list_(pa.uint32())
 
 # Holds every kind of place at which texts are cut. A tokenizer that it shows to mind is given whole texts.
 _PROBE = "It's  a test, isn't it?\n\nYes. \nNo!\n 12 apples\tand (é) à 3.5%; #tag*  \n\n\n«語» 語 e.g. a&b x$ y:\"z\""
@@ -46,9 +45,9 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     Cuts lie before the blank that precedes a word, after it if it is a line feed, and between a letter and a mark.
     """
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.string())
     _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     content = content.slice(bounds[0], bounds[-1] - bounds[0])
     bounds = bounds - bounds[0]
     kinds = _BYTE_KINDS[np.frombuffer(content, np.uint8)]
@@ -62,25 +61,26 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[bounds - 1] = False
     is_cut[1:-1] |= meet(_LINE_FEED, _VISIBLE) | meet(_LETTER, _MARK)
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), cuts.searchsorted(bounds)
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), cuts.searchsorted(bounds)
 
 
 class Encoder:
     """A tokenizer that remembers the ids of pieces, up to a fixed size. The names of special tokens are plain text."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, id_type: np.dtype) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known_pieces, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self._id_lists = pa.list_(pa.from_numpy_dtype(id_type))
+        self._known_pieces, self._known_ids = pa.array([], pa.string()), pa.array([], self._id_lists)
         probe = pa.array([_PROBE])
         self._may_cut = self._tokenized(_pieces(probe)[0]).flatten() == self._tokenized(probe).flatten()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the position of each text's first id, with the end of the last."""
-        pieces, firsts = _pieces(texts) if self._may_cut else (texts.cast(pa.large_string()), np.arange(len(texts) + 1))
+        pieces, firsts = _pieces(texts) if self._may_cut else (texts.cast(pa.string()), np.arange(len(texts) + 1))
         coded = pieces.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts]
@@ -98,18 +98,18 @@ class Encoder:
         return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _tokenized(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], _IDS)]
+        parts = [pa.array([], self._id_lists)]
         for start, end in even_ranges(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(texts[start:end].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+            parts.append(pa.array([encoding.ids for encoding in encodings], self._id_lists))
         return pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=1)
-def _encoder_of_worker(definition: str) -> Encoder:
+def _encoder_of_worker(definition: str, id_type: np.dtype) -> Encoder:
     # Spark runs a task on every core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return Encoder(definition, id_type)
 
 
 @dataclass(frozen=True)
@@ -134,11 +134,11 @@ class Vocabulary:
 
     def encoded(self, batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """From batches of ``ids_and_texts``: doc ids, their token ids in one array, and the bounds between them."""
-        encoder = _encoder_of_worker(self.definition.value)
+        encoder = _encoder_of_worker(self.definition.value, self.id_type)
         for batch in small_batches(batches):
             ids, bounds = encoder.encode(batch["text"])
-            ended = np.insert(ids.astype(self.id_type), bounds[1:], self.end_id)
-            yield batch["doc_id"], ended, bounds + np.arange(len(bounds))
+            pa.default_memory_pool().release_unused()
+            yield batch["doc_id"], np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name, minds_cuts):
     whole.encode_special_tokens = True
     if minds_cuts:
         whole.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    draw, encoder = random.Random(0), Encoder(whole.to_str())
+    draw, encoder = random.Random(0), Encoder(whole.to_str(), np.dtype("<u2"))
     parts = [*"   \n\n\t\r\xa0\x85 　\x1c.,!'\"(#<|é語📈Σİ́1", "the", "It", "'s", "'LL", "<|endoftext|>"]
     for _ in range(3):
         texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(1000)]
