@@ -20,7 +20,9 @@ LINKS_AT_ONCE = 1_000_000
 
 def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """From links in two bigint columns, one row per node linked to another: node, and component, its lowest node."""
-    edges = staged(_small_star(_merged(links.dropna(), links_at_once), links_at_once))
+    links = staged(links.dropna())
+    # The more links a task sees, the more it can merge, so small files are read together.
+    edges = staged(_merged(links.coalesce(links.count() // links_at_once + 1), links_at_once))
     while not _forms_stars(edges):
         edges = staged(_small_star(_large_star(edges), links_at_once))
     members = edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))

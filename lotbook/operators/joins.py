@@ -19,7 +19,7 @@ _BYTES_PER_VALUE = 16
 _FIXED_WIDTH = (NumericType, DatetimeType, BooleanType)
 
 # Hot keys are told from this many rows per shuffle partition. That decides how work is shared, never a result.
-_PROBES_PER_PARTITION = 1000
+_PROBES_PER_PARTITION = 200
 
 
 def join_dimension(
@@ -45,8 +45,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     The keys of ``rows`` are read beforehand, so it should be a scan or a checkpoint.
     """
     keys = list(keys)
-    # About as many keys as there are partitions can each fill one, which bounds this broadcast.
-    hot = F.broadcast(checkpointed(_hot_keys(rows, keys)))
+    hot = hot_keys(rows, keys)
     parts = F.coalesce("_parts", F.lit(1))
     # The partition id is the same when a task runs again, which a random salt would not be.
     partition = F.spark_partition_id()
@@ -90,10 +89,13 @@ def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more rows than an even share of a shuffle, and the number of such shares they fill."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than an even share of a shuffle, and in _parts the number of such shares they fill.
+
+    About as many keys as there are partitions can each fill one. That bounds the result, which is for broadcasting.
+    """
     even_share = max(rows.count() / shuffle_partitions(rows.sparkSession), 1)
     probed_share = min(even_share, _PROBES_PER_PARTITION)
     probes = rows.select(*keys).sample(probed_share / even_share, seed=0)
     parts = probes.groupBy(*keys).agg(F.ceil(F.count("*") / probed_share).cast("int").alias("_parts"))
-    return parts.where(F.col("_parts") > 1)
+    return F.broadcast(rows.sparkSession.createDataFrame(parts.where(F.col("_parts") > 1).toArrow(), parts.schema))

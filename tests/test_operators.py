@@ -106,7 +106,8 @@ def test_components_follow_long_chains_and_large_stars(cluster, partitions):
     chain, star, pair = nodes[:60], nodes[60:397], nodes[397:399]
     links = [*zip(chain, chain[1:]), *((star[5], node) for node in star), pair, pair[::-1], (nodes[399], nodes[399])]
     rows = cluster.createDataFrame(pa.table(list(zip(*links)), names=["a", "b"]))
-    found = connected_components(rows.repartition(partitions))
+    cluster.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    found = connected_components(rows.repartition(partitions), links_at_once=40)
     assert sorted(tuples(found)) == sorted((node, min(group)) for group in (chain, star, pair) for node in group)
 
 
