@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotbook.llm import tiles
@@ -29,7 +29,7 @@ from lotbook.llm.columns import long_id, text_or_empty, total
 from lotbook.llm.sketches import Similarity, sorted_hashes
 from lotbook.llm.tables import filter_by_id, read_documents
 from lotbook.operators.components import connected_components, join_roots
-from lotbook.operators.joins import join_dimension, join_salted
+from lotbook.operators.joins import hot_keys, join_dimension, join_salted
 from lotbook.session import Stage, staged, staging
 from lotbook.workers import Batches, map_batches
 
@@ -58,41 +58,62 @@ def _sketched(similarity: Similarity, batches: Batches) -> Batches:
         )
 
 
-def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """The first text of each shingle set, with the number of rows that have that set."""
-    first = F.min(F.struct(*_TEXT_KEY, "n_shingles", "sketch"))
-    sets = sketches.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
-    return sets.select("digest", "copies", "first.*")
+def _rows_and_sets(docs: DataFrame, similarity: Similarity, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The size and digest of every row's shingle set; and of each distinct set, its first text, sketch and copies."""
+    with staging(docs.sparkSession) as stage_briefly:
+        sketches = stage_briefly(map_batches(_keyed_texts(docs), partial(_sketched, similarity), _SKETCHES))
+        linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+        first = F.min(F.struct(*_TEXT_KEY, "n_shingles", "sketch")).alias("first")
+        sets = linkable.groupBy("digest").agg(first, F.count("*").alias("copies")).select("digest", "copies", "first.*")
+        return stage(sketches.select("doc_id", "n_shingles", "digest")), stage(sets)
 
 
-def _copy_links(sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    firsts = sets.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("one"))
-    copies = join_salted(sketches.select("digest", F.col("doc_id").alias("other")), firsts, ["digest"], "inner")
-    return copies.select("one", "other")
+def _copy_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    firsts = sets.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("first_id"))
+    return join_salted(rows.select("digest", "doc_id"), firsts, ["digest"], "inner").select("first_id", "doc_id")
+
+
+def _shared_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The retained values of each text that a text of fitting size holds too, with their numbers of holders.
+
+    A value so common that it would fill a task is not counted. It only has to rank behind all that are.
+    """
+    postings = sets.select(*_TEXT_KEY, F.col("n_shingles").alias("size"), F.explode("sketch").alias("value"))
+    is_hot, size = F.isnotnull("_parts"), F.col("size")
+    marked = postings.join(hot_keys(postings, ["value"]), "value", "left")
+    by_size = Window.partitionBy("value", "salt").orderBy("size")
+    holders = F.count("*").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    smaller, larger, percent = F.lag(size).over(by_size), F.lead(size).over(by_size), similarity.percent
+    counted = marked.withColumn("salt", F.when(is_hot, F.col("variant"))).select(
+        *_TEXT_KEY,
+        "value",
+        F.coalesce(F.col("_parts") * (1 << 40), holders).alias("holders"),
+        (is_hot | (100 * smaller >= percent * size) | (100 * size >= percent * larger)).alias("is_shared"),
+    )
+    return counted.where("is_shared").drop("is_shared")
+
+
+def _rounded(value: Column) -> Column:
+    """A value's logarithm in 16 bits. Order and equality survive, so an estimate can only rise, and does so little."""
+    return F.floor((F.log2(F.greatest(value, F.lit(1 << 31))) - 47) * 2047).cast("short")
 
 
 def _listings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts that may have a link, each with the values under which to list it.
 
-    In one order over all values, two sketches of size n with m common values have one among their first n - m + 1.
-    The order is by rarity. Values of a single sketch come first and need no list. ``typicality`` grows with the
-    number of other sketches that hold a text's rarest values.
+    In one order over all values, two sketches with m common values have one among their first n - m + 1, where n
+    counts the values that could be common. The order is by rarity. ``typicality`` grows with the number of other
+    sketches that hold a text's rarest values.
     """
-    postings = sets.select(*_TEXT_KEY, F.explode("sketch").alias("value"))
-    shared = postings.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value")))
-    texts = join_salted(postings, shared, ["value"], "inner").groupBy(*_TEXT_KEY).agg(by_rarity.alias("shared"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared")
+    # A text's few postings lie in different partitions, so there is nothing to gather before this shuffle.
+    texts = _shared_postings(sets, similarity).repartition(*_TEXT_KEY).groupBy(*_TEXT_KEY).agg(by_rarity)
+    compact = sets.select(*_TEXT_KEY, "n_shingles", F.transform("sketch", _rounded).alias("sketch"))
 
     common = F.least(F.lit(similarity.least_shared), F.ceil(F.size("sketch") * similarity.percent / 100))
     rarest = F.slice("shared", 1, F.greatest(F.size("shared") - common + 1, F.lit(0)).cast("int"))
-    listings = texts.join(sets, _TEXT_KEY).select(
-        *_TEXT_KEY,
-        "n_shingles",
-        # Rounding halves the bytes, and keeps the values in order and equal ones equal.
-        F.col("sketch").cast("array<float>").alias("sketch"),
-        rarest["value"].alias("lists"),
-        total(rarest["holders"], lambda holders: holders).alias("typicality"),
-    )
+    typicality = total(rarest["holders"], lambda holders: holders).alias("typicality")
+    listings = texts.join(compact, _TEXT_KEY).select(*compact.columns, rarest["value"].alias("lists"), typicality)
     return listings.where(F.size("lists") > 0)
 
 
@@ -117,16 +138,14 @@ def _against_leaders(listings: DataFrame, stage: Stage, block_texts: int) -> Dat
     return followers.select(*tiles.TILE, F.inline(sides)).distinct().withColumn("label", F.col("doc_id"))
 
 
-def _likely_pairs(
-    similarity: Similarity, rows: pa.Table, sizes: np.ndarray, values: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Positions and estimates of the pairs that neither their sizes nor their sketches rule out."""
-    sketches = similarity.matrix(values, np.minimum(sizes, similarity.sketch_size))
-    for one, other in tiles.open_pairs(rows):
-        fit = similarity.sizes_fit(sizes[one], sizes[other])
-        one, other = one[fit], other[fit]
-        estimates = similarity.estimates(sketches[one], sketches[other])
-        yield one[estimates > 0], other[estimates > 0], estimates[estimates > 0]
+def _likely(
+    similarity: Similarity, sizes: np.ndarray, sketches: np.ndarray, one: np.ndarray, other: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that neither their sizes nor their sketches rule out, the highest estimate first."""
+    fit = np.flatnonzero(similarity.sizes_fit(sizes[one], sizes[other]))
+    estimates = similarity.estimates(sketches[one[fit]], sketches[other[fit]])
+    likely = fit[np.argsort(-estimates, kind="stable")[: np.count_nonzero(estimates)]]
+    return one[likely], other[likely]
 
 
 def _suspects(similarity: Similarity, rows: pa.Table) -> pa.Table:
@@ -134,10 +153,11 @@ def _suspects(similarity: Similarity, rows: pa.Table) -> pa.Table:
 
     The many lists that similar texts share thus give the same group, for which each text is fetched once.
     """
-    sizes, values = rows["n_shingles"].to_numpy(), pc.list_flatten(rows["sketch"]).to_numpy()
-    root = np.arange(len(rows))
-    for one, other, _ in _likely_pairs(similarity, rows, sizes, values):
-        root = join_roots(root, one, other)
+    sizes, root = rows["n_shingles"].to_numpy(), np.arange(len(rows))
+    sketches = similarity.matrix(pc.list_flatten(rows["sketch"]).to_numpy(), sizes)
+    for one, other in tiles.open_pairs(rows):
+        apart = root[one] != root[other]
+        root = join_roots(root, *_likely(similarity, sizes, sketches, one[apart], other[apart]))
     labels = rows["label"].to_numpy()
     lowest = labels.copy()
     np.minimum.at(lowest, root, labels)
@@ -148,16 +168,15 @@ def _suspects(similarity: Similarity, rows: pa.Table) -> pa.Table:
 def _links_of_tile(similarity: Similarity, tile: pa.Table) -> Iterator[tuple[int, int]]:
     """Enough confirmed links between labels to connect all that are linked. The likeliest are tried first."""
     sets = [similarity.shingles(text) for text in tile["text"].to_pylist()]
+    sizes, labels = np.array(list(map(len, sets))), tile["label"].to_numpy()
     values = np.concatenate([sorted_hashes(shingles)[: similarity.sketch_size] for shingles in sets])
-    pairs = _likely_pairs(similarity, tile, np.array(list(map(len, sets))), values)
-    ones, others, estimates = map(np.concatenate, zip(*pairs))
-    order = np.argsort(-estimates, kind="stable")
-    labels = connected = tile["label"].to_pylist()
-    for one, other in zip(ones[order].tolist(), others[order].tolist()):
-        if connected[one] != connected[other] and similarity.links(sets[one], sets[other]):
-            old, new = connected[other], connected[one]
-            connected = [new if label == old else label for label in connected]
-            yield labels[one], labels[other]
+    sketches, connected = similarity.matrix(values, sizes), labels.copy()
+    for ones, others in tiles.open_pairs(tile):
+        apart = connected[ones] != connected[others]
+        for one, other in zip(*_likely(similarity, sizes, sketches, ones[apart], others[apart])):
+            if connected[one] != connected[other] and similarity.links(sets[one], sets[other]):
+                connected[connected == connected[other]] = connected[one]
+                yield labels[one], labels[other]
 
 
 def _confirmed_links(docs: DataFrame, tiled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -172,9 +191,7 @@ def _confirmed_links(docs: DataFrame, tiled: DataFrame, similarity: Similarity)
     return tiles.map_tiles(tiled.join(texts, _TEXT_KEY), confirm, "one long, other long")
 
 
-def _links(docs: DataFrame, sketches: DataFrame, similarity: Similarity, stage: Stage, block_texts: int) -> DataFrame:
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    sets = stage(_distinct_sets(linkable))
+def _near_links(docs: DataFrame, sets: DataFrame, similarity: Similarity, stage: Stage, block_texts: int) -> DataFrame:
     listings = stage(_listings(sets, similarity))
 
     to_leaders = stage(_confirmed_links(docs, stage(_against_leaders(listings, stage, block_texts)), similarity))
@@ -184,7 +201,7 @@ def _links(docs: DataFrame, sketches: DataFrame, similarity: Similarity, stage:
     members = labelled.select(F.explode("lists").alias("group"), *_TEXT_KEY, "n_shingles", "label", "sketch")
     suspects = tiles.map_tiles(tiles.in_tiles(members, stage, block_texts), partial(_suspects, similarity), _MEMBERS)
     rest = _confirmed_links(docs, stage(tiles.in_tiles(stage(suspects.distinct()), stage, block_texts)), similarity)
-    return _copy_links(linkable, sets).union(to_leaders).union(stage(rest))
+    return to_leaders.union(rest)
 
 
 def near_duplicate_groups(
@@ -198,10 +215,11 @@ def near_duplicate_groups(
     """
     docs = docs.select("doc_id", "text")
     with staging(docs.sparkSession) as stage:
-        sketches = stage(map_batches(_keyed_texts(docs), partial(_sketched, similarity), _SKETCHES))
-        components = connected_components(_links(docs, sketches, similarity, stage, block_texts))
+        rows, sets = _rows_and_sets(docs, similarity, stage)
+        near_links = _near_links(docs, sets, similarity, stage, block_texts)
+        components = connected_components(_copy_links(rows, sets).union(near_links))
         component = F.coalesce("component", "doc_id")
-        groups = sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
+        groups = rows.join(components, F.col("doc_id") == F.col("node"), "left").select(
             "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
         )
         return staged(groups)

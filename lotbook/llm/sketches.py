@@ -53,10 +53,10 @@ class Similarity:
         """Whether sets of these sizes can be linked at all."""
         return 100 * np.minimum(one, other) >= self.percent * np.maximum(one, other)
 
-    def matrix(self, values: np.ndarray, lengths: Sequence[int]) -> np.ndarray:
-        """Sketches that follow each other in ``values``, as rows filled up with infinity."""
-        rows = np.full((len(lengths), self.sketch_size), np.inf, np.float32)
-        rows[np.arange(self.sketch_size) < np.asarray(lengths)[:, None]] = values
+    def matrix(self, values: np.ndarray, set_sizes: Sequence[int]) -> np.ndarray:
+        """The sketches of sets of these sizes, which follow each other in ``values``, as rows padded by infinity."""
+        rows = np.full((len(set_sizes), self.sketch_size), np.inf, np.float32)
+        rows[np.arange(self.sketch_size) < np.asarray(set_sizes)[:, None]] = values
         return rows
 
     def estimates(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:

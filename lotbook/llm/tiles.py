@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.llm.batches import even_ranges
 from lotbook.llm.columns import indices
 from lotbook.operators.joins import join_dimension
 from lotbook.session import Stage
@@ -23,7 +22,7 @@ BLOCK_TEXTS = 256
 TILE = "group", "low_block", "high_block"
 
 _SHINGLES_PER_TEXT = 1000
-_PAIRS_AT_ONCE = 8192
+_PAIRS_AT_ONCE = 2048
 
 
 def weight(block_texts: int) -> Column:
@@ -39,12 +38,14 @@ def block_among(blocks: Column) -> Column:
 def in_tiles(members: DataFrame, stage: Stage, block_texts: int) -> DataFrame:
     """Each member once per tile that holds its block. The members are read twice, so they should be stored."""
     labels = members.groupBy("group", "label").agg(F.sum(weight(block_texts)).alias("weight"))
-    groups = labels.groupBy("group").agg(F.sum("weight").alias("all"), F.max(F.struct("weight", "label")).alias("main"))
+    groups = labels.groupBy("group").agg(
+        F.sum("weight").alias("all"), F.max("weight").alias("main"), F.max_by("label", "weight").alias("main_label")
+    )
     large = groups.where(F.col("all") > block_texts).select(
         "group",
-        F.col("main.label").alias("main_label"),
-        F.ceil(F.col("main.weight") / block_texts).alias("main_blocks"),
-        F.ceil((F.col("all") - F.col("main.weight")) / block_texts).alias("other_blocks"),
+        "main_label",
+        F.ceil(F.col("main") / block_texts).alias("main_blocks"),
+        F.ceil((F.col("all") - F.col("main")) / block_texts).alias("other_blocks"),
     )
     is_main = F.col("label") == F.col("main_label")
     mains, others = F.coalesce("main_blocks", F.lit(0)), F.coalesce("other_blocks", F.lit(1))
@@ -81,7 +82,11 @@ def bounds_of(rows: pa.Table, names: tuple[str, ...]) -> np.ndarray:
 
 
 def open_pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of the members that their tiles must compare, some thousand pairs at a time."""
+    """Positions of the members that their tiles must compare, some thousand pairs at a time.
+
+    Every member meets one partner before any meets its second. A caller that only wants to connect members thus
+    soon finds that it can skip most pairs.
+    """
 
     def ends(names: tuple[str, ...]) -> np.ndarray:
         bounds = bounds_of(rows, names)
@@ -91,9 +96,12 @@ def open_pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     has_one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
     first_partners = np.where(has_one_block, positions + 1, ends((*TILE, "block")))
     partners = ends(TILE) - first_partners
-    for start, end in even_ranges(partners, _PAIRS_AT_ONCE):
-        counts = partners[start:end]
-        one = np.repeat(positions[start:end], counts)
-        other = np.arange(len(one)) + np.repeat(first_partners[start:end] - (np.cumsum(counts) - counts), counts)
+    turn, waiting = 0, positions
+    while len(waiting := waiting[partners[waiting] > turn]):
+        turns = np.arange(turn, min(turn + _PAIRS_AT_ONCE // len(waiting) + 1, partners[waiting].max()))
+        rows_due, turns_due = np.nonzero(turns < partners[waiting, None])
+        one = waiting[rows_due]
+        other = first_partners[one] + (one + turns[turns_due]) % partners[one]
         differ = labels[one] != labels[other]
         yield one[differ], other[differ]
+        turn += len(turns)
