@@ -17,8 +17,8 @@ from tests.support import assert_same, tuples
 
 
 def foreign_record(kind: str, block: bytes) -> bytes:
-    head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Target-URI: http://a.example/\r\n folded\r\nContent-Length: {len(block)}"
-    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Target-URI: http://a.example/\r\n folded\r\n"
+    return b"%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (head.encode(), len(block), block)
 
 
 def round_trip(spark, rows, folder):
