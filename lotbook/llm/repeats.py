@@ -4,9 +4,9 @@ Units are normalised and hashed, and equal digests are grouped over the whole co
 and the rest are cut out. A passage that was pasted into the middle of a line leaves no line equal to another, so
 the sentences within lines are hashed and grouped in the same way, and long runs of repeated ones are cut as well.
 
-Digests are shuffled once, and so are the texts. An occurrence that follows an equal one in its own batch is known
-to be a repeat and stays out of its digest's group. So even a line that is in every document sends one row per
-batch to the task that ranks it.
+Digests are shuffled once, and so are the texts. An occurrence that follows an equal one in its own partition is
+known to be a repeat and stays out of its digest's group. So even a line that is in every document sends about one
+row per partition to the task that ranks it.
 """
 
 import re
@@ -30,6 +30,7 @@ _UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
 _SENTENCE_END = re.compile(r"[.!?]\s+|[\n。！？]\s*")
 
 _DOCUMENT_ORDER = "rank", "doc_id", "variant"
+_REMEMBERED_DIGESTS = 500_000
 _OCCURRENCE = pa.schema(
     {"start": pa.int32(), "end": pa.int32(), "n_words": pa.int32(), "is_unit": pa.bool_(), "digest": pa.binary()}
 )
@@ -88,23 +89,28 @@ def _hashed(text: str, separator: re.Pattern, min_words: int, is_unit: bool) ->
 
 def _occurrences(ranked: DataFrame, rules: RepeatRules) -> DataFrame:
     def split(batches: Batches) -> Batches:
+        seen, previous = set(), None
         for batch in small_batches(batches):
-            batch = batch.sort_by([(name, "ascending") for name in _DOCUMENT_ORDER])
+            if len(seen) > _REMEMBERED_DIGESTS:
+                seen.clear()
             documents = zip(*(batch[name].to_pylist() for name in _DOCUMENT_ORDER))
-            rows, found, known, first_places = [], [], [], {}
+            rows, found, known = [], [], []
             for row, (document, text) in enumerate(zip(documents, batch["text"].to_pylist())):
+                if document == previous:
+                    continue
+                previous = document
                 for occurrence in rules.occurrences(text):
-                    place = document, occurrence[0]
                     rows.append(row)
                     found.append(occurrence)
-                    known.append(first_places.setdefault(occurrence[-1], place) != place)
+                    known.append(occurrence[-1] in seen)
+                    seen.add(occurrence[-1])
             if found:
                 result = batch.select(_DOCUMENT_ORDER).take(rows)
                 for field, values in zip(_OCCURRENCE, zip(*found)):
                     result = result.append_column(field, pa.array(values, field.type))
                 yield result.append_column("is_known_repeat", pa.array(known))
 
-    return map_batches(ranked, split, _OCCURRENCES)
+    return map_batches(ranked.sortWithinPartitions(*map(F.asc_nulls_last, _DOCUMENT_ORDER)), split, _OCCURRENCES)
 
 
 def _repeats(occurrences: DataFrame) -> DataFrame:
