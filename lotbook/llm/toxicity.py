@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 from operator import add
 
 import numpy as np
@@ -37,13 +37,13 @@ _MIN_LIFT = 12
 
 _TOP_GAINS = 3
 _MAX_GAIN = 15
-_CLEAR_GAIN = 3
 _FEATURES = _TOP_GAINS + 2
 _RIDGE = 0.3
 _MAX_STEPS = 100
 
+_SPACE = ord(" ")
 # Blanks all of ASCII but letters and digits.
-_WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
+_WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256))
 
 
 def _distinct_words(text: str) -> list[bytes]:
@@ -51,11 +51,21 @@ def _distinct_words(text: str) -> list[bytes]:
     return list(dict.fromkeys(text.lower().encode().translate(_WORD_BYTES).split()))
 
 
+def _anchored(words: bytes) -> bytes:
+    """Each byte as the sum of its word so far, so that words match only from their beginnings.
+
+    Otherwise the compressor would piece a telling word together from the syllables of ordinary ones.
+    """
+    plain = np.frombuffer(words, np.uint8)
+    sums = np.cumsum(plain)
+    return (sums - np.maximum.accumulate(np.where(plain == _SPACE, sums, 0))).astype(np.uint8).tobytes()
+
+
 @lru_cache(maxsize=2)
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     # Set one by one: those of a level depend on the dictionary's size, and both must search alike.
     parameters = zstandard.ZstdCompressionParameters(
-        window_log=20, hash_log=16, chain_log=16, search_log=4, min_match=5, strategy=zstandard.STRATEGY_LAZY
+        window_log=20, hash_log=18, chain_log=18, search_log=9, min_match=4, strategy=zstandard.STRATEGY_LAZY
     )
     prepared = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=parameters)
@@ -71,16 +81,18 @@ class Dictionaries:
 
     def gains(self, text: str) -> list[int]:
         """For each window of the text, the bytes that the toxic dictionary saves over the ordinary one."""
-        toxic, ordinary, words = _compressor(self.toxic), _compressor(self.ordinary), _distinct_words(text)
-        windows = (b" %b " % b" ".join(words[at : at + WINDOW_WORDS]) for at in range(0, len(words), WINDOW_WORDS))
+        toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
+        words = b" ".join([b"", *_distinct_words(text), b""])
+        coded, spaces = _anchored(words), np.flatnonzero(np.frombuffer(words, np.uint8) == _SPACE)
+        windows = (coded[start : end + 1] for start, end in pairwise([*spaces[:-1:WINDOW_WORDS], spaces[-1]]))
         return [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
 
     def evidence(self, text: str) -> list[int]:
-        """The highest gains, and the magnitudes of the numbers of clear gains and of windows: all small numbers."""
+        """The highest gains, and the magnitudes of the numbers of gaining and of all windows: small numbers."""
         gains = self.gains(text)
         highest = sorted([*gains, *[0] * _TOP_GAINS], reverse=True)[:_TOP_GAINS]
-        clear = sum(gain >= _CLEAR_GAIN for gain in gains)
-        return [*(min(gain, _MAX_GAIN) for gain in highest), clear.bit_length(), len(gains).bit_length()]
+        gaining = sum(gain > 0 for gain in gains)
+        return [*(min(gain, _MAX_GAIN) for gain in highest), gaining.bit_length(), len(gains).bit_length()]
 
     def evidence_column(self, spark: SparkSession) -> Column:
         return per_text(spark, self.evidence, "array<int>")(text_or_empty())
@@ -138,7 +150,7 @@ def _cue_stems(stems: DataFrame, n_toxic: int, n_ordinary: int) -> DataFrame:
 def _content(words: DataFrame, count: str, limit: int) -> bytes:
     """The commonest words, parted so that no match runs from one into the next."""
     chosen = words.where(F.col(count) > 0).orderBy(F.desc(count), "word").limit(limit).collect()
-    return "".join(f" {row['word']} \n" for row in chosen).encode()
+    return _anchored("".join(f" {row['word']} \n" for row in chosen).encode())
 
 
 def train_dictionaries(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> Dictionaries:
