@@ -1,16 +1,19 @@
 """Recognising licences by the digest of their canonical text, in built-in functions only.
 
 Documents and known wordings are brought into one form, much as the SPDX matching guidelines describe, and joined on
-its SHA-256. Each document is looked up entire, and so is each of its paragraphs and lines, where notices stand.
-Any other change of wording gives no match: an altered licence is another licence. Only digests meet in the join.
+its SHA-256. Each document is looked up entire, and so is each of its lines and paragraphs, where notices stand, and
+each run of paragraphs that could be a licence at the head of a file. Any other change of wording gives no match: an
+altered licence is another licence. Only digests meet in the join.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotbook.llm.columns import let, text_or_empty
+from lotbook.llm.columns import indices, let, text_or_empty
 from lotbook.llm.known_licenses import common_licenses
 from lotbook.llm.tables import read_documents
 from lotbook.operators.joins import join_lookup
@@ -35,6 +38,10 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# A paragraph with one of these words may begin a licence of up to this many paragraphs.
+_OPENING_WORDS = "licens", "permission", "redistribut", "software"
+_MAX_PARAGRAPHS = 8
+
 # Lines may begin with indentation or comment marks.
 _MARGIN = r"[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT = r"(?:copyright[\h:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\h*+\d{4})[^\n]*+"
@@ -60,21 +67,40 @@ def canonical_digest(text: Column) -> Column:
     return let(_canonical_lines(text), _digest)
 
 
+def _units(parts: Column, scope: str, longest_run: Callable[[Column], Column]) -> Column:
+    """The scope, position and digest of each run of parts, up to the longest that its first part allows."""
+
+    def among(bound: Column) -> Column:
+        def runs_from(first: Column, at: Column) -> Column:
+            def unit(last: Column) -> Column:
+                run = F.array_join(F.transform(F.sequence(at, last), lambda index: bound[index]), "")
+                return F.struct(F.lit(scope).alias("scope"), at.alias("position"), let(run, _digest).alias("digest"))
+
+            return F.transform(indices(at, F.least(at + longest_run(first), F.size(bound))), unit)
+
+        return F.flatten(F.transform(bound, runs_from))
+
+    return let(parts, among)
+
+
+def _most_paragraphs_from(first: Column) -> Column:
+    return F.when(reduce(or_, map(first.contains, _OPENING_WORDS)), _MAX_PARAGRAPHS).otherwise(1)
+
+
 def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     """One row per match: doc_id, scope (text, paragraph or line), position among those from 0, digest and license.
 
     ``known`` has license and text; rows without either are ignored. A wording of several licences matches them all.
     """
     digests = known.select(canonical_digest(text_or_empty()).alias("digest"), "license").dropna().distinct()
-    lines = F.col("lines")
-    by_scope = {"text": F.array(lines), "paragraph": F.split(lines, r"\n{2,}"), "line": F.split(lines, "\n")}
-    scopes = (F.struct(F.lit(scope).alias("scope"), units.alias("units")) for scope, units in by_scope.items())
-    units = (
-        docs.select("doc_id", _canonical_lines(text_or_empty()).alias("lines"))
-        .select("doc_id", F.inline(F.array(*scopes)))
-        .select("doc_id", "scope", F.posexplode(F.transform("units", _digest)).alias("position", "digest"))
+    canonical = docs.select("doc_id", _canonical_lines(text_or_empty()).alias("lines"))
+    paragraphs = F.array_remove(F.split("lines", r"\n{2,}"), "")
+    units = F.concat(
+        _units(F.array("lines"), "text", lambda _: F.lit(1)),
+        _units(paragraphs, "paragraph", _most_paragraphs_from),
+        _units(F.split("lines", "\n"), "line", lambda _: F.lit(1)),
     )
-    return join_lookup(units, digests, ["digest"], "inner")
+    return join_lookup(canonical.select("doc_id", F.inline(units)), digests, ["digest"], "inner")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -32,7 +32,8 @@ def test_form_makes_no_difference_but_wording_does(spark):
     }
     partial = {
         MIT.replace("free of charge", "for a fee"): (),
-        f"{MIT}\nNot for use on Sundays.": (),
+        f"{MIT}Not for use on Sundays.": (),
+        textwrap.indent(f"Copyright 2031 Ada Example\n\n{BSD}", "# ", bool) + "\nimport os\n": ("BSD-3-Clause",),
         "This is not released under the MIT License.": (),
         f"// SPDX-License-Identifier: ISC\n{LONG_TEXT}\nlicenced under CC-BY-SA 4.0": ("CC-BY-SA-4.0", "ISC"),
         "Intro.\n\nThis file is distributed\nunder the GPL v2.\n\nEnd.": ("GPL-2.0",),
