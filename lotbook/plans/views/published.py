@@ -4,7 +4,7 @@ A publication is a folder with the trade table and a file NAME.sql with the quer
 it by that folder alone. The queries use built-in functions only, so they can also live in a shared catalog.
 """
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -75,12 +75,18 @@ def _definition(name: str) -> str:
     return _QUERIES[name].lstrip() + (f"ORDER BY {order}\n" if order else "")
 
 
+def _file(store: Store, edition: str, name: str) -> str:
+    return f"{store.path}/{_VIEWS}/{edition}/{name}.sql"
+
+
 def publish_views(store: Store) -> None:
     """Store the views' definitions beside the trade table, in place of any earlier ones."""
+    definitions = {name: _definition(name).encode() for name in VIEW_NAMES}
+    edition = hashlib.sha256(b"".join(definitions.values())).hexdigest()[:16]
     with store.step() as commit:
-        edition = f"{commit.version:012d}-{uuid.uuid4().hex}"
-        for name in VIEW_NAMES:
-            folders.write_new(store.spark, f"{store.path}/{_VIEWS}/{edition}/{name}.sql", _definition(name).encode())
+        for name, definition in definitions.items():
+            if not folders.exists(store.spark, file := _file(store, edition, name)):
+                folders.write_new(store.spark, file, definition)
         commit.tables[_VIEWS] = [edition]
 
 
@@ -95,7 +101,7 @@ def open_views(spark: SparkSession, path: str, database: str | None = None) -> N
     (edition,), (rows,) = store.commit().tables[_VIEWS], trade_log(store).locations()
     queries = {TABLE_NAME: f"SELECT * FROM parquet.`{folders.qualified(spark, rows)}`"}
     for name in VIEW_NAMES:
-        queries[name] = folders.read(spark, f"{store.path}/{_VIEWS}/{edition}/{name}.sql").decode()
+        queries[name] = folders.read(spark, _file(store, edition, name)).decode()
     if database:
         # A session of its own has no temporary views that would hide those of the database.
         spark = spark.newSession()
