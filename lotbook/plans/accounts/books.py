@@ -68,7 +68,8 @@ def fifo_lot_matches(trades: DataFrame) -> DataFrame:
     sides = ("bought", "sold")
 
     def lot(side: str) -> Column:
-        mean_price = (F.sum(F.col(side) * F.col("price")) / F.sum(side)).cast(FIGURE)
+        # Truncating to five places first leaves one rounding, where a decimal division would make two.
+        mean_price = F.expr(f"sum({side} * price) * 100000 DIV sum({side}) * 0.00001BD").cast(FIGURE)
         return F.when(F.sum(side) > 0, F.struct("day", mean_price.alias("price")))
 
     by_day = holding.orderBy("day")
