@@ -10,10 +10,12 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from lotbook.llm.files import whole_file
 from lotbook.llm.warc import normalise_archives, read_archives, run_web_archive, write_archives
 from lotbook.llm.warc_records import BrokenArchive, described, page_record, stream_records
+from lotbook.operators import joins
 from tests.llm.corpus import LONG_TEXT, corpus_sql, with_clashing_columns
-from tests.support import assert_same, tuples
+from tests.support import Stop, assert_same, tuples
 
 
 def foreign_record(kind: str, block: bytes) -> bytes:
@@ -28,7 +30,9 @@ def round_trip(spark, rows, folder):
     return read_archives(spark, f"{folder}/indexed")
 
 
-def test_pages_come_back_with_copies_as_revisits(cluster, tmp_path):
+@pytest.mark.parametrize("measured_bytes", [0, 1 << 40])
+def test_pages_come_back_with_copies_as_revisits(cluster, tmp_path, monkeypatch, measured_bytes):
+    monkeypatch.setattr(joins, "_measured_bytes", lambda _: measured_bytes)
     url, enough, too_small = "http://a.example/?q=%20", "é" * 50, "x" * 99
     # Each page's id and html, and the id of the page that it revisits.
     pages = [(7, enough, 2), (2, enough, None), (2, enough, None), (None, enough, 2), (3, too_small, None)]
@@ -50,6 +54,17 @@ def test_no_url_can_forge_a_field(spark, tmp_path):
     assert sorted(tuples(found.select("url", "record_type"))) == expected
 
 
+def test_a_lost_task_leaves_no_named_file_and_a_repeated_one_no_mixture(tmp_path):
+    with pytest.raises(Stop), whole_file(f"{tmp_path}/part") as lost:
+        lost.write(b"half")
+        raise Stop
+    assert not (tmp_path / "part").exists()
+    with whole_file(f"{tmp_path}/part") as slow, whole_file(f"{tmp_path}/part") as repeated:
+        slow.write(b"whole")
+        repeated.write(b"whole, reordered")
+    assert (tmp_path / "part").read_bytes() == b"whole"
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert round_trip(spark, [], tmp_path).isEmpty()
 
