@@ -52,13 +52,14 @@ def sheet_load_and_export(
     complete, and a run that stopped can simply be started again. If a database is given, its table is reloaded.
     """
     pulls, store = spark.read.schema(SHEET_PULLS).parquet(pulls_path), Store(spark, output)
-    table = trade_log(store)
+    table, judged = trade_log(store), VersionedTable(store, "judged_pulls", PULL_SUMMARIES, keys=["pull_id"])
     with store.step(), staging(spark) as stage:
-        summaries = _judged_once(pulls, store, stage)
+        summaries, fresh = _judged_once(pulls, judged, stage)
         newest = stage(newest_per_sheet(summaries.where(is_usable())))
         side_by_side(
             spark,
             lambda: table.replace(typed_trades(pull_records(pulls, newest.select("pull_id", "account_id")))),
+            lambda: judged.append(fresh),
             lambda: _report_unusable(summaries, f"{output}/unusable_pulls"),
             lambda: _save_preview(_first_records(pulls, newest), output),
         )
@@ -76,14 +77,13 @@ def sheet_load_and_export(
     return trades
 
 
-def _judged_once(pulls: DataFrame, store: Store, stage: Stage) -> DataFrame:
-    """The summaries of the pulls. They are kept, so that later runs parse only the bodies that are new."""
-    judged = VersionedTable(store, "judged_pulls", PULL_SUMMARIES, keys=["pull_id"])
+def _judged_once(pulls: DataFrame, judged: VersionedTable, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The summaries of all the pulls, and of those that no earlier run has judged. Only their bodies are parsed."""
     if not judged.exists():
-        judged.append(summaries := stage(pull_summaries(pulls)))
-        return summaries
-    judged.append(fresh := stage(pull_summaries(without_pulls(pulls, judged.read()))))
-    return join_dimension(judged.read(), pulls.select("pull_id"), ["pull_id"], "left_semi").unionByName(fresh)
+        fresh = stage(pull_summaries(pulls))
+        return fresh, fresh
+    fresh = stage(pull_summaries(without_pulls(pulls, judged.read())))
+    return join_dimension(judged.read(), pulls.select("pull_id"), ["pull_id"], "left_semi").unionByName(fresh), fresh
 
 
 def _report_unusable(summaries: DataFrame, path: str) -> None:
