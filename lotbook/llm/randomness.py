@@ -9,7 +9,7 @@ are the string's surprise. That is about 4 for a random string of any length, an
 import math
 import re
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -82,19 +82,29 @@ def _class_uniformity(token: Column, alphabet: Column) -> Column:
 
 def _independence(token: Column, alphabet: Column) -> Column:
     """The runs test and the serial correlation test, on symbols scaled to mean 0 and variance 1."""
-    size = F.octet_length(alphabet)
+    length, size = F.octet_length(token), F.octet_length(alphabet)
     middle, spread = (size + 1) / 2, F.sqrt((size * size - 1) / 12)
-    scaled = F.transform(F.split(token, ""), lambda symbol: (F.instr(alphabet, symbol) - middle) / spread)
 
-    def neighbour_products(values: Column) -> Column:
-        return F.transform(indices(F.lit(1), F.size(values)), lambda at: values[at - 1] * values[at])
+    def sums(last: Column, runs: Column, serial: Column) -> Column:
+        return F.struct(last.alias("last"), runs.alias("runs"), serial.alias("serial"))
 
-    def both_tests(products: Column) -> Column:
+    def add_value(so_far: Column, value: Column) -> Column:
         # A negative product ends a run, so the sum of signs is the number of runs measured from its mean.
-        runs, serial = total(products, F.signum), total(products, lambda product: product)
-        return _two_sided(runs / F.sqrt(F.size(products))) + _two_sided(serial / F.sqrt(F.size(products)))
+        product = so_far["last"] * value
+        return sums(value, so_far["runs"] + F.signum(product), so_far["serial"] + product)
+
+    def both_tests(result: Column) -> Column:
+        return _two_sided(result["runs"] / F.sqrt(length - 1)) + _two_sided(result["serial"] / F.sqrt(length - 1))
+
+    def walk(symbols: Column) -> Column:
+        def add_symbol(so_far: Column, at: Column) -> Column:
+            place = F.instr(alphabet, F.substring(symbols, at + 1, 1).cast("string"))
+            return let((place - middle) / spread, partial(add_value, so_far))
+
+        return F.aggregate(indices(F.lit(0), length), sums(*[F.lit(0.0)] * 3), add_symbol, both_tests)
 
-    return let(let(scaled, neighbour_products), both_tests)
+    # Bytes, unlike characters, are found by position without counting from the start.
+    return let(token.cast("binary"), walk)
 
 
 def surprise_of(token: Column, encoding: Column) -> Column:

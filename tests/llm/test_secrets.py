@@ -43,7 +43,7 @@ def test_base_spans_equal_those_of_a_plain_scan(spark):
     texts += ["token: token: abcdefg", f"📈 secret='{'ab' * 12}'", "a" * 23, "AKIA" + "A" * 15, "passwd=abcdef " * 5000]
     rows = [*enumerate(texts), *ODD_ROWS]
     found = Counter(
-        (row["doc_id"], tuple(tuple(span.values()) for span in row["secrets"] if span["kind"] != "random"))
+        (row["doc_id"], tuple(tuple(span.values())[:3] for span in row["secrets"] if span["kind"] != "random"))
         for row in dicts(find_secrets(documents(spark, rows)))
     )
     assert found == Counter((doc_id, tuple(base_spans_by_hand(text))) for doc_id, text in rows)
@@ -84,6 +84,8 @@ def test_masking_replaces_secrets_and_nothing_else(spark):
     masked = {
         f"📈 token = \"{'ab12' * 8}\" é\n": '📈 token = "*" é\n',
         f"AKIA{'A' * 16} and passwd:hunter22": "* and passwd:*",
+        "\ufeffpasswd:hunter22\ufeff": "\ufeffpasswd:*\ufeff",
+        f"a {random.Random(0).randbytes(200_000).hex().upper()} z": "a * z",
         f"secret=x{'0' * 30}x{'1' * 30}x!": "secret=*!",
     }
     docs = documents(spark, [*enumerate(masked), *ODD_ROWS])
