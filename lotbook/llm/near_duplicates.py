@@ -3,13 +3,15 @@
 1. Every text is sketched. Texts with equal shingle sets are linked at once, and one of them stands for the rest.
 2. Inverted lists of retained values bring together texts whose sketches overlap. Linked texts share so many values
    that each needs to be listed only under its rarest ones, which keeps common phrases from making long lists.
-3. Lists that are long all the same come from large families of copies. Their members are first verified against the
-   family's most typical text, and those that pass take its label and are no longer compared with each other.
-4. Within the ``tiles`` of each list, the union-sketch estimate sorts out the texts that may have a link.
-5. Only those texts are fetched. Their full sets confirm links, and connected components make the groups.
-
-No step emits more rows than it has members in tiles. Time is quadratic only in the texts of a list that resemble
-each other without being linked to its leader, and is then spread over tasks.
+3. Lists that are long all the same come from large families of copies. A family's members are verified against its
+   most typical text, and those that pass take that leader's label and are no longer compared with each other.
+4. Within the ``tiles`` of each list, the union-sketch estimate sorts out the texts that may have a link outside
+   their family. Most texts are a family of one.
+5. Only those texts, and families with members that did not pass, are fetched. The estimate filters their pairs,
+   the full sets confirm links, and connected components make the groups.
+
+Pairs are never written out. Work is quadratic only in texts that resemble each other without being linked to one
+leader, since any two of them might be linked, and it is then spread over tasks in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -36,6 +38,7 @@ from lotbook.workers import Batches, map_batches
 # The variant, a hash of the text, tells apart different texts with one id.
 _TEXT_KEY = ["doc_id", "variant"]
 _SKETCHES = "doc_id long, variant int, n_shingles long, digest binary, sketch array<long>"
+_MEMBER = [*_TEXT_KEY, "n_shingles", "label"]
 _MEMBERS = "group long, doc_id long, variant int, n_shingles long, label long"
 
 
@@ -138,6 +141,18 @@ def _against_leaders(listings: DataFrame, stage: Stage, block_texts: int) -> Dat
     return followers.select(*tiles.TILE, F.inline(sides)).distinct().withColumn("label", F.col("doc_id"))
 
 
+def _labelled(listings: DataFrame, tried: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """A text's family is the leader that it was set against, and its label that leader if they are linked.
+
+    Otherwise they are its own id, and ``is_led`` is false.
+    """
+    families = tried.selectExpr("doc_id", "group AS family")
+    led = families.unionByName(confirmed.selectExpr("other AS doc_id", "one AS label"), allowMissingColumns=True)
+    leaders = led.groupBy("doc_id").agg(F.min("family").alias("family"), F.min("label").alias("label"))
+    own = {name: F.coalesce(name, "doc_id") for name in ("family", "label")}
+    return listings.join(leaders, "doc_id", "left").withColumns({**own, "is_led": F.isnotnull("family")})
+
+
 def _likely(
     similarity: Similarity, sizes: np.ndarray, sketches: np.ndarray, one: np.ndarray, other: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -149,19 +164,19 @@ def _likely(
 
 
 def _suspects(similarity: Similarity, rows: pa.Table) -> pa.Table:
-    """The members with a likely partner, regrouped under the lowest label that likely pairs connect them with.
+    """The members with a likely partner, regrouped under the lowest family that likely pairs connect them with.
 
     The many lists that similar texts share thus give the same group, for which each text is fetched once.
     """
     sizes, root = rows["n_shingles"].to_numpy(), np.arange(len(rows))
     sketches = similarity.matrix(pc.list_flatten(rows["sketch"]).to_numpy(), sizes)
-    for one, other in tiles.open_pairs(rows):
+    for one, other in tiles.open_pairs(rows, "family"):
         apart = root[one] != root[other]
         root = join_roots(root, *_likely(similarity, sizes, sketches, one[apart], other[apart]))
-    labels = rows["label"].to_numpy()
-    lowest = labels.copy()
-    np.minimum.at(lowest, root, labels)
-    members = rows.select([*_TEXT_KEY, "n_shingles", "label"]).add_column(0, "group", pa.array(lowest[root]))
+    families = rows["family"].to_numpy()
+    lowest = families.copy()
+    np.minimum.at(lowest, root, families)
+    members = rows.select(_MEMBER).add_column(0, "group", pa.array(lowest[root]))
     return members.filter(np.bincount(root)[root] > 1)
 
 
@@ -193,15 +208,15 @@ def _confirmed_links(docs: DataFrame, tiled: DataFrame, similarity: Similarity)
 
 def _near_links(docs: DataFrame, sets: DataFrame, similarity: Similarity, stage: Stage, block_texts: int) -> DataFrame:
     listings = stage(_listings(sets, similarity))
-
-    to_leaders = stage(_confirmed_links(docs, stage(_against_leaders(listings, stage, block_texts)), similarity))
-    leaders = to_leaders.groupBy(F.col("other").alias("doc_id")).agg(F.min("one").alias("leader"))
-    labelled = stage(listings.join(leaders, "doc_id", "left").withColumn("label", F.coalesce("leader", "doc_id")))
-
-    members = labelled.select(F.explode("lists").alias("group"), *_TEXT_KEY, "n_shingles", "label", "sketch")
-    suspects = tiles.map_tiles(tiles.in_tiles(members, stage, block_texts), partial(_suspects, similarity), _MEMBERS)
-    rest = _confirmed_links(docs, stage(tiles.in_tiles(stage(suspects.distinct()), stage, block_texts)), similarity)
-    return to_leaders.union(rest)
+    tried = stage(_against_leaders(listings, stage, block_texts))
+    to_leaders = stage(_confirmed_links(docs, tried, similarity))
+    labelled = stage(_labelled(listings, tried, to_leaders))
+
+    listed = labelled.select(F.explode("lists").alias("group"), *_MEMBER, "family", "sketch")
+    lists = tiles.in_tiles(listed, stage, block_texts, label="family")
+    suspects = tiles.map_tiles(lists, partial(_suspects, similarity), _MEMBERS)
+    members = stage(suspects.union(labelled.where("is_led").select("family", *_MEMBER)).distinct())
+    return to_leaders.union(_confirmed_links(docs, stage(tiles.in_tiles(members, stage, block_texts)), similarity))
 
 
 def near_duplicate_groups(

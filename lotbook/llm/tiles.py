@@ -35,11 +35,11 @@ def block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "variant"), blocks)
 
 
-def in_tiles(members: DataFrame, stage: Stage, block_texts: int) -> DataFrame:
+def in_tiles(members: DataFrame, stage: Stage, block_texts: int, label: str = "label") -> DataFrame:
     """Each member once per tile that holds its block. The members are read twice, so they should be stored."""
-    labels = members.groupBy("group", "label").agg(F.sum(weight(block_texts)).alias("weight"))
+    labels = members.groupBy("group", label).agg(F.sum(weight(block_texts)).alias("weight"))
     groups = labels.groupBy("group").agg(
-        F.sum("weight").alias("all"), F.max("weight").alias("main"), F.max_by("label", "weight").alias("main_label")
+        F.sum("weight").alias("all"), F.max("weight").alias("main"), F.max_by(label, "weight").alias("main_label")
     )
     large = groups.where(F.col("all") > block_texts).select(
         "group",
@@ -47,7 +47,7 @@ def in_tiles(members: DataFrame, stage: Stage, block_texts: int) -> DataFrame:
         F.ceil(F.col("main") / block_texts).alias("main_blocks"),
         F.ceil((F.col("all") - F.col("main")) / block_texts).alias("other_blocks"),
     )
-    is_main = F.col("label") == F.col("main_label")
+    is_main = F.col(label) == F.col("main_label")
     mains, others = F.coalesce("main_blocks", F.lit(0)), F.coalesce("other_blocks", F.lit(1))
     own = F.when(is_main, others + block_among(mains)).otherwise(block_among(others))
     met = indices(F.lit(0), F.when(is_main, others).otherwise(others + mains))
@@ -81,7 +81,7 @@ def bounds_of(rows: pa.Table, names: tuple[str, ...]) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1), [True]]))
 
 
-def open_pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def open_pairs(rows: pa.Table, label: str = "label") -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the members that their tiles must compare, some thousand pairs at a time.
 
     Every member meets one partner before any meets its second. A caller that only wants to connect members thus
@@ -92,7 +92,7 @@ def open_pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         bounds = bounds_of(rows, names)
         return np.repeat(bounds[1:], np.diff(bounds))
 
-    positions, labels = np.arange(len(rows)), rows["label"].to_numpy()
+    positions, labels = np.arange(len(rows)), rows[label].to_numpy()
     has_one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
     first_partners = np.where(has_one_block, positions + 1, ends((*TILE, "block")))
     partners = ends(TILE) - first_partners
