@@ -3,7 +3,7 @@
 Words and word pairs are hashed into a fixed number of buckets. One multinomial over the buckets is counted on
 trusted documents and one on the raw corpus; a document's score is the mean log ratio of the two over its n-grams.
 See Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Here no document is drawn by
-chance: each is held against a threshold. Only bucket counts are shuffled, and scoring shuffles nothing.
+chance: each is held against a threshold. Only bucket counts and text digests are shuffled, and nothing for scoring.
 """
 
 import math
@@ -24,6 +24,10 @@ BUCKETS = 1 << 16
 SMOOTHING = 10.0
 # In nats per n-gram: a document fails if its typical n-gram is about a tenth rarer in trusted text than in the corpus.
 MIN_SCORE = -0.1
+MAX_COPY_SHARE = 1e-4
+
+# Weights are whole numbers, so that their sums do not depend on the order in which tasks finish.
+_FULL_WEIGHT = 1 << 16
 
 
 def _words(text: Column) -> Column:
@@ -42,29 +46,54 @@ def _buckets(pair: Column, buckets: int) -> list[Column]:
     return [F.pmod(value, F.lit(buckets)).cast("int") for value in hashes]
 
 
-def _ngrams(docs: DataFrame, buckets: int, is_trusted: bool) -> DataFrame:
-    words = docs.select(_words(text_or_empty()).alias("words"))
-    pairs = words.select(F.explode(_word_pairs(F.col("words"))).alias("pair"))
-    bucket = F.stack(F.lit(2), *_buckets(F.col("pair"), buckets))
-    return pairs.select(bucket.alias("bucket"), F.lit(is_trusted).alias("is_trusted"))
+def _copy_weights(corpus: DataFrame, max_copy_share: float) -> DataFrame:
+    """The digest and weight of each text with more than that share of the rows: fewer than 1 / share of them."""
+    allowed = max(corpus.count() * max_copy_share, 1)
+    copies = corpus.groupBy(F.xxhash64(text_or_empty()).alias("digest")).count().where(F.col("count") > allowed)
+    return copies.select("digest", F.ceil(_FULL_WEIGHT * allowed / F.col("count")).alias("weight"))
+
+
+def _bucket_weights(trusted: DataFrame, corpus: DataFrame, buckets: int, max_copy_share: float) -> DataFrame:
+    """Per bucket, the weight of its n-grams in trusted and in raw text."""
+
+    def side(docs: DataFrame, is_trusted: bool) -> DataFrame:
+        return docs.select(text_or_empty().alias("text"), F.lit(is_trusted).alias("is_trusted"))
+
+    texts = side(trusted, True).union(side(corpus, False)).withColumn("digest", F.xxhash64("text"))
+    weight = F.coalesce("weight", F.lit(_FULL_WEIGHT))
+    words = texts.join(F.broadcast(_copy_weights(corpus, max_copy_share)), "digest", "left").select(
+        F.when(F.col("is_trusted"), weight).otherwise(0).alias("trusted"),
+        F.when(~F.col("is_trusted"), weight).otherwise(0).alias("raw"),
+        _words(F.col("text")).alias("words"),
+    )
+    pairs = words.select("trusted", "raw", F.explode(_word_pairs(F.col("words"))).alias("pair"))
+    ngrams = pairs.select("trusted", "raw", F.stack(F.lit(2), *_buckets(F.col("pair"), buckets)).alias("bucket"))
+    return ngrams.groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw"))
 
 
 def fit_log_ratios(
-    trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS, smoothing: float = SMOOTHING
+    trusted: DataFrame,
+    corpus: DataFrame,
+    buckets: int = BUCKETS,
+    smoothing: float = SMOOTHING,
+    max_copy_share: float = MAX_COPY_SHARE,
 ) -> list[float]:
     """For each bucket, the log of its probability in trusted text over that in the corpus. All rows are counted.
 
+    The exact copies of a text together weigh as much as ``max_copy_share`` of the corpus's rows at most, and as one
+    row at least. In full, they would make their own wording look untrusted, and shift the score of every other text.
+
     ``smoothing`` is added both to the trusted count and to the count that the corpus leads one to expect, so that
     rare buckets say little. If either side has no words, all ratios are 0.
     """
-    ngrams = _ngrams(trusted, buckets, True).union(_ngrams(corpus, buckets, False))
-    sides = F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted")).alias("raw")
-    counts = ngrams.groupBy("bucket").agg(*sides).toArrow().to_pydict()
-    ratios = [0.0] * buckets
-    if all_raw := sum(counts["raw"]):
-        share = sum(counts["trusted"]) / all_raw
-        for bucket, seen, raw in zip(counts["bucket"], counts["trusted"], counts["raw"]):
-            ratios[bucket] = math.log((seen + smoothing) / (raw * share + smoothing))
+    if max_copy_share < 1e-6:
+        raise ValueError("The share must be a millionth or more, which bounds the list of texts that exceed it.")
+    weights = _bucket_weights(trusted, corpus, buckets, max_copy_share).toArrow().to_pydict()
+    ratios, prior = [0.0] * buckets, smoothing * _FULL_WEIGHT
+    if all_raw := sum(weights["raw"]):
+        share = sum(weights["trusted"]) / all_raw
+        for bucket, seen, raw in zip(weights["bucket"], weights["trusted"], weights["raw"]):
+            ratios[bucket] = math.log((seen + prior) / (raw * share + prior))
     return ratios
 
 

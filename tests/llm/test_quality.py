@@ -55,6 +55,26 @@ def test_junk_goes_and_unlabelled_prose_stays(spark):
     assert sorted(tuples(kept.select("doc_id", "text"))) == clean
 
 
+@pytest.mark.parametrize("copies_are_trusted", [False, True])
+def test_a_text_in_a_third_of_all_rows_sways_no_verdict(spark, copies_are_trusted):
+    clean = [(at, prose(at, 150)) for at in range(120)]
+    junk = [(200 + at, prose(200 + at, 150).upper().replace(" ", "!! ")) for at in range(20)]
+    copies = [(300 + at, prose(300, 150)) for at in range(70)]
+    docs = documents(spark, [*clean, *junk, *copies])
+    trusted = docs.where(f"doc_id < 60 OR (doc_id >= 300 AND {copies_are_trusted})")
+    kept = keep_good(docs, fit_log_ratios(trusted, docs))
+    assert sorted(tuples(kept.select("doc_id"))) == [(doc_id,) for doc_id, _ in [*clean, *copies]]
+
+
+def test_copies_count_in_full_up_to_their_share(spark):
+    trusted = documents(spark, [(0, "a")])
+    corpus = documents(spark, enumerate(["a", *["b"] * 2, *["c"] * 9]))
+    ratios = fit_log_ratios(trusted, corpus, smoothing=1, max_copy_share=0.25)
+    scores = dict(tuples(judge_quality(corpus, ratios).select("text", "score")))
+    expected = {"a": 2 / (1 + 1 / 6), "b": 1 / (1 + 2 / 6), "c": 1 / (1 + 3 / 6)}
+    assert scores == pytest.approx({text: math.log(ratio) for text, ratio in expected.items()}, abs=1e-3)
+
+
 def test_the_sample_is_judged_as_its_labels_say_without_python(spark, sample_dir):
     result = run_quality_rules(spark, sample_dir)
     judged = {row["doc_id"]: row for row in dicts(result)}
