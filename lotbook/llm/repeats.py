@@ -2,7 +2,11 @@
 
 Units are normalised and hashed, and equal digests are grouped over the whole corpus. The earliest occurrence stays
 and the rest are cut out. A passage that was pasted into the middle of a line leaves no line equal to another, so
-the sentences within lines are hashed and grouped in the same way, and long runs of repeated ones are cut as well.
+the phrases within lines are hashed and grouped in the same way, and long runs of repeated ones are cut as well.
+
+A phrase ends with its sentence, or with a word whose hash is the lowest of sixteen in a row; see Schleimer et al.,
+"Winnowing" (2003). So a passage falls into the same phrases wherever it stands, but for at most 31 words at its two
+ends, and every repeated passage of over 50 words is found, with or without punctuation.
 
 Digests are shuffled once, and so are the texts. An occurrence that follows an equal one in its own partition is
 known to be a repeat and stays out of its digest's group. So even a line that is in every document sends about one
@@ -11,6 +15,7 @@ row per partition to the task that ranks it.
 
 import re
 import unicodedata
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -28,16 +33,14 @@ from lotbook.workers import Batches, map_batches
 
 _UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n\s*\n")}
 _SENTENCE_END = re.compile(r"[.!?]\s+|[\n。！？]\s*")
+_PHRASE_WORDS = 16
+_SO_MANY_WORDS = [re.compile(rf"\s*+(?:\S++\s*+){{{count}}}") for count in range(_PHRASE_WORDS + 1)]
 
 _DOCUMENT_ORDER = "rank", "doc_id", "variant"
 _REMEMBERED_DIGESTS = 500_000
-_OCCURRENCE = pa.schema(
-    {"start": pa.int32(), "end": pa.int32(), "n_words": pa.int32(), "is_unit": pa.bool_(), "digest": pa.binary()}
-)
-_OCCURRENCES = (
-    "rank long, doc_id long, variant int, start int, end int, n_words int, is_unit boolean, digest binary,"
-    " is_known_repeat boolean"
-)
+# A unit has no phrase_words, and an occurrence that is known to be a repeat needs no digest.
+_OCCURRENCE = pa.schema({"start": pa.int32(), "length": pa.int32(), "phrase_words": pa.int32(), "digest": pa.binary()})
+_OCCURRENCES = "rank long, doc_id long, variant int, start int, length int, phrase_words int, digest binary"
 _CUT = f"text string, removed {SPANS}, n_removed_chars long, n_repeated_units long, n_passage_words long"
 
 
@@ -57,17 +60,17 @@ class RepeatRules:
             raise ValueError(f"The unit must be one of {', '.join(_UNIT_ENDS)}.")
 
     def occurrences(self, text: str) -> Iterator[tuple]:
-        """The units and sentences of a text, in the fields of ``_OCCURRENCE``."""
-        yield from _hashed(text, _UNIT_ENDS[self.unit], max(self.min_unit_words, 1), is_unit=True)
+        """The units and phrases of a text, in the fields of ``_OCCURRENCE``."""
+        yield from _units(text, _UNIT_ENDS[self.unit], max(self.min_unit_words, 1))
         if self.min_passage_words is not None:
-            yield from _hashed(text, _SENTENCE_END, 1, is_unit=False)
+            yield from _phrases(text)
 
     def cut(self, text: str, repeats: list[dict] | None) -> tuple:
-        """The fields of ``_CUT``, from a text and its repeated units and sentences by start."""
+        """The fields of ``_CUT``, from a text and its repeated units and phrases by start."""
         units, runs = [], []
         for repeat in repeats or ():
-            start, end, n_words = repeat["start"], repeat["end"], repeat["n_words"]
-            if repeat["is_unit"]:
+            start, end, n_words = repeat["start"], repeat["start"] + repeat["length"], repeat["phrase_words"]
+            if not n_words:
                 units.append((start, end))
             elif runs and runs[-1][1] == start:
                 runs[-1] = runs[-1][0], end, runs[-1][2] + n_words
@@ -79,12 +82,41 @@ class RepeatRules:
         return rest, removed, len(text) - len(rest), len(units), sum(passages.values())
 
 
-def _hashed(text: str, separator: re.Pattern, min_words: int, is_unit: bool) -> Iterator[tuple]:
-    """Case, Unicode form and spacing make no difference to a digest. A sentence never has the digest of a unit."""
+def _parts(text: str, separator: re.Pattern) -> Iterator[tuple[int, int, list[str]]]:
+    """The start, end and words of each part. Case, Unicode form and spacing make no difference to the words."""
     for start, end in pairwise([0, *(match.end() for match in separator.finditer(text)), len(text)]):
-        words = unicodedata.normalize("NFKC", text[start:end]).casefold().split()
+        part = text[start:end]
+        if unicodedata.is_normalized("NFKC", part):
+            yield start, end, part.casefold().split()
+        else:
+            yield start, end, [unicodedata.normalize("NFKC", word).casefold() for word in part.split()]
+
+
+def _units(text: str, separator: re.Pattern, min_words: int) -> Iterator[tuple]:
+    for start, end, words in _parts(text, separator):
         if len(words) >= min_words:
-            yield start, end, len(words), is_unit, xxhash.xxh3_128_digest(" ".join(words).encode(), seed=is_unit)
+            yield start, end - start, 0, xxhash.xxh3_128_digest(" ".join(words).encode())
+
+
+def _phrase_bounds(words: list[str]) -> list[int]:
+    """The number of a sentence's words before each of its phrases, and of all its words."""
+    bounds = [0]
+    if len(words) >= _PHRASE_WORDS:
+        hashes, lowest = list(map(zlib.crc32, map(str.encode, words))), 0
+        for first, entering in enumerate(hashes[_PHRASE_WORDS - 1 :]):
+            if first >= bounds[-1] or entering < lowest:
+                lowest = min(hashes[first : first + _PHRASE_WORDS])
+                bounds.append(hashes.index(lowest, first) + 1)
+    return bounds if bounds[-1] == len(words) else [*bounds, len(words)]
+
+
+def _phrases(text: str) -> Iterator[tuple]:
+    """A phrase is cut only within a run of repeated ones, so half the bits of a unit's digest are enough."""
+    for start, sentence_end, words in _parts(text, _SENTENCE_END):
+        for first, last in pairwise(_phrase_bounds(words)):
+            end = sentence_end if last == len(words) else _SO_MANY_WORDS[last - first].match(text, start).end()
+            yield start, end - start, last - first, xxhash.xxh3_64_digest(" ".join(words[first:last]).encode())
+            start = end
 
 
 def _occurrences(ranked: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -94,31 +126,30 @@ def _occurrences(ranked: DataFrame, rules: RepeatRules) -> DataFrame:
             if len(seen) > _REMEMBERED_DIGESTS:
                 seen.clear()
             documents = zip(*(batch[name].to_pylist() for name in _DOCUMENT_ORDER))
-            rows, found, known = [], [], []
+            rows, found = [], []
             for row, (document, text) in enumerate(zip(documents, batch["text"].to_pylist())):
                 if document == previous:
                     continue
                 previous = document
-                for occurrence in rules.occurrences(text):
+                for start, length, n_words, digest in rules.occurrences(text):
                     rows.append(row)
-                    found.append(occurrence)
-                    known.append(occurrence[-1] in seen)
-                    seen.add(occurrence[-1])
+                    found.append((start, length, n_words, None if digest in seen else digest))
+                    seen.add(digest)
             if found:
                 result = batch.select(_DOCUMENT_ORDER).take(rows)
                 for field, values in zip(_OCCURRENCE, zip(*found)):
                     result = result.append_column(field, pa.array(values, field.type))
-                yield result.append_column("is_known_repeat", pa.array(known))
+                yield result
 
     return map_batches(ranked.sortWithinPartitions(*map(F.asc_nulls_last, _DOCUMENT_ORDER)), split, _OCCURRENCES)
 
 
 def _repeats(occurrences: DataFrame) -> DataFrame:
     """Per document, those of its occurrences that are not the earliest of their digest."""
-    salt = F.when(F.col("is_known_repeat"), F.hash("doc_id", "variant", "start"))
+    salt = F.when(F.isnull("digest"), F.hash("doc_id", "variant"))
     equal = Window.partitionBy("digest", salt).orderBy(*map(F.asc_nulls_last, _DOCUMENT_ORDER), "start")
-    repeats = occurrences.withColumn("place", F.rank().over(equal)).where("is_known_repeat OR place > 1")
-    listed = F.sort_array(F.collect_set(F.struct("start", "end", "n_words", "is_unit")))
+    repeats = occurrences.withColumn("place", F.rank().over(equal)).where("digest IS NULL OR place > 1")
+    listed = F.sort_array(F.collect_set(F.struct("start", "length", "phrase_words")))
     return repeats.groupBy("doc_id", "variant").agg(listed.alias("repeats"))
 
 
@@ -126,7 +157,7 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules(), rank: Co
     """Every row with its repeats cut out of text, and with these columns in place of any of the same names.
 
     removed holds what was cut, as code point offsets into the original text, and n_removed_chars its length.
-    n_repeated_units counts the lines or paragraphs cut, and n_passage_words the words in cut runs of sentences.
+    n_repeated_units counts the lines or paragraphs cut, and n_passage_words the words in cut runs of phrases.
 
     The earliest occurrence has the lowest ``rank``, an optional whole number, then the lowest doc_id, then the
     lowest offset; so a document can repeat itself. Nulls rank last, and a hash orders different texts with equal

@@ -1,4 +1,5 @@
 import random
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -40,6 +41,31 @@ def test_a_passage_inside_a_line_is_cut_from_all_but_the_first_document(cluster)
     assert found[2]["removed"] == [{"start": len(opening) + 6, "end": len(opening) + len(passage) + 7}]
 
 
+@pytest.mark.parametrize("sentence_ends", [0, 1, 2])
+def test_every_passage_of_over_fifty_words_is_found_wherever_its_sentences_end(cluster, sentence_ends):
+    def unpunctuated(seed: int, n_words: int) -> str:
+        return prose(seed, n_words).replace(".", "")
+
+    draw, rows, places = random.Random(sentence_ends), [], {}
+    for pair in range(100):
+        ends = draw.sample(range(51), sentence_ends)
+        passage = " ".join(word + "." * (at in ends) for at, word in enumerate(unpunctuated(pair, 51).split()))
+        for doc_id, form in ((pair, passage), (100 + pair, unicodedata.normalize("NFD", passage.upper()))):
+            before, after = (unpunctuated(seed + doc_id, draw.randint(1, 40)) for seed in (1000, 2000))
+            opening = f" {before} from{doc_id} "
+            rows.append((doc_id, f"{opening}{form} to{doc_id} {after}"))
+            places[doc_id] = len(opening), len(opening) + len(form) + 1
+    for row in dicts(remove_repeats(documents(cluster, rows))):
+        start, end = places[row["doc_id"]]
+        assert len(row["removed"]) == (row["doc_id"] >= 100)
+        assert all(start <= span["start"] and span["end"] <= end for span in row["removed"])
+
+
+def test_one_word_over_and_over_is_cut_down_to_its_ends(spark):
+    ((_, text),) = cleaned(spark, [(1, "again " * 50_000)])
+    assert 0 < len(text.split()) <= 16
+
+
 def test_paragraphs_match_however_they_are_wrapped(spark):
     rows = [(1, "one two three\nfour five\n\nend"), (2, "start\n \none two\nthree four five\n\none two three\n")]
     expected = [rows[0], (2, "start\n \none two three\n")]
