@@ -10,7 +10,7 @@ from lotbook.operators.joins import join_dimension
 from lotbook.operators.ordered import OrderedGroups
 from lotbook.operators.ranking import first_per_key, later_than
 from lotbook.schema import ID, TEXT, TIME, TRADE_COLUMNS, TRADE_EDITS, TRADES, extend
-from lotbook.session import staged, staging, work_folder
+from lotbook.session import side_by_side, staged, staging, work_folder
 from lotbook.sources.datasets import overwrite_parquet, read_table, read_trades
 from lotbook.sources.store import Store
 from lotbook.sources.versioned import VersionedTable
@@ -36,8 +36,12 @@ class TradeTable:
 
     def merge(self, edits: DataFrame) -> None:
         """Let each trade's last edit replace or delete all rows of its id. Edits without an id are set aside."""
-        with self.store.step(), staging(edits.sparkSession) as stage:
-            self.set_aside.upsert(edits.where(~has_trade_id()).distinct())
+        without_id = edits.where(~has_trade_id()).distinct()
+        with self.store.step():
+            side_by_side(edits.sparkSession, lambda: self._apply_last(edits), lambda: self.set_aside.upsert(without_id))
+
+    def _apply_last(self, edits: DataFrame) -> None:
+        with staging(edits.sparkSession) as stage:
             offered = stage(last_edits(edits))
             self.rows.upsert(later_than(offered, self.rows.read_keys(offered), "trade_id", EDIT_ORDER))
 

@@ -11,7 +11,7 @@ from lotbook.functions.edits import EDIT_ORDER, has_trade_id, is_delete, last_ed
 from lotbook.functions.trades import is_closed, profit
 from lotbook.operators.joins import join_dimension
 from lotbook.operators.ranking import later_than
-from lotbook.session import staging, work_folder
+from lotbook.session import Stage, side_by_side, staging, work_folder
 from lotbook.sources.datasets import read_table, read_trades
 from lotbook.sources.store import Store
 from lotbook.sources.versioned import VersionedTable
@@ -43,8 +43,11 @@ class MonthlyTotals:
         month = month_label("sell_datetime")
         closed = trades.where(is_closed()).withColumns({"month_of_date": month, "profit": profit(), **unedited})
         with self.store.step():
-            self.contributions.replace(closed)
-            self.totals.replace(_add_up(self._signed(closed, 1), self.keys))
+            side_by_side(
+                trades.sparkSession,
+                lambda: self.contributions.replace(closed),
+                lambda: self.totals.replace(_add_up(self._signed(closed, 1), self.keys)),
+            )
 
     def apply(self, edits: DataFrame) -> None:
         """Update the months that the edits touch. Edits that were applied or overtaken change nothing."""
@@ -59,11 +62,17 @@ class MonthlyTotals:
             offered = stage(last_edits(offers))
             stored = stage(self.contributions.read_keys(offered))
             accepted = stage(later_than(offered, stored, "trade_id", EDIT_ORDER))
-            replaced = join_dimension(stored, accepted.select("trade_id"), ["trade_id"], "left_semi")
-            changes = stage(_add_up(self._signed(accepted, 1).unionByName(self._signed(replaced, -1)), self.keys))
-            totals = _add_up(changes.unionByName(self.totals.read_keys(changes)), self.keys)
-            self.contributions.upsert(accepted)
-            self.totals.upsert(totals, deleted=F.col("trades") == 0)
+            side_by_side(
+                edits.sparkSession,
+                lambda: self.contributions.upsert(accepted),
+                lambda: self._update_totals(stored, accepted, stage),
+            )
+
+    def _update_totals(self, stored: DataFrame, accepted: DataFrame, stage: Stage) -> None:
+        replaced = join_dimension(stored, accepted.select("trade_id"), ["trade_id"], "left_semi")
+        changes = stage(_add_up(self._signed(accepted, 1).unionByName(self._signed(replaced, -1)), self.keys))
+        totals = _add_up(changes.unionByName(self.totals.read_keys(changes)), self.keys)
+        self.totals.upsert(totals, deleted=F.col("trades") == 0)
 
     def _signed(self, contributions: DataFrame, sign: int) -> DataFrame:
         counted = contributions.where(F.isnotnull("profit"))
