@@ -87,31 +87,47 @@ def _most_paragraphs_from(first: Column) -> Column:
     return F.when(reduce(or_, map(first.contains, _OPENING_WORDS)), _MAX_PARAGRAPHS).otherwise(1)
 
 
-def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """One row per match: doc_id, scope (text, paragraph or line), position among those from 0, digest and license.
-
-    ``known`` has license and text; rows without either are ignored. A wording of several licences matches them all.
-    """
-    digests = known.select(canonical_digest(text_or_empty()).alias("digest"), "license").dropna().distinct()
-    canonical = docs.select("doc_id", _canonical_lines(text_or_empty()).alias("lines"))
+def _matches(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``license_matches`` with variant, a hash that tells apart different texts with one id."""
+    text = text_or_empty()
+    given = F.col("digest").cast("string") if "digest" in known.columns else F.lit(None)
+    digests = known.select(F.coalesce(canonical_digest(text), given).alias("digest"), "license").dropna().distinct()
+    canonical = docs.select("doc_id", F.hash(text).alias("variant"), _canonical_lines(text).alias("lines"))
     paragraphs = F.array_remove(F.split("lines", r"\n{2,}"), "")
     units = F.concat(
         _units(F.array("lines"), "text", lambda _: F.lit(1)),
         _units(paragraphs, "paragraph", _most_paragraphs_from),
         _units(F.split("lines", "\n"), "line", lambda _: F.lit(1)),
     )
-    return join_lookup(canonical.select("doc_id", F.inline(units)), digests, ["digest"], "inner")
+    return join_lookup(canonical.select("doc_id", "variant", F.inline(units)), digests, ["digest"], "inner")
+
+
+def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per match: doc_id, scope (text, paragraph or line), position among those from 0, digest and license.
+
+    ``known`` has license and text. Where it has no text, an optional column digest may give the ``canonical_digest``.
+    Rows that lack a license or a wording are ignored. A wording of several licences matches them all.
+    """
+    return _matches(docs, known).drop("variant")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per row: doc_id; licenses, sorted; has_license; and is_license_text, if the entire text is a known wording.
 
+    A text that is entirely one licence has only that one: the sample notices that it quotes grant nothing.
+
     Without ``known``, the ``common_licenses`` apply. Null and empty texts match nothing. Rows with one id, or with
     a null id, count as one document and share their result. Texts of any length are read whole, no other column is.
     """
-    matches = license_matches(docs, common_licenses(docs.sparkSession) if known is None else known)
-    found = matches.groupBy(F.col("doc_id").alias("matched_id")).agg(
-        F.sort_array(F.collect_set("license")).alias("licenses"), F.bool_or(F.col("scope") == "text").alias("is_entire")
+    matches = _matches(docs, common_licenses(docs.sparkSession) if known is None else known)
+    of_entire = F.collect_set(F.when(F.col("scope") == "text", F.col("license")))
+    is_entire = F.size(of_entire) > 0
+    texts = matches.groupBy("doc_id", "variant").agg(
+        is_entire.alias("is_entire"), F.when(is_entire, of_entire).otherwise(F.collect_set("license")).alias("names")
+    )
+    named = texts.select(F.col("doc_id").alias("matched_id"), "is_entire", F.explode("names").alias("license"))
+    found = named.groupBy("matched_id").agg(
+        F.sort_array(F.collect_set("license")).alias("licenses"), F.bool_or("is_entire").alias("is_entire")
     )
     return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("matched_id")), "left").select(
         "doc_id",

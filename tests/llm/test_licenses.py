@@ -3,6 +3,9 @@
 import textwrap
 from collections import Counter
 from importlib import resources
+from pathlib import Path
+
+import pytest
 
 from lotbook.llm.known_licenses import ALL_RIGHTS_RESERVED, read_license_folder
 from lotbook.llm.licenses import license_matches, run_license_scan, scan_licenses
@@ -13,6 +16,8 @@ MIT, BSD = (
     (resources.files("lotbook.llm") / "license_texts" / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause")
 )
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -45,6 +50,21 @@ def test_form_makes_no_difference_but_wording_does(spark):
     assert all(row["has_license"] == bool(row["licenses"]) for row in found)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licences_are_known_by_their_digests(spark):
+    apache, gpl, mpl = ((SYSTEM_LICENSES / name).read_text() for name in ("Apache-2.0", "GPL-3", "MPL-2.0"))
+    terms = apache.partition("APPENDIX")[0]
+    expected = {
+        apache.replace("[yyyy] [name of copyright owner]", "2031 Ada Example"): ["Apache-2.0"],
+        terms.upper(): ["Apache-2.0"],
+        terms.replace("royalty-free", "royalty-bearing"): [],
+        gpl.replace("https", "http").replace("\n", "\r\n"): ["GPL-3.0"],
+        textwrap.indent(mpl, "// "): ["MPL-2.0"],
+    }
+    found = scan_licenses(documents(spark, enumerate(expected))).orderBy("doc_id").select("licenses", "is_license_text")
+    assert tuples(found) == [(licenses, bool(licenses)) for licenses in expected.values()]
+
+
 def test_own_licences_come_from_a_folder(spark, tmp_path):
     for name, text in {"Own-1.0": "Do as you\nplease.", "Twin-1.0": "Do as you please!", "Blank": "---"}.items():
         (tmp_path / f"{name}.txt").write_text(text)
