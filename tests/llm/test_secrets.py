@@ -22,7 +22,7 @@ NAME_PARTS = "abstract buffer channel default event factory handler input manage
 
 def base_spans_by_hand(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -49,6 +49,15 @@ def test_base_spans_equal_those_of_a_plain_scan(spark):
     assert found == Counter((doc_id, tuple(base_spans_by_hand(text))) for doc_id, text in rows)
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f"📈 Token = '{'a' * 24}' passwd:short api_key=AKIA{'A' * 16}")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,assign:50:78,access:58:78"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert tuples(run_secret_scan(spark, str(tmp_path))) == [(1, 2, 1, 1, digest, spans, 0)]
+    assert tuples(mask_secrets(docs, "*").select("text")) == [("📈 Token = '*' passwd:short api_key=*",)]
+
+
 def test_random_keys_of_every_encoding_are_found(spark):
     draw = random.Random(0)
     keys = ["".join(draw.choices(symbols, k=32)) for symbols in randomness.ALPHABETS.values() for _ in range(50)]
