@@ -1,7 +1,8 @@
 """The end-of-day job: every account's holdings at market prices, on every market day.
 
 Trades are not joined to days. Their changes are summed up per account, stock and day, which gives the stretches
-over which a holding stays the same, and only those meet the prices.
+over which a holding stays the same, and only those meet the prices. Stretches are dealt by account and month before
+they become single days, so each task adds up a bounded number of days and none of them is shuffled.
 """
 
 import datetime as dt
@@ -11,11 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotbook.functions.dates import FIRST_REAL_DAY, day_literal
+from lotbook.functions.dates import FIRST_REAL_DAY, day_literal, month_number
 from lotbook.functions.trades import LOG_DAY, MONEY, shares_sold_by, symbol
 from lotbook.plans.accounts.curves import daily_profits
 from lotbook.plans.holdings.positions import dated_positions
-from lotbook.plans.market.quotes import MAX_QUOTE_AGE_DAYS, join_quotes_between, read_quotes
+from lotbook.plans.market.quotes import (
+    MAX_QUOTE_AGE_DAYS,
+    join_quotes_between,
+    read_quotes,
+    tasks_for_periods,
+    with_months,
+)
 from lotbook.schema import LEGS
 from lotbook.session import staged, work_folder
 from lotbook.sources.datasets import read_trades
@@ -63,6 +70,13 @@ def _stretches(changes: DataFrame, keys: Sequence[str], amounts: Sequence[str],
     ).where("first_day <= last_day")
 
 
+def _cut_into_months(stretches: DataFrame) -> DataFrame:
+    first_day, last_day = F.col("first_day"), F.col("last_day")
+    start = F.add_months(F.trunc(first_day, "month"), F.col("month") - month_number(first_day))
+    bounds = {"first_day": F.greatest(first_day, start), "last_day": F.least(last_day, F.last_day(start))}
+    return with_months(stretches, first_day, last_day).withColumns(bounds)
+
+
 def _on_market_days(stretches: DataFrame, market_days: DataFrame) -> DataFrame:
     """The broadcast holds one row per calendar day at most."""
     days = stretches.withColumn("later", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day"))))
@@ -90,22 +104,27 @@ def account_daily_valuation(
 
     changes = staged(_changes(trades))
     holdings = _stretches(changes, ["account_id", "symbol"], ["priced", "shares", "cost"], period).where("priced > 0")
-    valued = join_quotes_between(staged(holdings), prices, F.col("first_day"), F.col("last_day"))
-    values = valued.selectExpr("account_id", "quote_date", "priced", "cost", "shares * close_price AS value")
 
     profits = daily_profits(trades).selectExpr("account_id", "sell_date AS day", "day_profit AS realized")
     of_accounts = changes.unionByName(profits, allowMissingColumns=True).groupBy("account_id", "day")
     daily = of_accounts.agg(F.sum("positions").alias("positions"), F.sum("realized").alias("realized"))
     accounts = _stretches(daily, ["account_id"], ["positions", "realized"], period).where("positions > 0")
 
+    holdings, accounts = staged(holdings), staged(accounts)
+    keys, bounds = ["account_id", "month"], (F.col("first_day"), F.col("last_day"))
+    tasks = tasks_for_periods(holdings.unionByName(accounts, allowMissingColumns=True), *bounds)
+    valued = join_quotes_between(holdings, prices, *bounds, keys, tasks)
+    values = valued.selectExpr(*keys, "quote_date", "priced", "cost", "shares * close_price AS value")
+
     def total(name: str, data_type: str = "bigint") -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).cast(data_type)
 
     unrealized = total("value", MONEY) - total("cost", MONEY)
     return (
-        _on_market_days(accounts, market_days)
+        _on_market_days(_cut_into_months(accounts).repartition(tasks, *keys), market_days)
         .unionByName(values.dropna(subset="quote_date"), allowMissingColumns=True)
-        .groupBy("account_id", quote_date.alias("market_day"))
+        .repartition(tasks, *keys)
+        .groupBy(*keys, quote_date.alias("market_day"))
         .agg(
             total("positions").alias("positions"),
             (total("positions") - total("priced")).alias("unpriced"),
@@ -114,6 +133,7 @@ def account_daily_valuation(
             total("realized").alias("realized_profit"),
             (unrealized + total("realized")).cast(MONEY).alias("total_profit"),
         )
+        .drop("month")
     )
 
 

@@ -34,7 +34,7 @@ def trade_excursions(trades: DataFrame, quotes: DataFrame, day: dt.date | str =
     highest, lowest = F.max("high_price"), F.min("low_price")
     risk = F.when(entry > stop, (entry - stop).cast("double"))
     return (
-        join_quotes_between(periods, quotes, real_day("entry_date"), F.col("end"))
+        join_quotes_between(periods, quotes, real_day("entry_date"), F.col("end"), keys=["number"])
         .groupBy(*periods.columns)
         .agg(
             F.count("quote_date").alias("quote_days"),

@@ -1,5 +1,8 @@
 """One trustworthy quote per stock and day."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ PRICES = "low_price", "high_price", "close_price"
 # An older quote no longer says what a stock is worth.
 MAX_QUOTE_AGE_DAYS = 7
 
+# A task turns periods into about this many single days. That bounds its memory, and never decides a result.
+DAYS_PER_TASK = 2_000_000
+
 
 def daily_quotes(stock_quotes: DataFrame) -> DataFrame:
     """Per symbol and quote_date, the prices of the last sound row that the feed delivered.
@@ -30,15 +36,38 @@ def read_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_quotes(read_table(spark, data_dir, "stock_quotes"))
 
 
-def join_quotes_between(rows: DataFrame, quotes: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+def tasks_for_periods(rows: DataFrame, first_day: Column, last_day: Column) -> int:
+    """How many tasks should share the single days of stored rows. Spark would go by the size of the rows alone."""
+    days = rows.agg(F.sum(F.greatest(F.datediff(last_day, first_day) + 1, F.lit(1)))).first()[0] or 0
+    return max(math.ceil(days / DAYS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def with_months(rows: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Each row once per month of its period, or once with a null month if the period is empty."""
+    months = F.when(first_day <= last_day, F.sequence(month_number(first_day), month_number(last_day)))
+    return rows.withColumn("month", F.explode_outer(months))
+
+
+def join_quotes_between(
+    rows: DataFrame,
+    quotes: DataFrame,
+    first_day: Column,
+    last_day: Column,
+    keys: Sequence[str] = (),
+    tasks: int | None = None,
+) -> DataFrame:
     """Stored rows with each quote of their symbol in a period, and at least once with null quote columns if none.
 
     Quotes are joined a month at a time, so a row meets a few lists of at most 31 instead of its stock's whole
-    history. The single days come out only after the join, where the caller's aggregation takes them in at once.
+    history. The single days come out only after the join, in tasks whose number follows that of the days. They are
+    dealt by ``keys``, or else by all columns of the rows, so an aggregation within those needs no shuffle.
+    One of the keys may be month, which then is a column of the result.
     """
+    keys, tasks = keys or rows.columns, tasks or tasks_for_periods(rows, first_day, last_day)
     days = F.collect_list(F.struct(*(name for name in quotes.columns if name != "symbol")))
     months = staged(quotes.groupBy("symbol", month_number(F.col("quote_date")).alias("month")).agg(days.alias("days")))
-    wanted = F.when(first_day <= last_day, F.sequence(month_number(first_day), month_number(last_day)))
-    joined = join_dimension(rows.withColumn("month", F.explode_outer(wanted)), months, ["symbol", "month"])
+    dealt = with_months(rows, first_day, last_day).repartition(tasks, *keys)
     within = F.filter("days", lambda quote: quote["quote_date"].between(first_day, last_day))
-    return joined.select(*rows.columns, F.inline_outer(within))
+    # Spark leaves out this second shuffle where the quotes were broadcast.
+    joined = join_dimension(dealt, months, ["symbol", "month"]).withColumn("days", within).repartition(tasks, *keys)
+    return joined.select(*dict.fromkeys([*rows.columns, *keys]), F.inline_outer("days"))

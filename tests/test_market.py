@@ -1,18 +1,21 @@
 """Trades against quotes, on rows whose figures were worked out by hand."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotbook import schema
+from lotbook.operators import joins
 from lotbook.plans.market.backtest import trailing_stop_backtest
-from lotbook.plans.market.daily_valuation import store_daily_valuation
+from lotbook.plans.market.daily_valuation import account_daily_valuation, store_daily_valuation
 from lotbook.plans.market.excursions import trade_excursions
-from lotbook.plans.market.quotes import PRICES, daily_quotes
+from lotbook.plans.market.quotes import PRICES, daily_quotes, join_quotes_between
 from lotbook.plans.market.sector_returns import profit_against_sector
 from lotbook.sources.store import Store
-from tests.support import OPEN, frame, tuples
+from tests.support import OPEN, frame, session_with, tuples
 
 
 def day(number: int) -> dt.date:
@@ -80,3 +83,41 @@ def test_a_rerun_replaces_only_its_days_of_the_valuation(spark, tmp_path):
     assert sorted(tuples(again)) == [
         *expected, (1, day(9), 1, 0, Decimal("55.5"), Decimal("-4.5"), 20, Decimal("15.5"))
     ]
+
+
+YEAR = [day(1) + dt.timedelta(later) for later in range(365)]
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def year_of_quotes(request, spark, monkeypatch):
+    """A's close rises by a dollar a day from 10. Tasks are meant to take a thousand days each."""
+    monkeypatch.setattr("lotbook.plans.market.quotes.DAYS_PER_TASK", 1000)
+    if request.param == "shuffled":
+        monkeypatch.setattr(joins, "_measured_bytes", lambda _: joins.BROADCAST_BYTES + 1)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [
+        {"quote_id": at, "ticker": "A", "quote_date": date, **dict.fromkeys(PRICES, 10 + at)}
+        for at, date in enumerate(YEAR)
+    ]
+    return daily_quotes(frame(session, rows, schema.STOCK_QUOTES))
+
+
+def rows_and_most_in_a_task(rows) -> tuple[list[tuple], int]:
+    found = tuples(rows.withColumn("task", F.spark_partition_id()))
+    return sorted(row[:-1] for row in found), max(Counter(row[-1] for row in found).values())
+
+
+def test_long_holdings_are_valued_in_tasks_of_bounded_size(year_of_quotes):
+    trades = frame(year_of_quotes.sparkSession, [trade(1, account_id=account) for account in range(20)])
+    found, most = rows_and_most_in_a_task(account_daily_valuation(trades, year_of_quotes, YEAR[-1]))
+    days = [(date, 1, 0, 100 + 10 * at, 10 * at, 0, 10 * at) for at, date in enumerate(YEAR)]
+    assert found == [(account, *figures) for account in range(20) for figures in days]
+    assert most <= 1000
+
+
+def test_the_days_of_one_stock_are_shared_among_tasks(year_of_quotes):
+    rows = year_of_quotes.sparkSession.range(0, 20, 1, 1).selectExpr("id", "'A' AS symbol")
+    joined = join_quotes_between(rows, year_of_quotes, F.lit(YEAR[0]), F.lit(YEAR[-1]), ["id", "month"])
+    found, most = rows_and_most_in_a_task(joined.select("id", "quote_date"))
+    assert found == [(number, date) for number in range(20) for date in YEAR]
+    assert most <= 1500
